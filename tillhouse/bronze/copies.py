@@ -47,12 +47,15 @@ class Bronze:
         day_folder, name = self.copy_path(table, day).split("/")
         (self.root / day_folder).replace(name, rows)
 
+    def read(self, table: str, day: date) -> DataFrame:
+        return self.lake.spark.read.parquet(self._finished(table, day).path)
+
     def load(self, table: str, day: date) -> DataFrame | None:
-        return self._read(table, day) if self.has_copy(table, day) else None
+        return self.read(table, day) if self.has_copy(table, day) else None
 
     def extracts(self, table: str, days: Iterable[date]) -> DataFrame:
         """The copies of several days as one table, told apart by ``load_date``."""
-        return stacked(self._read(table, day).withColumn(LOAD_DATE, F.lit(day)) for day in days)
+        return stacked(self.read(table, day).withColumn(LOAD_DATE, F.lit(day)) for day in days)
 
     def register(self, table: str, day: date, policy: str = "latest", ddl: str | None = None) -> str:
         """Serve a finished copy as the external table ``schema.table``, and return that name.
@@ -66,12 +69,9 @@ class Bronze:
         name = self.lake.table_name(self.schema, table)
         if policy == "first" and self.lake.spark.catalog.tableExists(name):
             return name
-        return self.lake.register(self.schema, table, folder, ddl or ddl_of(self._read(table, day)))
+        return self.lake.register(self.schema, table, folder, ddl or ddl_of(self.read(table, day)))
 
     def _finished(self, table: str, day: date) -> Folder:
         if not self.has_copy(table, day):
             raise FileNotFoundError(f"no finished copy at {self.folder(table, day).path}")
         return self.folder(table, day)
-
-    def _read(self, table: str, day: date) -> DataFrame:
-        return self.lake.spark.read.parquet(self._finished(table, day).path)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.bronze.copies import Bronze
 from tillhouse.functions.dates import ORDER_MONTH
 from tillhouse.functions.money import MARGIN, REVENUE, money
 from tillhouse.functions.sql import named
 from tillhouse.operators.joins import star_join
+from tillhouse.operators.screening import accepted_rows
 from tillhouse.sources.extracts import current_rows
 from tillhouse.storage.scratch import materialize, scratch_folder
 from tillhouse.storage.versioned import WHOLE, VersionedTable, ddl_of
-from tillhouse.tables import LINE_KEY
+from tillhouse.tables import LINE_KEY, TABLES
 
 INPUTS = ("sales", "product", "store", "customer", "date")
 
@@ -63,6 +67,12 @@ def export_wide_sales(target: VersionedTable, sales: DataFrame, *dimensions: Dat
     return written.select(*wide.columns)
 
 
+def export_day(bronze: Bronze, day: date) -> DataFrame:
+    """Replace the lake's export from the accepted rows of one day's raw copies."""
+    current = (accepted_rows(TABLES[name].declared(bronze.read(name, day)), TABLES[name].key) for name in INPUTS)
+    return export_wide_sales(VersionedTable(bronze.lake.root / "exports" / "sales"), *current)
+
+
 def sales_star_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export every current sales line with its product, store, customer and calendar attributes."""
     target = VersionedTable(scratch_folder(spark, "export"))

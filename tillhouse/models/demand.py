@@ -1,8 +1,9 @@
 """Monthly units per store and category.
 
-One store's sales of one category are too noisy to extrapolate, so a forecast is the product of three
-things that are each learned where there is enough data: the season from the whole business, the level from
-the store, and the category's share from the store and the business together.
+One store's sales of one category are too noisy to extrapolate, so a forecast is a product of factors that
+are each learned where there is enough data: the season from the business and the category, the level from
+the store, and the category's share from the store and the business together. The factors count lines rather
+than units, so that one bulk order doesn't pass for a trend.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ HORIZON_MONTHS = 3
 LEARNING_MONTHS = 36
 # The weight of a month in a store's level, relative to the month after it.
 MONTHLY_DECAY = 0.85
-# A store's mix of categories is drawn toward everyone's as if it had sold this many more, average units.
-MIX_PRIOR_UNITS = 1000
+# A store's mix of categories, a category's season and a pair's units per line are each drawn toward the
+# whole business, as if they had this many more lines that are perfectly average.
+MIX_PRIOR_LINES = 400
+SEASON_PRIOR_LINES = 200
+SIZE_PRIOR_LINES = 5000
 # A store that sold nothing last month, although this many lines were expected, is taken to be closed.
 CLOSED_IF_EXPECTED_LINES = 7
 # A month with less than this share of last year's monthly units holds only stray dates, not trade.
@@ -65,42 +69,56 @@ def forecast_units(sales: DataFrame, products: DataFrame, today: date | None) ->
 
 def _forecast(past: DataFrame) -> DataFrame:
     """``past`` has ``units`` and ``lines`` per store, category and ``age``, the months before the horizon."""
-    recent = past.where(f"age <= {LEARNING_MONTHS}")
-    months = recent.groupBy("age").agg(*named(units="sum(units)", lines="sum(lines)")).collect()
-    season, exposure = _calendar_effects({month.age: month.units for month in months})
-    units = sum(month.units for month in months)
-    units_per_line = units / max(sum(month.lines for month in months), 1)
+    is_recent = f"age <= {LEARNING_MONTHS}"
+    months = past.where(is_recent).groupBy("age").agg(*named(units="sum(units)", lines="sum(lines)")).collect()
+    season, exposure = _calendar_effects({month.age: month.lines for month in months})
+    all_lines = max(sum(month.lines for month in months), 1)
+    usual_line = sum(month.units for month in months) / all_lines
 
     pairs = past.groupBy("store_key", "category_key").agg(
         *named(
             last_month="sum(if(age = 1, units, 0))",
             yearly_mean="sum(if(age <= 12, units, 0)) / 12",
-            sold=f"sum(if(age <= {LEARNING_MONTHS}, units, 0))",
-            weighted=f"sum(if(age <= {LEARNING_MONTHS}, units * pow({MONTHLY_DECAY}, age), 0))",
-            oldest=f"max(if(age <= {LEARNING_MONTHS}, age, 0))",
+            weighted=f"sum(if({is_recent}, lines * pow({MONTHLY_DECAY}, age), 0))",
+            oldest=f"max(if({is_recent}, age, 0))",
+            units=f"sum(if({is_recent}, units, 0))",
+            lines=f"sum(if({is_recent}, lines, 0))",
         )
     )
-    store, category = "over (partition by store_key)", "over (partition by category_key)"
-    usual_units = f"{MIX_PRIOR_UNITS} * sum(sold) {category} / {max(units, 1)}"
-    factors = pairs.selectExpr(
+    store = "over (partition by store_key)"
+    usual_share = f"sum(lines) over (partition by category_key) / {all_lines}"
+    factors = pairs.select(
         "*",
-        f"coalesce(try_divide(sum(weighted) {store}, {_doubles(exposure)}[max(oldest) {store}]), 0) as level",
-        f"(sold + {usual_units}) / (sum(sold) {store} + {MIX_PRIOR_UNITS}) as share",
-        f"sum(last_month) {store} = 0 as was_silent",
+        *named(
+            level=f"coalesce(try_divide(sum(weighted) {store}, {_doubles(exposure)}[max(oldest) {store}]), 0)",
+            was_silent=f"sum(last_month) {store} = 0",
+            share=f"(lines + {MIX_PRIOR_LINES} * {usual_share}) / (sum(lines) {store} + {MIX_PRIOR_LINES})",
+            line_size=f"(units + {SIZE_PRIOR_LINES * usual_line}D) / (lines + {SIZE_PRIOR_LINES})",
+        ),
     )
+    expected_lines = f"level * share * {_doubles(season)}[11 - ahead] * coalesce(tilt, 1)"
     # Absolute error is least at the median, which for a sum of lines lies about half a line below the mean.
-    median = f"greatest(level * share * {_doubles(season)}[11 - ahead] - {units_per_line / 2}D, 0)"
-    is_closed = f"was_silent and level > {CLOSED_IF_EXPECTED_LINES * units_per_line}D"
-    return factors.selectExpr("*", f"explode(sequence(0, {HORIZON_MONTHS - 1})) as ahead").selectExpr(
-        "*", f"if({is_closed}, 0, {median}) as forecast_units"
+    median = f"greatest({expected_lines} - 0.5, 0) * line_size"
+    return (
+        factors.selectExpr("*", f"explode(sequence(0, {HORIZON_MONTHS - 1})) as ahead")
+        .join(_category_tilts(past.where(is_recent), all_lines), ["category_key", "ahead"], "left")
+        .selectExpr("*", f"if(was_silent and level > {CLOSED_IF_EXPECTED_LINES}, 0, {median}) as forecast_units")
     )
 
 
-def _calendar_effects(units_by_age: dict[int, int]) -> tuple[list[float], list[float]]:
+def _category_tilts(recent: DataFrame, all_lines: int) -> DataFrame:
+    """How far above its usual share each category sells in each month of the year."""
+    by_season = recent.groupBy("category_key", *named(ahead="pmod(-age, 12)")).agg(*named(lines="sum(lines)"))
+    usual = f"sum(lines) over (partition by category_key) / {all_lines} * sum(lines) over (partition by ahead)"
+    tilt = f"(lines + {SEASON_PRIOR_LINES}) / ({usual} + {SEASON_PRIOR_LINES})"
+    return by_season.selectExpr("category_key", "ahead", f"{tilt} as tilt")
+
+
+def _calendar_effects(lines_by_age: dict[int, int]) -> tuple[list[float], list[float]]:
     """The seasonal factor for the ages 1 to 12, and the weighted trade up to each age, starting at age 0."""
-    floor = TRADING_MONTH_SHARE * sum(units for age, units in units_by_age.items() if age <= 12) / 12
-    trading = {age: units for age, units in units_by_age.items() if units > floor}
-    by_season = [[units for age, units in trading.items() if (age - 1) % 12 == month] for month in range(12)]
+    floor = TRADING_MONTH_SHARE * sum(lines for age, lines in lines_by_age.items() if age <= 12) / 12
+    trading = {age: lines for age, lines in lines_by_age.items() if lines > floor}
+    by_season = [[lines for age, lines in trading.items() if (age - 1) % 12 == month] for month in range(12)]
     mean = fmean([fmean(years) for years in by_season if years] or [1])
     season = [fmean(years) / mean if years else 1.0 for years in by_season]
     exposure = [0.0]

@@ -34,11 +34,15 @@ class Folder:
         system, path = self._locate(name)
         return system.exists(path)
 
-    def names(self) -> list[str]:
+    def _entries(self):
         system, path = self._locate()
-        if not system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        return system.listStatus(path) if system.exists(path) else []
+
+    def names(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def subfolders(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
     def rename(self, old: str, new: str) -> None:
         """Rename an entry, failing if the new name is taken."""

@@ -8,18 +8,19 @@ can simply be run again. Folders that a job doesn't touch are listed again, not
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import quoted
-from tillhouse.storage.files import Folder
+from tillhouse.storage.files import INCOMING_PREFIX, REPLACED_PREFIX, Folder
 from tillhouse.storage.frames import read_folders
 
 PART = "table_part"
 WHOLE = "whole"
+EDITIONS = "_editions"
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class VersionedTable:
     def __init__(self, folder: Folder, ddl: str = ""):
         """``ddl`` is the schema that the table shows before it is first written."""
         self.folder = folder
-        self._editions = folder / "_editions"
+        self._editions = folder / EDITIONS
         self._unwritten = Edition(ddl=ddl)
 
     def latest(self) -> Edition:
@@ -105,3 +106,20 @@ class VersionedTable:
             elif staged not in used:
                 unused.append(staged)
         return [(self.folder / name).path for name in unused]
+
+
+def leftovers(folder: Folder) -> Iterator[str]:
+    """Every folder under ``folder`` that was set aside or that its table no longer uses.
+
+    Nothing is removed here: how long old states are kept for slow readers and for undoing is the
+    operator's decision.
+    """
+    names = folder.subfolders()
+    if EDITIONS in names:
+        yield from VersionedTable(folder).unused_folders()
+        return
+    for name in names:
+        if name.startswith((INCOMING_PREFIX, REPLACED_PREFIX)):
+            yield (folder / name).path
+        elif not (folder / name).is_finished():
+            yield from leftovers(folder / name)
