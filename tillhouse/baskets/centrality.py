@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.baskets.cooccurrence import BULK_ITEM, Baskets
 from tillhouse.functions.sql import named
+from tillhouse.inputs import current_rows
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.extracts import current_rows
 from tillhouse.storage.frames import stacked
 from tillhouse.storage.scratch import materialize
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.keys import hashed_key
-from tillhouse.sources.extracts import Extracts
+from tillhouse.inputs import open_tables
 from tillhouse.tables import SALES, SourceTable
 
 
@@ -21,4 +21,4 @@ def create_staging_view(load: DataFrame, table: SourceTable) -> str:
 
 def staging_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The newest raw sales extract with its hashed line key. Repeated rows and bad keys all stay."""
-    return spark.table(create_staging_view(Extracts(spark, source_dir).latest("sales"), SALES))
+    return spark.table(create_staging_view(open_tables(spark, source_dir).latest("sales"), SALES))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.money import REVENUE, total
+from tillhouse.functions.sql import named
 from tillhouse.functions.text import plain
+from tillhouse.inputs import current_rows
+from tillhouse.marts.definitions import TOP_SEGMENT, with_segment
 from tillhouse.operators.components import components, shared_value_links
-from tillhouse.sources.extracts import current_rows
 from tillhouse.storage.scratch import materialize
 
 # Accounts with the same birthday are linked if they also agree in both columns of one of these pairs.
@@ -30,3 +33,27 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group current accounts along chains of a shared name or address together with the same birthday."""
     return identity_clusters(*current_rows(spark, source_dir, "customer"))
+
+
+def customer_person_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The top-10% label per person instead of per account, among known buyers.
+
+    ``is_promoted`` marks the top customers whom a ranking of accounts misses, because their spend is split.
+    """
+    sales, customers = current_rows(spark, source_dir, "sales", "customer")
+    spend = sales.groupBy("customer_key").agg(*named(total_spend=total(REVENUE)))
+    accounts = with_segment(spend.join(identity_clusters(customers), "customer_key"))
+    people = accounts.groupBy(*named(customer_key="cluster_key")).agg(
+        *named(
+            buying_accounts="count(*)",
+            total_spend=total("total_spend"),
+            has_top_account=f"bool_or(customer_segment = '{TOP_SEGMENT}')",
+        )
+    )
+    return with_segment(people).selectExpr(
+        "customer_key as person_key",
+        "buying_accounts",
+        "total_spend",
+        "customer_segment",
+        f"customer_segment = '{TOP_SEGMENT}' and not has_top_account as is_promoted",
+    )

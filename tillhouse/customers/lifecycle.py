@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.dates import ORDER_MONTH
 from tillhouse.functions.money import REVENUE, money, total
 from tillhouse.functions.sql import named
+from tillhouse.inputs import current_rows, open_tables
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_running_total
-from tillhouse.sources.extracts import Extracts, current_rows
 from tillhouse.storage.scratch import materialize
 from tillhouse.tables import LINE_KEY
 
@@ -59,7 +59,7 @@ def customer_order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arriving_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers whose sales were loaded before their customer record, or whose record never came."""
-    source = Extracts(spark, source_dir)
+    source = open_tables(spark, source_dir)
     arrivals = source.accepted("customer").groupBy("customer_key").agg(*named(first_customer_load="min(load_date)"))
     lines = source.accepted("sales").where("customer_key is not null").select(*LINE_KEY, "customer_key", "load_date")
     return (

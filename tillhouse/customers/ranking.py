@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.dates import next_load
 from tillhouse.functions.money import REVENUE, total, total_or_zero
 from tillhouse.functions.sql import date_literal, named
+from tillhouse.inputs import current_rows, open_tables
 from tillhouse.marts.definitions import customer_segmentation, with_segment
 from tillhouse.operators.ordering import with_ranks
-from tillhouse.sources.extracts import Extracts, current_rows
+from tillhouse.sources.loaded import LoadedTables
 from tillhouse.storage.scratch import materialize
 
 # For each score, a number that is highest for the worst buyer.
@@ -22,7 +23,7 @@ PROFILE_DIMENSIONS = {
 }
 
 
-def buyer_activity(source: Extracts) -> DataFrame:
+def buyer_activity(source: LoadedTables) -> DataFrame:
     """Each buyer's days since the last order, orders and spend, from orders before the latest load."""
     today = date_literal(source.latest_load("sales"))
     return (
@@ -50,7 +51,7 @@ def customer_spend_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scores from 1 to 5 for recency, frequency and spend, by the share of buyers who are strictly worse."""
-    buyers = materialize(buyer_activity(Extracts(spark, source_dir)))
+    buyers = materialize(buyer_activity(open_tables(spark, source_dir)))
     return with_ranks(buyers, RFM_BADNESS, "customer_key").selectExpr(
         *buyers.columns, *(f"int(1 + 5 * ({score} - 1) div ranked_rows) as {score}" for score in RFM_BADNESS)
     )
@@ -58,7 +59,7 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many buyers entered, kept or left the top 10% from each load to the next."""
-    source = Extracts(spark, source_dir)
+    source = open_tables(spark, source_dir)
     days = source.load_dates("sales")
     buyers = source.accepted("sales").groupBy("load_date", "customer_key").agg(*named(total_spend=total(REVENUE)))
     sides = f"stack(2, load_date, null, customer_segment, {next_load(days)}, customer_segment, null)"
@@ -75,7 +76,7 @@ def customer_segment_migration(spark: SparkSession, source_dir: str) -> DataFram
 
 def top_customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """The best customers beside the rest, by gender, age band, continent and country."""
-    source = Extracts(spark, source_dir)
+    source = open_tables(spark, source_dir)
     mart = customer_segmentation(source.current("sales"), source.versions("customer").where("valid_to is null"))
     each = ", ".join(f"'{name}', {value}" for name, value in PROFILE_DIMENSIONS.items())
     group = ("customer_segment", "dimension_name", "dimension_value")

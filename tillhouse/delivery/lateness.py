@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import DELIVERY_DAYS, IS_LATE, LATE_AFTER_DAYS, ORDER_MONTH
 from tillhouse.functions.sql import named
+from tillhouse.inputs import current_rows
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.extracts import current_rows
 
 
 def delivery_order_delay_rate(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DELIVERY_DAYS, LATE_AFTER_DAYS
 from tillhouse.functions.sql import date_literal, named
+from tillhouse.inputs import current_rows, open_tables
 from tillhouse.operators.as_of import BLOCK, block_of, by_block, in_force
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.extracts import Extracts, current_rows
 
 
 def delivery_working_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each delivered order's time in calendar days, working days, and days that the calendar doesn't know.
 
-    The calendar becomes two bit masks per block of 32 days. An order meets only the blocks that it spans,
-    mostly one or two, and counts the bits within its span.
+    The calendar becomes two bit masks per block of 32 days. An order meets only those of its blocks that it
+    spans, mostly one or two, and counts the bits within its span.
     """
     orders, calendar = current_rows(spark, source_dir, "orders", "date")
     bit = "shiftleft(1L, unix_date(calendar_date) & 31)"
     masks = calendar.groupBy(*named(**{BLOCK: block_of("calendar_date")})).agg(
         *named(known=f"bit_or({bit})", working=f"bit_or(if(working_day = 1, {bit}, 0L))")
     )
-    spans = orders.where("delivery_date >= order_date").selectExpr(
-        "*", f"explode(sequence({block_of('order_date')}, {block_of('delivery_date')})) as {BLOCK}"
-    )
+    first, last = masks.selectExpr(f"coalesce(min({BLOCK}), 0)", f"coalesce(max({BLOCK}), 0)").first()
+    start, end = (f"least(greatest({block_of(day)}, {first}), {last})" for day in ("order_date", "delivery_date"))
+    delivered = orders.where("delivery_date >= order_date")
+    spans = delivered.selectExpr("*", f"explode(sequence({start}, {end})) as {BLOCK}")
 
     def up_to(day: str) -> str:
         return f"(shiftleft(1L, least(greatest(unix_date({day}) + 1 - 32 * {BLOCK}, 0), 32)) - 1)"
@@ -48,7 +49,7 @@ def delivery_open_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     An order steps a count up on one day and down on another. Summing the steps per store and day leaves a
     short series of levels, and every calendar day takes the level then in force.
     """
-    source = Extracts(spark, source_dir)
+    source = open_tables(spark, source_dir)
     orders, stores, calendar = source.current_of("orders", "store", "date")
     days = calendar.where(f"calendar_date < {date_literal(source.latest_load('orders'))}")
     days = days.select("calendar_date").distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timezone
 
 from tillhouse.functions.sql import date_literal
@@ -14,9 +14,13 @@ DELIVERY_DAYS = "datediff(delivery_date, order_date)"
 IS_LATE = f"({DELIVERY_DAYS} > {LATE_AFTER_DAYS})"
 
 
+def date_array(days: Iterable[date | None]) -> str:
+    return f"cast(array({', '.join(map(date_literal, days))}) as array<date>)"
+
+
 def next_load(days: Sequence[date]) -> str:
     """The day that follows a row's ``load_date`` among the ascending ``days``; null after the last."""
-    calendar = f"array({', '.join(map(date_literal, [*days, None]))})"
+    calendar = date_array([*days, None])
     return f"{calendar}[int(array_position({calendar}, load_date))]"
 
 

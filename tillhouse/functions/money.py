@@ -21,6 +21,11 @@ def total_or_zero(amount: str) -> str:
     return money(f"coalesce(sum({amount}), 0)")
 
 
+def growth(amount: str, earlier: str) -> str:
+    """The change as a share of the absolute earlier amount; null if that is zero."""
+    return f"try_divide(double({amount} - {earlier}), double(abs({earlier})))"
+
+
 def rounded_quotient(dividend: str, divisor: str, places: int, precision: int = 38) -> str:
     """The exact quotient, rounded half away from zero; null if the divisor is zero.
 

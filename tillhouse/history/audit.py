@@ -10,10 +10,10 @@ from tillhouse.functions.sql import name_list, named
 from tillhouse.history.snapshots import catch_up
 from tillhouse.history.store import History
 from tillhouse.sources.extracts import Extracts
-from tillhouse.storage.frames import stacked
+from tillhouse.storage.frames import by_table
 from tillhouse.storage.lake import Lake
+from tillhouse.tables import GROWING_TABLES
 
-GROWING_TABLES = ("customer", "orders", "order_rows", "sales")
 NEVER_ENDS = 2**31 - 1
 
 
@@ -48,11 +48,8 @@ def audit_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def audit(histories: Iterable[History]) -> DataFrame:
-    return stacked(
-        audit_versions(history.versions(), history.table.key).selectExpr(
-            f"'{history.table.name}' as table_name", "*"
-        )
-        for history in histories
+    return by_table(
+        {history.table.name: audit_versions(history.versions(), history.table.key) for history in histories}
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import total_or_zero
 from tillhouse.functions.sql import named
+from tillhouse.inputs import open_tables
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import valid_on
-from tillhouse.sources.extracts import Extracts
 from tillhouse.tables import LINE_KEY
 
 UNTRACKED_MART_COLUMNS = ("gender", "age", "continent", "country")
@@ -22,7 +22,7 @@ def sales_customer_at_order_time(spark: SparkSession, source_dir: str) -> DataFr
     ``match_type`` is 'valid' for such a version, 'before_history' if the order is older than the customer's
     first version, which then stands in, and 'none' in a gap or for an unknown customer.
     """
-    source = Extracts(spark, source_dir)
+    source = open_tables(spark, source_dir)
     shown = ("valid_from", "city", "state_code", "country", "occupation")
     versions = source.versions("customer").selectExpr(
         "customer_key", *shown, "valid_to", f"row_number() {CUSTOMER_TIMELINE} = 1 as is_first"
@@ -39,7 +39,7 @@ def sales_customer_at_order_time(spark: SparkSession, source_dir: str) -> DataFr
 
 def sales_price_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product version, how the unit prices of the lines sold during it compare with its list price."""
-    source = Extracts(spark, source_dir)
+    source = open_tables(spark, source_dir)
     version = ("product_key", "valid_from", "valid_to", "list_price")
     prices = source.versions("product").where("list_price is not null").select(*version)
     lines = source.current("sales").where("unit_price is not null")
@@ -59,7 +59,7 @@ def sales_price_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame
 
 def customer_stale_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer attributes that the mart shows out of date, because their changes open no version."""
-    source = Extracts(spark, source_dir)
+    source = open_tables(spark, source_dir)
     as_text = ", ".join(f"string({column}) as {column}" for column in UNTRACKED_MART_COLUMNS)
     stored = source.versions("customer").where("valid_to is null")
     stored = stored.selectExpr("customer_key", f"struct({as_text}) as stored", "valid_from")
@@ -81,7 +81,7 @@ def customer_relocation_flows(spark: SparkSession, source_dir: str) -> DataFrame
 
     A move is a change of country or state from one version to the next without a gap between them.
     """
-    versions = Extracts(spark, source_dir).versions("customer")
+    versions = open_tables(spark, source_dir).versions("customer")
     steps = versions.select(
         *named(
             move_date="valid_from",

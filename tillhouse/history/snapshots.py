@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import named
-from tillhouse.history.store import History
+from tillhouse.history.store import History, MergeOptions
 from tillhouse.session import in_parallel
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.protocol import Loads
@@ -22,29 +22,33 @@ log = logging.getLogger(__name__)
 DEFAULT_AS_OF = date(2024, 11, 15)
 
 
-def snapshot(source: Loads, lake: Lake, table: str, run_date: date) -> bool:
+def snapshot(source: Loads, history: History, run_date: date) -> bool:
     """Apply a table's load of ``run_date``, if it has one, and tell whether that was new to its history."""
-    load = source.load(table, run_date)
-    applied = load is not None and History(lake, TABLES[table]).apply(load, run_date)
-    log.info("snapshot of %s for %s: %s", table, run_date, "applied" if applied else "nothing to do")
+    load = source.load(history.table.name, run_date)
+    applied = load is not None and history.apply(load, run_date)
+    log.info("snapshot of %s for %s: %s", history.table.name, run_date, "applied" if applied else "nothing to do")
     return applied
 
 
-def snapshot_tables(source: Loads, lake: Lake, run_date: date, tables: Iterable[str] = TABLES) -> None:
+def snapshot_tables(
+    source: Loads, lake: Lake, run_date: date, tables: Iterable[str] = TABLES, options: MergeOptions = MergeOptions()
+) -> None:
     """Run the snapshots of one day and refresh their views. A failing table doesn't stop the others."""
 
     def run(table: str) -> None:
-        snapshot(source, lake, table, run_date)
-        History(lake, TABLES[table]).register()
+        history = History(lake, TABLES[table], options)
+        snapshot(source, history, run_date)
+        history.register()
 
     in_parallel(lake.spark, run, tables)
 
 
 def replay(source: Extracts, lake: Lake, table: str) -> History:
     """Apply a table's archived loads one at a time, as the daily job would have."""
+    history = History(lake, TABLES[table])
     for day in source.load_dates(table):
-        snapshot(source, lake, table, day)
-    return History(lake, TABLES[table])
+        snapshot(source, history, day)
+    return history
 
 
 def catch_up(source: Extracts, lake: Lake, tables: Iterable[str]) -> list[History]:

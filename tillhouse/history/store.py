@@ -40,6 +40,20 @@ class LateLoadError(ValueError):
     """A load is older than one that was merged already, so it needs ``History.backfill``."""
 
 
+class MassDeletionError(ValueError):
+    """A load lacks so many keys that it was probably cut short."""
+
+
+class MergeOptions(NamedTuple):
+    """With ``follow_source``, columns that the source gains are added and tracked instead of ignored.
+
+    A merge that would delete more than ``max_deleted_share`` of the open versions is refused.
+    """
+
+    follow_source: bool = False
+    max_deleted_share: float | None = None
+
+
 class StagedMerge(NamedTuple):
     """A merge whose output is written but not yet visible."""
 
@@ -50,13 +64,11 @@ class StagedMerge(NamedTuple):
 
 
 class History:
-    """With ``follow_source``, columns that the source gains are added and tracked instead of ignored."""
-
-    def __init__(self, lake: Lake, table: SourceTable, follow_source: bool = False):
+    def __init__(self, lake: Lake, table: SourceTable, options: MergeOptions = MergeOptions()):
         self.lake = lake
         self.table = table
-        self.follow_source = follow_source
-        self.stored = VersionedTable(lake.root / "silver" / table.name, f"{table.ddl}, {VALIDITY_DDL}")
+        self.options = options
+        self.stored = VersionedTable(lake.root / "silver" / table.name, _stored_ddl(table))
 
     def apply(self, load: DataFrame, run_date: date) -> bool:
         """Merge the whole table as it stood on ``run_date``. A day that was applied before changes nothing."""
@@ -69,6 +81,7 @@ class History:
         """
         staged = self.stage(extracts, days)
         if staged:
+            self._refuse_mass_deletion(staged)
             self.commit(staged)
         return staged is not None
 
@@ -86,19 +99,21 @@ class History:
         loads = _loads_of(extracts, table, due)
         versions = versions_within(loads, table, due)
         if OPEN in base.parts:
-            open_versions = self.stored.read_staged([base.parts[OPEN]], f"{table.ddl}, {VALIDITY_DDL}")
+            open_versions = self.stored.read_staged([base.parts[OPEN]], _stored_ddl(table))
             tracks_more = not set(table.tracked or table.columns) <= set(base.notes["columns"])
             versions = continue_versions(open_versions, versions, table, due[0], renew_all=tracks_more)
         kept = {part: folder for part, folder in base.parts.items() if part != OPEN}
         return StagedMerge(base, table, kept | self._write(versions, loads, table, due[-1], due[-1]), due)
 
     def commit(self, staged: StagedMerge) -> None:
+        base, ddl = staged.base, _stored_ddl(staged.table)
         self.stored.publish(
-            staged.base,
-            f"{staged.table.ddl}, {VALIDITY_DDL}",
+            base,
+            ddl,
             staged.parts,
-            loads=[day.isoformat() for day in sorted(_applied(staged.base) + staged.days)],
+            loads=[day.isoformat() for day in sorted(_applied(base) + staged.days)],
             columns=staged.table.columns,
+            widened=base.number > 0 and (base.notes["widened"] or base.ddl != ddl),
         )
 
     def backfill(self, extracts: DataFrame, day: date) -> bool:
@@ -176,11 +191,20 @@ class History:
         columns = ", ".join(self._consumer_columns(self._versions_after(edition, date.max)))
         name = self.lake.table_name("snapshots", f"{self.table.name}_snapshot")
         self.lake.create_database("snapshots")
-        self.lake.spark.sql(
-            f"create or replace view {name} as select {columns} from parquet.{files} with (mergeSchema = true)"
-        )
+        # Merging schemas opens every file, so it is asked for only where the files really differ.
+        options = " with (mergeSchema = true)" if edition.notes["widened"] else ""
+        self.lake.spark.sql(f"create or replace view {name} as select {columns} from parquet.{files}{options}")
         return name
 
+    def _refuse_mass_deletion(self, staged: StagedMerge) -> None:
+        limit, closed = self.options.max_deleted_share, staged.parts.get(f"{CLOSED} {staged.days[-1]}")
+        if limit is None or closed is None or OPEN not in staged.base.parts:
+            return
+        deleted = self.stored.read_staged([closed], _stored_ddl(staged.table)).where("end_reason = 'deleted'").count()
+        was_open = self.stored.read(staged.base, [OPEN]).count()
+        if deleted > limit * was_open:
+            raise MassDeletionError(f"{self.table.name}: {deleted} of {was_open} keys are gone by {staged.days[-1]}")
+
     def _consumer_columns(self, versions: DataFrame) -> list[str]:
         """Both hashes follow from other columns. Stored, they would outweigh the rest of a sales line."""
         table = self.table
@@ -196,7 +220,7 @@ class History:
         return self.stored.read(edition, _parts_after(edition, day))
 
     def _table_for(self, extracts: DataFrame, base: Edition) -> SourceTable:
-        table = self.table.with_columns_of(extracts) if self.follow_source else self.table
+        table = self.table.with_columns_of(extracts) if self.options.follow_source else self.table
         lost = [name for name, kind in base.notes.get("columns", {}).items() if table.columns.get(name) != kind]
         if lost:
             raise MissingColumnsError(f"{table.name} has lost or retyped the columns {', '.join(lost)}")
@@ -213,12 +237,16 @@ class History:
         names = {OPEN: OPEN, CLOSED: f"{CLOSED} {closed_by}"}
         parts = {name: staged[kind] for kind, name in names.items() if kind in staged}
         if REJECTED in staged:
-            rejected = self.stored.read_staged([staged[REJECTED]], f"{table.ddl}, {VALIDITY_DDL}")
+            rejected = self.stored.read_staged([staged[REJECTED]], _stored_ddl(table))
             keys = rejected.selectExpr(*table.key, f"valid_from as {LOAD_DATE}")
             parts[f"{QUARANTINE} {received}"] = self.stored.stage(rows_with_keys(loads, keys))
         return parts
 
 
+def _stored_ddl(table: SourceTable) -> str:
+    return f"{table.ddl}, {VALIDITY_DDL}"
+
+
 def _applied(edition: Edition) -> list[date]:
     return [date.fromisoformat(day) for day in edition.notes.get("loads", [])]
 

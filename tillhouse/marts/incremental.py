@@ -1,4 +1,9 @@
-"""Keeping the sales mart up to date by recomputing only the groups that a day's changes reach."""
+"""Keeping the sales mart up to date by adding what the day's changed orders add and take away.
+
+Sums can be adjusted line by line, but a count of distinct orders only order by order. An order of which any
+line changed, itself or through its product, store or date, is therefore taken out whole as it was and put
+back as it is. No other order is aggregated again.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +11,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.sql import date_literal, name_list, named
+from tillhouse.functions.money import COST, MARGIN, REVENUE
+from tillhouse.functions.sql import date_literal, named
 from tillhouse.history.snapshots import catch_up
 from tillhouse.history.store import History
-from tillhouse.marts.definitions import (
-    MARGIN_RATE,
-    MONTH,
-    PRODUCT_LABEL,
-    SALES_GRAIN,
-    SALES_TOTALS,
-    STORE_LABEL,
-    sales_performance,
-)
-from tillhouse.marts.publish import MARTS
+from tillhouse.marts.definitions import MARGIN_RATE, MONTH, PRODUCT_LABEL, SALES_GRAIN, STORE_LABEL
+from tillhouse.marts.publish import MARTS, SALES_MART
 from tillhouse.operators.joins import lookup, star_join
 from tillhouse.operators.versions import valid_on
 from tillhouse.sources.extracts import Extracts
@@ -27,9 +25,16 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.storage.versioned import PART, VersionedTable
 from tillhouse.tables import LINE_KEY, TABLES
 
-INPUTS = MARTS["mart_sales_performance"].inputs
-GRAIN = f"struct({name_list(SALES_GRAIN)}) as grain"
-TOTALS = f"struct({name_list(SALES_TOTALS)})"
+INPUTS = MARTS[SALES_MART].inputs
+AMOUNTS = {"quantity": "quantity", "revenue": REVENUE, "cost": COST, "margin": MARGIN}
+# A total is null if no line has the amount, so each sum is stored with the number of lines that have it.
+TALLIES = {
+    "orders": "bigint",
+    **{name: "bigint" if name == "quantity" else "decimal(38,4)" for name in AMOUNTS},
+    **{f"{name}_lines": "bigint" for name in AMOUNTS},
+}
+INPUT_TYPES = {name: kind for table in INPUTS for name, kind in TABLES[table].columns.items()}
+STORED_COLUMNS = {name: INPUT_TYPES[name] for name in SALES_GRAIN} | TALLIES | {"last_changed": "date"}
 MONTH_PART = f"concat(coalesce(calendar_year, 0), '-', coalesce(month_number, 0)) as {PART}"
 
 
@@ -38,7 +43,8 @@ class IncrementalSalesMart:
 
     def __init__(self, lake: Lake):
         self.histories = [History(lake, TABLES[table]) for table in INPUTS]
-        self.stored = VersionedTable(lake.root / "gold" / "mart_sales_incremental")
+        ddl = ", ".join(f"{name} {kind}" for name, kind in STORED_COLUMNS.items())
+        self.stored = VersionedTable(lake.root / "gold" / "mart_sales_incremental", ddl)
 
     def refresh(self, day: date) -> None:
         """Bring the mart to what a full rebuild on ``day`` gives. Months without a change aren't rewritten.
@@ -46,25 +52,23 @@ class IncrementalSalesMart:
         The histories must hold all loads up to ``day``. A day that isn't newer than the mart changes nothing.
         """
         base = self.stored.latest()
-        if day.isoformat() <= base.notes.get("day", ""):
+        before = date.fromisoformat(base.notes["day"]) if base.number else date.min
+        if day <= before:
             return
+        lines = self._weighted_lines(before, day)
         if base.number:
-            lines = self._weighted_lines(date.fromisoformat(base.notes["day"]), day)
-            touched = materialize(lines.where("weight_before <> weight_now").select("grain").distinct())
-            months = [row[0] for row in touched.select("grain.*").selectExpr(MONTH_PART).distinct().collect()]
-            rows = _merge(self.stored.read(base, months), touched, _recompute(lines, touched), day)
+            changed_orders = materialize(lines.where("weight_before <> weight_now").select("order_key").distinct())
+            movements = materialize(_movements(lookup(lines, changed_orders, "order_key", LINE_KEY, "left_semi")))
+            months = [row[0] for row in movements.selectExpr(MONTH_PART).distinct().collect()]
+            rows = _moved(self.stored.read(base, months), movements, day)
         else:
-            months, rows = [], self._full_build(day)
+            months, rows = [], _movements(lines).selectExpr("*", f"{date_literal(day)} as last_changed")
         by_month = rows.selectExpr("*", MONTH_PART).hint("rebalance", PART)
         self.stored.replace_parts(base, months, by_month, day=day.isoformat())
 
     def read(self) -> DataFrame:
-        edition = self.stored.latest()
-        return self.stored.read(edition) if edition.number else self._full_build(date.min).limit(0)
-
-    def _full_build(self, day: date) -> DataFrame:
-        mart = sales_performance(*(history.as_of(day) for history in self.histories))
-        return mart.selectExpr("*", f"{date_literal(day)} as last_changed")
+        totals = self.stored.read().selectExpr(*SALES_GRAIN, f"{_totals('{}')} as totals", "last_changed")
+        return totals.selectExpr(*SALES_GRAIN, "totals.*", MARGIN_RATE, "last_changed")
 
     def _weighted_lines(self, before: date, now: date) -> DataFrame:
         """Each line under every group it belongs to on either day, with how often it counts on each.
@@ -91,30 +95,46 @@ class IncrementalSalesMart:
             for moment, is_valid in valid.items()
         )
         return star_join(sales, dimensions, LINE_KEY).selectExpr(
-            *LINE_KEY, "quantity", "net_price", "unit_cost", GRAIN, *weights
+            *LINE_KEY, *SALES_GRAIN, "quantity", "net_price", "unit_cost", *weights
         )
 
 
-def _recompute(lines: DataFrame, touched: DataFrame) -> DataFrame:
-    """Totals of the touched groups from all their lines: distinct orders can't be adjusted by a delta."""
-    counted = lookup(lines.where("weight_now > 0"), touched, "grain", LINE_KEY, "left_semi")
-    repeated = counted.selectExpr("*", "explode(array_repeat(0, int(weight_now)))")
-    return repeated.groupBy("grain").agg(*named(**SALES_TOTALS)).selectExpr("grain", f"{TOTALS} as new")
+def _movements(lines: DataFrame) -> DataFrame:
+    """How far the tallies of each group move, given all lines of the orders concerned."""
+    step = "(weight_now - weight_before)"
+    per_order = lines.groupBy(*SALES_GRAIN, "order_key").agg(
+        *named(
+            orders="bigint(sum(weight_now) > 0) - bigint(sum(weight_before) > 0)",
+            **{name: f"coalesce(sum({step} * {amount}), 0)" for name, amount in AMOUNTS.items()},
+            **{f"{name}_lines": f"sum(if({amount} is null, 0, {step}))" for name, amount in AMOUNTS.items()},
+        )
+    )
+    moved = per_order.groupBy(*SALES_GRAIN).agg(*named(**{name: f"sum({name})" for name in TALLIES}))
+    return moved.where(" or ".join(f"{name} <> 0" for name in TALLIES))
 
 
-def _merge(stored: DataFrame, touched: DataFrame, recomputed: DataFrame, day: date) -> DataFrame:
-    """Insert, update and delete the touched groups. A row that comes out the same keeps its date."""
-    changes = touched.join(recomputed, "grain", "left").selectExpr("*", "true as is_touched")
+def _moved(stored: DataFrame, movements: DataFrame, day: date) -> DataFrame:
+    """Add movements to stored rows. A group without orders goes, and one that shows the same keeps its date."""
+    looks_the_same = f"{_totals('sum({})')} = {_totals('sum({}) filter (where last_changed is not null)')}"
     return (
-        stored.selectExpr(GRAIN, f"{TOTALS} as old", "last_changed")
-        .join(changes, "grain", "full_outer")
-        .selectExpr("*", "if(is_touched, new, old) as totals")
-        .where("totals is not null")
-        .selectExpr("grain.*", "totals.*", f"if(totals = old, last_changed, {date_literal(day)}) as last_changed")
-        .selectExpr(*SALES_GRAIN, *SALES_TOTALS, MARGIN_RATE, "last_changed")
+        stored.unionByName(movements, allowMissingColumns=True)
+        .groupBy(*SALES_GRAIN)
+        .agg(
+            *named(
+                **{name: f"sum({name})" for name in TALLIES},
+                last_changed=f"if({looks_the_same}, max(last_changed), {date_literal(day)})",
+            )
+        )
+        .where("orders > 0")
     )
 
 
+def _totals(tally: str) -> str:
+    """The mart's totals as a struct, where ``tally`` is a template for the value of a tally by its name."""
+    sums = (f"if({tally.format(f'{name}_lines')} > 0, {tally.format(name)}, null) as total_{name}" for name in AMOUNTS)
+    return f"struct({tally.format('orders')} as total_orders, {', '.join(sums)})"
+
+
 def mart_sales_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain the sales mart from load day to load day, and show when each of its rows last changed."""
     source, lake = Extracts(spark, source_dir), Lake.temporary(spark)

@@ -29,14 +29,13 @@ class Mart(NamedTuple):
     control_column: str
 
 
+CUSTOMER_MART = "mart_customer_segmentation"
+DELIVERY_MART = "mart_delivery_logistics"
+SALES_MART = "mart_sales_performance"
 MARTS = {
-    "mart_customer_segmentation": Mart(("sales", "customer"), definitions.customer_segmentation, "total_spend"),
-    "mart_delivery_logistics": Mart(
-        ("sales", "store", "date"), definitions.delivery_logistics, "total_delayed_orders"
-    ),
-    "mart_sales_performance": Mart(
-        ("sales", "product", "store", "date"), definitions.sales_performance, "total_revenue"
-    ),
+    CUSTOMER_MART: Mart(("sales", "customer"), definitions.customer_segmentation, "total_spend"),
+    DELIVERY_MART: Mart(("sales", "store", "date"), definitions.delivery_logistics, "total_delayed_orders"),
+    SALES_MART: Mart(("sales", "product", "store", "date"), definitions.sales_performance, "total_revenue"),
 }
 
 
@@ -97,17 +96,17 @@ def _built(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def mart_customer_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer mart: spend, orders, average basket and a top-10% label for every known buyer."""
-    return _built(spark, source_dir, "mart_customer_segmentation")
+    return _built(spark, source_dir, CUSTOMER_MART)
 
 
 def mart_delivery_logistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The logistics mart: delivered orders, mean delivery time and delay rate by month and store."""
-    return _built(spark, source_dir, "mart_delivery_logistics")
+    return _built(spark, source_dir, DELIVERY_MART)
 
 
 def mart_sales_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales mart: orders, quantity, revenue, cost and margin by month, store, product and currency."""
-    return _built(spark, source_dir, "mart_sales_performance")
+    return _built(spark, source_dir, SALES_MART)
 
 
 def mart_publish_preview(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from tillhouse.bronze.copies import Bronze
 from tillhouse.functions.dates import ORDER_MONTH
 from tillhouse.functions.money import MARGIN, REVENUE, money
 from tillhouse.functions.sql import named
+from tillhouse.inputs import current_rows
 from tillhouse.operators.joins import star_join
 from tillhouse.operators.screening import accepted_rows
-from tillhouse.sources.extracts import current_rows
 from tillhouse.storage.scratch import materialize, scratch_folder
 from tillhouse.storage.versioned import WHOLE, VersionedTable, ddl_of
 from tillhouse.tables import LINE_KEY, TABLES

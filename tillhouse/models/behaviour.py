@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.customers.ranking import buyer_activity
+from tillhouse.inputs import open_tables
 from tillhouse.models.common import Scored, reported
-from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.scratch import materialize
 
 SEGMENTS = 5
@@ -40,4 +40,4 @@ def cluster_buyers(activity: DataFrame, segments: int = SEGMENTS) -> Scored:
 
 def customer_behaviour_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five learned segments of buyers, as a finer alternative to the top-10% label."""
-    return reported("behaviour clusters", cluster_buyers(buyer_activity(Extracts(spark, source_dir))))
+    return reported("behaviour clusters", cluster_buyers(buyer_activity(open_tables(spark, source_dir))))

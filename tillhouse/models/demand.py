@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import ORDER_MONTH
 from tillhouse.functions.sql import date_literal, named
+from tillhouse.inputs import open_tables
 from tillhouse.models.common import Scored, reported
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.scratch import materialize
 from tillhouse.tables import LINE_KEY
 
@@ -49,11 +49,11 @@ def forecast_units(sales: DataFrame, products: DataFrame, today: date | None) ->
         .groupBy("store_key", "category_key", *named(age=f"int(months_between({start}, {ORDER_MONTH}))"))
         .agg(*named(units="sum(quantity)", lines="count(*)"))
     )
-    actual = monthly.selectExpr("store_key", "category_key", "-age as ahead", "units")
+    actual = monthly.selectExpr("store_key", "category_key", "-age as ahead", "units as sold")
     compared = (
         _forecast(monthly.where("age > 0"))
         .join(actual, ["store_key", "category_key", "ahead"], "left")
-        .selectExpr("*", f"add_months({start}, ahead) as forecast_month", "coalesce(units, 0) as actual_units")
+        .selectExpr("*", f"add_months({start}, ahead) as forecast_month", "coalesce(sold, 0) as actual_units")
     )
     compared = materialize(compared)
     quality = compared.agg(
@@ -133,6 +133,6 @@ def _doubles(values: list[float]) -> str:
 
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units per store and category for the last three full months, forecast from the months before."""
-    source = Extracts(spark, source_dir)
+    source = open_tables(spark, source_dir)
     sales, products = source.current_of("sales", "product")
     return reported("demand forecast", forecast_units(sales, products, source.latest_load("sales")))

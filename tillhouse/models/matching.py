@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import named
 from tillhouse.functions.text import folded, typo_forms
+from tillhouse.inputs import current_rows
 from tillhouse.operators.components import components, shared_value_links
-from tillhouse.sources.extracts import current_rows
 from tillhouse.storage.frames import stacked
 from tillhouse.storage.scratch import materialize
 
@@ -97,9 +97,8 @@ def match_accounts(customers: DataFrame, min_probability: float = MIN_PROBABILIT
     ``match_rule`` and ``match_probability`` describe the account's strongest link; both are null without one.
     """
     texts = (f"{folded(field)} as {field}" for field in PERSONAL + HOUSEHOLD if field != "birthday")
-    accounts = materialize(
-        customers.selectExpr("customer_key as node", f"nullif(string(birthday), '{UNKNOWN_BIRTHDAY}') as birthday", *texts)
-    )
+    birthday = f"nullif(string(birthday), '{UNKNOWN_BIRTHDAY}') as birthday"
+    accounts = materialize(customers.selectExpr("customer_key as node", birthday, *texts))
     learned = learn_rules(accounts)
     rules = sorted((rule for rule in learned if learned[rule] >= min_probability), key=learned.get, reverse=True)
     log.info("matching rules: %s", ", ".join(f"{rule} = {learned[rule]:.4f}" for rule in rules) or "none")

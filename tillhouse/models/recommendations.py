@@ -15,9 +15,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import date_literal, named
+from tillhouse.inputs import open_tables
 from tillhouse.models.common import Scored, held_out_from, reported
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.scratch import materialize
 from tillhouse.tables import LINE_KEY
 
@@ -99,6 +99,6 @@ def _learn_blend(visits: DataFrame, shares: DataFrame) -> float:
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten new products per buyer, learned from all purchases before the last 180 days."""
-    source = Extracts(spark, source_dir)
+    source = open_tables(spark, source_dir)
     sales, products = source.current_of("sales", "product")
     return reported("recommendations", recommend(sales, products, held_out_from(source.latest_load("sales"))))

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import date_literal, named
+from tillhouse.inputs import open_tables
 from tillhouse.models.common import HELD_OUT_DAYS, Scored, fit_probability, held_out_from, reported
-from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.scratch import materialize
 
 TRAINING_PERIODS = 2
@@ -71,6 +71,6 @@ def _roc_areas(scored: DataFrame, **scores: str) -> dict[str, float | None]:
 
 def customer_repurchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each earlier buyer's probability of ordering in the last 180 days, learned from the periods before."""
-    source = Extracts(spark, source_dir)
+    source = open_tables(spark, source_dir)
     cutoff = held_out_from(source.latest_load("orders"))
     return reported("repurchase propensity", score_repurchase(source.current("orders"), cutoff))

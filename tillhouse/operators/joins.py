@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import name_list, named, quoted
+from tillhouse.session import shuffle_partitions
 
 ROWS_PER_SALT = 20_000
-# Bounds the list of busy keys that is broadcast. Any key beyond it holds under 1/10,000 of the rows.
+SALTS_PER_PARTITION = 8
+# Bounds the list of busy keys that is broadcast. A key beyond it holds under 1/10,000 of the rows, and
+# is joined without salt.
 MAX_SALTED_KEYS = 10_000
 
 
@@ -61,9 +64,12 @@ def star_join(
 
 
 def _busy_keys(census: DataFrame, key: Sequence[str]) -> DataFrame:
-    sizes = census.groupBy(*key).agg(*named(_salts=f"ceil(count(*) / {ROWS_PER_SALT})"))
-    busiest = sizes.where("_salts > 1").orderBy(F.desc("_salts"), *key).limit(MAX_SALTED_KEYS)
-    return busiest.selectExpr(f"struct({name_list(key)}) as _busy_key", "_salts")
+    """The busiest keys and their number of salts, which needn't exceed a few per shuffle partition."""
+    busy = census.groupBy(*key).agg(*named(_rows="count(*)")).where(f"_rows > {ROWS_PER_SALT}")
+    busiest = busy.orderBy(F.desc("_rows"), *key).limit(MAX_SALTED_KEYS)
+    most_salts = SALTS_PER_PARTITION * shuffle_partitions(census.sparkSession)
+    salts = f"least(ceil(_rows / {ROWS_PER_SALT}), {most_salts})"
+    return busiest.selectExpr(f"struct({name_list(key)}) as _busy_key", f"{salts} as _salts")
 
 
 def _with_salt(rows: DataFrame, busy: DataFrame, key: Sequence[str], salt: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from tillhouse.functions.sql import name_list, named
 from tillhouse.operators.joins import lookup
+from tillhouse.session import shuffle_partitions
 
 MAX_CUTS = 10_000
 CUTS_PER_PARTITION = 4
@@ -86,8 +87,7 @@ def with_running_total(rows: DataFrame, key: str, order: Sequence[str], amount:
 
 
 def _cut_count(rows: DataFrame) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(CUTS_PER_PARTITION * partitions, MAX_CUTS)
+    return min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS)
 
 
 def _cut_points(cuts_json: str | None, kind: DataType) -> Column:

@@ -53,6 +53,7 @@ def _definitions() -> dict[str, str]:
                 key=", ".join(table.key),
                 has_key=" and ".join(f"{column} is not null" for column in table.key),
                 tracked=", ".join(table.tracked or table.attributes),
+                tracked_names=list(table.tracked or table.attributes),
             )
         definitions[f"every_{file.stem}"] = " union all ".join(f"from {file.stem}_{name}" for name in TABLES)
     return definitions

@@ -16,7 +16,7 @@ from tillhouse.quality.rules import RULES, Rule
 from tillhouse.session import in_parallel
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.protocol import Loads
-from tillhouse.storage.frames import small_frame
+from tillhouse.storage.frames import by_table, small_frame
 from tillhouse.storage.lake import Lake
 from tillhouse.tables import TABLES
 
@@ -43,20 +43,32 @@ def build_day(source: Loads, lake: Lake, run_date: date, rules: Sequence[Rule] =
     failed_rules = check(loads, rules).where("not passed").collect() if ruled else []
     passed = set(loads) - {rule.table_name for rule in failed_rules}
     snapshot_tables(source, lake, run_date, passed)
+    buildable = [name for name, mart in MARTS.items() if passed.issuperset(mart.inputs)]
+    in_parallel(spark, lambda name: rebuild_mart(lake, name, only_if_stale=True), buildable)
+
+    built = {*map(_snapshot_node, passed), *buildable}
+    sizes = _stored_rows(lake)
+    nodes = [
+        NodeResult(run_date, node, "built" if node in built else "skipped", sizes.get(node, 0))
+        for node in (*map(_snapshot_node, TABLES), *MARTS)
+    ]
+    return BuildResult(nodes, failed_rules)
 
-    def snapshot_result(table: str) -> NodeResult:
-        history = History(lake, TABLES[table])
-        rows = history.versions().count() if history.load_dates() else 0
-        return NodeResult(run_date, f"snapshot_{table}", "built" if table in passed else "skipped", rows)
 
-    def mart_result(name: str) -> NodeResult:
-        if passed.issuperset(MARTS[name].inputs):
-            return NodeResult(run_date, name, "built", rebuild_mart(lake, name, only_if_stale=True).count())
-        stored = stored_mart(lake, name)
-        return NodeResult(run_date, name, "skipped", stored.read().count() if stored.latest().number else 0)
+def _snapshot_node(table: str) -> str:
+    return f"snapshot_{table}"
 
-    nodes = in_parallel(spark, snapshot_result, TABLES) + in_parallel(spark, mart_result, MARTS)
-    return BuildResult(nodes, failed_rules)
+
+def _stored_rows(lake: Lake) -> dict[str, int]:
+    """Count the rows of every snapshot and mart that has any, in one job that reads only file footers."""
+    histories = {_snapshot_node(name): History(lake, table) for name, table in TABLES.items()}
+    marts = {name: stored_mart(lake, name) for name in MARTS}
+    stored = {node: history.versions() for node, history in histories.items() if history.load_dates()}
+    stored |= {node: mart.read() for node, mart in marts.items() if mart.latest().number}
+    if not stored:
+        return {}
+    labels = by_table({node: rows.select() for node, rows in stored.items()})
+    return dict(labels.groupBy("table_name").count().collect())
 
 
 def lakehouse_gated_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import product
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import REVENUE, total_or_zero
 from tillhouse.functions.sql import differing_columns, name_list, named
+from tillhouse.inputs import current_rows
 from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.joins import lookup, star_join
-from tillhouse.sources.extracts import current_rows
-from tillhouse.tables import LINE_KEY, ORDER_ROWS, ORDERS, SALES
+from tillhouse.tables import LINE_KEY, ORDERS, ORDER_ROWS, SALES
+
+
+class Link(NamedTuple):
+    """The value of a sales line that points to a dimension, and the dimension's own value that answers."""
+
+    pointer: str
+    answer: str
 
-RATE_TOLERANCE = "0.01"
 
-# For each dimension, the column of a sales line that points to it and its own column that answers.
 DIMENSION_LINKS = {
-    "customer": ("customer_key", "customer_key"),
-    "product": ("product_key", "product_key"),
-    "store": ("store_key", "store_key"),
-    "date": ("unix_date(order_date)", "unix_date(calendar_date)"),
+    "customer": Link("customer_key", "customer_key"),
+    "product": Link("product_key", "product_key"),
+    "store": Link("store_key", "store_key"),
+    "date": Link("unix_date(order_date)", "unix_date(calendar_date)"),
 }
+OUTCOMES = ("null_reference", "unknown", "multiple", "matched")
+RATE_TOLERANCE = "0.01"
 
 
 def sales_order_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,35 +65,54 @@ def sales_order_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def sales_orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The lines and revenue that joining each dimension would keep, silently drop or multiply."""
+    """The lines and revenue that joining each dimension would keep, silently drop or multiply.
+
+    Orders and referring values are counted apart: two distinct counts at once would triple the shuffle.
+    """
     sales, *dimensions = current_rows(spark, source_dir, "sales", *DIMENSION_LINKS)
+    lines = _with_outcomes(sales, dict(zip(DIMENSION_LINKS, dimensions, strict=True)))
+    each = ", ".join(f"'{name}', {name}_outcome, {name}_value" for name in DIMENSION_LINKS)
+    totals = (
+        lines.selectExpr("amount", f"stack({len(DIMENSION_LINKS)}, {each}) as (dimension_name, outcome, value)")
+        .groupBy("dimension_name", "outcome")
+        .agg(*named(line_count="count(*)", value_count="count(distinct value)", revenue=total_or_zero("amount")))
+    )
+    return totals.join(_orders_per_outcome(lines), ["dimension_name", "outcome"]).select(
+        "dimension_name", "outcome", "line_count", "order_count", "value_count", "revenue"
+    )
+
+
+def _with_outcomes(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Each line with its ``amount`` and, per dimension, the value that refers to it and what that finds."""
     lines = sales.selectExpr(
         *LINE_KEY,
         f"{REVENUE} as amount",
-        *(f"bigint({pointer}) as {name}_value" for name, (pointer, _) in DIMENSION_LINKS.items()),
+        *(f"bigint({link.pointer}) as {name}_value" for name, link in DIMENSION_LINKS.items()),
     )
     holders = {
-        f"{name}_value": rows.selectExpr(f"bigint({answer}) as {name}_value")
+        f"{name}_value": rows.selectExpr(f"bigint({DIMENSION_LINKS[name].answer}) as {name}_value")
         .groupBy(f"{name}_value")
         .agg(*named(**{f"{name}_rows": "count(*)"}))
-        for (name, (_, answer)), rows in zip(DIMENSION_LINKS.items(), dimensions, strict=True)
+        for name, rows in dimensions.items()
     }
-    each = ", ".join(f"'{name}', {name}_value, {name}_rows" for name in DIMENSION_LINKS)
-    checked = star_join(lines, holders, LINE_KEY, "left").selectExpr(
-        "order_key", "amount", f"stack({len(DIMENSION_LINKS)}, {each}) as (dimension_name, value, holders)"
-    )
-    outcome = (
-        "case when value is null then 'null_reference' when holders is null then 'unknown' "
-        "when holders > 1 then 'multiple' else 'matched' end"
+    outcomes = (
+        f"case when {name}_value is null then 'null_reference' when {name}_rows is null then 'unknown' "
+        f"when {name}_rows > 1 then 'multiple' else 'matched' end as {name}_outcome"
+        for name in dimensions
     )
-    return checked.groupBy("dimension_name", *named(outcome=outcome)).agg(
-        *named(
-            line_count="count(*)",
-            order_count="count(distinct order_key)",
-            value_count="count(distinct value)",
-            revenue=total_or_zero("amount"),
-        )
+    return star_join(lines, holders, LINE_KEY, "left").selectExpr("*", *outcomes)
+
+
+def _orders_per_outcome(lines: DataFrame) -> DataFrame:
+    """An order is shuffled once, with one bit for each dimension and outcome that it has a line for."""
+    cases = list(enumerate(product(DIMENSION_LINKS, OUTCOMES)))
+    bits = " | ".join(f"if({name}_outcome = '{outcome}', {1 << bit}, 0)" for bit, (name, outcome) in cases)
+    counts = ", ".join(
+        f"struct('{name}' as dimension_name, '{outcome}' as outcome, sum(getbit(bits, {bit})) as order_count)"
+        for bit, (name, outcome) in cases
     )
+    orders = lines.groupBy("order_key").agg(*named(bits=f"bit_or({bits})"))
+    return orders.agg(*named(counts=f"array({counts})")).selectExpr("inline(counts)")
 
 
 def exchange_rate_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.keys import is_complete, key_text
 from tillhouse.functions.sql import named
+from tillhouse.inputs import open_tables
 from tillhouse.operators.screening import rejected_keys, rows_with_keys
 from tillhouse.session import in_parallel
-from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.frames import stacked
 from tillhouse.storage.scratch import materialize, scratch_folder
 from tillhouse.storage.versioned import VersionedTable
@@ -42,7 +42,7 @@ def guard_keys(extracts: DataFrame, table: SourceTable, quarantine: VersionedTab
 
 def snapshot_key_guard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every key that several rows of a load hold, and the rows without a whole key. No history is changed."""
-    source, quarantine = Extracts(spark, source_dir), scratch_folder(spark, "quarantine")
+    source, quarantine = open_tables(spark, source_dir), scratch_folder(spark, "quarantine")
 
     def guard(table: SourceTable) -> DataFrame:
         return guard_keys(source.raw(table.name), table, VersionedTable(quarantine / table.name))

@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.inputs import open_tables
 from tillhouse.operators.screening import rows_with_keys
 from tillhouse.quality.rules import FINDING, OFFENDS, RULES, Rule, described, findings, tally, verdicts
 from tillhouse.session import in_parallel
-from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.protocol import Loads
 from tillhouse.storage.frames import stacked
 from tillhouse.storage.scratch import materialize, scratch_folder
@@ -49,11 +49,11 @@ def store_failures(
 
 def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the declared rules on the raw rows of every load, and count the failures per rule."""
-    return check(Extracts(spark, source_dir).raw_of(TABLES))
+    return check(open_tables(spark, source_dir).raw_of(TABLES))
 
 
 def quality_failure_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """The values behind every failed rule and how many rows hold each, to be fixed at the source."""
     return store_failures(
-        Extracts(spark, source_dir).raw_of(TABLES), VersionedTable(scratch_folder(spark, "failing-rows"))
+        open_tables(spark, source_dir).raw_of(TABLES), VersionedTable(scratch_folder(spark, "failing-rows"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import named
-from tillhouse.sources.extracts import current_rows
+from tillhouse.inputs import current_rows
 
 BASELINE_DAYS = 28
 SPIKE_DEVIATIONS = 3

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import MARGIN, total
 from tillhouse.functions.sql import named
+from tillhouse.inputs import current_rows
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.extracts import current_rows
 from tillhouse.tables import LINE_KEY
 
 TOP_PRODUCTS = 10

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import ORDER_MONTH, next_load
-from tillhouse.functions.money import COST, MARGIN, REVENUE, money, total_or_zero
+from tillhouse.functions.money import COST, MARGIN, REVENUE, growth, money, total_or_zero
 from tillhouse.functions.sql import named
+from tillhouse.inputs import current_rows, open_tables
 from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.joins import lookup, star_join
-from tillhouse.sources.extracts import Extracts, current_rows
 from tillhouse.tables import LINE_KEY
 
 ROLLUP_COLUMNS = ("order_year", "month_number", "store_key", "category_key")
@@ -21,13 +21,14 @@ def sales_performance_in_usd(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A line is converted at the last daily rate known on its order day. Lines without one are only counted.
     """
-    sales, rates, products, stores = current_rows(
-        spark, source_dir, "sales", "currency_exchange", "product", "store"
-    )
+    sales, rates, products, stores = current_rows(spark, source_dir, "sales", "currency_exchange", "product", "store")
     to_dollars = rates.where("to_currency = 'USD' and exchange_rate > 0").selectExpr(
         "from_currency as currency_code", "rate_date", "exchange_rate as daily_rate"
     )
-    dimensions = {"product_key": products.select("product_key", "category_key"), "store_key": stores.select("store_key")}
+    dimensions = {
+        "product_key": products.select("product_key", "category_key"),
+        "store_key": stores.select("store_key"),
+    }
     lines = star_join(sales.where("order_date is not null"), dimensions, LINE_KEY)
     # As a whole number of millionths, the rate multiplies into an amount without losing any decimals.
     priced = as_of_join(lines, to_dollars, ["currency_code"], "order_date", "rate_date", LINE_KEY).selectExpr(
@@ -71,18 +72,17 @@ def store_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     series = "partition by store_key, currency_code"
 
-    def growth(months: int) -> str:
-        earlier = (
+    def earlier(months: int) -> str:
+        return (
             f"max(revenue) over ({series} order by 12 * year(order_month) + month(order_month) "
             f"range between {months} preceding and {months} preceding)"
         )
-        return f"try_divide(double(revenue - {earlier}), double(abs({earlier})))"
 
     return monthly.select(
         "*",
         *named(
-            month_growth=growth(1),
-            year_growth=growth(12),
+            month_growth=growth("revenue", earlier(1)),
+            year_growth=growth("revenue", earlier(12)),
             year_to_date=money(f"sum(revenue) over ({series}, year(order_month) order by order_month)"),
         ),
     )
@@ -90,7 +90,7 @@ def store_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each load changed the revenue or line count of months that had ended before the previous load."""
-    source = Extracts(spark, source_dir)
+    source = open_tables(spark, source_dir)
     days = source.load_dates("sales")
     reported = (
         source.accepted("sales")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import ORDER_MONTH
 from tillhouse.functions.sql import named, quoted, text_literal
-from tillhouse.sources.extracts import Extracts, current_rows
-from tillhouse.storage.frames import stacked
+from tillhouse.inputs import current_rows, open_tables
+from tillhouse.storage.frames import by_table
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.versioned import VersionedTable
 from tillhouse.tables import LOAD_DATE, TABLES
@@ -45,36 +45,27 @@ def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     return buyer_estimates(summaries.read())
 
 
-def profile(extracts: dict[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, blank texts and estimated distinct values per table, load and column, whatever its type."""
-
-    def cells(table: str, rows: DataFrame) -> DataFrame:
-        each = [
-            f"{text_literal(name)}, if({quoted(name)} is null, null, xxhash64({quoted(name)})), "
-            + (f"trim({quoted(name)}) = ''" if kind == "string" else "false")
-            for name, kind in rows.dtypes
-            if name != LOAD_DATE
-        ]
-        return rows.selectExpr(
-            f"{text_literal(table)} as table_name",
-            LOAD_DATE,
-            f"stack({len(each)}, {', '.join(each)}) as (column_name, hashed, is_blank)",
-        )
+def profile(extracts: DataFrame) -> DataFrame:
+    """Rows, nulls, blank texts and estimated distinct values per load and column, whatever its type.
 
-    return (
-        stacked(cells(table, rows) for table, rows in extracts.items())
-        .groupBy("table_name", LOAD_DATE, "column_name")
-        .agg(
-            *named(
-                row_count="count(*)",
-                null_count="count_if(hashed is null)",
-                blank_count="count_if(is_blank)",
-                distinct_estimate=f"hll_sketch_estimate(hll_sketch_agg(hashed, {LOG_REGISTERS}))",
-            )
+    All columns are summed up side by side in one scan, and only the sketches are shuffled.
+    """
+
+    def summary(name: str, kind: str) -> str:
+        column = quoted(name)
+        is_blank = f"trim({column}) = ''" if kind == "string" else "false"
+        sketch = f"hll_sketch_agg(if({column} is null, null, xxhash64({column})), {LOG_REGISTERS})"
+        return (
+            f"struct({text_literal(name)} as column_name, count(*) as row_count, "
+            f"count(*) - count({column}) as null_count, count_if({is_blank}) as blank_count, "
+            f"hll_sketch_estimate({sketch}) as distinct_estimate)"
         )
-    )
+
+    summaries = ", ".join(summary(name, kind) for name, kind in extracts.dtypes if name != LOAD_DATE)
+    loads = extracts.groupBy(LOAD_DATE).agg(*named(summaries=f"array({summaries})"))
+    return loads.selectExpr(LOAD_DATE, "inline(summaries)")
 
 
 def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every column of every raw load, so that drift in the source shows from load to load."""
-    return profile(Extracts(spark, source_dir).raw_of(TABLES))
+    return by_table({name: profile(rows) for name, rows in open_tables(spark, source_dir).raw_of(TABLES).items()})

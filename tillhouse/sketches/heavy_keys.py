@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import named
-from tillhouse.sources.extracts import Extracts
+from tillhouse.inputs import open_tables
 from tillhouse.tables import LOAD_DATE
 
 KEY_COLUMNS = ("customer_key", "store_key", "product_key")
@@ -33,4 +33,4 @@ def heavy_keys(extracts: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customers, stores and products that dominate each raw sales load, such as catch-all accounts."""
-    return heavy_keys(Extracts(spark, source_dir).raw("sales"), KEY_COLUMNS)
+    return heavy_keys(open_tables(spark, source_dir).raw("sales"), KEY_COLUMNS)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import REVENUE, total
 from tillhouse.functions.sql import named
+from tillhouse.inputs import current_rows
 from tillhouse.marts.definitions import STANDARD_SEGMENT, TOP_SEGMENT
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.extracts import current_rows
 from tillhouse.storage.scratch import materialize
 
 # An answer's rank is off by at most one part in this many.

@@ -1,27 +1,22 @@
 """A folder of archived full extracts.
 
-Source table T lies in ``raw_T.parquet``, with the column ``load_date`` added. The rows of one
-``load_date`` are a *load*: the whole table on that day. ``source_catalog.parquet`` lists the source's
-tables. The *accepted* rows of a load are its identical rows once, without null or conflicting keys, and
-the *current* rows of a table are the accepted rows of its latest load.
+Source table T lies in ``raw_T.parquet``, a file or a folder, with the column ``load_date`` added.
+``source_catalog.parquet`` lists the source's tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import date_literal, text_literal
-from tillhouse.operators.screening import ROW, accepted_rows
-from tillhouse.operators.versions import VALIDITY, source_columns, versions_within
-from tillhouse.session import in_parallel
+from tillhouse.sources.loaded import LoadedTables
 from tillhouse.storage.files import Folder
-from tillhouse.tables import LOAD_DATE, SOURCE_SCHEMA, TABLES
+from tillhouse.tables import LOAD_DATE, SOURCE_SCHEMA
 
 
-class Extracts:
+class Extracts(LoadedTables):
     def __init__(self, spark: SparkSession, path: str, schema: str = SOURCE_SCHEMA):
         self.spark = spark
         self.schema = schema
@@ -36,62 +31,22 @@ class Extracts:
         return sorted({row.table_name for row in listed.select("table_name").collect()})
 
     def raw(self, table: str) -> DataFrame:
-        """Every row of every load, as it was extracted."""
         if table not in self._raw:
             self._raw[table] = self.spark.read.parquet((self._folder / _file_name(table)).path)
         return self._raw[table]
 
-    def raw_of(self, tables: Collection[str]) -> dict[str, DataFrame]:
-        return dict(zip(tables, in_parallel(self.spark, self.raw, tables), strict=True))
-
     def load_dates(self, table: str) -> list[date]:
-        """The days of a table's loads, ascending; none if it was never extracted."""
         if table not in self._load_dates:
             extracted = self._folder.exists(_file_name(table))
             days = self.raw(table).select(LOAD_DATE).distinct().collect() if extracted else []
             self._load_dates[table] = sorted(row[0] for row in days)
         return self._load_dates[table]
 
-    def all_load_dates(self, tables: Iterable[str]) -> list[date]:
-        return sorted(set().union(*in_parallel(self.spark, self.load_dates, tables)))
-
-    def latest_load(self, table: str) -> date | None:
-        return max(self.load_dates(table), default=None)
-
     def load(self, table: str, day: date) -> DataFrame | None:
-        """The table as it stood on ``day``, or ``None`` if it wasn't extracted then."""
-        return self._rows_of(table, day) if day in self.load_dates(table) else None
-
-    def latest(self, table: str) -> DataFrame:
-        """The raw rows of the latest load. The day is a constant, so the scan skips the other loads."""
-        return self._rows_of(table, self.latest_load(table))
-
-    def accepted(self, table: str) -> DataFrame:
-        """The accepted rows of every load, with their ``load_date``."""
-        spec = TABLES[table]
-        return accepted_rows(spec.declared(self.raw(table), LOAD_DATE), [*spec.key, LOAD_DATE])
-
-    def current(self, table: str) -> DataFrame:
-        spec = TABLES[table]
-        return accepted_rows(spec.declared(self.latest(table)), spec.key)
-
-    def current_of(self, *tables: str) -> list[DataFrame]:
-        return in_parallel(self.spark, self.current, tables)
-
-    def versions(self, table: str) -> DataFrame:
-        """The table's change history over all loads, computed without storing it."""
-        spec = TABLES[table]
-        versions = versions_within(spec.declared(self.raw(table), LOAD_DATE), spec, self.load_dates(table))
-        return versions.where(f"{ROW} is not null").selectExpr(*source_columns(spec), *VALIDITY)
-
-    def _rows_of(self, table: str, day: date | None) -> DataFrame:
+        if day not in self.load_dates(table):
+            return None
         return self.raw(table).where(f"{LOAD_DATE} = {date_literal(day)}").drop(LOAD_DATE)
 
 
-def current_rows(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
-    """The current rows of each named table in a folder of extracts."""
-    return Extracts(spark, source_dir).current_of(*tables)
-
-
 def _file_name(table: str) -> str:
     return f"raw_{table}.parquet"

@@ -21,10 +21,6 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _locate(self, name: str = ""):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
     def qualified(self) -> str:
         """The absolute path with its scheme, which a catalog needs."""
         system, path = self._locate()
@@ -34,9 +30,9 @@ class Folder:
         system, path = self._locate(name)
         return system.exists(path)
 
-    def _entries(self):
-        system, path = self._locate()
-        return system.listStatus(path) if system.exists(path) else []
+    def is_finished(self) -> bool:
+        """Whether a write to this folder ran to its end."""
+        return self.exists(FINISHED_MARKER)
 
     def names(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._entries())
@@ -44,12 +40,30 @@ class Folder:
     def subfolders(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
-    def rename(self, old: str, new: str) -> None:
-        """Rename an entry, failing if the new name is taken."""
-        system, source = self._locate(old)
-        _, target = self._locate(new)
-        if system.exists(target) or not system.rename(source, target):
-            raise FileExistsError(f"could not rename {old} to {self.path}/{new}")
+    def partitions(self, column: str) -> dict[str, Folder]:
+        """The subfolder for each value of a column by which this folder was written."""
+        label = f"{column}="
+        return {name.removeprefix(label): self / name for name in self.names() if name.startswith(label)}
+
+    def create(self) -> Folder:
+        system, path = self._locate()
+        system.mkdirs(path)
+        return self
+
+    def new_temporary(self, label: str) -> Folder:
+        """Make a folder with a fresh name inside this one, to be removed when the application ends."""
+        made = (self / f"{label}-{uuid4().hex}").create()
+        system, path = made._locate()
+        system.deleteOnExit(path)
+        return made
+
+    def move_to(self, target: Folder) -> None:
+        """Rename this folder, failing if ``target`` is taken."""
+        system, old = self._locate()
+        _, new = target._locate()
+        system.mkdirs(new.getParent())
+        if system.exists(new) or not system.rename(old, new):
+            raise FileExistsError(f"could not rename {self.path} to {target.path}")
 
     def read_text(self, name: str) -> str:
         system, path = self._locate(name)
@@ -61,26 +75,14 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all, failing if it exists."""
-        draft = INCOMING_PREFIX + uuid4().hex
-        system, path = self._locate(draft)
+        draft = self / f"{INCOMING_PREFIX}{uuid4().hex}"
+        system, path = draft._locate()
         stream = system.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
-
-    def new_temporary(self, label: str) -> Folder:
-        """Make a folder with a fresh name inside this one, to be removed when the application ends."""
-        name = f"{label}-{uuid4().hex}"
-        system, path = self._locate(name)
-        system.mkdirs(path)
-        system.deleteOnExit(path)
-        return self / name
-
-    def is_finished(self) -> bool:
-        """Whether a write to this folder ran to its end."""
-        return self.exists(FINISHED_MARKER)
+        draft.move_to(self / name)
 
     def write(self, rows: DataFrame, *partition_by: str) -> None:
         """Create this folder as Snappy Parquet."""
@@ -93,10 +95,20 @@ class Folder:
         An earlier folder of that name keeps serving until the new one is complete. It is then set aside
         under a hidden name rather than deleted, so a mistaken rerun can be undone.
         """
-        if not self.exists(name):
-            (self / name).write(rows)
+        target = self / name
+        if not target.exists():
+            target.write(rows)
             return
         attempt = f"{uuid4().hex}-{name.replace('=', '-')}"
-        (self / f"{INCOMING_PREFIX}{attempt}").write(rows)
-        self.rename(name, f"{REPLACED_PREFIX}{attempt}")
-        self.rename(f"{INCOMING_PREFIX}{attempt}", name)
+        incoming = self / f"{INCOMING_PREFIX}{attempt}"
+        incoming.write(rows)
+        target.move_to(self / f"{REPLACED_PREFIX}{attempt}")
+        incoming.move_to(target)
+
+    def _locate(self, name: str = ""):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _entries(self):
+        system, path = self._locate()
+        return system.listStatus(path) if system.exists(path) else []

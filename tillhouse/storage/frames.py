@@ -1,17 +1,19 @@
-"""Small DataFrames for run logs and empty tables, made without starting Python workers."""
+"""Making DataFrames from run logs, from lists of folders and from each other."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A few rows, such as a run log. They go through Arrow, so reading them starts no Python worker."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
@@ -23,4 +25,10 @@ def read_folders(spark: SparkSession, paths: Sequence[str], ddl: str) -> DataFra
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    """The rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
+def by_table(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack one result per table, each behind its ``table_name``."""
+    return stacked(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in frames.items())

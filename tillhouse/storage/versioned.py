@@ -59,8 +59,7 @@ class VersionedTable:
     def stage_parts(self, rows: DataFrame) -> dict[str, str]:
         """Stage one folder per value of the ``PART`` column, in a single pass over ``rows``."""
         staged = self.stage(rows, PART)
-        names = (name for name in (self.folder / staged).names() if name.startswith(f"{PART}="))
-        return {name.removeprefix(f"{PART}="): f"{staged}/{name}" for name in names}
+        return {part: f"{staged}/{PART}={part}" for part in (self.folder / staged).partitions(PART)}
 
     def publish(self, base: Edition, ddl: str, parts: Mapping[str, str], **notes) -> Edition:
         """Make ``parts`` the table. Fails if another job has published since ``base`` was read."""
@@ -78,10 +77,10 @@ class VersionedTable:
         kept = {part: folder for part, folder in base.parts.items() if part not in dropped}
         return self.publish(base, ddl_of(rows), kept | self.stage_parts(rows), **notes)
 
-    def put(self, part: str, rows: DataFrame) -> Edition:
+    def put(self, part: str, rows: DataFrame, base: Edition | None = None, **notes) -> Edition:
         """Add a part or replace the one of that name, so that repeating the call doubles nothing."""
-        base = self.latest()
-        return self.publish(base, ddl_of(rows), {**base.parts, part: self.stage(rows)})
+        base = base or self.latest()
+        return self.publish(base, ddl_of(rows), {**base.parts, part: self.stage(rows)}, **notes)
 
     def read_staged(self, folders: Iterable[str], ddl: str) -> DataFrame:
         return read_folders(self.folder.spark, [(self.folder / name).path for name in folders], ddl)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.history.store import History
 from tillhouse.storage.lake import Lake
@@ -29,9 +28,6 @@ class CustomerHistoryStream(StreamJob):
         self.landing = Landing(self.folder / "landed", CUSTOMER)
         self.history = History(lake, CUSTOMER)
 
-    def writers(self, customers: DataFrame) -> list[DataStreamWriter]:
-        return [customers.writeStream.foreachBatch(self.store_batch)]
-
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.landing.append(batch, batch_id)
         self._merge(self.landing.load_dates()[:-1])

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import LATE_AFTER_DAYS
 from tillhouse.functions.sql import named
 from tillhouse.storage.files import Folder
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.versioned import VersionedTable
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import StreamJob, holds_batch
 from tillhouse.tables import LOAD_DATE, ORDERS
 
 ALERTS_DDL = "order_key bigint, alert_date date, waiting_days int, undelivered boolean"
@@ -31,28 +30,32 @@ class LateDeliveryAlerts(StreamJob):
             raise ValueError("alerts need whole loads, which a limit on files per batch could split")
         super().run(inbox, interval)
 
-    def writers(self, orders: DataFrame) -> list[DataStreamWriter]:
-        late = orders.selectExpr(
+    def transform(self, orders: DataFrame) -> DataFrame:
+        waits = orders.selectExpr(
             "order_key",
             LOAD_DATE,
             f"datediff(coalesce(delivery_date, {LOAD_DATE}), order_date) as waiting_days",
             "delivery_date is null as undelivered",
-        ).where(f"order_key is not null and waiting_days > {LATE_AFTER_DAYS}")
-        return [late.writeStream.foreachBatch(self.store_batch)]
+        )
+        return waits.where(f"order_key is not null and waiting_days > {LATE_AFTER_DAYS}")
 
-    def store_batch(self, late: DataFrame, batch_id: int) -> None:
-        part, base = f"batch {batch_id}", self.alerts.latest()
-        if part in base.parts:
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        base = self.alerts.latest()
+        if holds_batch(base, batch_id):
             return
-        worst_of_first_load = f"max(struct(-unix_date({LOAD_DATE}), {{0}})).{{0}}"
-        raised = late.groupBy("order_key").agg(
+        raised = batch.groupBy("order_key").agg(
             *named(
                 alert_date=f"min({LOAD_DATE})",
-                waiting_days=worst_of_first_load.format("waiting_days"),
-                undelivered=worst_of_first_load.format("undelivered"),
+                waiting_days=_greatest_in_first_load("waiting_days"),
+                undelivered=_greatest_in_first_load("undelivered"),
             )
         )
-        self.alerts.put(part, raised.join(self.alerts.read(base), "order_key", "left_anti"))
+        new = raised.join(self.alerts.read(base), "order_key", "left_anti")
+        self.alerts.put(f"batch {batch_id}", new, base, batch=batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
+
+
+def _greatest_in_first_load(column: str) -> str:
+    return f"max(struct(-unix_date({LOAD_DATE}), {column})).{column}"

@@ -3,22 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.storage.files import Folder
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.versioned import Edition
 from tillhouse.tables import SourceTable
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-# State grows with the number of keys, so it is kept on disk rather than on the executors' heap.
-STATE_ON_DISK = {
-    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def read_inbox(inbox: Folder, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet extracts that appear anywhere under ``inbox/<table>``, with the declared schema.
@@ -30,7 +23,12 @@ def read_inbox(inbox: Folder, table: SourceTable, files_per_batch: int | None =
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips files that are a week older than the newest, but here no file is too late.
-    return reader.option("maxFileAge", "36500d").parquet((inbox / table.name).path)
+    return reader.option("maxFileAge", "36500d").parquet((inbox / table.name).create().path)
+
+
+def holds_batch(edition: Edition, batch_id: int) -> bool:
+    """Whether a table was published by this batch or a later one, and so must not take it again."""
+    return edition.notes.get("batch", -1) >= batch_id
 
 
 class StreamJob(ABC):
@@ -42,14 +40,20 @@ class StreamJob(ABC):
 
     name: str
     inputs: tuple[SourceTable, ...]
+    output_mode = "append"
 
     def __init__(self, lake: Lake):
         self.lake = lake
         self.folder = lake.root / "streams" / self.name
 
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        """The stream whose batches go to ``store_batch``, given one stream per input."""
+        (only,) = streams
+        return only
+
     @abstractmethod
-    def writers(self, *streams: DataFrame) -> Sequence[DataStreamWriter]:
-        """The job's queries, ready to start, given one stream per input."""
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch to the job's tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -58,30 +62,22 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Declare that the streams have ended. Only a job that holds input back has anything to do."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume, with a batch every ``interval``, or by default until all waiting input is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        settings = self.lake.spark.conf
-        defaults = {name: value for name, value in STATE_ON_DISK.items() if settings.get(name, None) is None}
-        for name, value in defaults.items():
-            settings.set(name, value)
-        try:
-            return [
-                writer.option("checkpointLocation", (self.folder / f"checkpoint-{number}").path)
-                .trigger(**trigger)
-                .start()
-                for number, writer in enumerate(self.writers(*streams))
-            ]
-        finally:
-            for name in defaults:
-                settings.unset(name)
+        return (
+            self.transform(*streams)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self.store_batch)
+            .option("checkpointLocation", (self.folder / "checkpoint").path)
+            .trigger(**trigger)
+            .start()
+        )
 
     def run(self, inbox: Folder, interval: str | None = None, files_per_batch: int | None = None) -> None:
-        """Run over an inbox until the job ends or one of its queries fails."""
-        queries = self.start(*(read_inbox(inbox, table, files_per_batch) for table in self.inputs), interval=interval)
+        """Run over an inbox until the job ends or fails."""
+        query = self.start(*(read_inbox(inbox, table, files_per_batch) for table in self.inputs), interval=interval)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()

@@ -6,12 +6,11 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import folder_day, folder_name
 from tillhouse.functions.money import money
-from tillhouse.functions.sql import date_literal, named
-from tillhouse.session import in_parallel
+from tillhouse.functions.sql import named
 from tillhouse.storage.files import Folder
 from tillhouse.storage.frames import read_folders
 from tillhouse.storage.lake import Lake
@@ -20,30 +19,28 @@ from tillhouse.tables import LOAD_DATE, ORDER_ROWS, SourceTable
 
 
 class Landing:
-    """Raw rows at ``yyyyMMdd/batch-N``. A piece that an earlier attempt finished isn't written again."""
+    """Raw rows at ``yyyyMMdd/batch-N``."""
 
     def __init__(self, folder: Folder, table: SourceTable):
         self.folder = folder
         self.table = table
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        piece = f"batch-{batch_id}"
-
-        def land(day: date) -> None:
-            dated = self.folder / folder_name(day)
-            if not (dated / piece).is_finished():
-                dated.replace(piece, batch.where(f"{LOAD_DATE} = {date_literal(day)}"))
-
-        in_parallel(batch.sparkSession, land, [row[0] for row in batch.select(LOAD_DATE).distinct().collect()])
+        """Split a batch by load in one pass, and move in the pieces that no earlier attempt has landed."""
+        split = self.folder.new_temporary("_split") / "rows"
+        split.write(batch.withColumn("day", F.date_format(LOAD_DATE, "yyyyMMdd")), "day")
+        for day, piece in split.partitions("day").items():
+            target = self.folder / day / f"batch-{batch_id}"
+            if not target.exists():
+                piece.move_to(target)
 
     def load_dates(self) -> list[date]:
         return list(filter(None, map(folder_day, self.folder.names())))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         dated = [self.folder / folder_name(day) for day in (self.load_dates() if days is None else days)]
-        pieces = [folder / name for folder in dated for name in folder.names() if name.startswith("batch-")]
-        finished = [piece.path for piece in pieces if piece.is_finished()]
-        return read_folders(self.folder.spark, finished, self.table.extract_ddl)
+        pieces = [(folder / name).path for folder in dated for name in folder.subfolders()]
+        return read_folders(self.folder.spark, pieces, self.table.extract_ddl)
 
 
 class OrderRowLanding(StreamJob):
@@ -56,8 +53,8 @@ class OrderRowLanding(StreamJob):
         super().__init__(lake)
         self.landing = Landing(self.folder / "landed", ORDER_ROWS)
 
-    def writers(self, order_rows: DataFrame) -> list[DataStreamWriter]:
-        return [order_rows.writeStream.foreachBatch(self.landing.append)]
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.landing.append(batch, batch_id)
 
     def read(self) -> DataFrame:
         """Control totals of the landed rows per load, to hold against the sender's."""

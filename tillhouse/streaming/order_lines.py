@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.keys import is_complete
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.novelty import span_of, unseen_rows
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.versioned import PART, VersionedTable, ddl_of
-from tillhouse.streaming.job import StreamJob
-from tillhouse.tables import LOAD_DATE, ORDER_ROWS, ORDERS, SALES, SourceTable
+from tillhouse.storage.versioned import PART, VersionedTable
+from tillhouse.streaming.job import StreamJob, holds_batch
+from tillhouse.tables import LOAD_DATE, ORDERS, ORDER_ROWS, SALES
 
 JOINED_COLUMNS = {name: kind for name, kind in SALES.columns.items() if name != "exchange_rate"} | {LOAD_DATE: "date"}
+JOINED_DDL = ", ".join(f"{name} {kind}" for name, kind in JOINED_COLUMNS.items())
+ARRIVALS_DDL = f"{JOINED_DDL}, is_header boolean"
 
 
 class OrderLineJoin(StreamJob):
-    """Pairs every line with every header of its order and load. Each stream brings its loads in date order.
+    """Pairs every line with every header of its order and load. Identical rows count once.
 
-    Spark's state drops repeated rows, and forgets a load once both streams are past it. The distinct rows
-    are stored per side and load, and each batch joins its new ones to those. A stream-stream join would
-    keep all lines of an order in one task, where this one can split an outsized order.
+    The distinct rows of both streams are stored per load, and each batch joins its new ones to those of
+    the same loads. Either stream may therefore lag by any time. A stream-stream join would keep all lines
+    of an order in one task, where this one can split an outsized order.
     """
 
     name = "order_line_join"
@@ -28,44 +30,41 @@ class OrderLineJoin(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.arrivals = VersionedTable(self.folder / "arrivals")
-        self.joined = VersionedTable(
-            self.folder / "joined", ", ".join(f"{name} {kind}" for name, kind in JOINED_COLUMNS.items())
-        )
+        self.arrivals = VersionedTable(self.folder / "arrivals", ARRIVALS_DDL)
+        self.joined = VersionedTable(self.folder / "joined", JOINED_DDL)
 
-    def writers(self, orders: DataFrame, order_rows: DataFrame) -> list[DataStreamWriter]:
-        headers, lines = (
-            rows.where(is_complete(table.key))
-            .selectExpr(
-                "*",
-                f"concat({LOAD_DATE}, '.{table.name}') as {PART}",
-                f"timestamp_seconds(86400L * unix_date({LOAD_DATE})) as load_time",
-            )
-            .withWatermark("load_time", "1 hour")
-            for rows, table in zip((orders, order_rows), self.inputs)
-        )
-        distinct = headers.unionByName(lines, allowMissingColumns=True).dropDuplicates()
-        return [distinct.drop("load_time").writeStream.foreachBatch(self.store_batch)]
+    def transform(self, orders: DataFrame, order_rows: DataFrame) -> DataFrame:
+        headers = orders.where(is_complete(ORDERS.key)).selectExpr("*", "true as is_header")
+        lines = order_rows.where(is_complete(ORDER_ROWS.key)).selectExpr("*", "false as is_header")
+        return headers.unionByName(lines, allowMissingColumns=True)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Parts are named ``load.side.batch``, so a repeated batch replaces its own and no others."""
+        """The arrivals are published last: until then, a repeated batch finds the same rows to be new."""
         base = self.arrivals.latest()
-        new = {f"{part}.{batch_id}": folder for part, folder in self.arrivals.stage_parts(batch).items()}
-        if not new:
+        if holds_batch(base, batch_id):
             return
-        loads = {part.split(".")[0] for part in new}
-        old = {part: folder for part, folder in base.parts.items() if part.split(".")[0] in loads and part not in new}
-        pairs = self._pairs(lines=new, headers=old | new).unionByName(self._pairs(lines=old, headers=new))
+        loads = tuple(str(row[0]) for row in batch.select(LOAD_DATE).distinct().collect())
+        old = self.arrivals.read(base, [part for part in base.parts if part.startswith(loads)])
+        old = old.where(span_of(batch, "order_key"))
+        by_load = unseen_rows(batch, old).selectExpr("*", f"{LOAD_DATE} as {PART}")
+        staged = self.arrivals.stage_parts(by_load.sortWithinPartitions(PART, "is_header", "order_key"))
+
+        new = self.arrivals.read_staged(staged.values(), ARRIVALS_DDL)
+        pairs = _pairs(lines=new, headers=old.unionByName(new)).unionByName(_pairs(lines=old, headers=new))
         self.joined.put(f"batch {batch_id}", pairs)
-        self.arrivals.publish(base, ddl_of(batch), base.parts | new)
+        added = {f"{load} batch {batch_id}": folder for load, folder in staged.items()}
+        self.arrivals.publish(base, ARRIVALS_DDL, base.parts | added, batch=batch_id)
 
     def read(self) -> DataFrame:
         return self.joined.read()
 
-    def _pairs(self, lines: dict[str, str], headers: dict[str, str]) -> DataFrame:
-        def side(table: SourceTable, parts: dict[str, str]) -> DataFrame:
-            folders = [folder for part, folder in parts.items() if part.split(".")[1] == table.name]
-            return self.arrivals.read_staged(folders, table.extract_ddl)
 
-        paired = lookup(side(ORDER_ROWS, lines), side(ORDERS, headers), ["order_key", LOAD_DATE], [*ORDER_ROWS.columns])
-        return paired.select(*JOINED_COLUMNS)
+def _pairs(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Pair the lines among some arrivals with the headers among others."""
+    paired = lookup(
+        lines.where("not is_header").select(*ORDER_ROWS.columns, LOAD_DATE),
+        headers.where("is_header").select(*ORDERS.columns, LOAD_DATE),
+        on=["order_key", LOAD_DATE],
+        spread_by=list(ORDER_ROWS.columns),
+    )
+    return paired.select(*JOINED_COLUMNS)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.sql import named
 from tillhouse.quality.rules import ACCEPTED_VALUES, FINDING, NOT_NULL, OFFENDS, RULES, UNIQUE, tally
+from tillhouse.session import default_settings
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.versioned import VersionedTable
 from tillhouse.streaming.job import StreamJob
@@ -18,6 +19,13 @@ REPORT_DDL = (
     "load_date date, checked_rows bigint, null_keys bigint, repeated_keys bigint, bad_genders bigint, "
     "bad_gender_rows bigint, passed boolean"
 )
+# The state grows with the number of keys, so it is kept on disk rather than on the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class CustomerQualityMonitor(StreamJob):
@@ -25,19 +33,23 @@ class CustomerQualityMonitor(StreamJob):
 
     name = "customer_quality"
     inputs = (CUSTOMER,)
+    output_mode = "update"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.findings = VersionedTable(self.folder / "findings", FINDINGS_DDL)
         self.report = VersionedTable(self.folder / "report", REPORT_DDL)
 
-    def writers(self, customers: DataFrame) -> list[DataStreamWriter]:
-        notable = tally({CUSTOMER.name: customers}, CUSTOMER_RULES).where(f"tolerated is null or {OFFENDS}")
-        return [notable.writeStream.outputMode("update").foreachBatch(self.store_batch)]
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        with default_settings(self.lake.spark, STATE_ON_DISK):
+            return super().start(*streams, interval=interval)
 
-    def store_batch(self, updated: DataFrame, batch_id: int) -> None:
+    def transform(self, customers: DataFrame) -> DataFrame:
+        return tally({CUSTOMER.name: customers}, CUSTOMER_RULES).where(f"tolerated is null or {OFFENDS}")
+
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Counts only grow, so keeping the greater one makes a repeated batch harmless."""
-        merged = updated.unionByName(self.findings.read()).groupBy(*FINDING)
+        merged = batch.unionByName(self.findings.read()).groupBy(*FINDING)
         self.findings.replace(merged.agg(*named(row_count="max(row_count)")))
         self.report.replace(_report(self.findings.read()))
 

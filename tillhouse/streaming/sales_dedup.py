@@ -3,38 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.keys import is_complete
-from tillhouse.storage.frames import read_folders
-from tillhouse.streaming.job import StreamJob
+from tillhouse.operators.novelty import span_of, unseen_rows
+from tillhouse.storage.lake import Lake
+from tillhouse.storage.versioned import VersionedTable
+from tillhouse.streaming.job import StreamJob, holds_batch
 from tillhouse.tables import LINE_KEY, LOAD_DATE, SALES
 
 
 class SalesDedup(StreamJob):
     """Passes on each distinct state of a sales line once, and sets rows without a whole key aside.
 
-    There is no watermark, because a state that returns however much later must not be passed on again.
+    A state that returns however much later must not be passed on again, so no watermark could ever shrink
+    a state store. The job looks in its own output instead, within the order keys that a batch spans.
     """
 
     name = "sales_dedup"
     inputs = (SALES,)
 
-    def writers(self, sales: DataFrame) -> list[DataStreamWriter]:
-        outputs = {
-            "states": sales.where(is_complete(LINE_KEY)).drop(LOAD_DATE).dropDuplicates(),
-            "quarantine": sales.where(f"not {is_complete(LINE_KEY)}"),
-        }
-        return [
-            rows.writeStream.format("parquet").options(path=(self.folder / name).path, compression="snappy")
-            for name, rows in outputs.items()
-        ]
+    def __init__(self, lake: Lake):
+        super().__init__(lake)
+        self.states = VersionedTable(self.folder / "states", SALES.ddl)
+        self.quarantine = VersionedTable(self.folder / "quarantine", SALES.extract_ddl)
+
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        base = self.states.latest()
+        if holds_batch(base, batch_id):
+            return
+        part = f"batch {batch_id}"
+        self.quarantine.put(part, batch.where(f"not {is_complete(LINE_KEY)}"))
+        arrived = batch.where(is_complete(LINE_KEY)).drop(LOAD_DATE)
+        new = unseen_rows(arrived, self.states.read(base).where(span_of(arrived, "order_key")))
+        self.states.put(part, new.sortWithinPartitions("order_key"), base, batch=batch_id)
 
     def read(self) -> DataFrame:
-        return self._output("states", SALES.ddl)
-
-    def quarantine(self) -> DataFrame:
-        return self._output("quarantine", SALES.extract_ddl)
-
-    def _output(self, name: str, ddl: str) -> DataFrame:
-        return read_folders(self.lake.spark, [(self.folder / name).path] if self.folder.exists(name) else [], ddl)
+        return self.states.read()

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.keys import is_complete
 from tillhouse.functions.money import REVENUE, total_or_zero
 from tillhouse.functions.sql import name_list, named
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.versioned import PART, Edition, VersionedTable
-from tillhouse.streaming.job import StreamJob
+from tillhouse.storage.versioned import PART, VersionedTable
+from tillhouse.streaming.job import StreamJob, holds_batch
 from tillhouse.tables import LINE_KEY, LOAD_DATE, SALES
 
 GROUP = ("order_date", "store_key", "currency_code")
@@ -41,21 +40,20 @@ class DailyStoreRevenue(StreamJob):
         self.lines = VersionedTable(self.folder / "lines", LINES_DDL)
         self.totals = VersionedTable(self.folder / "totals", TOTALS_DDL)
 
-    def writers(self, sales: DataFrame) -> list[DataStreamWriter]:
-        lines = sales.where(is_complete(LINE_KEY)).selectExpr(
+    def transform(self, sales: DataFrame) -> DataFrame:
+        return sales.where(is_complete(LINE_KEY)).selectExpr(
             *LINE_KEY, f"unix_date({LOAD_DATE}) as loaded", f"struct({name_list(SALES.attributes)}) as line"
         )
-        return [lines.writeStream.foreachBatch(self.store_batch)]
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The lines are published last: until then, a repeated batch finds the old ones it needs."""
         lines, totals = self.lines.latest(), self.totals.latest()
-        if _holds(lines, batch_id):
+        if holds_batch(lines, batch_id):
             return
         before = self.lines.read(lines, [row[0] for row in batch.selectExpr(BUCKET).distinct().collect()])
         newest = _newest(before.unionByName(batch))
         staged = self.lines.stage_parts(newest.selectExpr("*", BUCKET).hint("rebalance", PART))
-        if not _holds(totals, batch_id):
+        if not holds_batch(totals, batch_id):
             after = self.lines.read_staged(staged.values(), LINES_DDL)
             moved = self.totals.read(totals).unionByName(_totals(after, 1)).unionByName(_totals(before, -1))
             summed = moved.groupBy(*GROUP).agg(
@@ -68,10 +66,6 @@ class DailyStoreRevenue(StreamJob):
         return self.totals.read()
 
 
-def _holds(edition: Edition, batch_id: int) -> bool:
-    return edition.notes.get("batch", -1) >= batch_id
-
-
 def _newest(lines: DataFrame) -> DataFrame:
     """Each line in its newest load. It is null if rows differ there, and stays so, since null sorts first."""
     extremes = lines.groupBy(*LINE_KEY).agg(*named(high="max(struct(loaded, line))", low="min(struct(-loaded, line))"))
