@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -33,14 +35,18 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def write_rows(file: Path, table: SourceTable, rows: Iterable[dict]) -> None:
+    """Write an extract file. Columns that a row doesn't name are null, and its load is by default the last."""
+    columns = {**table.columns, LOAD_DATE: "date"}
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns.items()])
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([{LOAD_DATE: DAYS[-1], **row} for row in rows], schema), file)
+
+
 def write_extracts(folder: Path, **tables: list[dict]) -> str:
-    """Write a folder of extracts. Tables that aren't given are empty, and columns that aren't are null."""
-    folder.mkdir(parents=True, exist_ok=True)
+    """Write a folder of extracts, in which the tables that aren't given are empty."""
     for name, table in TABLES.items():
-        columns = {**table.columns, LOAD_DATE: "date"}
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns.items()])
-        rows = [{LOAD_DATE: DAYS[-1], **row} for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"raw_{name}.parquet")
+        write_rows(folder / f"raw_{name}.parquet", table, tables.get(name, []))
     listed = [("dbo", name, "BASE TABLE") for name in TABLES] + [("dbo", "v", "VIEW"), ("old", "x", "BASE TABLE")]
     catalog = [dict(zip(("table_schema", "table_name", "table_type"), row)) for row in listed]
     pq.write_table(pa.Table.from_pylist(catalog), folder / "source_catalog.parquet")
@@ -54,17 +60,41 @@ def frame(spark: SparkSession, table: SourceTable, rows: Iterable[dict], dated:
     return small_frame(spark, values, table.extract_ddl if dated else table.ddl)
 
 
-def duck(folder: str, loads: Callable[[str], str] = lambda table: "true") -> duckdb.DuckDBPyConnection:
-    """DuckDB over a folder of extracts, seeing of each table the rows that pass ``loads(table)``."""
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows whose tasks fail while they are being read."""
+    return rows.where("assert_true(spark_partition_id() < 0) is null")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = Counter(row.task for row in rows.selectExpr("*", "spark_partition_id() as task").collect())
+    return max(tasks.values()) / tasks.total()
+
+
+def duck(folder: str, loads: str = "true") -> duckdb.DuckDBPyConnection:
+    """DuckDB over a folder of extracts, seeing the rows that meet the condition ``loads``."""
     connection = duckdb.connect()
     connection.sql(f"create view source_catalog as from '{folder}/source_catalog.parquet'")
     for name in TABLES:
-        connection.sql(f"create view raw_{name} as from '{folder}/raw_{name}.parquet' where {loads(name)}")
+        connection.sql(f"create view raw_{name} as from '{folder}/raw_{name}.parquet' where {loads}")
     return connection
 
 
-def ask(folder: str, statement: str) -> list[tuple]:
-    return duck(folder).sql(with_definitions(statement)).fetchall()
+def ask(folder: str, statement: str, loads: str = "true") -> list[tuple]:
+    """DuckDB's answer to a statement that may use the library's SQL files by name."""
+    return duck(folder, loads).sql(with_definitions(statement)).fetchall()
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

@@ -1,6 +1,6 @@
 """The command line: ``python -m tillhouse <command> --help``.
 
-The exit status is 0 on success and 1 if a step, a quality rule or the history audit failed.
+The exit status is 0 on success and 1 if a step, a quality rule, the audit or the reconciliation failed.
 """
 
 from __future__ import annotations
@@ -19,13 +19,16 @@ from tillhouse.functions.dates import utc_today
 from tillhouse.history.audit import audit
 from tillhouse.history.change_feed import write_changes
 from tillhouse.history.snapshots import load_log, snapshot_tables
-from tillhouse.history.store import History
+from tillhouse.history.store import History, MergeOptions
 from tillhouse.history.upsert import LatestRows
+from tillhouse.inputs import LakeTables
 from tillhouse.marts import star_export
 from tillhouse.marts.incremental import IncrementalSalesMart
-from tillhouse.marts.publish import MARTS, PREVIEW_ROWS, rebuild_mart, serve_mart
+from tillhouse.marts.publish import MARTS, PREVIEW_ROWS, SALES_MART, rebuild_mart, serve_mart
+from tillhouse.marts.reconciliation import revenue_bridge
 from tillhouse.plans.daily_run import ControlTotal, run_day
 from tillhouse.plans.gated_build import NodeResult, build_day
+from tillhouse.quality.key_guard import guard_tables
 from tillhouse.quality.report import check, loads_of_day, store_failures
 from tillhouse.reports import REPORTS
 from tillhouse.session import build_session, in_parallel
@@ -59,7 +62,8 @@ STREAMS = {
     )
 }
 OPTIONS = {
-    "--source": dict(required=True, help="a folder of extracts, or for ingest, run and build a JDBC URL"),
+    "--source": dict(required=True, help="a JDBC URL or a folder of extracts"),
+    "--input": dict(required=True, help="the root folder of a lake, or a folder of extracts"),
     "--schema": dict(default=SOURCE_SCHEMA, help="the source schema (default: %(default)s)"),
     "--readers": dict(type=int, default=8, help="JDBC connections per table (default: %(default)s)"),
     "--lake": dict(required=True, help="the root folder of the lake"),
@@ -71,6 +75,8 @@ OPTIONS = {
     "--name": dict(required=True, help="the source table"),
     "--policy": dict(choices=POLICIES, default="latest", help="'first' leaves an existing table where it is"),
     "--resume": dict(action="store_true", help="keep the copies that an earlier attempt finished"),
+    "--follow-source": dict(action="store_true", help="add and track columns that a source table gains"),
+    "--max-deleted-share": dict(type=float, help="refuse a load that lacks more than this share of the open keys"),
     "--store-failures": dict(action="store_true", help="keep the failing rows under quality/ in the lake"),
     "--output": dict(help="a new folder to write the result to as Parquet (default: show its first rows)"),
     "--inbox": dict(required=True, help="the folder in which files arrive, with one subfolder per table"),
@@ -83,6 +89,7 @@ OPTIONS = {
 LAKE = ("--lake", "--prefix")
 DAY = (*LAKE, "--schema", "--run-date")
 SOURCE = ("--source", "--readers")
+MERGE = ("--follow-source", "--max-deleted-share")
 
 Handler = Callable[[SparkSession, Namespace], "int | None"]
 COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
@@ -96,18 +103,19 @@ def command(name: str, *options: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@command("run", *SOURCE, *DAY)
+@command("run", *SOURCE, *DAY, *MERGE)
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Ingest, snapshot and rebuild the marts for one day. Run it again to finish a stopped day."""
-    _print(ControlTotal._fields, run_day(_source(spark, args), _lake(spark, args), args.run_date))
+    totals = run_day(_source(spark, args), _lake(spark, args), args.run_date, options=_merge_options(args))
+    _print(ControlTotal._fields, totals)
 
 
-@command("build", *SOURCE, *DAY)
+@command("build", *SOURCE, *DAY, *MERGE)
 def _build(spark: SparkSession, args: Namespace) -> int | None:
     """Like run, but skip everything downstream of a load that fails a rule."""
     lake = _lake(spark, args)
     ingest(_source(spark, args), lake, args.run_date)
-    nodes, failed_rules = build_day(_bronze(spark, args), lake, args.run_date)
+    nodes, failed_rules = build_day(_bronze(spark, args), lake, args.run_date, options=_merge_options(args))
     _print(NodeResult._fields, nodes)
     if failed_rules:
         _print(failed_rules[0].asDict(), failed_rules)
@@ -129,9 +137,7 @@ def _register(spark: SparkSession, args: Namespace) -> None:
 @command("test", *DAY, "--store-failures")
 def _test(spark: SparkSession, args: Namespace) -> int | None:
     """Run every column rule on the day's raw copies."""
-    loads = loads_of_day(spark, _bronze(spark, args), args.run_date)
-    if not loads:
-        raise SystemExit(f"nothing was ingested on {args.run_date}")
+    loads = _ingested(spark, args)
     results = check(loads).orderBy("table_name", "column_name", "rule_name")
     verdicts = results.collect()
     _print(results.columns, verdicts)
@@ -140,10 +146,16 @@ def _test(spark: SparkSession, args: Namespace) -> int | None:
     return None if all(verdict.passed for verdict in verdicts) else FAILED
 
 
-@command("snapshot", *DAY, "--tables")
+@command("guard", *DAY, "--output")
+def _guard(spark: SparkSession, args: Namespace) -> None:
+    """List the bad keys of the day's raw copies, and keep their rows under quality/quarantine in the lake."""
+    _deliver(guard_tables(_ingested(spark, args), _lake(spark, args).root / "quality" / "quarantine"), args.output)
+
+
+@command("snapshot", *DAY, "--tables", *MERGE)
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Merge the day's raw copies into their histories."""
-    snapshot_tables(_bronze(spark, args), _lake(spark, args), args.run_date, args.tables)
+    snapshot_tables(_bronze(spark, args), _lake(spark, args), args.run_date, args.tables, _merge_options(args))
 
 
 @command("backfill", *DAY, "--table")
@@ -200,6 +212,16 @@ def _marts(spark: SparkSession, args: Namespace) -> None:
     _print(("mart_name", "row_count"), zip(args.marts, counts))
 
 
+@command("reconcile", *LAKE, "--schema")
+def _reconcile(spark: SparkSession, args: Namespace) -> int | None:
+    """Explain the difference between the revenue of the latest raw sales and that of the sales mart."""
+    bronze = _bronze(spark, args)
+    bridge = revenue_bridge(LakeTables(bronze), serve_mart(bronze.lake, SALES_MART)).orderBy("currency_code")
+    currencies = bridge.collect()
+    _print(bridge.columns, currencies)
+    return FAILED if any(currency.unexplained for currency in currencies) else None
+
+
 @command("refresh", *LAKE, "--run-date")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring the incremental sales mart up to a day, changing only the rows that differ."""
@@ -236,10 +258,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job.finish()
 
 
-@command("report", "report", "--source", "--output")
+@command("report", "report", "--input", "--output")
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """Run an analysis or a model over a folder of extracts."""
-    _deliver(REPORTS[args.report](spark, args.source), args.output)
+    """Run an analysis or a model over a lake or a folder of extracts."""
+    _deliver(REPORTS[args.report](spark, args.input), args.output)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -273,6 +295,17 @@ def _bronze(spark: SparkSession, args: Namespace) -> Bronze:
     return Bronze(_lake(spark, args), args.schema)
 
 
+def _ingested(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
+    loads = loads_of_day(spark, _bronze(spark, args), args.run_date)
+    if not loads:
+        raise SystemExit(f"nothing was ingested on {args.run_date}")
+    return loads
+
+
+def _merge_options(args: Namespace) -> MergeOptions:
+    return MergeOptions(args.follow_source, args.max_deleted_share)
+
+
 def _histories(spark: SparkSession, args: Namespace) -> list[History]:
     return [History(_lake(spark, args), TABLES[table]) for table in args.tables]
 

@@ -13,6 +13,7 @@ from tillhouse.bronze.copies import Bronze
 from tillhouse.bronze.ingest import ingest
 from tillhouse.functions.money import total_or_zero
 from tillhouse.history.snapshots import snapshot_tables
+from tillhouse.history.store import MergeOptions
 from tillhouse.marts.publish import MARTS, rebuild_mart
 from tillhouse.session import in_parallel
 from tillhouse.sources.extracts import Extracts
@@ -29,14 +30,20 @@ class ControlTotal(NamedTuple):
     control_total: Decimal
 
 
-def run_day(source: Source, lake: Lake, run_date: date, tables: Iterable[str] | None = None) -> list[ControlTotal]:
+def run_day(
+    source: Source,
+    lake: Lake,
+    run_date: date,
+    tables: Iterable[str] | None = None,
+    options: MergeOptions = MergeOptions(),
+) -> list[ControlTotal]:
     """Take one day's loads through all three layers, and return the totals of the published marts.
 
     Every step recognises from storage whether it is done, so after a stop the same call finishes the day,
     and on a finished day it changes nothing. Rows with bad keys are quarantined and stop nothing.
     """
     ingest(source, lake, run_date, tables, resume=True)
-    snapshot_tables(Bronze(lake, source.schema), lake, run_date)
+    snapshot_tables(Bronze(lake, source.schema), lake, run_date, options=options)
 
     def publish(name: str) -> ControlTotal:
         mart = rebuild_mart(lake, name, only_if_stale=True)

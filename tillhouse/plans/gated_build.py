@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillhouse.history.snapshots import snapshot_tables
-from tillhouse.history.store import History
+from tillhouse.history.store import History, MergeOptions
 from tillhouse.marts.publish import MARTS, rebuild_mart, stored_mart
 from tillhouse.quality.report import check, loads_of_day
 from tillhouse.quality.rules import RULES, Rule
@@ -35,14 +35,16 @@ class BuildResult(NamedTuple):
     failed_rules: list[Row]
 
 
-def build_day(source: Loads, lake: Lake, run_date: date, rules: Sequence[Rule] = RULES) -> BuildResult:
+def build_day(
+    source: Loads, lake: Lake, run_date: date, rules: Sequence[Rule] = RULES, options: MergeOptions = MergeOptions()
+) -> BuildResult:
     """Test one day's loads, merge those that pass, and rebuild the marts whose inputs were all merged."""
     spark = lake.spark
     loads = loads_of_day(spark, source, run_date)
     ruled = any(rule.table in loads for rule in rules)
     failed_rules = check(loads, rules).where("not passed").collect() if ruled else []
     passed = set(loads) - {rule.table_name for rule in failed_rules}
-    snapshot_tables(source, lake, run_date, passed)
+    snapshot_tables(source, lake, run_date, passed, options)
     buildable = [name for name, mart in MARTS.items() if passed.issuperset(mart.inputs)]
     in_parallel(spark, lambda name: rebuild_mart(lake, name, only_if_stale=True), buildable)
 

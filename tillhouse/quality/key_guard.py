@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.keys import is_complete, key_text
@@ -9,6 +11,7 @@ from tillhouse.functions.sql import named
 from tillhouse.inputs import open_tables
 from tillhouse.operators.screening import rejected_keys, rows_with_keys
 from tillhouse.session import in_parallel
+from tillhouse.storage.files import Folder
 from tillhouse.storage.frames import stacked
 from tillhouse.storage.scratch import materialize, scratch_folder
 from tillhouse.storage.versioned import VersionedTable
@@ -40,11 +43,15 @@ def guard_keys(extracts: DataFrame, table: SourceTable, quarantine: VersionedTab
     )
 
 
-def snapshot_key_guard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every key that several rows of a load hold, and the rows without a whole key. No history is changed."""
-    source, quarantine = open_tables(spark, source_dir), scratch_folder(spark, "quarantine")
+def guard_tables(extracts: Mapping[str, DataFrame], quarantine: Folder) -> DataFrame:
+    """Guard the keys of several tables, each with its own quarantine under the given folder."""
+
+    def guard(name: str) -> DataFrame:
+        return guard_keys(extracts[name], TABLES[name], VersionedTable(quarantine / name))
 
-    def guard(table: SourceTable) -> DataFrame:
-        return guard_keys(source.raw(table.name), table, VersionedTable(quarantine / table.name))
+    return stacked(in_parallel(quarantine.spark, guard, extracts))
 
-    return stacked(in_parallel(spark, guard, TABLES.values()))
+
+def snapshot_key_guard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every key that several rows of a load hold, and the rows without a whole key. No history is changed."""
+    return guard_tables(open_tables(spark, source_dir).raw_of(TABLES), scratch_folder(spark, "quarantine"))

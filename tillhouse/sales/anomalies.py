@@ -15,7 +15,8 @@ SPIKE_MIN_ORDERS = 5
 def store_order_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store's daily orders with their z-score against the four weeks before, quiet days counting as 0.
 
-    The spike test compares whole numbers, so a z-score of exactly 3 is never rounded over the line.
+    The spike test compares whole numbers, so a z-score of exactly 3 is never rounded over the line. After
+    four weeks of equal counts there is no z-score, and so no spike.
     """
     (orders,) = current_rows(spark, source_dir, "orders")
     daily = (
@@ -36,8 +37,9 @@ def store_order_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
         f"{BASELINE_DAYS} * {count} - {total} as excess",
         f"{BASELINE_DAYS} * coalesce(sum({count} * {count}) {before}, 0) - {total} * {total} as variance",
     )
+    is_far_above = f"variance > 0 and excess * abs(excess) > {SPIKE_DEVIATIONS**2} * variance"
     return scaled.selectExpr(
         "* except (excess, variance)",
         "try_divide(double(excess), sqrt(variance)) as z_score",
-        f"order_count >= {SPIKE_MIN_ORDERS} and excess * abs(excess) > {SPIKE_DEVIATIONS**2} * variance as is_spike",
+        f"order_count >= {SPIKE_MIN_ORDERS} and {is_far_above} as is_spike",
     )
