@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
+from hashlib import sha1
 
 import pytest
 
@@ -13,10 +14,11 @@ from tillhouse.history.snapshots import catch_up
 from tillhouse.inputs import open_tables
 from tillhouse.marts.publish import CUSTOMER_MART, DELIVERY_MART, MARTS, SALES_MART
 from tillhouse.plans import daily_run
-from tillhouse.plans.gated_build import lakehouse_gated_build
+from tillhouse.plans.gated_build import build_day, lakehouse_gated_build
 from tillhouse.sales.margins import discount_impact
 from tillhouse.session import in_parallel
 from tillhouse.sources.extracts import Extracts
+from tillhouse.storage.frames import small_frame
 
 FIRST, SECOND, THIRD = DAYS[:3]
 
@@ -84,6 +86,14 @@ def test_the_gated_build_skips_what_depends_on_a_failed_or_missing_load(spark, t
     assert course(SALES_MART) == [("skipped", 0), ("built", 1), ("skipped", 1)]
 
 
+def test_a_source_may_spell_its_columns_its_own_way(spark, lake):
+    ddl = "Date timestamp_ntz, FromCurrency string, TOCURRENCY string, Exchange double"
+    Bronze(lake).write("currency_exchange", FIRST, small_frame(spark, [(datetime(2024, 3, 1), "USD", "EUR", 0.5)], ddl))
+    assert not build_day(Bronze(lake), lake, FIRST).failed_rules
+    (version,) = spark.table(lake.table_name("snapshots", "currency_exchange_snapshot")).collect()
+    assert (version.exchange_key, version.exchange_rate) == (sha1(b"2024-03-01_USD_EUR").hexdigest(), 0.5)
+
+
 @pytest.mark.parametrize("layer", ["bronze", "silver"])
 def test_analyses_give_the_same_on_a_lake_and_use_its_histories(spark, lake, messy_dir, layer):
     source, tables = Extracts(spark, messy_dir), ("sales", "product", "customer")

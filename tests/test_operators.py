@@ -63,6 +63,12 @@ def test_lookup_spreads_a_key_that_holds_half_of_the_rows(spark, large_cluster,
     assert largest_task_share(joins.lookup(facts, dimension, "key", ["id"], "left")) < 0.15
 
 
+def test_copies_of_one_row_are_spread_when_their_key_is_looked_up(spark, large_cluster):
+    rows = spark.range(20_000, numPartitions=40).selectExpr("if(id % 2 = 0, null, id) as key")
+    found = rows_with_keys(rows, rows.distinct())
+    assert found.count() == 20_000 and largest_task_share(found) < 0.2
+
+
 @pytest.mark.parametrize("within", [[], ["league"]])
 def test_ranks_equal_those_of_a_global_window(spark, large_cluster, within):
     score = "case when id % 2 = 0 then 7 when id % 11 = 0 then null else pmod(xxhash64(id), 900) - 450 end"

@@ -14,7 +14,8 @@ from tillhouse.storage.scratch import materialize
 ITERATIONS = 20
 DAMPING = 0.85
 ITERATIONS_PER_SAVE = 5
-TIE = ("product_key", "partner")
+# A product key or, for a pool, the key of a bulk order.
+TARGET = ("target", "is_pool")
 
 
 def copurchase_rank(baskets: Baskets, iterations: int = ITERATIONS) -> DataFrame:
@@ -32,21 +33,18 @@ def copurchase_rank(baskets: Baskets, iterations: int = ITERATIONS) -> DataFrame
     )
     products = materialize(_connectedness(baskets, ties))
     count = max(products.count(), 1)
-    strengths = products.select("product_key", "strength")
-    shares = lookup(ties, strengths, "product_key", TIE).selectExpr(*TIE, "ordinary_orders / strength as share")
-    pools = None if baskets.bulk is None else materialize(lookup(baskets.bulk, strengths, "product_key", BULK_ITEM))
+    shares = lookup(_routes(baskets, ties), products.select("product_key", "strength"), "product_key", TARGET)
+    shares = shares.selectExpr("product_key", *TARGET, "weight / strength as share")
 
     values = products.selectExpr("product_key", f"1D / {count} as centrality")
     for done in range(1, iterations + 1):
-        flows = shares.join(values.hint("shuffle_hash"), "product_key").selectExpr(
-            "partner as product_key", "share * centrality as flow"
-        )
-        if pools is not None:
-            flows = flows.unionByName(_pooled_flows(pools, values))
-        values = flows.groupBy("product_key").agg(
+        # A product's routes and a pool's members are distinct products, so the range bounds every join key.
+        sent = shares.join(values.hint("shuffle_hash"), "product_key").selectExpr(*TARGET, "share * centrality as flow")
+        received = sent if baskets.bulk is None else _paid_out(sent, baskets.bulk)
+        values = received.groupBy(*named(product_key="target")).agg(
             *named(centrality=f"(1 - {DAMPING}) / double({count}) + {DAMPING}D * sum(flow)")
         )
-        if pools is not None or done % ITERATIONS_PER_SAVE == 0:
+        if done % ITERATIONS_PER_SAVE == 0:
             values = materialize(values)
     return products.join(values, "product_key")
 
@@ -68,12 +66,21 @@ def _connectedness(baskets: Baskets, ties: DataFrame) -> DataFrame:
     return totals.where("strength > 0")
 
 
-def _pooled_flows(pools: DataFrame, values: DataFrame) -> DataFrame:
-    payments = lookup(pools, values, "product_key", BULK_ITEM).selectExpr(*BULK_ITEM, "centrality / strength as paid")
-    pooled = materialize(payments.groupBy("order_key").agg(*named(pooled="sum(paid)")))
-    return lookup(payments, pooled, "order_key", BULK_ITEM, census=pools).selectExpr(
-        "product_key", "pooled - paid as flow"
-    )
+def _routes(baskets: Baskets, ties: DataFrame) -> DataFrame:
+    """Where each product sends its value. A pool pays all its members, so each deducts its own part."""
+    routes = [ties.selectExpr("product_key", "partner as target", "false as is_pool", "ordinary_orders as weight")]
+    if baskets.bulk is not None:
+        own_parts = baskets.bulk.groupBy("product_key").agg(*named(weight="-count(*)"))
+        routes.append(baskets.bulk.selectExpr("product_key", "order_key as target", "true as is_pool", "1L as weight"))
+        routes.append(own_parts.selectExpr("*", "product_key as target", "false as is_pool"))
+    return stacked(routes)
+
+
+def _paid_out(sent: DataFrame, bulk: DataFrame) -> DataFrame:
+    """Pass the total that each pool received on to every product in it."""
+    totals = sent.groupBy(*TARGET).agg(*named(flow="sum(flow)"))
+    members = bulk.selectExpr("order_key as target", "true as is_pool", "product_key as member")
+    return totals.join(members, list(TARGET), "left").selectExpr("coalesce(member, target) as target", "flow")
 
 
 def product_copurchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:

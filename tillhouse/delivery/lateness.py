@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import DELIVERY_DAYS, IS_LATE, LATE_AFTER_DAYS, ORDER_MONTH
 from tillhouse.functions.sql import named
-from tillhouse.inputs import current_rows
+from tillhouse.inputs import current_rows, open_tables
 from tillhouse.operators.joins import lookup
 
 
@@ -43,8 +43,9 @@ def delivery_order_delay_rate(spark: SparkSession, source_dir: str) -> DataFrame
 
 def delivery_by_destination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean delivery time and late share by year, store and the customer's country, null if unknown."""
-    orders, customers, stores = current_rows(spark, source_dir, "orders", "customer", "store")
-    delivered = orders.where("order_date is not null and delivery_date is not null")
+    source = open_tables(spark, source_dir)
+    orders, customers, stores = source.current_of("orders", "customer", "store")
+    delivered = orders.where("store_key is not null and order_date is not null and delivery_date is not null")
     destinations = customers.selectExpr("customer_key", "country as destination_country")
     totals = {
         "delivered_orders": "count(*)",
@@ -53,7 +54,7 @@ def delivery_by_destination(spark: SparkSession, source_dir: str) -> DataFrame:
         "late_percentage": f"100 * count_if({IS_LATE}) / count(*)",
     }
     return (
-        lookup(delivered.where("store_key is not null"), destinations, "customer_key", ["order_key"], "left")
+        lookup(delivered, destinations, "customer_key", ["order_key"], "left", census=source.latest("orders"))
         .groupBy(*named(order_year="year(order_date)"), "store_key", "destination_country")
         .agg(*named(**totals))
         .join(stores.selectExpr("store_key", "country_code as store_country"), "store_key")

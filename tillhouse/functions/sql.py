@@ -21,6 +21,10 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    return f"cast(array({', '.join(map(text_literal, texts))}) as array<string>)"
+
+
 def date_literal(day: date | None) -> str:
     return "cast(null as date)" if day is None else f"date'{day.isoformat()}'"
 

@@ -29,7 +29,7 @@ def sales_customer_at_order_time(spark: SparkSession, source_dir: str) -> DataFr
     )
     lines = source.current("sales").select(*LINE_KEY, "customer_key", "order_date")
     covers = f"{valid_on('order_date')} or (is_first and order_date < valid_from)"
-    return lookup(lines, versions, "customer_key", LINE_KEY, "left", covers).selectExpr(
+    return lookup(lines, versions, "customer_key", LINE_KEY, "left", covers, census=source.latest("sales")).selectExpr(
         *lines.columns,
         "case when valid_from <= order_date then 'valid' when valid_from > order_date then 'before_history' "
         "else 'none' end as match_type",

@@ -24,13 +24,15 @@ class LakeTables(LoadedTables):
 
     def raw(self, table: str) -> DataFrame:
         days = self.load_dates(table)
-        return self._bronze.extracts(table, days) if days else small_frame(self.spark, [], TABLES[table].extract_ddl)
+        if not days:
+            return small_frame(self.spark, [], TABLES[table].extract_ddl)
+        return TABLES[table].renamed(self._bronze.extracts(table, days))
 
     def load_dates(self, table: str) -> list[date]:
         return self._bronze.load_dates(table)
 
     def load(self, table: str, day: date) -> DataFrame | None:
-        return self._bronze.load(table, day)
+        return TABLES[table].renamed(self._bronze.read(table, day)) if self._bronze.has_copy(table, day) else None
 
     def current(self, table: str) -> DataFrame:
         """Open versions can stand in for the current rows only if they track every column."""

@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.sql import named
+from tillhouse.functions.sql import named, text_array
 from tillhouse.functions.text import folded, typo_forms
 from tillhouse.inputs import current_rows
 from tillhouse.operators.components import components, shared_value_links
@@ -107,7 +107,6 @@ def match_accounts(customers: DataFrame, min_probability: float = MIN_PROBABILIT
     links = materialize(shared_value_links(materialize(holders)))
     strongest = links.selectExpr("stack(2, node, parent) as node", "pattern").groupBy("node")
     strongest = strongest.agg(*named(pattern="min(pattern)"))
-    names = ", ".join(f"'{rule}'" for rule in rules)
     probabilities = ", ".join(f"{learned[rule]}D" for rule in rules)
     return (
         components(accounts.select("node"), links)
@@ -117,7 +116,7 @@ def match_accounts(customers: DataFrame, min_probability: float = MIN_PROBABILIT
                 customer_key="node",
                 person_key="component",
                 account_count="component_size",
-                match_rule=f"string(get(array({names}), pattern))",
+                match_rule=f"get({text_array(map(str, rules))}, pattern)",
                 match_probability=f"double(get(array({probabilities}), pattern))",
             )
         )

@@ -36,7 +36,8 @@ def lookup(
 
     A small dimension is broadcast. Otherwise the facts of each busy key, null included, are dealt over
     several salts by a hash of the ``spread_by`` columns, and only those keys' dimension rows are repeated.
-    Busy keys are counted in ``census``, by default ``facts`` itself; it steers the plan, not the result.
+    Busy keys are counted in ``census``, by default ``facts`` itself. It steers only the plan, so anything
+    cheaper with the same busy keys will do, such as the raw rows behind the facts.
     """
     key = [on] if isinstance(on, str) else list(on)
     theirs = {column: f"_their_{column}" for column in key}

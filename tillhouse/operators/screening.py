@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import is_complete
 from tillhouse.functions.sql import name_list, named, quoted
+from tillhouse.operators.joins import lookup
 
 ROW = "_row"
 
@@ -42,6 +42,11 @@ def rejected_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows, repeats included, that agree with a row of ``keys`` in all its columns, nulls too."""
-    packed = f"struct({name_list(keys.columns)})"
-    return rows.join(keys.selectExpr(f"{packed} as _key"), F.expr(f"{packed} = _key"), "left_semi")
+    """The rows, repeats included, that agree with a row of ``keys`` in all its columns, nulls too.
+
+    No column tells the copies of a row apart, so a busy key is spread by the input partition of its rows.
+    """
+    packed = f"struct({name_list(keys.columns)}) as _key"
+    marked = rows.selectExpr("*", packed, "spark_partition_id() as _origin")
+    found = lookup(marked, keys.selectExpr(packed), "_key", ["_origin"], "left_semi", census=rows.selectExpr(packed))
+    return found.drop("_key", "_origin")

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import REVENUE, total_or_zero
 from tillhouse.functions.sql import differing_columns, name_list, named
-from tillhouse.inputs import current_rows
+from tillhouse.inputs import current_rows, open_tables
 from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.joins import lookup, star_join
+from tillhouse.storage.frames import stacked
 from tillhouse.tables import LINE_KEY, ORDERS, ORDER_ROWS, SALES
 
 
@@ -35,17 +36,18 @@ RATE_TOLERANCE = "0.01"
 
 def sales_order_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines on which the sales table and the order headers and details disagree, and headers without lines."""
-    sales, orders, order_rows = current_rows(spark, source_dir, "sales", "orders", "order_rows")
+    source = open_tables(spark, source_dir)
+    sales, orders, order_rows = source.current_of("sales", "orders", "order_rows")
     compared = [column for column in SALES.attributes if column in ORDERS.attributes + ORDER_ROWS.attributes]
     sold = sales.selectExpr(*LINE_KEY, f"struct({name_list(compared)}) as sold")
     details = order_rows.selectExpr(*LINE_KEY, f"struct({name_list(ORDER_ROWS.attributes)}) as detail")
     headers = orders.selectExpr("order_key", f"struct({name_list(ORDERS.attributes)}) as header")
 
     ordered = ", ".join(f"{'header' if name in ORDERS.columns else 'detail'}.{name}" for name in compared)
-    lined_orders = sold.select("order_key").unionByName(details.select("order_key"))
+    census = stacked(source.latest(table).select("order_key") for table in ("sales", "order_rows"))
     lines = sold.join(details, list(LINE_KEY), "full_outer")
     judged = (
-        lookup(lines, headers, "order_key", LINE_KEY, "left", census=lined_orders)
+        lookup(lines, headers, "order_key", LINE_KEY, "left", census=census)
         .selectExpr(
             *LINE_KEY,
             "sold",
@@ -60,8 +62,9 @@ def sales_order_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
             f"if(absence is null, {differing_columns('sold', 'ordered', compared)}, null) as differing_columns",
         )
     )
-    unlined = headers.join(lined_orders.distinct(), "order_key", "left_anti")
-    return judged.unionByName(unlined.selectExpr("order_key", "'no_lines' as problem"), allowMissingColumns=True)
+    unsold = headers.join(sales.select("order_key").distinct(), "order_key", "left_anti")
+    unlined = unsold.join(order_rows.select("order_key").distinct(), "order_key", "left_anti")
+    return stacked([judged, unlined.selectExpr("order_key", "'no_lines' as problem")])
 
 
 def sales_orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def guard_keys(extracts: DataFrame, table: SourceTable, quarantine: VersionedTab
     rows = table.declared(extracts, LOAD_DATE)
     key, complete = [*table.key, LOAD_DATE], is_complete(table.key)
     suspect_keys = materialize(rows.groupBy(*key).count().where(f"count > 1 or not {complete}").drop("count"))
-    suspects = rows_with_keys(rows, suspect_keys)
+    suspects = materialize(rows_with_keys(rows, suspect_keys))
     quarantine.replace(rows_with_keys(suspects, rejected_keys(suspects, key)))
 
     variants = suspects.groupBy(*rows.columns).count()

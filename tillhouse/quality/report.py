@@ -22,7 +22,9 @@ from tillhouse.tables import LOAD_DATE, TABLES
 def loads_of_day(spark: SparkSession, source: Loads, day: date) -> dict[str, DataFrame]:
     """The tables that have a load on ``day``, in the form that ``check`` takes."""
     loads = zip(TABLES, in_parallel(spark, lambda table: source.load(table, day), TABLES))
-    return {table: rows.withColumn(LOAD_DATE, F.lit(day)) for table, rows in loads if rows is not None}
+    return {
+        name: TABLES[name].renamed(rows).withColumn(LOAD_DATE, F.lit(day)) for name, rows in loads if rows is not None
+    }
 
 
 def check(extracts: Mapping[str, DataFrame], rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -36,14 +38,13 @@ def store_failures(
 ) -> DataFrame:
     """Store every failing raw row, as JSON beside its rule, and return the offending values."""
     offending = materialize(tally(extracts, rules).where(OFFENDS))
-    ruled = {rule.table for rule in rules}
-    failing = (
-        rows_with_keys(findings(rows, table, rules, "struct(*) as raw_row"), offending.select(*FINDING))
-        for table, rows in extracts.items()
-        if table in ruled
-    )
-    as_json = "to_json(raw_row, map('ignoreNullFields', 'false')) as row_json"
-    target.replace(stacked(described(rows, rules, "bad_value", as_json) for rows in failing))
+
+    def failing_rows(table: str) -> DataFrame:
+        suspects = extracts[table].where(" or ".join(rule.is_suspect() for rule in rules if rule.table == table))
+        failing = rows_with_keys(findings(suspects, table, rules, "struct(*) as raw_row"), offending.select(*FINDING))
+        return described(failing, rules, "bad_value", "to_json(raw_row, map('ignoreNullFields', 'false')) as row_json")
+
+    target.replace(stacked(map(failing_rows, sorted({rule.table for rule in rules} & set(extracts)))))
     return described(offending, rules, "bad_value", "row_count")
 
 

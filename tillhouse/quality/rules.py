@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.sql import named, quoted, text_literal
+from tillhouse.functions.sql import named, quoted, text_array, text_literal
 from tillhouse.storage.frames import stacked
 from tillhouse.tables import LOAD_DATE
 
@@ -28,17 +28,22 @@ class Rule:
     name: str
     values: tuple[str, ...] = ()
 
-    def tolerated(self) -> str:
-        """How many rows of a load may hold this row's value; null if there is no limit."""
+    def is_suspect(self) -> str:
+        """Whether a row's value is of a kind that this rule limits."""
         column = quoted(self.column)
         if self.name == NOT_NULL:
-            return f"if({column} is null, 0, null)"
+            return f"{column} is null"
         if self.name == UNIQUE:
-            return f"if({column} is not null, 1, null)"
+            return f"{column} is not null"
         if self.name == ACCEPTED_VALUES:
-            return f"if(string({column}) not in ({', '.join(map(text_literal, self.values))}), 0, null)"
+            return f"string({column}) not in ({', '.join(map(text_literal, self.values))})"
         raise ValueError(f"unknown rule {self.name}")
 
+    @property
+    def tolerated(self) -> int:
+        """How many rows of a load may hold the same suspect value."""
+        return 1 if self.name == UNIQUE else 0
+
 
 def _identifier(table: str, column: str) -> tuple[Rule, Rule]:
     return Rule(table, column, NOT_NULL), Rule(table, column, UNIQUE)
@@ -60,10 +65,11 @@ RULES = (
 def findings(rows: DataFrame, table: str, rules: Sequence[Rule], *also: str) -> DataFrame:
     """One row per raw row and rule of ``table``; ``rule`` is the position in ``rules``.
 
-    A value that can't offend is blanked, so those rows collapse to one count before any shuffle.
+    Unless the value is suspect, it and ``tolerated`` are null, so those rows are one count before any shuffle.
     """
     checks = [
-        f"{place}, if({rule.tolerated()} is null, null, string({quoted(rule.column)})), {rule.tolerated()}"
+        f"{place}, if({rule.is_suspect()}, string({quoted(rule.column)}), null), "
+        f"if({rule.is_suspect()}, {rule.tolerated}, null)"
         for place, rule in enumerate(rules)
         if rule.table == table
     ]
@@ -92,7 +98,7 @@ def described(results: DataFrame, rules: Sequence[Rule], *columns: str) -> DataF
     """Replace the position of each rule by its table, column and name."""
 
     def label(field: str) -> str:
-        return f"array({', '.join(text_literal(getattr(rule, field)) for rule in rules)})[rule]"
+        return f"{text_array(getattr(rule, field) for rule in rules)}[rule]"
 
     return results.selectExpr(
         f"{label('table')} as table_name",

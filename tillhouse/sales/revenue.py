@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import ORDER_MONTH, next_load
-from tillhouse.functions.money import COST, MARGIN, REVENUE, growth, money, total_or_zero
-from tillhouse.functions.sql import named
+from tillhouse.functions.money import COST, MARGIN, REVENUE, growth, money, total, total_or_zero
+from tillhouse.functions.sql import name_list, named, text_array
 from tillhouse.inputs import current_rows, open_tables
 from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.joins import lookup, star_join
 from tillhouse.tables import LINE_KEY
 
-ROLLUP_COLUMNS = ("order_year", "month_number", "store_key", "category_key")
-ROLLUP_LEVELS = ("category", "store", "month", "year", "total")
+ROLLUP_COLUMNS = ("currency_code", "order_year", "month_number", "store_key", "category_key")
+# From the finest level to the coarsest, each leaving out one more column.
+ROLLUP_LEVELS = {
+    name: ROLLUP_COLUMNS[: len(ROLLUP_COLUMNS) - left_out]
+    for left_out, name in enumerate(("category", "store", "month", "year", "total"))
+}
 
 
 def sales_performance_in_usd(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,21 +49,36 @@ def sales_performance_in_usd(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_category_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales per currency by month, store and category, with subtotals that count each order once."""
+    """Sales per currency by month, store and category, with subtotals that count each order once.
+
+    Within any group, an order counts in only the first of its finest cells. Those counts add up, so the
+    subtotals come from the cells instead of from five copies of every line.
+    """
     sales, products = current_rows(spark, source_dir, "sales", "product")
     lines = lookup(
         sales.where("order_date is not null"), products.select("product_key", "category_key"), "product_key", LINE_KEY
     ).selectExpr("*", "year(order_date) as order_year", "month(order_date) as month_number")
-    levels = [["currency_code", *ROLLUP_COLUMNS[:depth]] for depth in range(len(ROLLUP_LEVELS))]
-    totals = lines.groupingSets(levels, "currency_code", *ROLLUP_COLUMNS).agg(
+    order_cells = lines.groupBy("order_key", *ROLLUP_COLUMNS).agg(*named(revenue=total(REVENUE), margin=total(MARGIN)))
+
+    # An order has at most one row per cell of the result here, however many lines it has.
+    in_order = f"over (partition by order_key order by {name_list(ROLLUP_COLUMNS)})"
+    is_first = {
+        f"{level}_orders": f"int(not lag(struct({name_list(group)})) {in_order} <=> struct({name_list(group)}))"
+        for level, group in ROLLUP_LEVELS.items()
+    }
+    sums = {name: f"sum({name})" for name in (*is_first, "revenue", "margin")}
+    cells = order_cells.select("*", *named(**is_first)).groupBy(*ROLLUP_COLUMNS).agg(*named(**sums))
+
+    level = "bit_count(grouping_id())"
+    totals = cells.groupingSets(list(map(list, ROLLUP_LEVELS.values())), *ROLLUP_COLUMNS).agg(
         *named(
-            level_name=f"array{ROLLUP_LEVELS}[bit_count(grouping_id())]",
-            total_orders="count(distinct order_key)",
-            revenue=total_or_zero(REVENUE),
-            margin=total_or_zero(MARGIN),
+            level_name=f"{text_array(ROLLUP_LEVELS)}[{level}]",
+            total_orders=f"array({', '.join(sums[name] for name in is_first)})[{level}]",
+            revenue=total_or_zero("revenue"),
+            margin=total_or_zero("margin"),
         )
     )
-    return totals.select("level_name", "currency_code", *ROLLUP_COLUMNS, "total_orders", "revenue", "margin")
+    return totals.select("level_name", *ROLLUP_COLUMNS, "total_orders", "revenue", "margin")
 
 
 def store_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import ORDER_MONTH
-from tillhouse.functions.sql import named, quoted, text_literal
+from tillhouse.functions.sql import named, quoted, text_array, text_literal
 from tillhouse.inputs import current_rows, open_tables
 from tillhouse.storage.frames import by_table
 from tillhouse.storage.scratch import scratch_folder
@@ -30,7 +30,7 @@ def buyer_estimates(summaries: DataFrame) -> DataFrame:
     """Distinct buyers per store and month, per store, per month and overall, from the summaries alone."""
     levels = summaries.cube("store_key", "order_month").agg(
         *named(
-            level_name=f"array{BUYER_LEVELS}[int(grouping_id())]",
+            level_name=f"{text_array(BUYER_LEVELS)}[int(grouping_id())]",
             line_count="sum(lines)",
             buyer_estimate="hll_sketch_estimate(hll_union_agg(buyers))",
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +59,16 @@ class Folder:
         system.deleteOnExit(path)
         return made
 
+    @contextmanager
+    def workspace(self) -> Iterator[Folder]:
+        """Make a hidden folder with a fresh name inside this one, and remove it when the block ends."""
+        made = (self / f"{INCOMING_PREFIX}{uuid4().hex}").create()
+        try:
+            yield made
+        finally:
+            system, path = made._locate()
+            system.delete(path, True)
+
     def move_to(self, target: Folder) -> None:
         """Rename this folder, failing if ``target`` is taken."""
         system, old = self._locate()

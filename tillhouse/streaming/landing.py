@@ -27,12 +27,13 @@ class Landing:
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         """Split a batch by load in one pass, and move in the pieces that no earlier attempt has landed."""
-        split = self.folder.new_temporary("_split") / "rows"
-        split.write(batch.withColumn("day", F.date_format(LOAD_DATE, "yyyyMMdd")), "day")
-        for day, piece in split.partitions("day").items():
-            target = self.folder / day / f"batch-{batch_id}"
-            if not target.exists():
-                piece.move_to(target)
+        with self.folder.workspace() as workspace:
+            split = workspace / "rows"
+            split.write(batch.withColumn("day", F.date_format(LOAD_DATE, "yyyyMMdd")), "day")
+            for day, piece in split.partitions("day").items():
+                target = self.folder / day / f"batch-{batch_id}"
+                if not target.exists():
+                    piece.move_to(target)
 
     def load_dates(self) -> list[date]:
         return list(filter(None, map(folder_day, self.folder.names())))

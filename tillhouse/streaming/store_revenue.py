@@ -22,6 +22,8 @@ LINES_DDL = f"order_key bigint, line_number int, loaded int, line struct<{LINE_F
 # Runs of about a million neighbouring order keys share one of 256 buckets, so a batch of files that were
 # extracted in key order touches few of them.
 BUCKET = f"string(pmod(shiftright(order_key, 20), 256)) as {PART}"
+# Every task writes a file per bucket. Beyond this many buckets, another shuffle costs less than those files.
+FEW_BUCKETS = 16
 
 
 class DailyStoreRevenue(StreamJob):
@@ -50,9 +52,10 @@ class DailyStoreRevenue(StreamJob):
         lines, totals = self.lines.latest(), self.totals.latest()
         if holds_batch(lines, batch_id):
             return
-        before = self.lines.read(lines, [row[0] for row in batch.selectExpr(BUCKET).distinct().collect()])
-        newest = _newest(before.unionByName(batch))
-        staged = self.lines.stage_parts(newest.selectExpr("*", BUCKET).hint("rebalance", PART))
+        buckets = [row[0] for row in batch.selectExpr(BUCKET).distinct().collect()]
+        before = self.lines.read(lines, buckets)
+        newest = _newest(before.unionByName(batch)).selectExpr("*", BUCKET)
+        staged = self.lines.stage_parts(newest.hint("rebalance", PART) if len(buckets) > FEW_BUCKETS else newest)
         if not holds_batch(totals, batch_id):
             after = self.lines.read_staged(staged.values(), LINES_DDL)
             moved = self.totals.read(totals).unionByName(_totals(after, 1)).unionByName(_totals(before, -1))

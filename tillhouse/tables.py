@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +23,7 @@ class SourceTable:
 
     ``tracked`` names the columns whose change opens a new version; ``None`` tracks them all.
     ``hashed_key`` names a single-column stand-in for a composite key, for tools that want one.
+    ``aliases`` lead from the source database's name for a column to the declared one, where the words differ.
     """
 
     name: str
@@ -30,6 +31,7 @@ class SourceTable:
     key: tuple[str, ...]
     tracked: tuple[str, ...] | None = None
     hashed_key: str | None = None
+    aliases: dict[str, str] = field(default_factory=dict)
 
     @property
     def attributes(self) -> list[str]:
@@ -45,18 +47,31 @@ class SourceTable:
         """The schema of an extract: the source's columns and the day it was taken."""
         return f"{self.ddl}, {LOAD_DATE} date"
 
+    def renamed(self, rows: DataFrame) -> DataFrame:
+        """Give columns their declared names, whether they come as an alias or as ``OrderKey`` for ``order_key``."""
+        spellings = {name: name for name in self.columns} | self.aliases
+        present = rows.columns
+        lacking = {_bare(spelling): name for spelling, name in spellings.items() if name not in present}
+        names = {column: lacking[_bare(column)] for column in present if _bare(column) in lacking}
+        return rows.withColumnsRenamed(names) if names else rows
+
     def declared(self, rows: DataFrame, *also: str) -> DataFrame:
         """Select the declared columns in their declared types. Extra ones are ignored, missing ones fail."""
-        present = {column.lower() for column in rows.columns}
-        missing = [column for column in (*self.columns, *also) if column.lower() not in present]
+        rows = self.renamed(rows)
+        missing = [column for column in (*self.columns, *also) if column not in rows.columns]
         if missing:
             raise MissingColumnsError(f"{self.name} lacks the columns {', '.join(missing)}")
         typed = [f"cast({quoted(name)} as {kind}) as {quoted(name)}" for name, kind in self.columns.items()]
         return rows.selectExpr(*typed, *also)
 
     def with_columns_of(self, rows: DataFrame) -> SourceTable:
-        """This table, declared with whatever source columns ``rows`` has."""
-        return replace(self, columns={name: kind for name, kind in rows.dtypes if name != LOAD_DATE})
+        """This table with whatever source columns ``rows`` has. Those declared already keep their types."""
+        found = {name: self.columns.get(name, kind) for name, kind in self.renamed(rows).dtypes if name != LOAD_DATE}
+        return replace(self, columns=found)
+
+
+def _bare(name: str) -> str:
+    return name.replace("_", "").lower()
 
 
 def _columns(text: str) -> dict[str, str]:
@@ -68,6 +83,7 @@ CURRENCY_EXCHANGE = SourceTable(
     _columns("rate_date date, from_currency string, to_currency string, exchange_rate decimal(18,6)"),
     key=("rate_date", "from_currency", "to_currency"),
     hashed_key="exchange_key",
+    aliases={"Date": "rate_date", "Exchange": "exchange_rate"},
 )
 
 CUSTOMER = SourceTable(
@@ -81,6 +97,7 @@ CUSTOMER = SourceTable(
     ),
     key=("customer_key",),
     tracked=("street_address", "city", "state_code", "zip_code", "occupation", "company"),
+    aliases={"State": "state_code"},
 )
 
 DATE = SourceTable(
@@ -93,6 +110,13 @@ DATE = SourceTable(
         "working_day_number int"
     ),
     key=("date_key",),
+    aliases={
+        "Date": "calendar_date",
+        "Year": "calendar_year",
+        "Quarter": "quarter_name",
+        "YearMonth": "year_month_name",
+        "Month": "month_name",
+    },
 )
 
 ORDER_ROWS = SourceTable(
@@ -123,6 +147,7 @@ PRODUCT = SourceTable(
         "sub_category_name string"
     ),
     key=("product_key",),
+    aliases={"Cost": "list_cost", "Price": "list_price"},
 )
 
 SALES = SourceTable(
@@ -144,6 +169,7 @@ STORE = SourceTable(
         "square_meters int, store_status string"
     ),
     key=("store_key",),
+    aliases={"State": "state_name", "Status": "store_status"},
 )
 
 TABLES = {
