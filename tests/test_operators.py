@@ -17,7 +17,7 @@ from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.components import components, shared_value_links
 from tillhouse.operators.novelty import span_of, unseen_rows
 from tillhouse.operators.ordering import with_ranks, with_running_total
-from tillhouse.operators.screening import accepted_rows, rejected_keys, rows_with_keys
+from tillhouse.operators.screening import accepted_rows, rejected_rows, rows_with_keys
 from tillhouse.storage.frames import small_frame
 
 NAN = float("nan")
@@ -43,7 +43,7 @@ def test_screening_keeps_identical_rows_once_and_rejects_bad_keys(spark):
     bad = [(4, "a", 1.0), (4, "a ", 1.0), (5, "a", None), (5, "a", 0.0), (5, "a", 0.0), (None, "a", 1.0)]
     rows = small_frame(spark, good + good[1:] + bad, "id int, text string, number double")
     assert_same_rows(accepted_rows(rows, ["id"]).collect(), good)
-    assert_same_rows(rows_with_keys(rows, rejected_keys(rows, ["id"])).collect(), bad)
+    assert_same_rows(rejected_rows(rows, ["id"]).collect(), bad)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

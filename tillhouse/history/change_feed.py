@@ -29,7 +29,7 @@ def sales_changes(previous: DataFrame | None, load: DataFrame, day: date) -> Dat
     Absent lines and unknown amounts count as 0, so the deltas up to a load add up to its totals.
     """
     old, new = (
-        screen(SALES.declared(rows), LINE_KEY).withColumnRenamed(ROW, side)
+        screen(SALES.declared(rows), LINE_KEY).selectExpr(*LINE_KEY, f"{ROW} as {side}")
         for rows, side in ((load.limit(0) if previous is None else previous, "old"), (load, "new"))
     )
     return (

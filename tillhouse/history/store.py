@@ -15,9 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import hashed_key, version_id
+from tillhouse.functions.keys import hashed_key, is_complete, version_id
 from tillhouse.functions.sql import date_literal, name_list, quoted
-from tillhouse.operators.screening import ROW, rows_with_keys
+from tillhouse.operators.screening import RIVALS, ROW, rows_with_keys
 from tillhouse.operators.versions import (
     VALIDITY,
     VALIDITY_DDL,
@@ -26,14 +26,16 @@ from tillhouse.operators.versions import (
     valid_on,
     versions_within,
 )
+from tillhouse.storage.frames import stacked
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.versioned import PART, Edition, VersionedTable
 from tillhouse.tables import LOAD_DATE, MissingColumnsError, SourceTable
 
 OPEN = "open"
 CLOSED = "closed"
-REJECTED = "rejected"
 QUARANTINE = "quarantine"
+# Conflicting keys with more than two rows, which screening doesn't keep.
+CROWDED = "crowded"
 
 
 class LateLoadError(ValueError):
@@ -136,18 +138,16 @@ class History:
         incoming = versions_within(_loads_of(extracts, table, [day, following]), table, [day, following])
         replayed = continue_versions(stored.where(valid_on(late)), incoming, table, day)
         endings = stored.where(valid_on(resumed)).selectExpr(*table.key, "valid_to as _to", "end_reason as _why")
-        repaired = replayed.join(endings, list(table.key), "left").selectExpr(
-            *table.key,
-            ROW,
-            "valid_from",
-            "coalesce(valid_to, _to) as valid_to",
-            "coalesce(end_reason, _why) as end_reason",
+        repaired = (
+            replayed.where(f"{ROW} is not null or valid_from = {late}")
+            .join(endings, list(table.key), "left")
+            .withColumns({"valid_to": F.coalesce("valid_to", "_to"), "end_reason": F.coalesce("end_reason", "_why")})
         )
         unaffected = stored.where(f"valid_to < {late} or valid_from > {resumed}").selectExpr(
             *table.key, f"struct({name_list(table.attributes)}) as {ROW}", *VALIDITY
         )
         late_load = _loads_of(extracts, table, [day])
-        written = self._write(repaired.unionByName(unaffected), late_load, table, _applied(base)[-1], day)
+        written = self._write(stacked([repaired, unaffected]), late_load, table, _applied(base)[-1], day)
         rewritten = _parts_after(base, day)
         kept = {part: folder for part, folder in base.parts.items() if part not in rewritten}
         self.commit(StagedMerge(base, table, kept | written, [day]))
@@ -178,8 +178,8 @@ class History:
     def quarantine(self) -> DataFrame:
         """The raw rows of null and conflicting keys, repeats included, with their ``load_date``."""
         edition = self.stored.latest()
-        folders = [folder for part, folder in edition.parts.items() if part.startswith(QUARANTINE)]
-        return self.stored.read_staged(folders, edition.ddl.replace(VALIDITY_DDL, f"{LOAD_DATE} date"))
+        rows = self.stored.read(edition, [part for part in edition.parts if part.startswith(QUARANTINE)])
+        return rows.withColumn(LOAD_DATE, F.col("valid_from")).drop(*VALIDITY)
 
     def register(self) -> str | None:
         """Serve ``read`` to SQL users as the view ``snapshots.<table>_snapshot``, if there is a version."""
@@ -229,20 +229,31 @@ class History:
     def _write(
         self, versions: DataFrame, loads: DataFrame, table: SourceTable, closed_by: date, received: date
     ) -> dict[str, str]:
-        """Write open versions, closed ones and rejected keys in one pass, then those keys' raw rows."""
-        part = f"case when {ROW} is null then '{REJECTED}' when valid_to is null then '{OPEN}' else '{CLOSED}' end"
-        staged = self.stored.stage_parts(
-            versions.selectExpr(*source_columns(table), *VALIDITY, f"{part} as {PART}")
-        )
-        names = {OPEN: OPEN, CLOSED: f"{CLOSED} {closed_by}"}
+        """Write open versions, closed ones and the quarantine in one job. Only crowded keys need another."""
+        raw = loads.withColumnRenamed(LOAD_DATE, "valid_from")
+        keyless = raw.where(f"not {is_complete(table.key)}").hint("rebalance").withColumn(PART, F.lit(QUARANTINE))
+        staged = self.stored.stage_parts(stacked([_by_part(versions, table), keyless]))
+        names = {OPEN: OPEN, CLOSED: f"{CLOSED} {closed_by}", QUARANTINE: f"{QUARANTINE} {received}"}
         parts = {name: staged[kind] for kind, name in names.items() if kind in staged}
-        if REJECTED in staged:
-            rejected = self.stored.read_staged([staged[REJECTED]], _stored_ddl(table))
-            keys = rejected.selectExpr(*table.key, f"valid_from as {LOAD_DATE}")
-            parts[f"{QUARANTINE} {received}"] = self.stored.stage(rows_with_keys(loads, keys))
+        if CROWDED in staged:
+            keys = self.stored.read_staged([staged[CROWDED]], _stored_ddl(table)).select(*table.key, "valid_from")
+            parts[f"{QUARANTINE} {received} {CROWDED}"] = self.stored.stage(rows_with_keys(raw, keys))
         return parts
 
 
+def _by_part(versions: DataFrame, table: SourceTable) -> DataFrame:
+    """Unpack versions and the rival rows of conflicting keys, each with the part that it belongs to."""
+    part = (
+        f"case when _rival is not null then '{QUARANTINE}' when {ROW} is null then '{CROWDED}' "
+        f"when valid_to is null then '{OPEN}' else '{CLOSED}' end"
+    )
+    return (
+        versions.withColumn("_rival", F.explode_outer(RIVALS))
+        .withColumns({PART: F.expr(part), ROW: F.coalesce(ROW, "_rival")})
+        .selectExpr(*source_columns(table), *VALIDITY, PART)
+    )
+
+
 def _stored_ddl(table: SourceTable) -> str:
     return f"{table.ddl}, {VALIDITY_DDL}"
 

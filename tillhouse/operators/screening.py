@@ -15,30 +15,38 @@ from tillhouse.functions.sql import name_list, named, quoted
 from tillhouse.operators.joins import lookup
 
 ROW = "_row"
+RIVALS = "_rivals"
 
 
 def screen(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key, with the other columns in the struct ``ROW``, which is null if the key is rejected.
+    """One row per complete key, with the other columns in the struct ``ROW``, which is null if its rows differ.
 
     The rows of a key are all equal exactly when the least equals the greatest. Both are combined before
-    the shuffle, so a key that holds a third of the table costs no more than any other.
+    the shuffle, so a key that holds a third of the table costs no more than any other. In the usual conflict
+    they are the only two rows, and the array ``RIVALS`` then holds them. It is null for every other key.
     """
     others = name_list(column for column in rows.columns if column not in key)
-    agreed = f"{is_complete(key)} and (count(*) = 1 or min({ROW}) = max({ROW}))"
-    packed = rows.selectExpr(*map(quoted, key), f"struct({others}) as {ROW}")
-    return packed.groupBy(*key).agg(*named(**{ROW: f"if({agreed}, min({ROW}), null)"}))
+    packed = rows.where(is_complete(key)).selectExpr(*map(quoted, key), f"struct({others}) as {ROW}")
+    least, greatest = f"min({ROW})", f"max({ROW})"
+    verdict = {
+        ROW: f"if(count(*) = 1 or {least} = {greatest}, {least}, null)",
+        RIVALS: f"if(count(*) = 2 and {least} <> {greatest}, array({least}, {greatest}), null)",
+    }
+    return packed.groupBy(*key).agg(*named(**verdict))
 
 
 def accepted_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Identical rows once, without any row of a null or conflicting key."""
-    accepted = screen(rows.where(is_complete(key)), key).where(f"{ROW} is not null")
+    accepted = screen(rows, key).where(f"{ROW} is not null")
     return accepted.selectExpr(
         *(quoted(column) if column in key else f"{ROW}.{quoted(column)}" for column in rows.columns)
     )
 
 
-def rejected_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return screen(rows, key).where(f"{ROW} is null").drop(ROW)
+def rejected_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every row of a null or conflicting key, repeats included."""
+    conflicting = screen(rows, key).where(f"{ROW} is null").select(*key)
+    return rows_with_keys(rows, conflicting).unionByName(rows.where(f"not {is_complete(key)}"))
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ another. An absent or rejected key is closed; if it returns, a gap remains. A ve
 the load that opened it, so its untracked columns can go stale.
 
 Between these functions a version is its key, the struct ``ROW``, ``valid_from``, ``valid_to`` and
-``end_reason`` ('changed' or 'deleted'). A null ``ROW`` marks a key rejected in the load ``valid_from``.
+``end_reason`` ('changed' or 'deleted'). A null ``ROW`` marks a key that conflicts in the load
+``valid_from``. It is passed on with its ``RIVALS``, so that the quarantine needs no pass of its own.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import next_load
 from tillhouse.functions.sql import date_literal, name_list, quoted
-from tillhouse.operators.screening import ROW, screen
+from tillhouse.operators.screening import RIVALS, ROW, screen
 from tillhouse.tables import LOAD_DATE, SourceTable
 
 VALIDITY = ("valid_from", "valid_to", "end_reason")
@@ -62,7 +63,7 @@ def versions_within(extracts: DataFrame, table: SourceTable, days: Sequence[date
         f"if(_ends, _next_load, lead(_next_load) {by_load}) as valid_to",
         f"if(_ends, _why, lead(_why) {by_load}) as end_reason",
     )
-    return versions.where("_starts").select(*table.key, ROW, *VALIDITY)
+    return versions.where("_starts").select(*table.key, ROW, RIVALS, *VALIDITY)
 
 
 def continue_versions(
@@ -85,11 +86,11 @@ def continue_versions(
     ).selectExpr("*", f"{'false' if renew_all else _unchanged(table, '_stored', ROW)} as _goes_on")
 
     ending = f"if(_goes_on, end_reason, if({ROW} is null, 'deleted', 'changed'))"
-    older = f"_stored, _since, if(_goes_on, valid_to, {first_day}), {ending}"
-    newer = f"{ROW}, if(_goes_on, null, valid_from), valid_to, end_reason"
+    older = f"_stored, null, _since, if(_goes_on, valid_to, {first_day}), {ending}"
+    newer = f"{ROW}, {RIVALS}, if(_goes_on, null, valid_from), valid_to, end_reason"
     return paired.selectExpr(
         *(f"coalesce({quoted(name)}, _key{place}) as {quoted(name)}" for place, name in enumerate(table.key)),
-        f"stack(2, {older}, {newer}) as ({ROW}, {name_list(VALIDITY)})",
+        f"stack(2, {older}, {newer}) as ({ROW}, {RIVALS}, {name_list(VALIDITY)})",
     ).where("valid_from is not null")
 
 

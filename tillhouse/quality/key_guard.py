@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.keys import is_complete, key_text
 from tillhouse.functions.sql import named
 from tillhouse.inputs import open_tables
-from tillhouse.operators.screening import rejected_keys, rows_with_keys
+from tillhouse.operators.screening import rejected_rows, rows_with_keys
 from tillhouse.session import in_parallel
 from tillhouse.storage.files import Folder
 from tillhouse.storage.frames import stacked
@@ -27,7 +27,7 @@ def guard_keys(extracts: DataFrame, table: SourceTable, quarantine: VersionedTab
     key, complete = [*table.key, LOAD_DATE], is_complete(table.key)
     suspect_keys = materialize(rows.groupBy(*key).count().where(f"count > 1 or not {complete}").drop("count"))
     suspects = materialize(rows_with_keys(rows, suspect_keys))
-    quarantine.replace(rows_with_keys(suspects, rejected_keys(suspects, key)))
+    quarantine.replace(rejected_rows(suspects, key))
 
     variants = suspects.groupBy(*rows.columns).count()
     problems = variants.groupBy(
