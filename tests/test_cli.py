@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,6 @@ from tests.support import DAYS, write_rows
 from tillhouse.cli import main
 from tillhouse.history.change_feed import read_feed
 from tillhouse.history.store import History, MassDeletionError
-from tillhouse.history.upsert import LatestRows
-from tillhouse.marts.incremental import IncrementalSalesMart
 from tillhouse.storage.versioned import VersionedTable
 from tillhouse.tables import CUSTOMER, SALES
 
@@ -45,14 +44,17 @@ def test_two_days_step_by_step(spark, lake, run, tidy_dir, tmp_path):
     assert run("log", "--tables", "sales").splitlines()[-1].split() == ["sales", str(SECOND), *"1001012"]
     assert "/gold/mart_sales_performance/" in run("leftovers")
 
-    for job in (["refresh"], ["export"], ["change-feed"], ["upsert", "--table", "sales"]):
-        run(*job, "--run-date", SECOND)
+    def served_by(*job: str):
+        return spark.table(run(*job, "--run-date", SECOND).strip())
+
+    assert served_by("refresh").first().total_revenue == 20
+    assert served_by("export").select("order_month", "revenue").first() == (date(2024, 3, 1), 20)
+    assert served_by("upsert", "--table", "sales").first().quantity == 2
+
+    run("change-feed", "--run-date", SECOND)
     run("as-of", "--table", "sales", "--run-date", FIRST, "--output", tmp_path / "then")
     assert main(["report", "customer_spend_rank", "--input", lake.root.path, "--output", str(tmp_path / "ranks")]) == 0
-    assert IncrementalSalesMart(lake).read().first().total_revenue == 20
-    assert VersionedTable(lake.root / "exports" / "sales").read().first().revenue == 20
     assert read_feed(lake.root / "feeds" / "sales").groupBy().sum("revenue_delta").first()[0] == 10
-    assert LatestRows(lake, SALES).read().first().quantity == 2
     assert spark.read.parquet(str(tmp_path / "then")).first().quantity == 1
     assert spark.read.parquet(str(tmp_path / "ranks")).first().total_spend == 20
 
@@ -64,6 +66,7 @@ def test_failed_rules_give_the_full_report_and_then_a_failing_status(lake, run,
     assert "True" in report and "False" in report
     assert not VersionedTable(lake.root / "quality" / "failing_rows").read().isEmpty()
     assert "repeat" in run("guard", "--run-date", FIRST)
+    assert "failed_values" in run("convert", "--run-date", FIRST, "--name", "sales", "--target-schema", "quantity byte")
 
 
 def test_a_missed_day_is_backfilled_from_its_raw_copy(spark, lake, run, tidy_dir):

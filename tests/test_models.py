@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import islice
+from heapq import nlargest
+from itertools import combinations, islice
 from random import Random
 
 import numpy as np
@@ -14,31 +15,46 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import ask, assert_same_rows, data_dir, frame
+from tillhouse.models import recommendations
 from tillhouse.models.behaviour import customer_behaviour_clusters
 from tillhouse.models.common import held_out_from
 from tillhouse.models.demand import demand_forecast, forecast_units
 from tillhouse.models.late_delivery import late_delivery_risk, score_late_deliveries
-from tillhouse.models.matching import customer_fuzzy_matching, match_accounts
-from tillhouse.models.recommendations import product_recommendations
+from tillhouse.models.matching import (
+    EXACT_PATTERNS,
+    HOUSEHOLD,
+    PERSONAL,
+    customer_fuzzy_matching,
+    match_accounts,
+    pair_counts,
+)
+from tillhouse.models.recommendations import product_recommendations, recommend
 from tillhouse.models.repurchase import customer_repurchase_propensity, score_repurchase
 from tillhouse.session import in_parallel
 from tillhouse.sources.extracts import Extracts
-from tillhouse.tables import CUSTOMER
+from tillhouse.storage.frames import small_frame
+from tillhouse.tables import CUSTOMER, PRODUCT, SALES
 
 CUTOFF = "(select max(load_date) - 180 from raw_{})"
-MODELS = {
-    customer_behaviour_clusters: "cluster_id between 0 and 4",
-    customer_fuzzy_matching: "person_key <= customer_key",
-    customer_repurchase_propensity: "repurchase_probability between 0 and 1",
-    demand_forecast: "forecast_units between 0 and 1e9",
-    late_delivery_risk: "late_probability between 0 and 1",
-    product_recommendations: "score between 0 and 1",
-}
+MODELS = (
+    customer_behaviour_clusters,
+    customer_fuzzy_matching,
+    customer_repurchase_propensity,
+    demand_forecast,
+    late_delivery_risk,
+    product_recommendations,
+)
 
 
-@pytest.fixture(scope="module")
-def folder() -> str:
-    return data_dir("sf0.1")
+@pytest.fixture(params=[True, False], ids=["sf0.1", "messy"])
+def learnable(request) -> bool:
+    """The messy extracts are random, so on them only the rows of a result can be checked, not its accuracy."""
+    return request.param
+
+
+@pytest.fixture
+def folder(learnable, messy_dir) -> str:
+    return data_dir("sf0.1") if learnable else messy_dir
 
 
 def roc_area(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -46,7 +62,7 @@ def roc_area(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
 
 
-def test_late_delivery_risk_beats_the_rate_of_each_store(spark, folder):
+def test_late_delivery_risk_beats_the_rate_of_each_store(spark, folder, learnable):
     statement = f"""
         with placed as (
             select *, delivery_date - order_date > 7 as late, order_date < {CUTOFF.format("orders")} as is_past
@@ -60,10 +76,11 @@ def test_late_delivery_risk_beats_the_rate_of_each_store(spark, folder):
     baseline, found = ask(folder, statement), late_delivery_risk(spark, folder).collect()
     assert_same_rows((row[:2] for row in found), (row[:2] for row in baseline))
     ours, theirs = (sum((p - late) ** 2 for _, late, p in rows if late is not None) for rows in (found, baseline))
-    assert ours < theirs
+    assert all(0 <= row.late_probability <= 1 for row in found)
+    assert ours < theirs or not learnable
 
 
-def test_repurchase_propensity_ranks_as_well_as_recency(spark, folder):
+def test_repurchase_propensity_ranks_as_well_as_recency(spark, folder, learnable):
     cutoff = CUTOFF.format("orders")
     statement = f"""
         select customer_key, bool_or(order_date - {cutoff} between 0 and 179),
@@ -73,10 +90,11 @@ def test_repurchase_propensity_ranks_as_well_as_recency(spark, folder):
     baseline, found = ask(folder, statement), customer_repurchase_propensity(spark, folder).collect()
     assert_same_rows((row[:2] for row in found), (row[:2] for row in baseline))
     ours, theirs = (roc_area(rows[2], rows[1]) for rows in map(pd.DataFrame, (found, baseline)))
-    assert ours >= theirs
+    assert all(0 <= row.repurchase_probability <= 1 for row in found)
+    assert ours >= theirs or not learnable
 
 
-def test_the_demand_forecast_beats_last_month_and_the_yearly_mean(spark, folder):
+def test_the_demand_forecast_beats_last_month_and_the_yearly_mean(spark, folder, learnable):
     statement = """
         with dated as (
             select *, (select date_trunc('month', max(load_date)) - interval 3 month from raw_sales) as start
@@ -93,12 +111,14 @@ def test_the_demand_forecast_beats_last_month_and_the_yearly_mean(spark, folder)
     """
     expected, found = ask(folder, statement), demand_forecast(spark, folder).collect()
     assert_same_rows((row[:4] for row in found), ((*key, actual) for key, actual, *_ in expected))
-    error = sum(abs(row.forecast_units - row.actual_units) for row in found)
-    assert error < sum(abs(last_month - actual) for _, actual, last_month, _ in expected)
-    assert error < sum(abs(yearly_mean - actual) for _, actual, _, yearly_mean in expected)
+    assert all(0 <= row.forecast_units < math.inf for row in found)
+    if learnable:
+        error = sum(abs(row.forecast_units - row.actual_units) for row in found)
+        assert error < sum(abs(last_month - actual) for _, actual, last_month, _ in expected)
+        assert error < sum(abs(yearly_mean - actual) for _, actual, _, yearly_mean in expected)
 
 
-def test_recommendations_are_new_and_beat_popularity(spark, folder):
+def test_recommendations_are_new_and_beat_popularity(spark, folder, learnable):
     statement = f"""
         select distinct order_date < {CUTOFF.format("sales")}, customer_key, product_key
         from current_sales join current_product using (product_key)
@@ -112,15 +132,41 @@ def test_recommendations_are_new_and_beat_popularity(spark, folder):
     buyers = Counter(product for products in earlier.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
 
-    assert suggested.keys() == earlier.keys()
+    assert suggested.keys() == {customer for customer, owned in earlier.items() if len(owned) < len(buyers)}
     hits = baseline_hits = 0
-    for customer, owned in earlier.items():
-        ranks, products, scores = zip(*suggested[customer])
-        assert ranks == tuple(range(1, 11)) and list(scores) == sorted(scores, reverse=True)
-        assert len({product for product in products if product in buyers} - owned) == 10
+    for customer, suggestions in suggested.items():
+        ranks, products, scores = zip(*suggestions)
+        baseline = list(islice((product for product in popular if product not in earlier[customer]), 10))
+        assert ranks == tuple(range(1, len(baseline) + 1)) and list(scores) == sorted(scores, reverse=True)
+        assert len({product for product in products if product in buyers} - earlier[customer]) == len(baseline)
         hits += bool(later[customer].intersection(products))
-        baseline_hits += bool(later[customer].intersection(islice((key for key in popular if key not in owned), 10)))
-    assert hits > baseline_hits
+        baseline_hits += bool(later[customer].intersection(baseline))
+    assert hits > baseline_hits or not learnable
+
+
+def test_recommendations_equal_scoring_every_product_for_every_buyer(spark, monkeypatch):
+    random, blend, count = Random(7), 2, 3
+    monkeypatch.setattr(recommendations, "BLENDS", (blend,))
+    shelf = {product: random.choice([1, 2, 3, None]) for product in range(30)}
+    owned = {customer: set(random.sample(range(30), random.choice([1, 2, 5, 28]))) for customer in range(40)}
+    bought = {"order_date": date(2024, 1, 1), "quantity": 1}
+    sales = [{**bought, "customer_key": customer, "product_key": key} for customer in owned for key in owned[customer]]
+    products = [{"product_key": key, "sub_category_key": shelf[key]} for key in shelf]
+    scored = recommend(frame(spark, SALES, sales), frame(spark, PRODUCT, products), date(2024, 2, 1), count)
+
+    buyers = Counter(sale["product_key"] for sale in sales)
+    shelf_buyers = Counter(shelf[sale["product_key"]] for sale in sales)
+
+    def score(mine: set[int], product: int) -> float:
+        on_shelf, everyone = sum(shelf[other] == shelf[product] for other in mine), shelf_buyers[shelf[product]]
+        return (on_shelf + blend * everyone / len(sales)) / (len(mine) + blend) * buyers[product] / everyone
+
+    expected = [
+        (customer, rank, best)
+        for customer, mine in owned.items()
+        for rank, best in enumerate(nlargest(count, (score(mine, key) for key in buyers.keys() - mine)), start=1)
+    ]
+    assert_same_rows(scored.rows.drop("product_key").collect(), expected)
 
 
 def test_behaviour_clusters_are_tighter_than_groups_cut_by_spend(spark, folder):
@@ -197,11 +243,25 @@ def test_matching_finds_planted_second_accounts_and_keeps_households_apart(spark
     assert all(row.match_rule and math.isfinite(row.match_probability) for row in merged)
 
 
-def test_models_give_sound_values_on_messy_input(spark, messy_dir):
-    def soundness(model) -> set:
-        return {row[0] for row in model(spark, messy_dir).selectExpr(MODELS[model]).collect()}
+def test_pairs_counted_from_group_sizes_equal_pairs_compared_one_by_one(spark):
+    random, fields = Random(2), PERSONAL + HOUSEHOLD
+    accounts = [{field: random.choice(["a", "a", "b", None]) for field in fields} for _ in range(40)]
+    ddl = ", ".join(["node int", *(f"{field} string" for field in fields)])
+    rows = small_frame(spark, [(node, *account.values()) for node, account in enumerate(accounts)], ddl)
+    agreements = [
+        {field for field in fields if first[field] and first[field] == second[field]}
+        for first, second in combinations(accounts, 2)
+    ]
+    expected = {pattern: sum(pattern.equal <= agreed for agreed in agreements) for pattern in EXACT_PATTERNS}
+    assert pair_counts(rows, EXACT_PATTERNS) == expected
+
 
-    assert in_parallel(spark, soundness, MODELS) == [{True}] * len(MODELS)
+def test_matching_places_every_messy_account_with_one_person(spark, messy_dir):
+    matched = customer_fuzzy_matching(spark, messy_dir).toPandas()
+    people = matched.groupby("person_key").customer_key
+    assert sorted(matched.customer_key) == sorted(row[0] for row in ask(messy_dir, "from current_customer"))
+    assert list(people.transform("min")) == list(matched.person_key)
+    assert list(people.transform("size")) == list(matched.account_count)
 
 
 def test_models_give_no_rows_on_empty_input(spark, empty_dir):

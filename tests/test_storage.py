@@ -49,6 +49,16 @@ def test_leftovers_name_exactly_the_replaced_folders(spark, lake):
     assert sorted(rows_of(spark.read.parquet(f"{path}/*")) for path in leftovers(lake.root)) == [[(0,)], [(0,)], [(1,)]]
 
 
+def test_a_view_follows_the_parts_of_its_table_down_to_none(spark, lake):
+    table = VersionedTable(lake.root / "numbers")
+    for number in (1, 2):
+        table.put(f"part {number}", spark.range(number))
+    assert rows_of(spark.table(lake.register_view("sums", "numbers", table.as_sql()))) == [(0,), (0,), (1,)]
+    table.publish(table.latest(), table.latest().ddl, {})
+    emptied = spark.table(lake.register_view("sums", "numbers", table.as_sql()))
+    assert emptied.isEmpty() and emptied.dtypes == [("id", "bigint")]
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     rows = materialize(spark.range(3))
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

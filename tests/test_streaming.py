@@ -103,7 +103,8 @@ def test_lines_meet_their_headers_whichever_stream_is_ahead(lake, messy_dir, hea
 def test_an_order_raises_one_alert(lake, messy_dir):
     loads = [[row for row in ROWS["orders"] if row["load_date"] in days] for days in (DAYS[:1], DAYS[1:4], DAYS[4:])]
     job = stream(LateDeliveryAlerts, lake, orders=loads)
-    assert_same_rows(job.read().collect(), ask(messy_dir, "from late_order_alerts"))
+    served = lake.spark.table(lake.table_name("streams", job.name))
+    assert_same_rows(served.collect(), ask(messy_dir, "from late_order_alerts"))
 
 
 @pytest.mark.parametrize(

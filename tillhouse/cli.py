@@ -13,6 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.bronze.conversion import convert
 from tillhouse.bronze.copies import POLICIES, Bronze
 from tillhouse.bronze.ingest import Copy, ingest
 from tillhouse.functions.dates import utc_today
@@ -22,10 +23,10 @@ from tillhouse.history.snapshots import load_log, snapshot_tables
 from tillhouse.history.store import History, MergeOptions
 from tillhouse.history.upsert import LatestRows
 from tillhouse.inputs import LakeTables
-from tillhouse.marts import star_export
 from tillhouse.marts.incremental import IncrementalSalesMart
 from tillhouse.marts.publish import MARTS, PREVIEW_ROWS, SALES_MART, rebuild_mart, serve_mart
 from tillhouse.marts.reconciliation import revenue_bridge
+from tillhouse.marts.star_export import export_day
 from tillhouse.plans.daily_run import ControlTotal, run_day
 from tillhouse.plans.gated_build import NodeResult, build_day
 from tillhouse.quality.key_guard import guard_tables
@@ -73,6 +74,7 @@ OPTIONS = {
     "--tables": dict(nargs="+", choices=TABLES, default=list(TABLES)),
     "--marts": dict(nargs="+", choices=MARTS, default=list(MARTS)),
     "--name": dict(required=True, help="the source table"),
+    "--target-schema": dict(required=True, help="columns and types, such as 'quantity tinyint, code varchar(3)'"),
     "--policy": dict(choices=POLICIES, default="latest", help="'first' leaves an existing table where it is"),
     "--resume": dict(action="store_true", help="keep the copies that an earlier attempt finished"),
     "--follow-source": dict(action="store_true", help="add and track columns that a source table gains"),
@@ -134,6 +136,12 @@ def _register(spark: SparkSession, args: Namespace) -> None:
     print(_bronze(spark, args).register(args.name, args.run_date, args.policy))
 
 
+@command("convert", *DAY, "--name", "--target-schema", "--output")
+def _convert(spark: SparkSession, args: Namespace) -> None:
+    """Copy one day's raw copy of a table into other types, counting the values that are cut or lost."""
+    _deliver(convert(_bronze(spark, args).read(args.name, args.run_date), args.target_schema), args.output)
+
+
 @command("test", *DAY, "--store-failures")
 def _test(spark: SparkSession, args: Namespace) -> int | None:
     """Run every column rule on the day's raw copies."""
@@ -191,9 +199,9 @@ def _as_of(spark: SparkSession, args: Namespace) -> None:
 @command("upsert", *DAY, "--table")
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge the day's raw copy into a table with one row per key, in which deleted keys are flagged."""
-    LatestRows(_lake(spark, args), TABLES[args.table]).merge(
-        _bronze(spark, args).read(args.table, args.run_date), args.run_date
-    )
+    latest = LatestRows(_lake(spark, args), TABLES[args.table])
+    latest.merge(_bronze(spark, args).read(args.table, args.run_date), args.run_date)
+    print(latest.register())
 
 
 @command("change-feed", *DAY)
@@ -225,13 +233,15 @@ def _reconcile(spark: SparkSession, args: Namespace) -> int | None:
 @command("refresh", *LAKE, "--run-date")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring the incremental sales mart up to a day, changing only the rows that differ."""
-    IncrementalSalesMart(_lake(spark, args)).refresh(args.run_date)
+    mart = IncrementalSalesMart(_lake(spark, args))
+    mart.refresh(args.run_date)
+    print(mart.register())
 
 
 @command("export", *DAY)
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Replace the wide sales table, under exports/sales in the lake, from the day's raw copies."""
-    star_export.export_day(_bronze(spark, args), args.run_date)
+    """Replace the wide sales table for reporting tools from the day's raw copies."""
+    print(export_day(_bronze(spark, args), args.run_date))
 
 
 @command("preview", *LAKE, "--marts")

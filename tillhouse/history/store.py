@@ -31,6 +31,8 @@ from tillhouse.storage.lake import Lake
 from tillhouse.storage.versioned import PART, Edition, VersionedTable
 from tillhouse.tables import LOAD_DATE, MissingColumnsError, SourceTable
 
+HISTORY_DATABASE = "snapshots"
+
 OPEN = "open"
 CLOSED = "closed"
 QUARANTINE = "quarantine"
@@ -108,14 +110,12 @@ class History:
         return StagedMerge(base, table, kept | self._write(versions, loads, table, due[-1], due[-1]), due)
 
     def commit(self, staged: StagedMerge) -> None:
-        base, ddl = staged.base, _stored_ddl(staged.table)
         self.stored.publish(
-            base,
-            ddl,
+            staged.base,
+            _stored_ddl(staged.table),
             staged.parts,
-            loads=[day.isoformat() for day in sorted(_applied(base) + staged.days)],
+            loads=[day.isoformat() for day in sorted(_applied(staged.base) + staged.days)],
             columns=staged.table.columns,
-            widened=base.number > 0 and (base.notes["widened"] or base.ddl != ddl),
         )
 
     def backfill(self, extracts: DataFrame, day: date) -> bool:
@@ -172,8 +172,8 @@ class History:
 
     def read(self) -> DataFrame:
         """The history as consumers get it: with its hashed key, if it has one, and an id per version."""
-        versions = self.versions()
-        return versions.selectExpr(*self._consumer_columns(versions))
+        edition = self.stored.latest()
+        return self._versions_after(edition, date.min).selectExpr(*self._consumer_columns(edition))
 
     def quarantine(self) -> DataFrame:
         """The raw rows of null and conflicting keys, repeats included, with their ``load_date``."""
@@ -181,20 +181,12 @@ class History:
         rows = self.stored.read(edition, [part for part in edition.parts if part.startswith(QUARANTINE)])
         return rows.withColumn(LOAD_DATE, F.col("valid_from")).drop(*VALIDITY)
 
-    def register(self) -> str | None:
-        """Serve ``read`` to SQL users as the view ``snapshots.<table>_snapshot``, if there is a version."""
+    def register(self) -> str:
+        """Serve ``read`` to SQL users as the view ``snapshots.<table>_snapshot``."""
         edition = self.stored.latest()
-        folders = [edition.parts[part] for part in _parts_after(edition, date.min)]
-        if not folders:
-            return None
-        files = quoted(f"{self.stored.folder.qualified()}/{{{','.join(folders)}}}")
-        columns = ", ".join(self._consumer_columns(self._versions_after(edition, date.max)))
-        name = self.lake.table_name("snapshots", f"{self.table.name}_snapshot")
-        self.lake.create_database("snapshots")
-        # Merging schemas opens every file, so it is asked for only where the files really differ.
-        options = " with (mergeSchema = true)" if edition.notes["widened"] else ""
-        self.lake.spark.sql(f"create or replace view {name} as select {columns} from parquet.{files}{options}")
-        return name
+        versions = self.stored.as_sql(edition, _parts_after(edition, date.min))
+        statement = f"select {', '.join(self._consumer_columns(edition))} from ({versions})"
+        return self.lake.register_view(HISTORY_DATABASE, f"{self.table.name}_snapshot", statement)
 
     def _refuse_mass_deletion(self, staged: StagedMerge) -> None:
         limit, closed = self.options.max_deleted_share, staged.parts.get(f"{CLOSED} {staged.days[-1]}")
@@ -205,12 +197,12 @@ class History:
         if deleted > limit * was_open:
             raise MassDeletionError(f"{self.table.name}: {deleted} of {was_open} keys are gone by {staged.days[-1]}")
 
-    def _consumer_columns(self, versions: DataFrame) -> list[str]:
+    def _consumer_columns(self, edition: Edition) -> list[str]:
         """Both hashes follow from other columns. Stored, they would outweigh the rest of a sales line."""
         table = self.table
         return [
             *([f"{hashed_key(table.key)} as {table.hashed_key}"] if table.hashed_key else []),
-            *(quoted(column) for column in versions.columns if column not in VALIDITY),
+            *map(quoted, edition.notes.get("columns", table.columns)),
             f"{version_id(table.key, table.columns)} as version_id",
             "valid_from",
             "valid_to",

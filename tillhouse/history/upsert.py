@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import date_literal, name_list
+from tillhouse.history.store import HISTORY_DATABASE
 from tillhouse.operators.screening import ROW, screen
 from tillhouse.operators.versions import source_columns
 from tillhouse.sources.extracts import Extracts
@@ -34,6 +35,7 @@ def upsert(stored: DataFrame, load: DataFrame, table: SourceTable, day: date) ->
 
 class LatestRows:
     def __init__(self, lake: Lake, table: SourceTable):
+        self.lake = lake
         self.table = table
         ddl = ", ".join([table.ddl, *(f"{name} {kind}" for name, kind in BOOKKEEPING.items())])
         self.stored = VersionedTable(lake.root / "silver" / f"{table.name}_latest", ddl)
@@ -48,6 +50,10 @@ class LatestRows:
     def read(self) -> DataFrame:
         return self.stored.read()
 
+    def register(self) -> str:
+        """Serve the table as the view ``snapshots.<table>_latest``."""
+        return self.lake.register_view(HISTORY_DATABASE, f"{self.table.name}_latest", self.stored.as_sql())
+
 
 def orders_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order ever seen, with its last values, when it was seen, and whether it is now deleted."""

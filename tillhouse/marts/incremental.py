@@ -12,11 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import COST, MARGIN, REVENUE
-from tillhouse.functions.sql import date_literal, named
+from tillhouse.functions.sql import date_literal, name_list, named
 from tillhouse.history.snapshots import catch_up
 from tillhouse.history.store import History
 from tillhouse.marts.definitions import MARGIN_RATE, MONTH, PRODUCT_LABEL, SALES_GRAIN, STORE_LABEL
-from tillhouse.marts.publish import MARTS, SALES_MART
+from tillhouse.marts.publish import MARTS, MART_DATABASE, SALES_MART
 from tillhouse.operators.joins import lookup, star_join
 from tillhouse.operators.versions import valid_on
 from tillhouse.sources.extracts import Extracts
@@ -25,6 +25,7 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.storage.versioned import PART, VersionedTable
 from tillhouse.tables import LINE_KEY, TABLES
 
+NAME = "mart_sales_incremental"
 INPUTS = MARTS[SALES_MART].inputs
 AMOUNTS = {"quantity": "quantity", "revenue": REVENUE, "cost": COST, "margin": MARGIN}
 # A total is null if no line has the amount, so each sum is stored with the number of lines that have it.
@@ -42,9 +43,10 @@ class IncrementalSalesMart:
     """The rows of the sales mart with ``last_changed``, stored in one folder per month."""
 
     def __init__(self, lake: Lake):
+        self.lake = lake
         self.histories = [History(lake, TABLES[table]) for table in INPUTS]
         ddl = ", ".join(f"{name} {kind}" for name, kind in STORED_COLUMNS.items())
-        self.stored = VersionedTable(lake.root / "gold" / "mart_sales_incremental", ddl)
+        self.stored = VersionedTable(lake.root / "gold" / NAME, ddl)
 
     def refresh(self, day: date) -> None:
         """Bring the mart to what a full rebuild on ``day`` gives. Months without a change aren't rewritten.
@@ -66,9 +68,14 @@ class IncrementalSalesMart:
         by_month = rows.selectExpr("*", MONTH_PART).hint("rebalance", PART)
         self.stored.replace_parts(base, months, by_month, day=day.isoformat())
 
+    def register(self) -> str:
+        """Serve the mart, without its helper tallies, as the view ``marts.mart_sales_incremental``."""
+        totals = f"select *, {_totals('{}')} as totals from ({self.stored.as_sql()})"
+        statement = f"select {name_list(SALES_GRAIN)}, totals.*, {MARGIN_RATE}, last_changed from ({totals})"
+        return self.lake.register_view(MART_DATABASE, NAME, statement)
+
     def read(self) -> DataFrame:
-        totals = self.stored.read().selectExpr(*SALES_GRAIN, f"{_totals('{}')} as totals", "last_changed")
-        return totals.selectExpr(*SALES_GRAIN, "totals.*", MARGIN_RATE, "last_changed")
+        return self.lake.spark.table(self.register())
 
     def _weighted_lines(self, before: date, now: date) -> DataFrame:
         """Each line under every group it belongs to on either day, with how often it counts on each.

@@ -63,14 +63,16 @@ def export_wide_sales(target: VersionedTable, sales: DataFrame, *dimensions: Dat
     expected, found = lines.count(), written.count()
     if found != expected:
         raise RowCountError(f"the export has {found} rows for {expected} sales lines")
-    target.publish(base, ddl_of(wide), {WHOLE: staged})
+    target.publish(base, ddl_of(wide), {WHOLE: staged} if found else {})
     return written.select(*wide.columns)
 
 
-def export_day(bronze: Bronze, day: date) -> DataFrame:
-    """Replace the lake's export from the accepted rows of one day's raw copies."""
+def export_day(bronze: Bronze, day: date) -> str:
+    """Replace the lake's export from the accepted rows of one day's raw copies, and serve it as ``exports.sales``."""
+    target = VersionedTable(bronze.lake.root / "exports" / "sales")
     current = (accepted_rows(TABLES[name].declared(bronze.read(name, day)), TABLES[name].key) for name in INPUTS)
-    return export_wide_sales(VersionedTable(bronze.lake.root / "exports" / "sales"), *current)
+    export_wide_sales(target, *current)
+    return bronze.lake.register_view("exports", "sales", target.as_sql())
 
 
 def sales_star_export(spark: SparkSession, source_dir: str) -> DataFrame:

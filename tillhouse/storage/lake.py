@@ -51,7 +51,6 @@ class Lake:
         """Serve a Parquet folder as an external table and return its name. No data is touched."""
         name = self.table_name(database, table)
         location = text_literal(folder.qualified())
-        self.create_database(database)
         if self.spark.catalog.tableExists(name):
             if self.describe(name)["type"] != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not an external table")
@@ -59,9 +58,17 @@ class Lake:
             if ddl_of(self.spark.table(name)) == ddl:
                 return name
             self.spark.sql(f"drop table {name}")
+        self.create_database(database)
         self.spark.sql(f"create table {name} ({ddl}) using parquet location {location}")
         return name
 
+    def register_view(self, database: str, view: str, statement: str) -> str:
+        """Serve a table that spans several folders, given the statement that reads them, and return its name."""
+        name = self.table_name(database, view)
+        self.create_database(database)
+        self.spark.sql(f"create or replace view {name} as {statement}")
+        return name
+
 
 def _catalog_name(name: str) -> str:
     return quoted(re.sub(r"\W", "_", name, flags=re.ASCII))

@@ -13,8 +13,9 @@ from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.sql import quoted
+from tillhouse.functions.sql import name_list, quoted
 from tillhouse.storage.files import INCOMING_PREFIX, REPLACED_PREFIX, Folder
 from tillhouse.storage.frames import read_folders
 
@@ -25,12 +26,20 @@ EDITIONS = "_editions"
 
 @dataclass(frozen=True)
 class Edition:
-    """One published state of a table. Number 0 stands for a table that was never written."""
+    """One published state of a table. Number 0 stands for a table that was never written.
+
+    ``parts`` lead from a name to a folder. ``widened`` says that older parts may lack some columns.
+    """
 
     number: int = 0
     ddl: str = ""
     parts: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    widened: bool = False
+
+    def folders(self, parts: Iterable[str] | None = None) -> list[str]:
+        """The folders of all parts, or of those that exist among ``parts``."""
+        return [self.parts[part] for part in (self.parts if parts is None else parts) if part in self.parts]
 
 
 def ddl_of(rows: DataFrame) -> str:
@@ -63,7 +72,8 @@ class VersionedTable:
 
     def publish(self, base: Edition, ddl: str, parts: Mapping[str, str], **notes) -> Edition:
         """Make ``parts`` the table. Fails if another job has published since ``base`` was read."""
-        edition = Edition(base.number + 1, ddl, dict(parts), notes)
+        widened = bool(base.parts) and (base.widened or base.ddl != ddl)
+        edition = Edition(base.number + 1, ddl, dict(parts), notes, widened)
         self._editions.publish_text(f"{edition.number:010d}.json", json.dumps(asdict(edition)))
         return edition
 
@@ -90,8 +100,19 @@ class VersionedTable:
         edition = edition or self.latest()
         if not edition.ddl:
             raise FileNotFoundError(f"no table has been written at {self.folder.path}")
-        wanted = edition.parts if parts is None else [part for part in parts if part in edition.parts]
-        return self.read_staged([edition.parts[part] for part in wanted], edition.ddl)
+        return self.read_staged(edition.folders(parts), edition.ddl)
+
+    def as_sql(self, edition: Edition | None = None, parts: Iterable[str] | None = None) -> str:
+        """The same rows as ``read`` gives, as a statement that a view can store."""
+        edition = edition or self.latest()
+        schema, folders = StructType.fromDDL(edition.ddl), edition.folders(parts)
+        if not folders:
+            nulls = (f"cast(null as {column.dataType.simpleString()}) as {quoted(column.name)}" for column in schema)
+            return f"select {', '.join(nulls)} where false"
+        files = quoted(f"{self.folder.qualified()}/{{{','.join(folders)}}}")
+        # Merging schemas opens every file, so it is asked for only where the files really differ.
+        options = " with (mergeSchema = true)" if edition.widened else ""
+        return f"select {name_list(schema.names)} from parquet.{files}{options}"
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier editions and stopped jobs, which can go once no job is using the table."""

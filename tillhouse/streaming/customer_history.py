@@ -32,8 +32,12 @@ class CustomerHistoryStream(StreamJob):
         self.landing.append(batch, batch_id)
         self._merge(self.landing.load_dates()[:-1])
 
+    def register(self) -> None:
+        self.history.register()
+
     def finish(self) -> None:
         self._merge(self.landing.load_dates())
+        self.register()
 
     def read(self) -> DataFrame:
         return self.history.versions().select(*CUSTOMER.key, *CUSTOMER.tracked, "valid_from", "valid_to")

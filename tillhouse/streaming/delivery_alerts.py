@@ -7,23 +7,18 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.dates import LATE_AFTER_DAYS
 from tillhouse.functions.sql import named
 from tillhouse.storage.files import Folder
-from tillhouse.storage.lake import Lake
-from tillhouse.storage.versioned import VersionedTable
-from tillhouse.streaming.job import StreamJob, holds_batch
+from tillhouse.streaming.job import TableStream, holds_batch
 from tillhouse.tables import LOAD_DATE, ORDERS
 
 ALERTS_DDL = "order_key bigint, alert_date date, waiting_days int, undelivered boolean"
 
 
-class LateDeliveryAlerts(StreamJob):
+class LateDeliveryAlerts(TableStream):
     """Whole loads must arrive in date order. The stored alerts are the job's only memory, and never change."""
 
     name = "late_delivery_alerts"
     inputs = (ORDERS,)
-
-    def __init__(self, lake: Lake):
-        super().__init__(lake)
-        self.alerts = VersionedTable(self.folder / "alerts", ALERTS_DDL)
+    output_ddl = ALERTS_DDL
 
     def run(self, inbox: Folder, interval: str | None = None, files_per_batch: int | None = None) -> None:
         if files_per_batch:
@@ -40,7 +35,7 @@ class LateDeliveryAlerts(StreamJob):
         return waits.where(f"order_key is not null and waiting_days > {LATE_AFTER_DAYS}")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        base = self.alerts.latest()
+        base = self.output.latest()
         if holds_batch(base, batch_id):
             return
         raised = batch.groupBy("order_key").agg(
@@ -50,11 +45,8 @@ class LateDeliveryAlerts(StreamJob):
                 undelivered=_greatest_in_first_load("undelivered"),
             )
         )
-        new = raised.join(self.alerts.read(base), "order_key", "left_anti")
-        self.alerts.put(f"batch {batch_id}", new, base, batch=batch_id)
-
-    def read(self) -> DataFrame:
-        return self.alerts.read()
+        new = raised.join(self.output.read(base), "order_key", "left_anti")
+        self.output.put(f"batch {batch_id}", new, base, batch=batch_id)
 
 
 def _greatest_in_first_load(column: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.storage.files import Folder
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.versioned import Edition
+from tillhouse.storage.versioned import Edition, VersionedTable
 from tillhouse.tables import SourceTable
 
 
@@ -59,6 +59,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
+    def register(self) -> None:
+        """Show the result so far in the catalog, if it is a table."""
+
     def finish(self) -> None:
         """Declare that the streams have ended. Only a job that holds input back has anything to do."""
 
@@ -68,7 +71,7 @@ class StreamJob(ABC):
         return (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store_batch)
+            .foreachBatch(self._store_and_register)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
             .start()
@@ -81,3 +84,23 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _store_and_register(self, batch: DataFrame, batch_id: int) -> None:
+        self.store_batch(batch, batch_id)
+        self.register()
+
+
+class TableStream(StreamJob):
+    """A job whose result is the table ``output``, served as ``streams.<name>``."""
+
+    output_ddl: str
+
+    def __init__(self, lake: Lake):
+        super().__init__(lake)
+        self.output = VersionedTable(self.folder / "output", self.output_ddl)
+
+    def read(self) -> DataFrame:
+        return self.output.read()
+
+    def register(self) -> None:
+        self.lake.register_view("streams", self.name, self.output.as_sql())

@@ -9,7 +9,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.novelty import span_of, unseen_rows
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.versioned import PART, VersionedTable
-from tillhouse.streaming.job import StreamJob, holds_batch
+from tillhouse.streaming.job import TableStream, holds_batch
 from tillhouse.tables import LOAD_DATE, ORDERS, ORDER_ROWS, SALES
 
 JOINED_COLUMNS = {name: kind for name, kind in SALES.columns.items() if name != "exchange_rate"} | {LOAD_DATE: "date"}
@@ -17,7 +17,7 @@ JOINED_DDL = ", ".join(f"{name} {kind}" for name, kind in JOINED_COLUMNS.items()
 ARRIVALS_DDL = f"{JOINED_DDL}, is_header boolean"
 
 
-class OrderLineJoin(StreamJob):
+class OrderLineJoin(TableStream):
     """Pairs every line with every header of its order and load. Identical rows count once.
 
     The distinct rows of both streams are stored per load, and each batch joins its new ones to those of
@@ -27,11 +27,11 @@ class OrderLineJoin(StreamJob):
 
     name = "order_line_join"
     inputs = (ORDERS, ORDER_ROWS)
+    output_ddl = JOINED_DDL
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.arrivals = VersionedTable(self.folder / "arrivals", ARRIVALS_DDL)
-        self.joined = VersionedTable(self.folder / "joined", JOINED_DDL)
 
     def transform(self, orders: DataFrame, order_rows: DataFrame) -> DataFrame:
         headers = orders.where(is_complete(ORDERS.key)).selectExpr("*", "true as is_header")
@@ -51,13 +51,10 @@ class OrderLineJoin(StreamJob):
 
         new = self.arrivals.read_staged(staged.values(), ARRIVALS_DDL)
         pairs = _pairs(lines=new, headers=old.unionByName(new)).unionByName(_pairs(lines=old, headers=new))
-        self.joined.put(f"batch {batch_id}", pairs)
+        self.output.put(f"batch {batch_id}", pairs)
         added = {f"{load} batch {batch_id}": folder for load, folder in staged.items()}
         self.arrivals.publish(base, ARRIVALS_DDL, base.parts | added, batch=batch_id)
 
-    def read(self) -> DataFrame:
-        return self.joined.read()
-
 
 def _pairs(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Pair the lines among some arrivals with the headers among others."""

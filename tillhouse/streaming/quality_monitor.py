@@ -10,7 +10,7 @@ from tillhouse.quality.rules import ACCEPTED_VALUES, FINDING, NOT_NULL, OFFENDS,
 from tillhouse.session import default_settings
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.versioned import VersionedTable
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import TableStream
 from tillhouse.tables import CUSTOMER, LOAD_DATE
 
 CUSTOMER_RULES = [rule for rule in RULES if rule.table == CUSTOMER.name]
@@ -28,17 +28,17 @@ STATE_ON_DISK = {
 }
 
 
-class CustomerQualityMonitor(StreamJob):
+class CustomerQualityMonitor(TableStream):
     """Rows may come in any order. Spark's state counts every key; only offenders and totals leave it."""
 
     name = "customer_quality"
     inputs = (CUSTOMER,)
+    output_ddl = REPORT_DDL
     output_mode = "update"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.findings = VersionedTable(self.folder / "findings", FINDINGS_DDL)
-        self.report = VersionedTable(self.folder / "report", REPORT_DDL)
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         with default_settings(self.lake.spark, STATE_ON_DISK):
@@ -51,10 +51,7 @@ class CustomerQualityMonitor(StreamJob):
         """Counts only grow, so keeping the greater one makes a repeated batch harmless."""
         merged = batch.unionByName(self.findings.read()).groupBy(*FINDING)
         self.findings.replace(merged.agg(*named(row_count="max(row_count)")))
-        self.report.replace(_report(self.findings.read()))
-
-    def read(self) -> DataFrame:
-        return self.report.read()
+        self.output.replace(_report(self.findings.read()))
 
 
 def _report(findings: DataFrame) -> DataFrame:

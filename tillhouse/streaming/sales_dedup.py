@@ -8,11 +8,11 @@ from tillhouse.functions.keys import is_complete
 from tillhouse.operators.novelty import span_of, unseen_rows
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.versioned import VersionedTable
-from tillhouse.streaming.job import StreamJob, holds_batch
+from tillhouse.streaming.job import TableStream, holds_batch
 from tillhouse.tables import LINE_KEY, LOAD_DATE, SALES
 
 
-class SalesDedup(StreamJob):
+class SalesDedup(TableStream):
     """Passes on each distinct state of a sales line once, and sets rows without a whole key aside.
 
     A state that returns however much later must not be passed on again, so no watermark could ever shrink
@@ -21,21 +21,18 @@ class SalesDedup(StreamJob):
 
     name = "sales_dedup"
     inputs = (SALES,)
+    output_ddl = SALES.ddl
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.states = VersionedTable(self.folder / "states", SALES.ddl)
         self.quarantine = VersionedTable(self.folder / "quarantine", SALES.extract_ddl)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        base = self.states.latest()
+        base = self.output.latest()
         if holds_batch(base, batch_id):
             return
         part = f"batch {batch_id}"
         self.quarantine.put(part, batch.where(f"not {is_complete(LINE_KEY)}"))
         arrived = batch.where(is_complete(LINE_KEY)).drop(LOAD_DATE)
-        new = unseen_rows(arrived, self.states.read(base).where(span_of(arrived, "order_key")))
-        self.states.put(part, new.sortWithinPartitions("order_key"), base, batch=batch_id)
-
-    def read(self) -> DataFrame:
-        return self.states.read()
+        new = unseen_rows(arrived, self.output.read(base).where(span_of(arrived, "order_key")))
+        self.output.put(part, new.sortWithinPartitions("order_key"), base, batch=batch_id)

@@ -9,7 +9,7 @@ from tillhouse.functions.money import REVENUE, total_or_zero
 from tillhouse.functions.sql import name_list, named
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.versioned import PART, VersionedTable
-from tillhouse.streaming.job import StreamJob, holds_batch
+from tillhouse.streaming.job import TableStream, holds_batch
 from tillhouse.tables import LINE_KEY, LOAD_DATE, SALES
 
 GROUP = ("order_date", "store_key", "currency_code")
@@ -26,7 +26,7 @@ BUCKET = f"string(pmod(shiftright(order_key, 20), 256)) as {PART}"
 FEW_BUCKETS = 16
 
 
-class DailyStoreRevenue(StreamJob):
+class DailyStoreRevenue(TableStream):
     """Rows may come in any order. A line counts with its newest load, and not at all if that one conflicts.
 
     The newest state of every line is stored in buckets of whole orders. A batch rewrites the buckets that
@@ -36,11 +36,11 @@ class DailyStoreRevenue(StreamJob):
 
     name = "daily_store_revenue"
     inputs = (SALES,)
+    output_ddl = TOTALS_DDL
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.lines = VersionedTable(self.folder / "lines", LINES_DDL)
-        self.totals = VersionedTable(self.folder / "totals", TOTALS_DDL)
 
     def transform(self, sales: DataFrame) -> DataFrame:
         return sales.where(is_complete(LINE_KEY)).selectExpr(
@@ -49,7 +49,7 @@ class DailyStoreRevenue(StreamJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The lines are published last: until then, a repeated batch finds the old ones it needs."""
-        lines, totals = self.lines.latest(), self.totals.latest()
+        lines, totals = self.lines.latest(), self.output.latest()
         if holds_batch(lines, batch_id):
             return
         buckets = [row[0] for row in batch.selectExpr(BUCKET).distinct().collect()]
@@ -58,16 +58,13 @@ class DailyStoreRevenue(StreamJob):
         staged = self.lines.stage_parts(newest.hint("rebalance", PART) if len(buckets) > FEW_BUCKETS else newest)
         if not holds_batch(totals, batch_id):
             after = self.lines.read_staged(staged.values(), LINES_DDL)
-            moved = self.totals.read(totals).unionByName(_totals(after, 1)).unionByName(_totals(before, -1))
+            moved = self.output.read(totals).unionByName(_totals(after, 1)).unionByName(_totals(before, -1))
             summed = moved.groupBy(*GROUP).agg(
                 *named(line_count="sum(line_count)", order_count="sum(order_count)", revenue=total_or_zero("revenue"))
             )
-            self.totals.replace(summed.where("line_count > 0"), totals, batch=batch_id)
+            self.output.replace(summed.where("line_count > 0"), totals, batch=batch_id)
         self.lines.publish(lines, LINES_DDL, lines.parts | staged, batch=batch_id)
 
-    def read(self) -> DataFrame:
-        return self.totals.read()
-
 
 def _newest(lines: DataFrame) -> DataFrame:
     """Each line in its newest load. It is null if rows differ there, and stays so, since null sorts first."""
