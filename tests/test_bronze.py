@@ -9,7 +9,7 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import DAYS, assert_same_rows, failing, frame, rows_of, write_extracts
+from tests.support import DAYS, assert_same_rows, failing, frame, largest_task_share, rows_of, write_extracts
 from tillhouse.bronze.conversion import convert
 from tillhouse.bronze.copies import Bronze
 from tillhouse.bronze.ingest import ingest
@@ -83,11 +83,17 @@ def test_a_table_name_cannot_leave_its_folder(spark, lake):
         Bronze(lake).write("../elsewhere", FIRST, spark.range(1))
 
 
-@pytest.mark.parametrize("readers", [1, 4])
-def test_a_database_is_read_whole_by_any_number_of_readers(spark, readers):
+@pytest.fixture
+def url(spark) -> str:
+    """An empty database inside the test's own JVM."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:test{uuid4().hex};create=true"
-    items = [("twice", 1), ("twice", 1), ("no key ", None), (None, -500), ("é" * 40_000, 2**40)]
+    return f"jdbc:derby:memory:test{uuid4().hex};create=true"
+
+
+@pytest.mark.parametrize("readers", [1, 4])
+def test_a_database_is_read_whole_and_evenly_by_any_number_of_readers(spark, url, readers):
+    odd = [("twice", 1), ("twice", 1), ("no key ", None), (None, -(2**63)), ("é" * 40_000, 2**63 - 1)]
+    items = odd + [("usual", 2**62 + number) for number in range(400)]
     for name in ("dbo.items", "archive.items_2020"):
         small_frame(spark, items, "label string, id bigint").coalesce(1).write.jdbc(url, name)
 
@@ -95,9 +101,17 @@ def test_a_database_is_read_whole_by_any_number_of_readers(spark, readers):
     assert database.base_tables() == ["items"]
     assert database.load("items_2020", FIRST) is None
     assert database.read("items").rdd.getNumPartitions() == readers
+    assert largest_task_share(database.read("items")) <= 1.25 / readers
     assert_same_rows(database.load("items", FIRST).collect(), items)
 
 
+@pytest.mark.parametrize("kind, values", [("int", []), ("int", [None]), ("int", [7, 7, None]), ("date", DAYS)])
+def test_a_database_table_that_cannot_be_split_is_still_read_whole(spark, url, kind, values):
+    rows = [(value,) for value in values]
+    small_frame(spark, rows, f"id {kind}").coalesce(1).write.jdbc(url, "dbo.items")
+    assert_same_rows(Database(spark, url).read("items").collect(), rows)
+
+
 @pytest.mark.parametrize(
     "kind, value, target, expected",
     [

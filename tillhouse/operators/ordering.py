@@ -1,49 +1,62 @@
 """Exact ranks and running totals without sorting a whole table, or a whole key, in one task.
 
 Rows are cut into slices of their sort order. Each slice is worked on alone, and a table with one row per
-slice says what lies before it. The cut points are estimates, but they only decide how even the slices
+slice says what lies before it. The cut points come from a sample, but they only decide how even the slices
 are, never the result. Both operators read their input several times, so pass a materialized one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.sql import name_list, named
 from tillhouse.operators.joins import lookup
 from tillhouse.session import shuffle_partitions
 
+# Bounds the tables of slices that are broadcast.
 MAX_CUTS = 10_000
 CUTS_PER_PARTITION = 4
 DRAWS_PER_CUT = 20
 
 
-def with_ranks(
-    rows: DataFrame, rankings: Mapping[str, str], row_id: str, within: Sequence[str] = ()
-) -> DataFrame:
+class _Cuts(NamedTuple):
+    """At most ``count`` ascending ``points`` in the order of the expression ``value``."""
+
+    value: str
+    points: Column
+    count: int
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add ``_value``, the ``_cuts`` and, by binary search, the number of cuts ``_below`` the value."""
+        strides = ", ".join(str(2**power) for power in reversed(range(self.count.bit_length())))
+        advance = "if(get(_cuts, passed + stride - 1) < _value, passed + stride, passed)"
+        return rows.withColumns({"_value": F.expr(self.value), "_cuts": self.points}).selectExpr(
+            "*", f"aggregate(array({strides}), 0, (passed, stride) -> {advance}) as _below"
+        )
+
+
+def with_ranks(rows: DataFrame, rankings: Mapping[str, str], row_id: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ranks, given as a mapping from new column to the numeric expression to rank, highest first.
 
     A rank is 1 plus the number of rows strictly ahead; nulls come last and tie. ``ranked_rows`` is added
     too: the number of rows in the ranking. ``within`` names non-null columns that separate rankings.
     """
-    cuts = _cut_count(rows)
-    shares = ", ".join(f"{place / (cuts + 1)}D" for place in range(1, cuts + 1))
-    values = rows.selectExpr(*(f"{value} as {rank}" for rank, value in rankings.items()))
-    found = values.selectExpr(
-        *(
-            f"to_json(array_distinct(percentile_approx({rank}, array({shares}), {10 * cuts})))"
-            for rank in rankings
-        )
-    ).first()
     ranked = rows
-    for (rank, value), field, cuts_json in zip(rankings.items(), values.schema, found, strict=True):
-        cut_points = _cut_points(cuts_json, field.dataType)
-        sizes = _value_slices(rows, value, cut_points, cuts).groupBy(*within, "_slice").count()
-        ranked = _rank_in_slices(_value_slices(ranked, value, cut_points, cuts), sizes, rank, row_id, within)
+    for rank, cuts in zip(rankings, _even_cuts(rows, *rankings.values()), strict=True):
+        sliced, offsets = _value_slices(ranked.drop("ranked_rows"), cuts), _offsets(_value_slices(rows, cuts), within)
+        if within:
+            placed = lookup(sliced, offsets, [*within, "_slice"], [row_id], "left")
+        else:
+            placed = sliced.join(F.broadcast(offsets), "_slice", "left")
+        # A value that many rows share is a cut point. Its rows all tie, so any task can rank any of them.
+        spread_ties = f"if(_slice & 1 = 1, xxhash64({row_id}), 0)"
+        in_slice = f"partition by {name_list([*within, '_slice'])}, {spread_ties} order by _value desc"
+        ranked = placed.selectExpr("* except (_value, _slice, _ahead)", f"_ahead + rank() over ({in_slice}) as {rank}")
     return ranked
 
 
@@ -54,26 +67,18 @@ def with_running_total(rows: DataFrame, key: str, order: Sequence[str], amount:
     column of the row before. Only a key that holds a cut point can span slices, so what is carried from
     slice to slice is at most two rows per cut.
     """
-    cuts = _cut_count(rows)
-    placed = rows.selectExpr("*", f"struct({name_list([key, *order])}) as _value")
-    draws = placed.sample(min(1.0, cuts * DRAWS_PER_CUT / max(rows.count(), 1)), seed=1)
-    evenly = f"transform(sequence(1L, {cuts}), cut -> get(draws, int(size(draws) * cut div {cuts + 1})))"
-    in_order = draws.selectExpr("sort_array(collect_list(_value)) as draws")
-    cuts_json = in_order.selectExpr(f"to_json(array_compact({evenly}))").first()[0]
-    sliced = _with_cuts_below(placed, _cut_points(cuts_json, placed.schema["_value"].dataType), cuts)
-    sliced = sliced.selectExpr(
-        "* except (_value, _cuts)",
-        f"{key} in (get(_cuts, _below - 1).{key}, get(_cuts, _below).{key}) as _at_edge",
-    )
-
-    before = f"over (partition by {key} order by _below rows between unbounded preceding and 1 preceding)"
-    carried = (
-        sliced.where("_at_edge")
+    (cuts,) = _even_cuts(rows, f"struct({name_list([key, *order])})")
+    sliced = cuts.place(rows)
+    at_edges = (
+        sliced.where(f"{key} in (get(_cuts, _below - 1).{key}, get(_cuts, _below).{key})")
         .groupBy(key, "_below")
         .agg(*named(_rows="count(*)", _total=f"sum({amount})", _last=f"max({order[0]})"))
-        .select(key, "_below", *named(
-            _rows=f"sum(_rows) {before}", _total=f"sum(_total) {before}", _last=f"max(_last) {before}"
-        ))
+    )
+    before = f"over (partition by {key} order by _below rows between unbounded preceding and 1 preceding)"
+    carried = at_edges.select(
+        key,
+        "_below",
+        *named(_rows=f"sum(_rows) {before}", _total=f"sum(_total) {before}", _last=f"max(_last) {before}"),
     )
     in_slice = f"partition by {key}, _below order by {name_list(order)}"
     return sliced.join(F.broadcast(carried), [key, "_below"], "left").select(
@@ -86,47 +91,32 @@ def with_running_total(rows: DataFrame, key: str, order: Sequence[str], amount:
     )
 
 
-def _cut_count(rows: DataFrame) -> int:
-    return min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS)
+def _even_cuts(rows: DataFrame, *values: str) -> list[_Cuts]:
+    """Cut points for each expression. They are constants, so every pass and every retried task slices alike."""
+    count = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS)
+    draws = rows.sample(min(1.0, count * DRAWS_PER_CUT / max(rows.count(), 1)), seed=1)
+    draws = draws.selectExpr(*(f"{value} as drawn_{place}" for place, value in enumerate(values)))
+    in_order = draws.selectExpr(*(f"sort_array(collect_list({name})) as {name}" for name in draws.columns))
 
+    def evenly(name: str) -> str:
+        return f"transform(sequence(1L, {count}), cut -> get({name}, int(size({name}) * cut div {count + 1})))"
 
-def _cut_points(cuts_json: str | None, kind: DataType) -> Column:
-    """The cut points as a constant, so that every pass and every retried task slices alike."""
-    return F.from_json(F.lit(cuts_json or "[]"), ArrayType(kind))
+    found = in_order.selectExpr(*(f"to_json(array_compact({evenly(name)}))" for name in draws.columns)).first()
+    return [
+        _Cuts(value, F.from_json(F.lit(points), ArrayType(drawn.dataType)), count)
+        for value, points, drawn in zip(values, found, draws.schema, strict=True)
+    ]
 
 
-def _with_cuts_below(rows: DataFrame, cut_points: Column, cuts: int) -> DataFrame:
-    """Count by binary search the cut points that are less than ``_value``."""
-    strides = ", ".join(str(2**power) for power in reversed(range(cuts.bit_length())))
-    advance = "if(get(_cuts, passed + stride - 1) < _value, passed + stride, passed)"
-    return rows.withColumn("_cuts", cut_points).selectExpr(
-        "*", f"aggregate(array({strides}), 0, (passed, stride) -> {advance}) as _below"
-    )
-
-
-def _value_slices(rows: DataFrame, value: str, cut_points: Column, cuts: int) -> DataFrame:
+def _value_slices(rows: DataFrame, cuts: _Cuts) -> DataFrame:
     """Even slices lie between cut points. Odd ones hold a single value: a cut point, or null."""
-    searched = _with_cuts_below(rows.selectExpr("*", f"{value} as _value"), cut_points, cuts)
     number = "if(_value is null, -1, 2 * _below + int(get(_cuts, _below) <=> _value))"
-    return searched.selectExpr("* except (_cuts, _below)", f"{number} as _slice")
+    return cuts.place(rows).selectExpr("* except (_cuts, _below)", f"{number} as _slice")
 
 
-def _rank_in_slices(
-    sliced: DataFrame, sizes: DataFrame, rank: str, row_id: str, within: Sequence[str]
-) -> DataFrame:
-    """A value that many rows share is a cut point. Its rows all tie, so any task can rank any of them."""
+def _offsets(sliced: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The rows ahead of each slice and in its whole ranking. The windows hold at most two rows per cut."""
     ranking = f"partition by {name_list(within)}" if within else ""
-    offsets = sizes.select(*within, "_slice", *named(
-        _ahead=f"sum(count) over ({ranking} order by _slice desc) - count",
-        ranked_rows=f"sum(count) over ({ranking})",
-    ))
-    sliced = sliced.drop("ranked_rows")
-    if within:
-        placed = lookup(sliced, offsets, [*within, "_slice"], [row_id])
-    else:
-        placed = sliced.join(F.broadcast(offsets), "_slice")
-    spread_ties = f"if(_slice & 1 = 1, xxhash64({row_id}), 0)"
-    in_slice = f"partition by {name_list([*within, '_slice'])}, {spread_ties} order by _value desc"
-    return placed.selectExpr(
-        "* except (_value, _slice, _ahead)", f"_ahead + rank() over ({in_slice}) as {rank}"
-    )
+    sizes = sliced.groupBy(*within, "_slice").count()
+    ahead = f"sum(count) over ({ranking} order by _slice desc) - count"
+    return sizes.select(*within, "_slice", *named(_ahead=ahead, ranked_rows=f"sum(count) over ({ranking})"))

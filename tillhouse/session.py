@@ -18,6 +18,7 @@ JOBS_IN_FLIGHT = 8
 # Tuning only: every job gives the same result in a session with Spark's own defaults.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.maxConcurrentOutputFileWriters": "4",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.dates import ORDER_MONTH
 from tillhouse.functions.sql import named, quoted, text_array, text_literal
 from tillhouse.inputs import current_rows, open_tables
+from tillhouse.sketches.lanes import in_lanes
 from tillhouse.storage.frames import by_table
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.versioned import VersionedTable
@@ -58,12 +59,19 @@ def profile(extracts: DataFrame) -> DataFrame:
         return (
             f"struct({text_literal(name)} as column_name, count(*) as row_count, "
             f"count(*) - count({column}) as null_count, count_if({is_blank}) as blank_count, "
-            f"hll_sketch_estimate({sketch}) as distinct_estimate)"
+            f"{sketch} as sketch)"
         )
 
     summaries = ", ".join(summary(name, kind) for name, kind in extracts.dtypes if name != LOAD_DATE)
-    loads = extracts.groupBy(LOAD_DATE).agg(*named(summaries=f"array({summaries})"))
-    return loads.selectExpr(LOAD_DATE, "inline(summaries)")
+    lanes = in_lanes(extracts).agg(*named(summaries=f"array({summaries})")).selectExpr(LOAD_DATE, "inline(summaries)")
+    return lanes.groupBy(LOAD_DATE, "column_name").agg(
+        *named(
+            row_count="sum(row_count)",
+            null_count="sum(null_count)",
+            blank_count="sum(blank_count)",
+            distinct_estimate="hll_sketch_estimate(hll_union_agg(sketch))",
+        )
+    )
 
 
 def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:

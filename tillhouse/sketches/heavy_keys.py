@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import named
 from tillhouse.inputs import open_tables
+from tillhouse.sketches.lanes import in_lanes
 from tillhouse.tables import LOAD_DATE
 
 KEY_COLUMNS = ("customer_key", "store_key", "product_key")
@@ -18,12 +19,11 @@ MOST_REPORTED = 200
 
 def heavy_keys(extracts: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The non-null values that hold about 1% or more of a load, in one pass that shuffles only sketches."""
-    sketched = extracts.groupBy(LOAD_DATE).agg(
-        *named(
-            load_rows="count(*)",
-            **{column: f"approx_top_k({column}, {MOST_REPORTED}, {COUNTERS})" for column in columns},
-        )
+    lanes = in_lanes(extracts).agg(
+        *named(rows="count(*)", **{column: f"approx_top_k_accumulate({column}, {COUNTERS})" for column in columns})
     )
+    tops = {column: f"approx_top_k_estimate(approx_top_k_combine({column}), {MOST_REPORTED})" for column in columns}
+    sketched = lanes.groupBy(LOAD_DATE).agg(*named(load_rows="sum(rows)", **tops))
     return (
         sketched.unpivot([LOAD_DATE, "load_rows"], list(columns), "column_name", "top")
         .selectExpr(LOAD_DATE, "column_name", "inline(top) as (key_value, estimated_rows)", "load_rows")

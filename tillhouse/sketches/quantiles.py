@@ -17,6 +17,8 @@ from tillhouse.storage.scratch import materialize
 
 # An answer's rank is off by at most one part in this many.
 ACCURACY = 10_000
+# Every task keeps a summary of order values for each store, year and currency, so those are coarser.
+ORDER_VALUE_ACCURACY = 1_000
 ORDER_VALUE_SHARES = {"p50_value": 0.5, "p90_value": 0.9, "p99_value": 0.99}
 
 
@@ -44,7 +46,7 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
     )
     shares = ", ".join(map(str, ORDER_VALUE_SHARES.values()))
     estimates = orders.groupBy("market").agg(
-        *named(estimates=f"percentile_approx(double(value), array({shares}), {ACCURACY})")
+        *named(estimates=f"percentile_approx(double(value), array({shares}), {ORDER_VALUE_ACCURACY})")
     )
     exact = {
         name: f"min(value) filter (where double(value) = estimates[{place}])"
