@@ -84,5 +84,8 @@ def _paid_out(sent: DataFrame, bulk: DataFrame) -> DataFrame:
 
 
 def product_copurchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The products most central to what is bought together, which range decisions should protect."""
+    """The products most central to what is bought together, which range decisions should protect.
+
+    ``strength`` sums the baskets that a product shares with each of its partners. Centralities add up to 1.
+    """
     return copurchase_rank(Baskets(*current_rows(spark, source_dir, "order_rows")))

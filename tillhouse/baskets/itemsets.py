@@ -69,12 +69,19 @@ def frequent_sets(baskets: Baskets, min_orders: int, max_size: int = MAX_SET_SIZ
 
 
 def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Support, confidence and lift of every pair of products that shares at least three baskets."""
+    """Support, confidence and lift of every pair of products that shares at least three baskets.
+
+    Support is the pair's share of all baskets, and confidence its share of one product's baskets. A lift above
+    1 means that the two meet more often than chance would have it.
+    """
     return pair_affinity(Baskets(*current_rows(spark, source_dir, "order_rows")))
 
 
 def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bundles of two to four products found in at least three baskets and in one of every thousand."""
+    """Bundles of two to four products found in at least three baskets and in one of every thousand.
+
+    ``product_keys`` lists a bundle's keys in ascending order, and ``support`` is its share of all baskets.
+    """
     baskets = Baskets(*current_rows(spark, source_dir, "order_rows"))
     total = baskets.count()
     return frequent_sets(baskets, max(MIN_ORDERS, -(-total // ONE_BASKET_IN))).selectExpr(

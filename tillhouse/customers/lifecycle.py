@@ -17,7 +17,11 @@ ATTRIBUTABLE = "customer_key is not null and order_date is not null"
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For the buyers who first ordered in each month, the share that orders in each later month."""
+    """For the buyers who first ordered in each month, the share that orders in each later month.
+
+    Every order with a customer and a date counts, even if the customer is unknown. Months in which nobody of a
+    cohort ordered give no row.
+    """
     (orders,) = current_rows(spark, source_dir, "orders")
     active_months = orders.where(ATTRIBUTABLE).groupBy("customer_key", *named(order_month=ORDER_MONTH)).count()
     cohort_size = "max(active_customers) over (partition by cohort_month)"
@@ -37,7 +41,11 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def customer_order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each customer's orders numbered in time, with the days since the one before and the spend so far."""
+    """Each customer's orders numbered in time, with the days since the one before and the spend so far.
+
+    Orders of one day follow their keys, and an order without details is worth 0. The walk-in account is
+    numbered like any other, but by several tasks.
+    """
     orders, order_rows = current_rows(spark, source_dir, "orders", "order_rows")
     values = order_rows.groupBy("order_key").agg(*named(value=total(REVENUE)))
     valued = (
@@ -58,7 +66,11 @@ def customer_order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_arriving_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Buyers whose sales were loaded before their customer record, or whose record never came."""
+    """Buyers whose sales were loaded before their customer record, or whose record never came.
+
+    ``waiting_lines`` counts the different lines that named the customer meanwhile, all of which the customer
+    mart had to leave out.
+    """
     source = open_tables(spark, source_dir)
     arrivals = source.accepted("customer").groupBy("customer_key").agg(*named(first_customer_load="min(load_date)"))
     lines = source.accepted("sales").where("customer_key is not null").select(*LINE_KEY, "customer_key", "load_date")

@@ -50,7 +50,10 @@ def customer_spend_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scores from 1 to 5 for recency, frequency and spend, by the share of buyers who are strictly worse."""
+    """Scores from 1 to 5 for recency, frequency and spend, by the share of buyers who are strictly worse.
+
+    5 is best, and equal values always get equal scores. Recency is counted back from the latest load.
+    """
     buyers = materialize(buyer_activity(open_tables(spark, source_dir)))
     return with_ranks(buyers, RFM_BADNESS, "customer_key").selectExpr(
         *buyers.columns, *(f"int(1 + 5 * ({score} - 1) div ranked_rows) as {score}" for score in RFM_BADNESS)
@@ -58,7 +61,11 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many buyers entered, kept or left the top 10% from each load to the next."""
+    """How many buyers entered, kept or left the top 10% from each load to the next.
+
+    Each load is ranked on its own, as the customer mart would have been on that day. A buyer without lines in
+    one of the two loads is 'Absent' there.
+    """
     source = open_tables(spark, source_dir)
     days = source.load_dates("sales")
     buyers = source.accepted("sales").groupBy("load_date", "customer_key").agg(*named(total_spend=total(REVENUE)))
@@ -75,7 +82,11 @@ def customer_segment_migration(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def top_customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The best customers beside the rest, by gender, age band, continent and country."""
+    """The best customers beside the rest, by gender, age band, continent and country.
+
+    It starts from the rows of the customer mart. ``customer_share`` adds up to 1 per segment and dimension,
+    null being a value of its own.
+    """
     source = open_tables(spark, source_dir)
     mart = customer_segmentation(source.current("sales"), source.versions("customer").where("valid_to is null"))
     each = ", ".join(f"'{name}', {value}" for name, value in PROFILE_DIMENSIONS.items())

@@ -42,7 +42,10 @@ def delivery_order_delay_rate(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def delivery_by_destination(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean delivery time and late share by year, store and the customer's country, null if unknown."""
+    """Mean delivery time and late share by year, store and the customer's country, null if unknown.
+
+    An order is late after more than seven days. Undelivered orders and those of unknown stores are left out.
+    """
     source = open_tables(spark, source_dir)
     orders, customers, stores = source.current_of("orders", "customer", "store")
     delivered = orders.where("store_key is not null and order_date is not null and delivery_date is not null")

@@ -54,5 +54,8 @@ def audit(histories: Iterable[History]) -> DataFrame:
 
 
 def history_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the four growing histories and count their keys, versions, gaps and broken versions."""
+    """Store the four growing histories and count their keys, versions, gaps and broken versions.
+
+    A gap is the time for which a key was absent before it returned. A sound history has no broken version.
+    """
     return audit(catch_up(Extracts(spark, source_dir), Lake.temporary(spark), GROWING_TABLES))

@@ -63,7 +63,10 @@ def read_feed(feed: Folder) -> DataFrame:
 
 
 def sales_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Turn successive sales extracts into a feed with one row per line and load that changed it."""
+    """Turn successive sales extracts into a feed with one row per line and load that changed it.
+
+    An update names its ``changed_columns``. The deltas up to any load add up to that load's totals.
+    """
     source, feed = Extracts(spark, source_dir), scratch_folder(spark, "feed")
     days = source.load_dates("sales")
     loads = [source.load("sales", day) for day in days]

@@ -38,7 +38,11 @@ def sales_customer_at_order_time(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def sales_price_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per product version, how the unit prices of the lines sold during it compare with its list price."""
+    """Per product version, how the unit prices of the lines sold during it compare with its list price.
+
+    ``price_gap`` is the revenue won or lost against that price. Lines from before a product's first version, or
+    from a gap in its history, have nothing to compare with and are left out.
+    """
     source = open_tables(spark, source_dir)
     version = ("product_key", "valid_from", "valid_to", "list_price")
     prices = source.versions("product").where("list_price is not null").select(*version)
@@ -58,7 +62,10 @@ def sales_price_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def customer_stale_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer attributes that the mart shows out of date, because their changes open no version."""
+    """Customer attributes that the mart shows out of date, because their changes open no version.
+
+    One row per customer and differing column, with the open version's value beside the latest load's.
+    """
     source = open_tables(spark, source_dir)
     as_text = ", ".join(f"string({column}) as {column}" for column in UNTRACKED_MART_COLUMNS)
     stored = source.versions("customer").where("valid_to is null")

@@ -95,7 +95,11 @@ def load_log(spark: SparkSession, histories: list[History]) -> DataFrame:
 
 
 def snapshot_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge every load of all eight tables into their histories, and log what each load did."""
+    """Merge every load of all eight tables into their histories, and log what each load did.
+
+    One row per table and load: the keys that it inserted, changed, left unchanged and deleted, the rows that it
+    quarantined, and the size of the history afterwards.
+    """
     source, lake = Extracts(spark, source_dir), Lake.temporary(spark)
     return load_log(spark, in_parallel(spark, lambda table: replay(source, lake, table), TABLES))
 

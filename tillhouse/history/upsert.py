@@ -56,7 +56,10 @@ class LatestRows:
 
 
 def orders_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every order ever seen, with its last values, when it was seen, and whether it is now deleted."""
+    """Every order ever seen, with its last values, when it was seen, and whether it is now deleted.
+
+    ``update_count`` counts the loads that differed from the order's previous row, even across an absence.
+    """
     source, orders = Extracts(spark, source_dir), LatestRows(Lake.temporary(spark), ORDERS)
     for day in source.load_dates("orders"):
         orders.merge(source.load("orders", day), day)

@@ -39,5 +39,8 @@ def cluster_buyers(activity: DataFrame, segments: int = SEGMENTS) -> Scored:
 
 
 def customer_behaviour_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Five learned segments of buyers, as a finer alternative to the top-10% label."""
+    """Five learned segments of buyers, as a finer alternative to the top-10% label.
+
+    One row per buyer, with the three measures that placed them. Cluster 0 spends least.
+    """
     return reported("behaviour clusters", cluster_buyers(buyer_activity(open_tables(spark, source_dir))))

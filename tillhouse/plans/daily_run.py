@@ -54,7 +54,10 @@ def run_day(
 
 
 def lakehouse_full_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Do the daily run for every load day in turn, and log each mart's rows and control total per day."""
+    """Do the daily run for every load day in turn, and log each mart's rows and control total per day.
+
+    The control totals are the sums of spend, of late lines and of revenue, read from the marts as published.
+    """
     source, lake = Extracts(spark, source_dir), Lake.temporary(spark)
     totals = [total for day in source.all_load_dates(TABLES) for total in run_day(source, lake, day, TABLES)]
     return small_frame(

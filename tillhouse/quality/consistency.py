@@ -35,7 +35,11 @@ RATE_TOLERANCE = "0.01"
 
 
 def sales_order_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines on which the sales table and the order headers and details disagree, and headers without lines."""
+    """Lines on which the sales table and the order headers and details disagree, and headers without lines.
+
+    ``problem`` is the first that applies of 'missing_in_sales', 'missing_in_order_rows', 'missing_header' and
+    'mismatch', which also names the differing columns, or else 'no_lines' for a header.
+    """
     source = open_tables(spark, source_dir)
     sales, orders, order_rows = source.current_of("sales", "orders", "order_rows")
     compared = [column for column in SALES.attributes if column in ORDERS.attributes + ORDER_ROWS.attributes]
@@ -119,7 +123,11 @@ def _orders_per_outcome(lines: DataFrame) -> DataFrame:
 
 
 def exchange_rate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales lines whose own rate is missing or over 1% off the last daily rate, or that have no daily rate."""
+    """Sales lines whose own rate is missing or over 1% off the last daily rate, or that have no daily rate.
+
+    The daily rate is the latest positive one from USD on or before the order day, however old. ``problem`` is
+    'no_reference', 'missing' or 'deviates', whichever applies first.
+    """
     sales, rates = current_rows(spark, source_dir, "sales", "currency_exchange")
     expected = rates.where("from_currency = 'USD' and exchange_rate > 0").selectExpr(
         "to_currency as currency_code", "rate_date", "exchange_rate as expected_rate"

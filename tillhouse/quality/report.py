@@ -49,7 +49,11 @@ def store_failures(
 
 
 def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the declared rules on the raw rows of every load, and count the failures per rule."""
+    """Run the declared rules on the raw rows of every load, and count the failures per rule.
+
+    Passing rules are listed too. ``failures`` counts rows for ``not_null``, and offending values for the
+    others.
+    """
     return check(open_tables(spark, source_dir).raw_of(TABLES))
 
 

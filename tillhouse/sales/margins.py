@@ -46,7 +46,11 @@ def top_products_by_margin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def discount_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List revenue, the part of it given away and the margin left, by category and depth of discount."""
+    """List revenue, the part of it given away and the margin left, by category and depth of discount.
+
+    The bands are 'markup', 'none', 'low' up to 10%, 'medium' up to 25% and 'high'. Currencies stay apart, and
+    returns count with their negative quantity.
+    """
     sales, products = current_rows(spark, source_dir, "sales", "product")
     lines = sales.where("unit_price > 0 and net_price is not null and quantity is not null")
     return (
@@ -64,7 +68,11 @@ def discount_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def discount_response_fit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per subcategory, the least squares line of quantity on discount; none if the discount never varies."""
+    """Per subcategory, the least squares line of quantity on discount; none if the discount never varies.
+
+    The slope says how many more units a line holds per whole list price given away. Returns, free lines and
+    markups are left out, outliers are not.
+    """
     sales, products = current_rows(spark, source_dir, "sales", "product")
     # Whole numbers divide to the same double whenever their ratios are equal; decimal fractions may not.
     lines = sales.where("quantity > 0 and net_price > 0 and net_price <= unit_price").selectExpr(

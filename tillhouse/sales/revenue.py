@@ -82,7 +82,10 @@ def sales_category_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def store_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly revenue per store and currency, its growth on the month and the year before, and year to date."""
+    """Monthly revenue per store and currency, its growth on the month and the year before, and year to date.
+
+    Growth is null if that very month had no line or no revenue; an older month never stands in.
+    """
     (sales,) = current_rows(spark, source_dir, "sales")
     monthly = (
         sales.where("store_key is not null and order_date is not null")
@@ -108,7 +111,11 @@ def store_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How each load changed the revenue or line count of months that had ended before the previous load."""
+    """How each load changed the revenue or line count of months that had ended before the previous load.
+
+    These are the figures that readers of earlier reports have wrong. One row per load, month and currency that
+    differs; a month that one of the two loads lacks counts as zero there.
+    """
     source = open_tables(spark, source_dir)
     days = source.load_dates("sales")
     reported = (

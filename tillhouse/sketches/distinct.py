@@ -40,7 +40,10 @@ def buyer_estimates(summaries: DataFrame) -> DataFrame:
 
 
 def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store a small summary per store and month, and estimate distinct buyers at every level from those."""
+    """Store a small summary per store and month, and estimate distinct buyers at every level from those.
+
+    A buyer who is active in several stores or months counts once in a wider group. Line counts are exact.
+    """
     summaries = VersionedTable(scratch_folder(spark, "buyer-summaries"))
     summaries.replace(buyer_summaries(*current_rows(spark, source_dir, "sales")))
     return buyer_estimates(summaries.read())

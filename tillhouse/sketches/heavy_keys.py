@@ -32,5 +32,8 @@ def heavy_keys(extracts: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customers, stores and products that dominate each raw sales load, such as catch-all accounts."""
+    """The customers, stores and products that dominate each raw sales load, such as catch-all accounts.
+
+    These are the keys that would overload a task in a plain join. Repeats and bad line keys count as rows.
+    """
     return heavy_keys(open_tables(spark, source_dir).raw("sales"), KEY_COLUMNS)

@@ -23,7 +23,10 @@ ORDER_VALUE_SHARES = {"p50_value": 0.5, "p90_value": 0.9, "p99_value": 0.99}
 
 
 def approx_customer_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Label the top 10% of buyers against an estimated 90th percentile of spend, without ranking them."""
+    """Label the top 10% of buyers against an estimated 90th percentile of spend, without ranking them.
+
+    The threshold is some buyer's actual spend, within 0.1% of that rank, so equal spends share a label.
+    """
     (sales,) = current_rows(spark, source_dir, "sales")
     lines = sales.where(f"customer_key is not null and {REVENUE} is not null")
     buyers = materialize(lines.groupBy("customer_key").agg(*named(total_spend=total(REVENUE))))
@@ -36,7 +39,10 @@ def approx_customer_segmentation(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of order value per store, year and currency."""
+    """The median, 90th and 99th percentile of order value per store, year and currency.
+
+    Each is a value that some order really has, returns included, and lies within 0.1% of the exact rank.
+    """
     (sales,) = current_rows(spark, source_dir, "sales")
     market = "struct(store_key, year(order_date) as order_year, currency_code)"
     orders = materialize(
