@@ -7,14 +7,16 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import DAYS, ask, assert_same_rows, failing, frame, rows_of
+from tests.support import DAYS, ask, assert_same_rows, failing, frame, rows_of, settings
 from tillhouse.bronze.copies import Bronze
+from tillhouse.history import store
 from tillhouse.history.audit import audit_versions
 from tillhouse.history.change_feed import read_feed, write_changes
 from tillhouse.history.snapshots import snapshot_tables
 from tillhouse.history.store import History, LateLoadError, MassDeletionError, MergeOptions
 from tillhouse.history.upsert import LatestRows
 from tillhouse.sources.extracts import Extracts
+from tillhouse.storage.buckets import WORK_DATABASE
 from tillhouse.storage.frames import small_frame
 from tillhouse.tables import CUSTOMER, ORDERS, PRODUCT, SALES, STORE, MissingColumnsError, SourceTable
 
@@ -126,6 +128,17 @@ def test_loads_merged_in_groups_give_the_same_history(spark, lake, messy_dir):
     assert_same_rows(history.versions().drop("end_reason").collect(), ask(messy_dir, "from versions_customer"))
 
 
+def test_buckets_change_nothing_even_if_their_number_does(spark, lake, messy_dir, monkeypatch):
+    monkeypatch.setattr(store, "MIN_BUCKET_BYTES", 0)
+    source, history = Extracts(spark, messy_dir), History(lake, SALES)
+    for day, partitions in zip(source.load_dates("sales"), [4, 4, 7, 2], strict=True):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            history.apply(source.load("sales", day), day)
+        assert history.stored.latest().notes["buckets"] == partitions
+    assert_same_rows(spark.table(history.register()).collect(), ask(messy_dir, "from snapshot_sales"))
+    assert not spark.catalog.listTables(lake.prefix + WORK_DATABASE)
+
+
 @pytest.mark.parametrize("late_day", DAYS, ids=str)
 def test_a_late_load_is_merged_as_if_it_had_come_in_time(spark, lake, messy_dir, late_day):
     source, history = Extracts(spark, messy_dir), History(lake, CUSTOMER)

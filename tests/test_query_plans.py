@@ -11,10 +11,15 @@ from tillhouse.delivery.waiting import delivery_open_backlog, delivery_working_d
 from tillhouse.history.point_in_time import sales_customer_at_order_time, sales_price_at_order_time
 from tillhouse.history.snapshots import catch_up
 from tillhouse.marts.definitions import delivery_logistics
+from tillhouse.operators.versions import continue_versions, versions_within
 from tillhouse.quality.consistency import exchange_rate_audit, sales_order_reconciliation
 from tillhouse.quality.report import check
 from tillhouse.sales.revenue import sales_performance_in_usd
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.extracts import Extracts
+from tillhouse.storage.buckets import Buckets
+from tillhouse.storage.versioned import ddl_of
+from tillhouse.tables import SALES
 
 
 @pytest.fixture
@@ -37,6 +42,15 @@ def test_current_rows_scan_one_load_and_shuffle_once_after_combining(source, pla
     assert len(re.findall(r"\) Exchange", plan)) == 1 and "partial_" in plan
 
 
+def test_a_merge_shuffles_only_the_load_if_the_open_versions_lie_in_buckets(spark, source, lake, plan_of):
+    day, buckets = source.latest_load("sales"), Buckets(lake, SALES.key, shuffle_partitions(spark))
+    open_versions = source.versions("sales").where("valid_to is null")
+    buckets.write(lake.root / "open", open_versions)
+    incoming = versions_within(source.load("sales", day), SALES, [day])
+    merged = continue_versions(buckets.read(lake.root / "open", ddl_of(open_versions)), incoming, SALES, day)
+    assert len(re.findall(r"\) Exchange", plan_of(merged))) == 1
+
+
 def test_rules_read_only_their_columns_in_one_scan(source, plan_of):
     assert re.findall(r"ReadSchema: (.*)", plan_of(check({"sales": source.raw("sales")}))) == [
         "struct<order_key:bigint,line_number:int,quantity:int,load_date:date>"

@@ -4,6 +4,9 @@ Open versions lie in one folder and each merge adds a folder of the versions it
 costs the open versions plus the new load, however long the history has grown, and readers of the current
 state never open a closed version. Rows of null and conflicting keys go to a quarantine beside them. All of
 it becomes visible in one step, together with the note of which loads have been applied.
+
+A large table's open versions are written in the buckets in which the merge produced them. The next merge
+then shuffles only its load, provided that the number of shuffle partitions has stayed the same.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import hashed_key, is_complete, version_id
 from tillhouse.functions.sql import date_literal, name_list, quoted
+from tillhouse.operators.joins import estimated_bytes
 from tillhouse.operators.screening import RIVALS, ROW, rows_with_keys
 from tillhouse.operators.versions import (
     VALIDITY,
@@ -26,12 +30,17 @@ from tillhouse.operators.versions import (
     valid_on,
     versions_within,
 )
+from tillhouse.session import shuffle_partitions
+from tillhouse.storage.buckets import Buckets
+from tillhouse.storage.files import Folder
 from tillhouse.storage.frames import stacked
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.versioned import PART, Edition, VersionedTable
 from tillhouse.tables import LOAD_DATE, MissingColumnsError, SourceTable
 
 HISTORY_DATABASE = "snapshots"
+# Below this, buckets would be many tiny files to save a cheap shuffle.
+MIN_BUCKET_BYTES = 8 * 2**20
 
 OPEN = "open"
 CLOSED = "closed"
@@ -65,6 +74,7 @@ class StagedMerge(NamedTuple):
     table: SourceTable
     parts: dict[str, str]
     days: list[date]
+    buckets: Buckets | None = None
 
 
 class History:
@@ -103,11 +113,12 @@ class History:
         loads = _loads_of(extracts, table, due)
         versions = versions_within(loads, table, due)
         if OPEN in base.parts:
-            open_versions = self.stored.read_staged([base.parts[OPEN]], _stored_ddl(table))
             tracks_more = not set(table.tracked or table.columns) <= set(base.notes["columns"])
-            versions = continue_versions(open_versions, versions, table, due[0], renew_all=tracks_more)
+            versions = continue_versions(self._open_by_key(base, table), versions, table, due[0], renew_all=tracks_more)
+        buckets = self._buckets_for(loads)
+        written = self._write(versions, loads, table, closed_by=due[-1], received=due[-1], buckets=buckets)
         kept = {part: folder for part, folder in base.parts.items() if part != OPEN}
-        return StagedMerge(base, table, kept | self._write(versions, loads, table, due[-1], due[-1]), due)
+        return StagedMerge(base, table, kept | written, due, buckets)
 
     def commit(self, staged: StagedMerge) -> None:
         self.stored.publish(
@@ -116,6 +127,7 @@ class History:
             staged.parts,
             loads=[day.isoformat() for day in sorted(_applied(staged.base) + staged.days)],
             columns=staged.table.columns,
+            buckets=staged.buckets and staged.buckets.count,
         )
 
     def backfill(self, extracts: DataFrame, day: date) -> bool:
@@ -188,6 +200,19 @@ class History:
         statement = f"select {', '.join(self._consumer_columns(edition))} from ({versions})"
         return self.lake.register_view(HISTORY_DATABASE, f"{self.table.name}_snapshot", statement)
 
+    def _buckets_for(self, loads: DataFrame) -> Buckets | None:
+        count = shuffle_partitions(self.lake.spark)
+        allowed = count <= int(self.lake.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        worthwhile = estimated_bytes(loads) >= count * MIN_BUCKET_BYTES
+        return Buckets(self.lake, self.table.key, count) if allowed and worthwhile else None
+
+    def _open_by_key(self, edition: Edition, table: SourceTable) -> DataFrame:
+        """The open versions for a join on the key, with their buckets made known if they match the shuffle."""
+        folder, count = edition.parts[OPEN], edition.notes.get("buckets")
+        if count == shuffle_partitions(self.lake.spark):
+            return Buckets(self.lake, table.key, count).read(self.stored.folder / folder, _stored_ddl(table))
+        return self.stored.read_staged([folder], _stored_ddl(table))
+
     def _refuse_mass_deletion(self, staged: StagedMerge) -> None:
         limit, closed = self.options.max_deleted_share, staged.parts.get(f"{CLOSED} {staged.days[-1]}")
         if limit is None or closed is None or OPEN not in staged.base.parts:
@@ -219,12 +244,20 @@ class History:
         return table
 
     def _write(
-        self, versions: DataFrame, loads: DataFrame, table: SourceTable, closed_by: date, received: date
+        self,
+        versions: DataFrame,
+        loads: DataFrame,
+        table: SourceTable,
+        closed_by: date,
+        received: date,
+        buckets: Buckets | None = None,
     ) -> dict[str, str]:
         """Write open versions, closed ones and the quarantine in one job. Only crowded keys need another."""
         raw = loads.withColumnRenamed(LOAD_DATE, "valid_from")
-        keyless = raw.where(f"not {is_complete(table.key)}").hint("rebalance").withColumn(PART, F.lit(QUARANTINE))
-        staged = self.stored.stage_parts(stacked([_by_part(versions, table), keyless]))
+        # Rows without a key are sprinkled over all scan tasks, and would give as many files unless gathered.
+        keyless = raw.where(f"not {is_complete(table.key)}").hint("rebalance", *(buckets.key if buckets else ()))
+        rows = stacked([_by_part(versions, table), keyless.withColumn(PART, F.lit(QUARANTINE))])
+        staged = self.stored.stage_parts(rows, buckets.write if buckets else Folder.write)
         names = {OPEN: OPEN, CLOSED: f"{CLOSED} {closed_by}", QUARANTINE: f"{QUARANTINE} {received}"}
         parts = {name: staged[kind] for kind, name in names.items() if kind in staged}
         if CROWDED in staged:

@@ -8,7 +8,7 @@ can simply be run again. Folders that a job doesn't touch are listed again, not
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -59,15 +59,15 @@ class VersionedTable:
             return self._unwritten
         return Edition(**json.loads(self._editions.read_text(published[-1])))
 
-    def stage(self, rows: DataFrame, *partition_by: str) -> str:
+    def stage(self, rows: DataFrame, *partition_by: str, write: Callable[..., None] = Folder.write) -> str:
         """Write rows that no reader sees yet, and return their folder relative to the table."""
         name = f"data/{uuid4().hex}"
-        (self.folder / name).write(rows, *partition_by)
+        write(self.folder / name, rows, *partition_by)
         return name
 
-    def stage_parts(self, rows: DataFrame) -> dict[str, str]:
+    def stage_parts(self, rows: DataFrame, write: Callable[..., None] = Folder.write) -> dict[str, str]:
         """Stage one folder per value of the ``PART`` column, in a single pass over ``rows``."""
-        staged = self.stage(rows, PART)
+        staged = self.stage(rows, PART, write=write)
         return {part: f"{staged}/{PART}={part}" for part in (self.folder / staged).partitions(PART)}
 
     def publish(self, base: Edition, ddl: str, parts: Mapping[str, str], **notes) -> Edition:
