@@ -44,12 +44,12 @@ def test_two_days_step_by_step(spark, lake, run, tidy_dir, tmp_path):
     assert run("log", "--tables", "sales").splitlines()[-1].split() == ["sales", str(SECOND), *"1001012"]
     assert "/gold/mart_sales_performance/" in run("leftovers")
 
-    def served_by(*job: str):
-        return spark.table(run(*job, "--run-date", SECOND).strip())
+    def served_by(*arguments):
+        return spark.table(run(*arguments).strip())
 
-    assert served_by("refresh").first().total_revenue == 20
+    assert served_by("refresh", "--run-date", SECOND).first().total_revenue == 20
     assert served_by("export").select("order_month", "revenue").first() == (date(2024, 3, 1), 20)
-    assert served_by("upsert", "--table", "sales").first().quantity == 2
+    assert served_by("upsert", "--table", "sales", "--run-date", SECOND).first().quantity == 2
 
     run("change-feed", "--run-date", SECOND)
     run("as-of", "--table", "sales", "--run-date", FIRST, "--output", tmp_path / "then")

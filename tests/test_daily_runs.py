@@ -16,6 +16,7 @@ from tillhouse.marts.publish import CUSTOMER_MART, DELIVERY_MART, MARTS, SALES_M
 from tillhouse.plans import daily_run
 from tillhouse.plans.gated_build import build_day, lakehouse_gated_build
 from tillhouse.sales.margins import discount_impact
+from tillhouse.sales.revenue import revenue_restatements
 from tillhouse.session import in_parallel
 from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.frames import small_frame
@@ -103,5 +104,5 @@ def test_analyses_give_the_same_on_a_lake_and_use_its_histories(spark, lake, mes
         catch_up(source, lake, tables)
 
     assert all(f"/{layer}/" in file for file in open_tables(spark, lake.root.path).current("sales").inputFiles())
-    for job in (discount_impact, customer_stale_attributes):
+    for job in (discount_impact, customer_stale_attributes, revenue_restatements):
         assert_same_rows(job(spark, lake.root.path).collect(), ask(messy_dir, f"from {job.__name__}"))

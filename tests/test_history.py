@@ -11,8 +11,8 @@ from tests.support import DAYS, ask, assert_same_rows, failing, frame, rows_of,
 from tillhouse.bronze.copies import Bronze
 from tillhouse.history import store
 from tillhouse.history.audit import audit_versions
-from tillhouse.history.change_feed import read_feed, write_changes
-from tillhouse.history.snapshots import snapshot_tables
+from tillhouse.history.change_feed import read_feed, write_changes, write_merged_changes
+from tillhouse.history.snapshots import catch_up, snapshot_tables
 from tillhouse.history.store import History, LateLoadError, MassDeletionError, MergeOptions
 from tillhouse.history.upsert import LatestRows
 from tillhouse.sources.extracts import Extracts
@@ -192,3 +192,10 @@ def test_rerunning_a_load_replaces_its_part_of_the_change_feed(spark, lake):
     write_changes(feed, one, five, SECOND)
     changes = read_feed(feed).select("load_date", "change_type", "changed_columns", "quantity_delta")
     assert rows_of(changes) == [(FIRST, "insert", None, 1), (SECOND, "update", "quantity", 4)]
+
+
+def test_the_feed_from_the_history_equals_the_feed_from_whole_loads(spark, lake, messy_dir):
+    (history,) = catch_up(Extracts(spark, messy_dir), lake, ["sales"])
+    for day in history.load_dates():
+        write_merged_changes(lake.root / "feed", history, day)
+    assert_same_rows(read_feed(lake.root / "feed").collect(), ask(messy_dir, "from sales_change_feed"))

@@ -18,7 +18,7 @@ from tillhouse.bronze.copies import POLICIES, Bronze
 from tillhouse.bronze.ingest import Copy, ingest
 from tillhouse.functions.dates import utc_today
 from tillhouse.history.audit import audit
-from tillhouse.history.change_feed import write_changes
+from tillhouse.history.change_feed import write_merged_changes
 from tillhouse.history.snapshots import load_log, snapshot_tables
 from tillhouse.history.store import History, MergeOptions
 from tillhouse.history.upsert import LatestRows
@@ -26,7 +26,7 @@ from tillhouse.inputs import LakeTables
 from tillhouse.marts.incremental import IncrementalSalesMart
 from tillhouse.marts.publish import MARTS, PREVIEW_ROWS, SALES_MART, rebuild_mart, serve_mart
 from tillhouse.marts.reconciliation import revenue_bridge
-from tillhouse.marts.star_export import export_day
+from tillhouse.marts.star_export import export_from_lake
 from tillhouse.plans.daily_run import ControlTotal, run_day
 from tillhouse.plans.gated_build import NodeResult, build_day
 from tillhouse.quality.key_guard import guard_tables
@@ -46,7 +46,7 @@ from tillhouse.streaming.order_lines import OrderLineJoin
 from tillhouse.streaming.quality_monitor import CustomerQualityMonitor
 from tillhouse.streaming.sales_dedup import SalesDedup
 from tillhouse.streaming.store_revenue import DailyStoreRevenue
-from tillhouse.tables import SOURCE_SCHEMA, TABLES
+from tillhouse.tables import SALES, SOURCE_SCHEMA, TABLES
 
 FAILED = 1
 JDBC_CREDENTIALS = {"user": "TILLHOUSE_JDBC_USER", "password": "TILLHOUSE_JDBC_PASSWORD"}
@@ -204,13 +204,11 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
     print(latest.register())
 
 
-@command("change-feed", *DAY)
+@command("change-feed", *LAKE, "--run-date")
 def _change_feed(spark: SparkSession, args: Namespace) -> None:
-    """Write how the day's raw sales differ from the copy before, under feeds/sales in the lake."""
-    bronze = _bronze(spark, args)
-    earlier = [day for day in bronze.load_dates("sales") if day < args.run_date]
-    previous = bronze.read("sales", earlier[-1]) if earlier else None
-    write_changes(bronze.lake.root / "feeds" / "sales", previous, bronze.read("sales", args.run_date), args.run_date)
+    """Write the inserts, updates and deletes of a merged sales load, under feeds/sales in the lake."""
+    lake = _lake(spark, args)
+    write_merged_changes(lake.root / "feeds" / "sales", History(lake, SALES), args.run_date)
 
 
 @command("marts", *LAKE, "--marts")
@@ -238,10 +236,10 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     print(mart.register())
 
 
-@command("export", *DAY)
+@command("export", *LAKE, "--schema")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Replace the wide sales table for reporting tools from the day's raw copies."""
-    print(export_day(_bronze(spark, args), args.run_date))
+    print(export_from_lake(_bronze(spark, args)))
 
 
 @command("preview", *LAKE, "--marts")

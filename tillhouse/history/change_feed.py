@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import folder_day, folder_name
 from tillhouse.functions.money import money
 from tillhouse.functions.sql import date_literal, differing_columns, named
+from tillhouse.history.store import History
 from tillhouse.operators.screening import ROW, screen
 from tillhouse.session import in_parallel
 from tillhouse.sources.extracts import Extracts
@@ -57,6 +58,14 @@ def write_changes(feed: Folder, previous: DataFrame | None, load: DataFrame, day
     feed.replace(folder_name(day), sales_changes(previous, load, day))
 
 
+def write_merged_changes(feed: Folder, history: History, day: date) -> None:
+    """The same for a load that the history has merged. Only the versions that it closed or opened are compared."""
+    if day not in history.load_dates():
+        raise ValueError(f"the load of {day} has not been merged into the history")
+    versions, merged = history.versions(lasting_after=day - timedelta(days=1)), date_literal(day)
+    write_changes(feed, versions.where(f"valid_to = {merged}"), versions.where(f"valid_from = {merged}"), day)
+
+
 def read_feed(feed: Folder) -> DataFrame:
     folders = [feed / name for name in feed.names() if folder_day(name)]
     return read_folders(feed.spark, [folder.path for folder in folders if folder.is_finished()], FEED_DDL)

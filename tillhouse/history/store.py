@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import hashed_key, is_complete, version_id
-from tillhouse.functions.sql import date_literal, name_list, quoted
+from tillhouse.functions.sql import date_literal, quoted
 from tillhouse.operators.joins import estimated_bytes
 from tillhouse.operators.screening import RIVALS, ROW, rows_with_keys
 from tillhouse.operators.versions import (
     VALIDITY,
     VALIDITY_DDL,
     continue_versions,
+    insert_load,
     source_columns,
     valid_on,
     versions_within,
@@ -134,8 +135,7 @@ class History:
         """Merge a load that turns up after later ones, as if it had come in time.
 
         ``extracts`` must also hold the load that follows it: a version that now opens there takes untracked
-        values that the history never kept. Both loads are replayed on the state before them, and the
-        versions that outlast them end where the stored ones did. Older folders aren't rewritten.
+        values that the history never kept. Folders of versions that were closed earlier aren't rewritten.
         """
         base = self.stored.latest()
         following = next((load for load in _applied(base) if load > day), None)
@@ -143,23 +143,13 @@ class History:
             return self.catch_up(extracts, [day])
         table = self._table_for(extracts, base)
         stored = self._versions_after(base, day)
-        late, resumed = date_literal(day), date_literal(following)
-        if _loads_of(extracts, table, [following]).isEmpty() and not stored.where(valid_on(resumed)).isEmpty():
+        lacks_following = _loads_of(extracts, table, [following]).isEmpty()
+        if lacks_following and not stored.where(valid_on(date_literal(following))).isEmpty():
             raise ValueError(f"{table.name}: backfilling {day} needs the load of {following} as well")
 
-        incoming = versions_within(_loads_of(extracts, table, [day, following]), table, [day, following])
-        replayed = continue_versions(stored.where(valid_on(late)), incoming, table, day)
-        endings = stored.where(valid_on(resumed)).selectExpr(*table.key, "valid_to as _to", "end_reason as _why")
-        repaired = (
-            replayed.where(f"{ROW} is not null or valid_from = {late}")
-            .join(endings, list(table.key), "left")
-            .withColumns({"valid_to": F.coalesce("valid_to", "_to"), "end_reason": F.coalesce("end_reason", "_why")})
-        )
-        unaffected = stored.where(f"valid_to < {late} or valid_from > {resumed}").selectExpr(
-            *table.key, f"struct({name_list(table.attributes)}) as {ROW}", *VALIDITY
-        )
+        repaired = insert_load(stored, _loads_of(extracts, table, [day, following]), table, day, following)
         late_load = _loads_of(extracts, table, [day])
-        written = self._write(stacked([repaired, unaffected]), late_load, table, _applied(base)[-1], day)
+        written = self._write(repaired, late_load, table, closed_by=_applied(base)[-1], received=day)
         rewritten = _parts_after(base, day)
         kept = {part: folder for part, folder in base.parts.items() if part not in rewritten}
         self.commit(StagedMerge(base, table, kept | written, [day]))

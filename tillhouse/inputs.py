@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.bronze.copies import Bronze
+from tillhouse.functions.dates import date_array
 from tillhouse.history.store import History
+from tillhouse.operators.versions import valid_on
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.loaded import LoadedTables
 from tillhouse.storage.frames import small_frame
 from tillhouse.storage.lake import Lake
-from tillhouse.tables import TABLES
+from tillhouse.tables import LOAD_DATE, TABLES
 
 
 class LakeTables(LoadedTables):
@@ -34,17 +36,26 @@ class LakeTables(LoadedTables):
     def load(self, table: str, day: date) -> DataFrame | None:
         return TABLES[table].renamed(self._bronze.read(table, day)) if self._bronze.has_copy(table, day) else None
 
+    def accepted(self, table: str) -> DataFrame:
+        """Each version is read once and repeated for the loads in which it held."""
+        history = self._history_if_complete(table)
+        if history is None:
+            return super().accepted(table)
+        loads = f"filter({date_array(self.load_dates(table))}, day -> {valid_on('day')})"
+        return history.versions().selectExpr(*history.table.columns, f"explode({loads}) as {LOAD_DATE}")
+
     def current(self, table: str) -> DataFrame:
-        """Open versions can stand in for the current rows only if they track every column."""
-        history = self._history_if_up_to_date(table)
-        if history is None or history.table.tracked:
-            return super().current(table)
-        return history.open_versions().select(*history.table.columns)
+        history = self._history_if_complete(table)
+        return history.open_versions().select(*history.table.columns) if history else super().current(table)
 
     def versions(self, table: str) -> DataFrame:
         history = self._history_if_up_to_date(table)
         return history.versions() if history else super().versions(table)
 
+    def _history_if_complete(self, table: str) -> History | None:
+        """Versions can stand in for the rows of the loads only if they track every column."""
+        return None if TABLES[table].tracked else self._history_if_up_to_date(table)
+
     def _history_if_up_to_date(self, table: str) -> History | None:
         history = History(self._bronze.lake, TABLES[table])
         applied, copied = history.load_dates(), self.load_dates(table)

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.bronze.copies import Bronze
 from tillhouse.functions.dates import ORDER_MONTH
 from tillhouse.functions.money import MARGIN, REVENUE, money
 from tillhouse.functions.sql import named
-from tillhouse.inputs import current_rows
+from tillhouse.inputs import LakeTables, current_rows
 from tillhouse.operators.joins import star_join
-from tillhouse.operators.screening import accepted_rows
 from tillhouse.storage.scratch import materialize, scratch_folder
 from tillhouse.storage.versioned import WHOLE, VersionedTable, ddl_of
-from tillhouse.tables import LINE_KEY, TABLES
+from tillhouse.tables import LINE_KEY
 
 INPUTS = ("sales", "product", "store", "customer", "date")
 
@@ -67,11 +64,10 @@ def export_wide_sales(target: VersionedTable, sales: DataFrame, *dimensions: Dat
     return written.select(*wide.columns)
 
 
-def export_day(bronze: Bronze, day: date) -> str:
-    """Replace the lake's export from the accepted rows of one day's raw copies, and serve it as ``exports.sales``."""
+def export_from_lake(bronze: Bronze) -> str:
+    """Replace a lake's export from its current rows, and serve it as ``exports.sales``."""
     target = VersionedTable(bronze.lake.root / "exports" / "sales")
-    current = (accepted_rows(TABLES[name].declared(bronze.read(name, day)), TABLES[name].key) for name in INPUTS)
-    export_wide_sales(target, *current)
+    export_wide_sales(target, *LakeTables(bronze).current_of(*INPUTS))
     return bronze.lake.register_view("exports", "sales", target.as_sql())
 
 

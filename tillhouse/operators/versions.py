@@ -72,7 +72,7 @@ def continue_versions(
     """Join stored open versions to the ``incoming`` versions of the loads that start on ``day``.
 
     Returns both: each stored version carried on or closed, and the incoming ones that are really new.
-    ``incoming`` is already partitioned by key, so only the stored side is shuffled.
+    ``incoming`` is already partitioned by key, so at most the stored side is shuffled.
     """
     stored = open_versions.selectExpr(
         *(f"{quoted(column)} as _key{place}" for place, column in enumerate(table.key)),
@@ -94,6 +94,27 @@ def continue_versions(
     ).where("valid_from is not null")
 
 
+def insert_load(stored: DataFrame, extracts: DataFrame, table: SourceTable, day: date, following: date) -> DataFrame:
+    """The ``stored`` versions as they would be had the load of ``day`` come before that of ``following``.
+
+    Both loads are replayed from ``extracts`` on the state before them, and the versions that outlast them end
+    where the stored ones did.
+    """
+    late, resumed = date_literal(day), date_literal(following)
+    incoming = versions_within(extracts, table, [day, following]).where(f"{ROW} is not null or valid_from = {late}")
+    endings = stored.where(valid_on(resumed)).selectExpr(*table.key, "valid_to as _to", "end_reason as _why")
+    replayed = (
+        continue_versions(stored.where(valid_on(late)), incoming, table, day)
+        .join(endings, list(table.key), "left")
+        .withColumns({"valid_to": F.coalesce("valid_to", "_to"), "end_reason": F.coalesce("end_reason", "_why")})
+        .drop("_to", "_why")
+    )
+    unaffected = stored.where(f"valid_to < {late} or valid_from > {resumed}").selectExpr(
+        *table.key, f"struct({name_list(table.attributes)}) as {ROW}", *VALIDITY
+    )
+    return replayed.unionByName(unaffected, allowMissingColumns=True)
+
+
 def source_columns(table: SourceTable) -> list[str]:
     """Expressions that unpack a version into the table's columns, in table order."""
     return [quoted(name) if name in table.key else f"{ROW}.{quoted(name)}" for name in table.columns]
