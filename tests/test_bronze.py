@@ -52,6 +52,13 @@ def test_rerunning_a_day_replaces_only_that_day(lake, source):
     assert lake.spark.table(lake.table_name("dbo", "store")).count() == 2
 
 
+def test_ingesting_a_missed_day_leaves_the_name_on_the_newer_one(lake, source):
+    for day in (SECOND, FIRST):
+        ingest(source, lake, day, ["store"])
+    assert Bronze(lake).load_dates("store") == [FIRST, SECOND]
+    assert rows_of(lake.spark.table(lake.table_name("dbo", "store"))) == rows_of(source.load("store", SECOND))
+
+
 def test_resuming_redoes_only_unfinished_copies(lake, source):
     bronze = Bronze(lake)
     ingest(source, lake, SECOND, ["orders"])

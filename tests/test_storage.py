@@ -74,8 +74,8 @@ def test_a_managed_table_is_never_repointed(spark, lake):
     assert spark.table(lake.table_name("sales", "kept")).count() == 3
 
 
-def test_parallel_work_finishes_before_a_failure_is_raised(spark):
+def test_parallel_work_finishes_and_no_failure_goes_unseen(spark, caplog):
     done = []
     with pytest.raises(ZeroDivisionError):
-        in_parallel(spark, lambda number: done.append(1 / number), range(20))
-    assert len(done) == 19
+        in_parallel(spark, lambda number: done.append(1 / number), [*range(20), None])
+    assert len(done) == 19 and "TypeError" in caplog.text

@@ -38,9 +38,9 @@ class Bronze:
     def has_copy(self, table: str, day: date) -> bool:
         return self.folder(table, day).is_finished()
 
-    def load_dates(self, table: str) -> list[date]:
+    def load_dates(self, table: str, after: date = date.min) -> list[date]:
         days = filter(None, map(folder_day, self.root.names()))
-        return [day for day in days if self.has_copy(table, day)]
+        return [day for day in days if day > after and self.has_copy(table, day)]
 
     def write(self, table: str, day: date, rows: DataFrame) -> None:
         """Store the copy of one day, replacing any earlier attempt and leaving other days alone."""

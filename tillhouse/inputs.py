@@ -23,6 +23,7 @@ class LakeTables(LoadedTables):
     def __init__(self, bronze: Bronze):
         self.spark = bronze.lake.spark
         self._bronze = bronze
+        self._load_dates: dict[str, list[date]] = {}
 
     def raw(self, table: str) -> DataFrame:
         days = self.load_dates(table)
@@ -31,7 +32,9 @@ class LakeTables(LoadedTables):
         return TABLES[table].renamed(self._bronze.extracts(table, days))
 
     def load_dates(self, table: str) -> list[date]:
-        return self._bronze.load_dates(table)
+        if table not in self._load_dates:
+            self._load_dates[table] = self._bronze.load_dates(table)
+        return self._load_dates[table]
 
     def load(self, table: str, day: date) -> DataFrame | None:
         return TABLES[table].renamed(self._bronze.read(table, day)) if self._bronze.has_copy(table, day) else None

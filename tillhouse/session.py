@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -53,8 +56,10 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``work`` on independent items, such as tables, so that small ones don't leave the cluster idle.
 
-    Every item runs to its end even if another fails; the first failure is raised afterwards.
+    Every item runs to its end even if another fails. The first failure is then raised, and the rest logged.
     """
     with ThreadPoolExecutor(JOBS_IN_FLIGHT) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    for failure in [future.exception() for future in pending if future.exception()][1:]:
+        log.error("another step failed as well", exc_info=failure)
     return [future.result() for future in pending]
