@@ -11,6 +11,9 @@ from tests.support import DAYS, write_extracts
 from tillhouse.session import build_session
 from tillhouse.storage.lake import Lake
 
+# Tests are short, so compiling quickly pays more than compiling well, and pauses don't matter.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -18,8 +21,8 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests are short, so compiling quickly pays more than compiling well.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": SHORT_LIVED_JVM,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
