@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import DAYS, ask, assert_same_rows, failing, frame, rows_of, write_extracts
 from tillhouse.history.snapshots import catch_up
+from tillhouse.history.store import History
 from tillhouse.marts.definitions import SALES_GRAIN, customer_segmentation, delivery_logistics, sales_performance
 from tillhouse.marts.incremental import INPUTS, IncrementalSalesMart, mart_sales_incremental_refresh
 from tillhouse.marts.publish import DELIVERY_MART, MARTS, build_marts, mart_publish_preview, read_mart, rebuild_mart
@@ -108,6 +109,20 @@ def test_the_incremental_mart_leaves_alone_what_shows_no_change(spark, lake, tmp
     assert len({april_folder for _, april_folder in seen}) == 1
 
 
+def test_the_incremental_mart_recovers_from_a_load_that_was_merged_late(spark, lake, messy_dir):
+    source, sales, missed = Extracts(spark, messy_dir), History(lake, SALES), DAYS[3]
+    catch_up(source, lake, ["product", "store", "date"])
+    sales.catch_up(source.raw("sales"), set(source.load_dates("sales")) - {missed})
+    mart = IncrementalSalesMart(lake)
+    mart.refresh(missed)
+    earlier = {row[:-1] for row in mart.read().collect()}
+
+    sales.backfill(source.raw("sales"), missed)
+    mart.refresh(DAYS[4])
+    rebuilt = ask(messy_dir, "from mart_sales_performance")
+    assert_same_rows(mart.read().collect(), [(*row, missed if row in earlier else DAYS[4]) for row in rebuilt])
+
+
 def test_the_incremental_mart_has_its_columns_before_any_load(spark, empty_dir):
     mart = mart_sales_incremental_refresh(spark, empty_dir)
     assert mart.isEmpty() and mart.columns[: len(SALES_GRAIN)] == list(SALES_GRAIN)

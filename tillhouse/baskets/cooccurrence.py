@@ -86,7 +86,11 @@ class Baskets:
 
     @cached_property
     def overlaps(self) -> DataFrame:
-        """The ``bulk_orders`` that ``lot_a`` and ``lot_b`` share, both ways round and each with itself."""
+        """The ``bulk_orders`` that ``lot_a`` and ``lot_b`` share, both ways round and each with itself.
+
+        An order costs the square of its number of lots, spread over all tasks. That number approaches its
+        number of products only where many different bulk orders overlap.
+        """
         held = lookup(self.bulk, self.lots, "product_key", BULK_ITEM).select("order_key", "lot").distinct()
         held = materialize(held)
         met = lookup(_spread(held.toDF("order_key", "lot_a")), held.toDF("order_key", "lot_b"), "order_key", ["lot_a"])

@@ -23,6 +23,7 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     cohort ordered give no row.
     """
     (orders,) = current_rows(spark, source_dir, "orders")
+    # One row per customer and month, which bounds the window below even for the walk-in account.
     active_months = orders.where(ATTRIBUTABLE).groupBy("customer_key", *named(order_month=ORDER_MONTH)).count()
     cohort_size = "max(active_customers) over (partition by cohort_month)"
     return (

@@ -22,7 +22,7 @@ from tillhouse.operators.versions import valid_on
 from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.versioned import PART, VersionedTable
+from tillhouse.storage.versioned import PART, Edition, VersionedTable
 from tillhouse.tables import LINE_KEY, TABLES
 
 NAME = "mart_sales_incremental"
@@ -51,22 +51,22 @@ class IncrementalSalesMart:
     def refresh(self, day: date) -> None:
         """Bring the mart to what a full rebuild on ``day`` gives. Months without a change aren't rewritten.
 
-        The histories must hold all loads up to ``day``. A day that isn't newer than the mart changes nothing.
+        Repeating the mart's day changes nothing, nor does an older day. But if a load was merged late and
+        altered the state on which the mart stands, all orders are counted again.
         """
         base = self.stored.latest()
         before = date.fromisoformat(base.notes["day"]) if base.number else date.min
-        if day <= before:
+        still_stands = base.notes.get("loads") == self._loads_on(before)
+        if day < before or (day == before and still_stands):
             return
-        lines = self._weighted_lines(before, day)
         if base.number:
-            changed_orders = materialize(lines.where("weight_before <> weight_now").select("order_key").distinct())
-            movements = materialize(_movements(lookup(lines, changed_orders, "order_key", LINE_KEY, "left_semi")))
+            movements = materialize(self._changes(before, day) if still_stands else self._recount(base, day))
             months = [row[0] for row in movements.selectExpr(MONTH_PART).distinct().collect()]
             rows = _moved(self.stored.read(base, months), movements, day)
         else:
-            months, rows = [], _movements(lines).selectExpr("*", f"{date_literal(day)} as last_changed")
+            months, rows = [], self._all_orders(day).selectExpr("*", f"{date_literal(day)} as last_changed")
         by_month = rows.selectExpr("*", MONTH_PART).hint("rebalance", PART)
-        self.stored.replace_parts(base, months, by_month, day=day.isoformat())
+        self.stored.replace_parts(base, months, by_month, day=day.isoformat(), loads=self._loads_on(day))
 
     def register(self) -> str:
         """Serve the mart, without its helper tallies, as the view ``marts.mart_sales_incremental``."""
@@ -77,6 +77,26 @@ class IncrementalSalesMart:
     def read(self) -> DataFrame:
         return self.lake.spark.table(self.register())
 
+    def _loads_on(self, day: date) -> list[str]:
+        """The load at which each history stands on ``day``."""
+        return [
+            max((load.isoformat() for load in history.load_dates() if load <= day), default="")
+            for history in self.histories
+        ]
+
+    def _changes(self, before: date, now: date) -> DataFrame:
+        lines = self._weighted_lines(before, now)
+        changed_orders = materialize(lines.where("weight_before <> weight_now").select("order_key").distinct())
+        return _movements(lookup(lines, changed_orders, "order_key", LINE_KEY, "left_semi"))
+
+    def _all_orders(self, day: date) -> DataFrame:
+        return _movements(self._weighted_lines(date.min, day))
+
+    def _recount(self, base: Edition, day: date) -> DataFrame:
+        """Movements that take out all that is stored and put in all that holds on ``day``."""
+        taken_out = self.stored.read(base).selectExpr(*SALES_GRAIN, *(f"-{name} as {name}" for name in TALLIES))
+        return self._all_orders(day).unionByName(taken_out)
+
     def _weighted_lines(self, before: date, now: date) -> DataFrame:
         """Each line under every group it belongs to on either day, with how often it counts on each.
 

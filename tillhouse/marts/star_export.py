@@ -55,6 +55,7 @@ def export_wide_sales(target: VersionedTable, sales: DataFrame, *dimensions: Dat
     base = target.latest()
     lines = materialize(sales.drop("delivery_date", "unit_price", "exchange_rate"))
     wide = wide_sales(lines, *dimensions)
+    # Unlike a repartition, a rebalance splits a month that is too large for one task.
     staged = target.stage(wide.hint("rebalance", "order_month"), "order_month")
     written = target.read_staged([staged], ddl_of(wide))
     expected, found = lines.count(), written.count()

@@ -28,6 +28,7 @@ def top_products_by_margin(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(*named(order_year="year(order_date)"), "currency_code", "product_key")
         .agg(*named(total_quantity="sum(quantity)", margin=total(MARGIN)))
     )
+    # Lines are totalled first, so a window holds each product at most once.
     by_margin = "partition by order_year, category_key, currency_code order by margin desc, product_key"
     return (
         earned.join(products, "product_key")
