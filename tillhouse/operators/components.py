@@ -23,14 +23,20 @@ def shared_value_links(holders: DataFrame) -> DataFrame:
     return lookup(holders, least, "value", ["node"]).where("node > parent").drop("value")
 
 
+def star_links(links: DataFrame) -> DataFrame:
+    """Turn links from a ``node`` to a smaller ``parent`` into one link per node, to the least of its component."""
+    links = materialize(links.select("node", "parent").distinct())
+    while not _only_stars(links):
+        links = materialize(_small_star(materialize(_large_star(links))))
+    return links
+
+
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``node``: its ``component``, named by its least node, and the ``component_size``.
 
     ``links`` lead from a ``node`` to a smaller ``parent``.
     """
-    links = materialize(links.select("node", "parent").distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+    links = star_links(links)
     sizes = links.groupBy("parent").agg(*named(component_size="count(*) + 1"))
     placed = nodes.join(links, "node", "left").selectExpr("node", "coalesce(parent, node) as parent")
     return lookup(placed, sizes, "parent", ["node"], "left", census=links).selectExpr(
