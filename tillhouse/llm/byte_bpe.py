@@ -7,14 +7,18 @@ list while a heap offers the adjacent pair of least rank, so that a pre-token of
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from base64 import b64decode
 from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tillhouse.llm.perfect_hash import PerfectHashTable
 from tillhouse.llm.token_ids import REMEMBERED_WORDS, packed, unpacked
@@ -39,7 +43,7 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLI
     only the vocabulary is broadcast. A column named ``token_ids`` is replaced.
     """
     encoder = documents.sparkSession.sparkContext.broadcast(Encoder(ranks, pattern))
-    return with_computed(documents, "text", lambda texts: zip(map(encoder.value.encode, texts)), "token_ids binary")
+    return with_computed(documents, ["text"], lambda texts: zip(map(encoder.value.encode, texts)), "token_ids binary")
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -52,7 +56,7 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
         except KeyError:
             return None
 
-    return with_computed(rows, "token_ids", lambda values: zip(map(joined, values)), "decoded binary")
+    return with_computed(rows, ["token_ids"], lambda values: zip(map(joined, values)), "decoded binary")
 
 
 class Encoder:
@@ -66,8 +70,18 @@ class Encoder:
         if self.pattern.groups:
             raise ValueError("the split pattern must have no capturing groups")
 
+    def __getstate__(self) -> dict:
+        return {"vocabulary": self.vocabulary, "pattern": self.pattern}
+
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self._ids_of, self.pattern.findall(text.decode(errors="replace"), concurrent=False)))
+        return b"".join(map(self._ids_of, self._pre_tokens(text.decode(errors="replace"))))
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        """The ``regex`` module knows letters that tiktoken doesn't yet. A slower engine shares tiktoken's tables."""
+        if text.isascii() or _newest_letters().isdisjoint(text):
+            return self.pattern.findall(text, concurrent=False)
+        splitter = Split(Regex(self.pattern.pattern), "removed", invert=True)
+        return [pre_token for pre_token, _ in splitter.pre_tokenize_str(text)]
 
     @cached_property
     def _ids_of(self) -> Callable[[str], bytes]:
@@ -83,6 +97,13 @@ class Encoder:
         return ids_of
 
 
+@cache
+def _newest_letters() -> frozenset[str]:
+    """The letters and digits that are too recent for Python's own Unicode tables, and on which engines differ."""
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    return frozenset(letter for letter in letters if unicodedata.category(letter) == "Cn")
+
+
 def _merged(piece: bytes, rank_of: Callable[[bytes], int | None]) -> list[int]:
     """The ranks of the parts that are left when no two neighbours form a token.
 
@@ -90,7 +111,7 @@ def _merged(piece: bytes, rank_of: Callable[[bytes], int | None]) -> list[int]:
     """
     size = len(piece)
     following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pairs = [(rank, left, left + 2) for left in range(size - 1) if (rank := rank_of(piece[left : left + 2])) is not None]
+    pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
     heapify(pairs)
     while pairs:
         _, left, end = heappop(pairs)

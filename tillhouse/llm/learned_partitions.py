@@ -54,7 +54,9 @@ class PartitionIndex(NamedTuple):
     def _search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         routed = materialize(_routed(queries, self.router, probes))
         visits = routed.select("vec_id", "embedding", F.explode("cells").alias("cell"))
-        return search_in_blocks(visits, self.vectors, lambda block: partial(_rerank, block, k), k, "double", self.block_rows)
+        return search_in_blocks(
+            visits, self.vectors, lambda block: partial(_rerank, block, k), k, "double", self.block_rows
+        )
 
 
 def build_index(vectors: DataFrame, partitions: int | None = None, sample_rows: int = 8192) -> PartitionIndex:

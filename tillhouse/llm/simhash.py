@@ -61,9 +61,11 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = 4, max_dis
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep, with all its columns, exactly one row of each of ``near_duplicate_classes``: one with its smallest id."""
     key, copy = spare_name(documents, "document"), spare_name(documents, "copy")
-    leaders = _classes(documents, shingle_words, max_distance).where("document = leader").select(F.col("leader").alias(key))
-    numbered = documents.withColumn(key, identity()).withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).join(as_build_side(materialize(leaders)), key, "left_semi").drop(key, copy)
+    classes = _classes(documents, shingle_words, max_distance)
+    leaders = materialize(classes.where("document = leader").select(F.col("leader").alias(key)).distinct())
+    among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    once = documents.withColumn(key, identity()).withColumn(copy, among_repeats).where(F.col(copy) == 1)
+    return once.join(as_build_side(leaders), key, "left_semi").drop(key, copy)
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int = 4096) -> DataFrame:
@@ -94,11 +96,12 @@ def _classes(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
         raise ValueError("a shingle needs at least one word")
     printed = with_computed(
         documents.select(identity().alias("document"), "text"),
-        "text",
+        ["text"],
         lambda texts: [(fingerprint(text, shingle_words),) for text in texts],
         "fingerprint long",
+        without=["text"],
     )
-    printed = materialize(printed.drop("text"))
+    printed = materialize(printed)
     links = hamming_links(materialize(printed.select("fingerprint").distinct()), max_distance)
     roots = star_links(links).withColumnRenamed("node", "fingerprint")
     placed = materialize(
@@ -118,7 +121,8 @@ def _buckets(fingerprints: DataFrame, max_distance: int, bucket_limit: int) -> D
         return masks.map({mask: _wider_masks(int(mask), max_distance) for mask in masks.unique()})
 
     def under(rows: DataFrame, masks: Column) -> DataFrame:
-        return rows.select("fingerprint", F.explode(masks).alias("mask")).selectExpr("*", "fingerprint & mask as bucket")
+        masked = rows.select("fingerprint", F.explode(masks).alias("mask"))
+        return masked.selectExpr("*", "fingerprint & mask as bucket")
 
     key, settled = ["mask", "bucket"], []
     pending = under(fingerprints, F.lit(_wider_masks(0, max_distance)).cast("array<long>"))

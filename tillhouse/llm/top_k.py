@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.vectors import Block, Matches, finite_vectors, one_per_id, search_in_blocks
+from tillhouse.llm.vectors import Block, Matches, Searcher, finite_vectors, one_per_id, search_in_blocks
 
 # Whole numbers below this are exact as doubles, which multiply much faster than integers.
 EXACT_IN_DOUBLES = 2.0**52
@@ -43,9 +43,11 @@ def highest_scores(
             F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x) < MAX_SQUARED_LENGTH
         )
 
+    def open_block(block: Block) -> Searcher:
+        return partial(SortedLists(block).best, k=k)
+
     asking, offered = quantized(one_per_id(finite_vectors(queries))), quantized(finite_vectors(candidates))
-    found = search_in_blocks(asking, offered, lambda block: partial(SortedLists(block).best, k=k), k, "long", block_rows)
-    return found.drop("cell")
+    return search_in_blocks(asking, offered, open_block, k, "long", block_rows).drop("cell")
 
 
 class SortedLists:

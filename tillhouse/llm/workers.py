@@ -41,30 +41,39 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def with_computed(
-    rows: DataFrame, source: str, compute: Callable[[list[bytes]], Iterable[Sequence]], columns: str
+    rows: DataFrame,
+    sources: Sequence[str],
+    compute: Callable[..., Iterable[Sequence]],
+    columns: str,
+    without: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``columns``, given as DDL, in place of any of the same name. Nothing is shuffled.
+    """Add ``columns``, given as DDL, in place of any of the same name, and drop ``without``. Nothing is shuffled.
 
-    ``compute`` gets the bytes of the text or binary column ``source``, null as empty, and returns a tuple for
-    each value. It is handed whole values, about ``BYTES_PER_CALL`` at a time, which bounds its working memory.
+    ``compute`` gets a list of values for each of ``sources`` and returns a tuple per row. The first source is text or
+    binary, and comes as bytes with null as empty. It is handed over in whole values, about ``BYTES_PER_CALL`` at a
+    time, which bounds the working memory.
     """
     ship_library(rows.sparkSession)
     added = StructType.fromDDL(columns)
     kinds = [to_arrow_type(field.dataType) for field in added]
-    kept = rows.drop(*added.names)
-    position = [name.lower() for name in kept.columns].index(source)
-    numbered = kept.toDF(*(f"_{number}" for number in range(len(kept.columns))))
-    schema = StructType([*numbered.schema, *added])
+    names = [name.lower() for name in rows.columns]
+    bulky, *others = map(names.index, sources)
+    gone = {name.lower() for name in (*added.names, *without)}
+    kept = [position for position, name in enumerate(names) if name not in gone]
+    numbered = rows.toDF(*(f"_{position}" for position in range(len(names))))
+    schema = StructType([*(numbered.schema[position] for position in kept), *added])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(position).cast(pa.large_binary())
+            values = batch.column(bulky).cast(pa.large_binary())
             for start, end in runs_within(pc.binary_length(values).fill_null(0).to_numpy(), BYTES_PER_CALL):
-                results = zip(*compute([value or b"" for value in values[start:end].to_pylist()]), strict=True)
+                part = batch[start:end].columns
+                first = [value or b"" for value in values[start:end].to_pylist()]
+                results = zip(*compute(first, *(part[position].to_pylist() for position in others)), strict=True)
                 computed = [pa.array(result, kind) for result, kind in zip(results, kinds, strict=True)]
-                yield pa.record_batch([*batch[start:end].columns, *computed], schema.names)
+                yield pa.record_batch([*(part[position] for position in kept), *computed], schema.names)
 
-    return numbered.mapInArrow(extend, schema).toDF(*kept.columns, *added.names)
+    return numbered.mapInArrow(extend, schema).toDF(*(rows.columns[position] for position in kept), *added.names)
 
 
 def runs_within(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
