@@ -5,25 +5,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import byte_bpe
+from tillhouse.llm import byte_bpe, packing, pii
 from tillhouse.llm.learned_partitions import nearest_neighbours
 from tillhouse.llm.line_dedup import drop_shared_lines
+from tillhouse.llm.pii_rules import KINDS
+from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.sharding import assign_shards, document_size, text_group
 from tillhouse.llm.simhash import near_duplicate_classes
 from tillhouse.llm.token_ids import ID_BYTES, tokenizer_file
 from tillhouse.llm.top_k import highest_scores
+from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
+
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.7
+IS_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def teaching_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two thirds of the labels that are learned from. The rest is held out to measure the classifier."""
+    return read_table(spark, tables_dir, "labels").where(f"not ({IS_HELD_OUT})")
+
+
+def packed_layout(documents: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum in place of its ids."""
+    tokenizer = packing.DocumentTokenizer(tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, by_word=True)
+    pieces = packing.token_pieces(documents, tokenizer, SEQUENCE_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+
+
 def learned_partition_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings found for every twentieth one."""
     embeddings = read_table(spark, tables_dir, "embeddings")
     return nearest_neighbours(embeddings.where("vec_id % 20 = 0"), embeddings, k=20)
 
 
+def pattern_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``packed_layout`` of all documents."""
+    return packed_layout(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, the verdict on it, and whether its label was held out from learning."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(documents, fit_toxicity(documents, teaching_labels(spark, tables_dir)))
+    return scored.selectExpr(
+        "doc_id", f"{IS_HELD_OUT} as held_out", "score", f"int(score >= {TOXIC_FROM}D) as predicted"
+    )
+
+
+def pii_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the counts and digest of the rules' spans, and all spans including the tagger's."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    return pii.find_pii(documents, pii.fit_pii_tagger(pii.label_by_rules(documents))).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base_spans, span -> span.kind = '{kind}'))) as n_{kind}" for kind in KINDS),
+        f"sha2({listed.format('base_spans')}, 256) as base_sha256",
+        f"{listed.format('spans')} as spans",
+    )
+
+
 def simhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint of 4-word shingles, and its class under links of up to 4 differing bits."""
     classes = near_duplicate_classes(read_table(spark, tables_dir, "documents"), shingle_words=4, max_distance=4)
@@ -39,7 +85,9 @@ def minimax_sharding(spark: SparkSession, tables_dir: str) -> DataFrame:
         text_group().alias("text_group"),
     )
     sharded = assign_shards(measured, 8, F.col("size"), F.col("text_group"), F.col("doc_id"))
-    return sharded.selectExpr("doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard")
+    return sharded.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard"
+    )
 
 
 def exact_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +114,15 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned.selectExpr(
         "doc_id", "n_lines", "bigint(size(dropped_lines)) as n_dropped", "sha2(coalesce(text, ''), 256) as kept_sha256"
     )
+
+
+def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the bytes that any repeated string of 400 bytes covers."""
+    cut = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"), length=400)
+    return cut.selectExpr(
+        "doc_id",
+        "bigint(octet_length(coalesce(text, ''))) as n_bytes",
+        "aggregate(removed, 0L, (total, run) -> total + run.end - run.start) as n_removed",
+        "bigint(size(removed)) as n_spans",
+        "sha2(kept, 256) as kept_sha256",
+    )
