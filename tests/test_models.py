@@ -29,11 +29,11 @@ from tillhouse.models.matching import (
     pair_counts,
 )
 from tillhouse.models.recommendations import product_recommendations, recommend
-from tillhouse.models.repurchase import customer_repurchase_propensity, score_repurchase
+from tillhouse.models.repurchase import buyer_periods, customer_repurchase_propensity, score_repurchase
 from tillhouse.session import in_parallel
 from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.frames import small_frame
-from tillhouse.tables import CUSTOMER, PRODUCT, SALES
+from tillhouse.tables import CUSTOMER, ORDERS, PRODUCT, SALES
 
 CUTOFF = "(select max(load_date) - 180 from raw_{})"
 MODELS = (
@@ -118,6 +118,30 @@ def test_the_demand_forecast_beats_last_month_and_the_yearly_mean(spark, folder,
         assert error < sum(abs(yearly_mean - actual) for _, actual, _, yearly_mean in expected)
 
 
+def test_the_forecast_learns_seasons_from_every_year_but_not_from_stray_dates(spark):
+    def trade(years: range, in_december: int) -> list[date]:
+        months = [date(year, month, 1) for year in years for month in range(1, 13)]
+        return [month for month in months for _ in range(in_december if month.month == 12 else 40)]
+
+    def december_forecast(days: list[date]) -> float:
+        sales = frame(spark, SALES, [dict(store_key=1, product_key=1, quantity=1, order_date=day) for day in days])
+        products = frame(spark, PRODUCT, [{"product_key": 1, "category_key": 1}])
+        return max(forecast_units(sales, products, date(2025, 1, 1)).rows.collect()).forecast_units
+
+    recent = trade(range(2021, 2025), in_december=40)
+    variants = [recent, recent + [date(2012, 12, 1)] * 2, recent + trade(range(2012, 2021), in_december=120)]
+    plain, with_strays, with_old_peaks = in_parallel(spark, december_forecast, variants)
+    assert with_strays == pytest.approx(plain) and with_old_peaks > 1.5 * plain
+
+
+def test_repurchase_learns_from_every_period_that_the_orders_cover(spark):
+    cutoff = date(2024, 7, 1)
+    orders = [{"customer_key": 1, "order_date": cutoff - timedelta(age)} for age in (901, 900, 1, -5)]
+    periods = buyer_periods(frame(spark, ORDERS, orders), cutoff).select("period", "orders", "repurchased")
+    expected = [(0, 3, True), (1, 2, True), (2, 2, False), (3, 2, False), (4, 2, False), (5, 1, True)]
+    assert_same_rows(periods.collect(), expected)
+
+
 def test_recommendations_are_new_and_beat_popularity(spark, folder, learnable):
     statement = f"""
         select distinct order_date < {CUTOFF.format("sales")}, customer_key, product_key
@@ -243,6 +267,42 @@ def test_matching_finds_planted_second_accounts_and_keeps_households_apart(spark
     assert all(row.match_rule and math.isfinite(row.match_probability) for row in merged)
 
 
+def test_matching_keeps_common_names_and_namesakes_at_one_address_apart(spark):
+    # All people are made up. A few names are very common, and some children bear a parent's whole name.
+    random = Random(12)
+    names = ["".join(random.choices("abcdefghiklmnoprstuv", k=8)) for _ in range(200)]
+    popularity = [1 / rank for rank in range(1, 201)]
+
+    def person(number: int) -> dict:
+        given_name, surname = random.choices(names, popularity, k=2)
+        born = date(1940, 1, 1) + timedelta(random.randrange(18_000))
+        home = {"street_address": f"{number} high street", "zip_code": str(random.randrange(300))}
+        return {"given_name": given_name, "surname": surname, "birthday": born, **home}
+
+    people = [person(number) for number in range(3000)]
+    people += [parent | {"birthday": parent["birthday"] + timedelta(10_000)} for parent in people[:100]]
+    owners = [*range(len(people)), *random.sample(range(len(people)), 300)]
+    changes = [{}, {"surname": "newlywed"}, {"street_address": None}]
+    accounts = people + [people[owner] | random.choice(changes) for owner in owners[len(people) :]]
+
+    matched = match_accounts(frame(spark, CUSTOMER, ({**row, "customer_key": n} for n, row in enumerate(accounts))))
+    merged = matched.where("person_key < customer_key").collect()
+    right = sum(owners[row.customer_key] == row.person_key for row in merged)
+    assert right >= 0.97 * len(merged) and right >= 0.97 * 300
+
+
+def test_matching_agrees_with_the_identities_that_staff_checked(spark):
+    folder = data_dir("sf0.1")
+    checks = pd.read_parquet(f"{folder}/identity_checks.parquet").dropna().drop_duplicates("customer_key")
+    both = customer_fuzzy_matching(spark, folder).toPandas().merge(checks, on="customer_key", suffixes=("", "_seen"))
+
+    def pairs(*by: str) -> int:
+        return sum(math.comb(size, 2) for size in both.groupby(list(by)).size())
+
+    right = pairs("person_key", "person_key_seen")
+    assert right >= 0.95 * pairs("person_key") and right >= 0.9 * pairs("person_key_seen")
+
+
 def test_pairs_counted_from_group_sizes_equal_pairs_compared_one_by_one(spark):
     random, fields = Random(2), PERSONAL + HOUSEHOLD
     accounts = [{field: random.choice(["a", "a", "b", None]) for field in fields} for _ in range(40)]

@@ -22,7 +22,6 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.tables import LINE_KEY
 
 HORIZON_MONTHS = 3
-LEARNING_MONTHS = 36
 # The weight of a month in a store's level, relative to the month after it.
 MONTHLY_DECAY = 0.85
 # A store's mix of categories, a category's season and a pair's units per line are each drawn toward the
@@ -32,12 +31,12 @@ SEASON_PRIOR_LINES = 200
 SIZE_PRIOR_LINES = 5000
 # A store that sold nothing last month, although this many lines were expected, is taken to be closed.
 CLOSED_IF_EXPECTED_LINES = 7
-# A month with less than this share of last year's monthly units holds only stray dates, not trade.
+# A month with less than this share of last year's monthly lines holds only stray dates, and says nothing of seasons.
 TRADING_MONTH_SHARE = 0.1
 
 
 def forecast_units(sales: DataFrame, products: DataFrame, today: date | None) -> Scored:
-    """Forecast the three months before the month of ``today`` from the months before those.
+    """Forecast the three months before the month of ``today`` from all months before those.
 
     The baselines repeat each pair's last month, and its mean over the last twelve.
     """
@@ -69,9 +68,10 @@ def forecast_units(sales: DataFrame, products: DataFrame, today: date | None) ->
 
 def _forecast(past: DataFrame) -> DataFrame:
     """``past`` has ``units`` and ``lines`` per store, category and ``age``, the months before the horizon."""
-    is_recent = f"age <= {LEARNING_MONTHS}"
-    months = past.where(is_recent).groupBy("age").agg(*named(units="sum(units)", lines="sum(lines)")).collect()
-    season, exposure = _calendar_effects({month.age: month.lines for month in months})
+    months = past.groupBy("age").agg(*named(units="sum(units)", lines="sum(lines)")).collect()
+    trading = _trading_months({month.age: month.lines for month in months})
+    season, exposure = _calendar_effects(trading)
+    is_trading = f"age in ({', '.join(map(str, [0, *trading]))})"
     all_lines = max(sum(month.lines for month in months), 1)
     usual_line = sum(month.units for month in months) / all_lines
 
@@ -79,10 +79,10 @@ def _forecast(past: DataFrame) -> DataFrame:
         *named(
             last_month="sum(if(age = 1, units, 0))",
             yearly_mean="sum(if(age <= 12, units, 0)) / 12",
-            weighted=f"sum(if({is_recent}, lines * pow({MONTHLY_DECAY}, age), 0))",
-            oldest=f"max(if({is_recent}, age, 0))",
-            units=f"sum(if({is_recent}, units, 0))",
-            lines=f"sum(if({is_recent}, lines, 0))",
+            weighted=f"sum(lines * pow({MONTHLY_DECAY}, age))",
+            oldest=f"max(if({is_trading}, age, 0))",
+            units="sum(units)",
+            lines="sum(lines)",
         )
     )
     store = "over (partition by store_key)"
@@ -101,28 +101,31 @@ def _forecast(past: DataFrame) -> DataFrame:
     median = f"greatest({expected_lines} - 0.5, 0) * line_size"
     return (
         factors.selectExpr("*", f"explode(sequence(0, {HORIZON_MONTHS - 1})) as ahead")
-        .join(_category_tilts(past.where(is_recent), all_lines), ["category_key", "ahead"], "left")
+        .join(_category_tilts(past.where(is_trading), sum(trading.values())), ["category_key", "ahead"], "left")
         .selectExpr("*", f"if(was_silent and level > {CLOSED_IF_EXPECTED_LINES}, 0, {median}) as forecast_units")
     )
 
 
-def _category_tilts(recent: DataFrame, all_lines: int) -> DataFrame:
+def _category_tilts(trade: DataFrame, all_lines: int) -> DataFrame:
     """How far above its usual share each category sells in each month of the year."""
-    by_season = recent.groupBy("category_key", *named(ahead="pmod(-age, 12)")).agg(*named(lines="sum(lines)"))
-    usual = f"sum(lines) over (partition by category_key) / {all_lines} * sum(lines) over (partition by ahead)"
+    by_season = trade.groupBy("category_key", *named(ahead="pmod(-age, 12)")).agg(*named(lines="sum(lines)"))
+    usual = f"sum(lines) over (partition by category_key) / {max(all_lines, 1)} * sum(lines) over (partition by ahead)"
     tilt = f"(lines + {SEASON_PRIOR_LINES}) / ({usual} + {SEASON_PRIOR_LINES})"
     return by_season.selectExpr("category_key", "ahead", f"{tilt} as tilt")
 
 
-def _calendar_effects(lines_by_age: dict[int, int]) -> tuple[list[float], list[float]]:
-    """The seasonal factor for the ages 1 to 12, and the weighted trade up to each age, starting at age 0."""
+def _trading_months(lines_by_age: dict[int, int]) -> dict[int, int]:
     floor = TRADING_MONTH_SHARE * sum(lines for age, lines in lines_by_age.items() if age <= 12) / 12
-    trading = {age: lines for age, lines in lines_by_age.items() if lines > floor}
+    return {age: lines for age, lines in lines_by_age.items() if lines > floor}
+
+
+def _calendar_effects(trading: dict[int, int]) -> tuple[list[float], list[float]]:
+    """The seasonal factor for the ages 1 to 12, and the weighted trade up to each age, starting at age 0."""
     by_season = [[lines for age, lines in trading.items() if (age - 1) % 12 == month] for month in range(12)]
     mean = fmean([fmean(years) for years in by_season if years] or [1])
     season = [fmean(years) / mean if years else 1.0 for years in by_season]
     exposure = [0.0]
-    for age in range(1, LEARNING_MONTHS + 1):
+    for age in range(1, max(trading, default=0) + 1):
         exposure.append(exposure[-1] + (age in trading) * season[(age - 1) % 12] * MONTHLY_DECAY**age)
     return season, exposure
 

@@ -6,7 +6,8 @@ people, and the pattern becomes a matching rule. The bar thus rises by itself wi
 name and a birthday single out a person among thousands, but not among millions.
 
 No pair of accounts is ever listed. Pairs are counted from the sizes of groups, and a rule links every
-account to the first of its group.
+account to the first of its group. A group with two different birthdays holds namesakes, such as a parent and a
+child at one address, and is left to the rules that compare birthdays.
 """
 
 from __future__ import annotations
@@ -103,8 +104,8 @@ def match_accounts(customers: DataFrame, min_probability: float = MIN_PROBABILIT
     rules = sorted((rule for rule in learned if learned[rule] >= min_probability), key=learned.get, reverse=True)
     log.info("matching rules: %s", ", ".join(f"{rule} = {learned[rule]:.4f}" for rule in rules) or "none")
 
-    holders = _values(accounts, rules).selectExpr("node", "pattern", "struct(pattern, value) as value")
-    links = materialize(shared_value_links(materialize(holders)))
+    holders = _values(accounts, rules).selectExpr("node", "pattern", "birthday", "struct(pattern, value) as value")
+    links = materialize(shared_value_links(materialize(holders), having="min(birthday) <=> max(birthday)"))
     strongest = links.selectExpr("stack(2, node, parent) as node", "pattern").groupBy("node")
     strongest = strongest.agg(*named(pattern="min(pattern)"))
     probabilities = ", ".join(f"{learned[rule]}D" for rule in rules)
@@ -132,15 +133,17 @@ def _values(accounts: DataFrame, patterns: list[Pattern]) -> DataFrame:
     exact = ", ".join(joined(pattern.equal) if pattern.typo is None else "null" for pattern in patterns)
     parts = [
         accounts.selectExpr(
-            "node", f"posexplode(cast(array({exact}) as array<string>)) as (pattern, value)", "string(null) as spelling"
+            "node",
+            "birthday",
+            f"posexplode(cast(array({exact}) as array<string>)) as (pattern, value)",
+            "string(null) as spelling",
         )
     ]
     for place, (equal, typo) in enumerate(patterns):
         if typo:
             forms = accounts.selectExpr("*", f"explode({typo_forms(typo)}) as form")
-            parts.append(
-                forms.select("node", *named(pattern=str(place), value=f"form || {joined(equal)}", spelling=typo))
-            )
+            shared = named(pattern=str(place), value=f"form || {joined(equal)}", spelling=typo)
+            parts.append(forms.select("node", "birthday", *shared))
     return stacked(parts).where("value is not null")
 
 

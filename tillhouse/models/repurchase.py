@@ -11,7 +11,6 @@ from tillhouse.inputs import open_tables
 from tillhouse.models.common import HELD_OUT_DAYS, Scored, fit_probability, held_out_from, reported
 from tillhouse.storage.scratch import materialize
 
-TRAINING_PERIODS = 2
 FEATURES = (
     "log1p(recency_days div 7)",
     "log1p(tenure_days div 30)",
@@ -25,12 +24,14 @@ PRIOR_LOG_ODDS = "-log1p(recency_days div 7 / 26)"
 def buyer_periods(orders: DataFrame, cutoff: date | None) -> DataFrame:
     """Each buyer as seen at the start of a period, and whether they ordered in it.
 
-    Period 0 starts at the cutoff. The others lie back to back before it, so they know nothing of it.
+    Period 0 starts at the cutoff. The others lie back to back before it, so they know nothing of it, and go
+    back as far as the orders do. An order is repeated only for the periods that end after it.
     """
     start = f"date_sub({date_literal(cutoff)}, {HELD_OUT_DAYS} * period)"
+    own_period = f"greatest(int(ceil(datediff({date_literal(cutoff)}, order_date) / {HELD_OUT_DAYS})), 0)"
     return (
         orders.where("customer_key is not null and order_date is not null")
-        .selectExpr("customer_key", "order_date", f"explode(sequence(0, {TRAINING_PERIODS})) as period")
+        .selectExpr("customer_key", "order_date", f"explode(sequence(0, {own_period})) as period")
         .selectExpr("customer_key", "period", f"datediff({start}, order_date) as age")
         .groupBy("customer_key", "period")
         .agg(

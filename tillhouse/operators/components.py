@@ -13,13 +13,14 @@ from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
 
-def shared_value_links(holders: DataFrame) -> DataFrame:
+def shared_value_links(holders: DataFrame, having: str = "true") -> DataFrame:
     """Link each ``node`` to the ``parent``, the least node with the same ``value``.
 
-    A value held by n nodes gives n - 1 links, not all pairs. Other columns are passed on.
+    A value held by n nodes gives n - 1 links, not all pairs, provided that they meet the aggregate condition
+    ``having``. Other columns are passed on.
     """
-    shared = holders.groupBy("value").agg(*named(parent="min(node)", _last="max(node)"))
-    least = shared.where("parent < _last").drop("_last")
+    shared = holders.groupBy("value").agg(*named(parent="min(node)", _links=f"min(node) < max(node) and ({having})"))
+    least = shared.where("_links").drop("_links")
     return lookup(holders, least, "value", ["node"]).where("node > parent").drop("value")
 
 
