@@ -8,6 +8,7 @@ from tillhouse.functions.dates import ORDER_MONTH
 from tillhouse.functions.money import REVENUE, growth, rounded_quotient, total, total_or_zero
 from tillhouse.functions.sql import named
 from tillhouse.inputs import current_rows
+from tillhouse.storage.scratch import materialize
 
 
 def revenue_price_volume_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -16,24 +17,29 @@ def revenue_price_volume_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     Products sold in only one of the two years make the ``range_effect``. For the others, ``volume_effect``
     is the change in units at the old average price, ``mix_effect`` the shift between cheaper and dearer
     products, and ``price_effect`` the change in what each product sold for. Returns are left out.
+
+    A category that began or ended is all range effect, and unknown products have a null category, so the rows of a
+    year and currency add up to its whole change. A year appears if it and the year before had any sale.
     """
     sales, products = current_rows(spark, source_dir, "sales", "product")
-    yearly = (
+    yearly = materialize(
         sales.where("order_date is not null and quantity > 0 and net_price >= 0")
         .groupBy(*named(sold_in="year(order_date)"), "currency_code", "product_key")
         .agg(*named(sold=f"struct(sum(quantity) as units, {total(REVENUE)} as revenue)"))
     )
+    years = yearly.selectExpr("sold_in as order_year").intersect(yearly.selectExpr("sold_in + 1"))
     compared = (
         yearly.selectExpr("*", "stack(2, sold_in, sold, null, sold_in + 1, null, sold) as (order_year, new, old)")
         .groupBy("order_year", "currency_code", "product_key")
         .agg(*named(new="max(new)", old="max(old)"))
-        .join(products.select("product_key", "category_key"), "product_key")
+        .join(years, "order_year", "left_semi")
+        .join(products.select("product_key", "category_key"), "product_key", "left")
     )
     in_both = "filter (where old is not null and new is not null)"
     categories = compared.groupBy("order_year", "category_key", "currency_code").agg(
         *named(
-            previous_revenue=total("old.revenue"),
-            revenue=total("new.revenue"),
+            previous_revenue=total_or_zero("old.revenue"),
+            revenue=total_or_zero("new.revenue"),
             old_units=f"sum(old.units) {in_both}",
             new_units=f"sum(new.units) {in_both}",
             kept_old=f"coalesce(sum(old.revenue) {in_both}, 0)",
@@ -42,7 +48,7 @@ def revenue_price_volume_mix(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     at_old_mix = f"coalesce({rounded_quotient('kept_old * new_units', 'old_units', 4)}, 0)"
-    return categories.where("previous_revenue is not null and revenue is not null").select(
+    return categories.select(
         "order_year",
         "category_key",
         "currency_code",
