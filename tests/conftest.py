@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.messy import messy_tables
 from tests.support import DAYS, write_extracts
+from tillhouse.cli import main
 from tillhouse.session import build_session
 from tillhouse.storage.lake import Lake
 
@@ -37,6 +38,17 @@ def lake(spark, tmp_path) -> Lake:
     return Lake.at(spark, tmp_path / "lake", prefix=f"test_{uuid4().hex[:8]}_")
 
 
+@pytest.fixture
+def run(lake, capsys):
+    """Run a command on the test's lake, check its exit status and return what it printed."""
+
+    def command(*arguments, status: int = 0) -> str:
+        assert main([*map(str, arguments), "--lake", lake.root.path, "--prefix", lake.prefix]) == status
+        return capsys.readouterr().out
+
+    return command
+
+
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))

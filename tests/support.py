@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -32,6 +33,8 @@ ARROW_TYPES = {
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -83,6 +86,22 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """When the block ends, the rows that its jobs have ``shuffled`` and ``written``."""
+    context, group, work = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        work.update(shuffled=metrics.shuffleWriteRecords(), written=metrics.outputRecords())
+
+
 def duck(folder: str, loads: str = "true") -> duckdb.DuckDBPyConnection:
     """DuckDB over a folder of extracts, seeing the rows that meet the condition ``loads``."""
     connection = duckdb.connect()

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from shutil import copytree
 from uuid import uuid4
 
 import pytest
@@ -12,11 +13,14 @@ from pyspark.errors import PySparkException
 from tests.support import DAYS, assert_same_rows, failing, frame, largest_task_share, rows_of, write_extracts
 from tillhouse.bronze.conversion import convert
 from tillhouse.bronze.copies import Bronze
-from tillhouse.bronze.ingest import ingest
+from tillhouse.bronze.ingest import bronze_ingest, ingest
 from tillhouse.bronze.staging import create_staging_view
+from tillhouse.inputs import open_tables
 from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import Extracts
+from tillhouse.storage.files import Folder
 from tillhouse.storage.frames import small_frame
+from tillhouse.storage.lake import Lake
 from tillhouse.tables import SALES, TABLES, MissingColumnsError
 
 FIRST, SECOND = DAYS[:2]
@@ -85,6 +89,78 @@ def test_the_policy_decides_which_day_a_table_serves(spark, lake, policy, served
     assert bronze.read("Import Log", FIRST).count() == 1
 
 
+def test_a_stop_between_the_two_renames_loses_no_copy(spark, lake, monkeypatch):
+    def stop_before_arriving(folder: Folder, target: Folder) -> None:
+        if target.path.endswith("/dbo.items.parquet"):
+            raise InterruptedError
+        move(folder, target)
+
+    bronze, move = Bronze(lake), Folder.move_to
+    bronze.write("items", FIRST, spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", stop_before_arriving)
+        bronze.write("items", FIRST, spark.range(2))
+    assert not bronze.folder("items", FIRST).exists()
+    assert bronze.load_dates("items") == [FIRST] and bronze.read("items", FIRST).count() == 2
+
+
+def test_a_trial_ingest_never_takes_the_names_of_a_lasting_lake(spark, source, tmp_path):
+    for _ in range(2):
+        bronze_ingest(spark, str(tmp_path / "source"))
+        assert spark.table("dbo.store").count() == 2
+    try:
+        ingest(source, Lake.at(spark, tmp_path / "lasting"), FIRST, ["store"])
+        assert bronze_ingest(spark, str(tmp_path / "source")).where("outcome = 'copied'").count() == 3
+        assert [file for file in spark.table("dbo.store").inputFiles() if "/lasting/" in file]
+    finally:
+        spark.sql("drop table dbo.store")
+
+
+def test_a_year_of_copies_is_one_scan_even_if_a_column_was_added(spark, lake):
+    bronze, days = Bronze(lake), [FIRST + timedelta(number) for number in range(365)]
+    bronze.write("store", days[0], spark.range(1).toDF("store_key"))
+    for day in days[1:-1]:
+        copytree(bronze.folder("store", days[0]).path, bronze.folder("store", day).path)
+    bronze.write("store", days[-1], spark.range(1).selectExpr("id as store_key", "'new' as manager"))
+
+    raw = open_tables(spark, lake.root.path).raw("store")
+    assert raw._jdf.queryExecution().sparkPlan().collectLeaves().size() == 1
+    assert dict(raw.select("load_date", "manager").collect()) == dict.fromkeys(days) | {days[-1]: "new"}
+
+
+def test_days_with_a_retyped_column_are_still_read_together(spark, lake):
+    for day, kind in zip(DAYS, ["int", "int", "bigint"]):
+        Bronze(lake).write("items", day, spark.range(1).selectExpr(f"cast(7 as {kind}) as id"))
+    assert rows_of(Bronze(lake).extracts("items", DAYS[:3])) == [(7, day) for day in DAYS[:3]]
+
+
+def test_listed_columns_are_converted_inside_the_copy(spark, lake, run, tmp_path):
+    stores = [{"store_key": key, "square_meters": 5, "description": "long"} for key in (1, 300)]
+    folder = write_extracts(tmp_path / "source", store=stores, orders=[{"order_key": 300}])
+    types = "store_key tinyint, description varchar(2)"
+    log = run("ingest", "--source", folder, "--run-date", DAYS[-1], "--types", "store", types)
+    assert "{'store_key': (0, 1), 'description': (2, 0)}" in log
+    served = spark.table(lake.table_name("dbo", "store")).select("store_key", "square_meters", "description")
+    assert [kind for _, kind in served.dtypes] == ["tinyint", "int", "string"]
+    assert rows_of(served) == [(None, 5, "lo"), (1, 5, "lo")]
+    assert spark.table(lake.table_name("dbo", "orders")).first().order_key == 300
+
+
+def test_a_table_that_times_out_keeps_its_last_copy_and_stops_no_other(spark, lake):
+    class HangingSource:
+        schema = "dbo"
+
+        def load(self, table, day):
+            is_stuck = table == "slow" and day == SECOND
+            return spark.range(10**15 if is_stuck else 1, numPartitions=1).where("id = 0 or xxhash64(id) = 0")
+
+    ingest(HangingSource(), lake, FIRST, ["slow"])
+    with pytest.raises(TimeoutError, match="slow"):
+        ingest(HangingSource(), lake, SECOND, ["slow", "quick"], timeout=8)
+    assert [Bronze(lake).load_dates(table) for table in ("slow", "quick")] == [[FIRST], [SECOND]]
+    assert spark.table(lake.table_name("dbo", "slow")).count() == 1
+
+
 def test_a_table_name_cannot_leave_its_folder(spark, lake):
     with pytest.raises(ValueError, match="folder name"):
         Bronze(lake).write("../elsewhere", FIRST, spark.range(1))
@@ -97,19 +173,20 @@ def url(spark) -> str:
     return f"jdbc:derby:memory:test{uuid4().hex};create=true"
 
 
-@pytest.mark.parametrize("readers", [1, 4])
-def test_a_database_is_read_whole_and_evenly_by_any_number_of_readers(spark, url, readers):
+@pytest.mark.parametrize("readers, key_type", [(1, "bigint"), (4, "bigint"), (4, "decimal(19,0)")])
+def test_a_database_is_read_whole_and_evenly_by_any_number_of_readers(spark, url, readers, key_type):
     odd = [("twice", 1), ("twice", 1), ("no key ", None), (None, -(2**63)), ("é" * 40_000, 2**63 - 1)]
     items = odd + [("usual", 2**62 + number) for number in range(400)]
+    rows = small_frame(spark, items, f"label string, id {key_type}")
     for name in ("dbo.items", "archive.items_2020"):
-        small_frame(spark, items, "label string, id bigint").coalesce(1).write.jdbc(url, name)
+        rows.coalesce(1).write.jdbc(url, name)
 
     database = Database(spark, url, readers=readers)
     assert database.base_tables() == ["items"]
     assert database.load("items_2020", FIRST) is None
     assert database.read("items").rdd.getNumPartitions() == readers
     assert largest_task_share(database.read("items")) <= 1.25 / readers
-    assert_same_rows(database.load("items", FIRST).collect(), items)
+    assert_same_rows(database.load("items", FIRST).collect(), rows.collect())
 
 
 @pytest.mark.parametrize("kind, values", [("int", []), ("int", [None]), ("int", [7, 7, None]), ("date", DAYS)])
@@ -130,6 +207,18 @@ def test_a_database_table_that_cannot_be_split_is_still_read_whole(spark, url, k
         ("int", None, "tinyint", (None, 0, 0)),
         ("double", 2.99, "int", (2, 1, 0)),
         ("double", float("nan"), "int", (None, 0, 1)),
+        ("double", 1.99999, "decimal(38,4)", (Decimal("1.9999"), 1, 0)),
+        ("double", 0.29, "decimal(38,2)", (Decimal("0.29"), 0, 0)),
+        ("double", -1.25e-4, "decimal(38,5)", (Decimal("-0.00012"), 1, 0)),
+        ("double", 1.5e30, "decimal(38,2)", (Decimal("1.5e30"), 0, 0)),
+        ("double", 1e-300, "bigint", (0, 1, 0)),
+        ("double", 1e300, "decimal(38,2)", (None, 0, 1)),
+        ("string", "1.999", "decimal(38,2)", (Decimal("1.99"), 1, 0)),
+        ("string", " -007.50 ", "decimal(2,1)", (Decimal("-7.5"), 0, 0)),
+        ("string", "+127." + "9" * 50, "tinyint", (127, 1, 0)),
+        ("string", "1e3", "int", (None, 0, 1)),
+        ("string", "12\n", "int", (None, 0, 1)),
+        ("string", "", "int", (None, 0, 1)),
         ("string", "twelve", "int", (None, 0, 1)),
         ("string", "\U0001f6d2ab ", "varchar(3)", ("\U0001f6d2ab", 1, 0)),
         ("timestamp_ntz", datetime(2024, 1, 2, 3), "date", (date(2024, 1, 2), 1, 0)),

@@ -17,17 +17,6 @@ from tillhouse.tables import CUSTOMER, SALES
 FIRST, SECOND = DAYS[:2]
 
 
-@pytest.fixture
-def run(lake, capsys):
-    """Run a command on the test's lake, check its exit status and return what it printed."""
-
-    def command(*arguments, status: int = 0) -> str:
-        assert main([*map(str, arguments), "--lake", lake.root.path, "--prefix", lake.prefix]) == status
-        return capsys.readouterr().out
-
-    return command
-
-
 def test_two_days_step_by_step(spark, lake, run, tidy_dir, tmp_path):
     assert "mart_sales_performance" in run("run", "--source", tidy_dir, "--run-date", FIRST)
     run("reconcile")

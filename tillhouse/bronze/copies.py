@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
+from hashlib import sha1
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import folder_day, folder_name
 from tillhouse.storage.files import Folder
@@ -16,6 +20,8 @@ from tillhouse.storage.versioned import ddl_of
 from tillhouse.tables import LOAD_DATE, SOURCE_SCHEMA
 
 POLICIES = ("first", "latest")
+REFUSED_MARKER = "_REFUSED"
+DAY_OF_FILE = "to_date(left(substring_index(_metadata.file_path, '/', -3), 8), 'yyyyMMdd')"
 
 
 class Bronze:
@@ -36,14 +42,33 @@ class Bronze:
         return self.root / self.copy_path(table, day)
 
     def has_copy(self, table: str, day: date) -> bool:
+        """Whether the copy is finished. One whose replacement stopped between its two renames is put right first."""
+        if self.folder(table, day).is_finished():
+            return True
+        (self.root / folder_name(day)).finish_swaps()
         return self.folder(table, day).is_finished()
 
+    def copy_id(self, table: str, day: date) -> str:
+        """Changes when the copy is replaced by different rows, since every write gives its files new names."""
+        return sha1(repr(self._finished(table, day).data_files()).encode()).hexdigest()[:16]
+
+    def refuse(self, table: str, day: date, reason: str) -> None:
+        """Record that nothing may be built on a copy. The record lies in the copy, and goes when that is replaced."""
+        if not self.is_refused(table, day):
+            self._finished(table, day).publish_text(REFUSED_MARKER, reason)
+
+    def is_refused(self, table: str, day: date) -> bool:
+        return self.folder(table, day).exists(REFUSED_MARKER)
+
+    def days(self) -> list[date]:
+        """The days on which anything was ingested, ascending."""
+        return list(filter(None, map(folder_day, self.root.names())))
+
     def load_dates(self, table: str, after: date = date.min) -> list[date]:
-        days = filter(None, map(folder_day, self.root.names()))
-        return [day for day in days if day > after and self.has_copy(table, day)]
+        return [day for day in self.days() if day > after and self.has_copy(table, day)]
 
     def write(self, table: str, day: date, rows: DataFrame) -> None:
-        """Store the copy of one day, replacing any earlier attempt and leaving other days alone."""
+        """Store the copy of one day, replacing an earlier one that differs and leaving other days alone."""
         day_folder, name = self.copy_path(table, day).split("/")
         (self.root / day_folder).replace(name, rows)
 
@@ -54,8 +79,14 @@ class Bronze:
         return self.read(table, day) if self.has_copy(table, day) else None
 
     def extracts(self, table: str, days: Iterable[date]) -> DataFrame:
-        """The copies of several days as one table, told apart by ``load_date``."""
-        return stacked(self.read(table, day).withColumn(LOAD_DATE, F.lit(day)) for day in days)
+        """The copies of several days as one table, told apart by ``load_date``. Days of one schema share a scan."""
+        scans: dict[StructType, list[str]] = {}
+        for schema, folders in _common_schemas([self._finished(table, day) for day in days]):
+            scans.setdefault(schema, []).extend(folder.path for folder in folders)
+        return stacked(
+            self.lake.spark.read.schema(schema).parquet(*paths).withColumn(LOAD_DATE, F.expr(DAY_OF_FILE))
+            for schema, paths in scans.items()
+        )
 
     def register(self, table: str, day: date, policy: str = "latest", ddl: str | None = None) -> str:
         """Serve a finished copy as the external table ``schema.table``, and return that name.
@@ -75,3 +106,15 @@ class Bronze:
         if not self.has_copy(table, day):
             raise FileNotFoundError(f"no finished copy at {self.folder(table, day).path}")
         return self.folder(table, day)
+
+
+def _common_schemas(copies: list[Folder]) -> Iterator[tuple[StructType, list[Folder]]]:
+    """Runs of copies that one schema can read, judged by one file of each. Only a retyped column parts them."""
+    samples = [(copy / min(copy.data_files(), default="")).path for copy in copies]
+    try:
+        yield copies[0].spark.read.option("mergeSchema", "true").parquet(*samples).schema, copies
+    except (Py4JJavaError, PySparkException) as failure:
+        if len(copies) == 1 or "CANNOT_MERGE" not in str(failure):
+            raise
+        yield from _common_schemas(copies[: len(copies) // 2])
+        yield from _common_schemas(copies[len(copies) // 2 :])

@@ -35,7 +35,7 @@ from tillhouse.reports import REPORTS
 from tillhouse.session import build_session, in_parallel
 from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import Extracts
-from tillhouse.sources.protocol import Source
+from tillhouse.sources.protocol import SOURCE_TIMEOUT, Source
 from tillhouse.storage.files import Folder
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.versioned import VersionedTable, leftovers
@@ -67,6 +67,10 @@ OPTIONS = {
     "--input": dict(required=True, help="the root folder of a lake, or a folder of extracts"),
     "--schema": dict(default=SOURCE_SCHEMA, help="the source schema (default: %(default)s)"),
     "--readers": dict(type=int, default=8, help="JDBC connections per table (default: %(default)s)"),
+    "--timeout": dict(type=float, default=SOURCE_TIMEOUT, help="seconds allowed per table (default: %(default)s)"),
+    "--types": dict(
+        nargs=2, action="append", metavar=("TABLE", "DDL"), help="convert while copying, as in sales 'quantity tinyint'"
+    ),
     "--lake": dict(required=True, help="the root folder of the lake"),
     "--prefix": dict(default="", help="goes before the name of every database in the catalog"),
     "--run-date": dict(type=date.fromisoformat, help="yyyy-MM-dd (default: today in UTC)"),
@@ -90,7 +94,7 @@ OPTIONS = {
 }
 LAKE = ("--lake", "--prefix")
 DAY = (*LAKE, "--schema", "--run-date")
-SOURCE = ("--source", "--readers")
+SOURCE = ("--source", "--readers", "--timeout", "--types", "--resume")
 MERGE = ("--follow-source", "--max-deleted-share")
 
 Handler = Callable[[SparkSession, Namespace], "int | None"]
@@ -107,8 +111,9 @@ def command(name: str, *options: str) -> Callable[[Handler], Handler]:
 
 @command("run", *SOURCE, *DAY, *MERGE)
 def _run(spark: SparkSession, args: Namespace) -> None:
-    """Ingest, snapshot and rebuild the marts for one day. Run it again to finish a stopped day."""
-    totals = run_day(_source(spark, args), _lake(spark, args), args.run_date, options=_merge_options(args))
+    """Ingest, snapshot and rebuild the marts for one day. Run it again to finish or to correct that day."""
+    source, lake = _source(spark, args), _lake(spark, args)
+    totals = run_day(source, lake, args.run_date, options=_merge_options(args), **_copy_options(args))
     _print(ControlTotal._fields, totals)
 
 
@@ -116,7 +121,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 def _build(spark: SparkSession, args: Namespace) -> int | None:
     """Like run, but skip everything downstream of a load that fails a rule."""
     lake = _lake(spark, args)
-    ingest(_source(spark, args), lake, args.run_date)
+    ingest(_source(spark, args), lake, args.run_date, **_copy_options(args))
     nodes, failed_rules = build_day(_bronze(spark, args), lake, args.run_date, options=_merge_options(args))
     _print(NodeResult._fields, nodes)
     if failed_rules:
@@ -124,10 +129,10 @@ def _build(spark: SparkSession, args: Namespace) -> int | None:
     return FAILED if failed_rules else None
 
 
-@command("ingest", *SOURCE, *DAY, "--resume")
+@command("ingest", *SOURCE, *DAY)
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Copy every base table of the source into the day's raw folder, and register it."""
-    _print(Copy._fields, ingest(_source(spark, args), _lake(spark, args), args.run_date, resume=args.resume))
+    _print(Copy._fields, ingest(_source(spark, args), _lake(spark, args), args.run_date, **_copy_options(args)))
 
 
 @command("register", *DAY, "--name", "--policy")
@@ -171,7 +176,9 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Repair a history with a raw copy that was ingested after later days had been merged."""
     history = History(_lake(spark, args), TABLES[args.table])
     following = [day for day in history.load_dates() if day > args.run_date][:1]
-    history.backfill(_bronze(spark, args).extracts(args.table, [args.run_date, *following]), args.run_date)
+    bronze = _bronze(spark, args)
+    loads = bronze.extracts(args.table, [args.run_date, *following])
+    history.backfill(loads, args.run_date, bronze.copy_id(args.table, args.run_date))
     history.register()
 
 
@@ -199,8 +206,10 @@ def _as_of(spark: SparkSession, args: Namespace) -> None:
 @command("upsert", *DAY, "--table")
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge the day's raw copy into a table with one row per key, in which deleted keys are flagged."""
-    latest = LatestRows(_lake(spark, args), TABLES[args.table])
-    latest.merge(_bronze(spark, args).read(args.table, args.run_date), args.run_date)
+    bronze, latest = _bronze(spark, args), LatestRows(_lake(spark, args), TABLES[args.table])
+    if args.run_date not in LakeTables(bronze).load_dates(args.table):
+        raise SystemExit(f"{args.table} has no accepted load of {args.run_date}")
+    latest.merge(bronze.read(args.table, args.run_date), args.run_date, bronze.copy_id(args.table, args.run_date))
     print(latest.register())
 
 
@@ -292,7 +301,7 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     if not args.source.startswith("jdbc:"):
         return Extracts(spark, args.source, args.schema)
     credentials = {option: os.environ[name] for option, name in JDBC_CREDENTIALS.items() if name in os.environ}
-    return Database(spark, args.source, args.schema, args.readers, credentials)
+    return Database(spark, args.source, args.schema, args.readers, credentials, args.timeout)
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
@@ -310,6 +319,10 @@ def _ingested(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
     return loads
 
 
+def _copy_options(args: Namespace) -> dict:
+    return {"resume": args.resume, "target_types": dict(args.types or []), "timeout": args.timeout}
+
+
 def _merge_options(args: Namespace) -> MergeOptions:
     return MergeOptions(args.follow_source, args.max_deleted_share)
 

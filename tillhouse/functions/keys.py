@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from tillhouse.functions.sql import quoted
+from tillhouse.functions.sql import name_list, quoted
 
 
 def is_complete(key: Sequence[str]) -> str:
@@ -21,9 +21,13 @@ def hashed_key(key: Sequence[str]) -> str:
 
 
 def version_id(key: Sequence[str], types: Mapping[str, str]) -> str:
-    """A stable id for a key and its ``valid_from``. Text goes in as hex, so it can't pose as a separator."""
+    """A stable id for a key and its ``valid_from``. Text goes in as hex, so it can't pose as a separator.
+
+    A version that was superseded on its first day leaves that id to its successor, and is told apart by its values.
+    """
     values = (
         f"hex({quoted(column)})" if types[column] == "string" else f"cast({quoted(column)} as string)"
         for column in key
     )
-    return f"md5(concat_ws('|', {', '.join(values)}, cast(valid_from as string)))"
+    superseded = f"if(valid_to = valid_from, to_json(struct({name_list(types)})), null)"
+    return f"md5(concat_ws('|', {', '.join(values)}, cast(valid_from as string), {superseded}))"

@@ -8,8 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.bronze.copies import Bronze
 from tillhouse.functions.sql import named
-from tillhouse.history.store import History, MergeOptions
+from tillhouse.history.store import History, MassDeletionError, MergeOptions
 from tillhouse.session import in_parallel
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.protocol import Loads
@@ -23,10 +24,20 @@ DEFAULT_AS_OF = date(2024, 11, 15)
 
 
 def snapshot(source: Loads, history: History, run_date: date) -> bool:
-    """Apply a table's load of ``run_date``, if it has one, and tell whether that was new to its history."""
-    load = source.load(history.table.name, run_date)
-    applied = load is not None and history.apply(load, run_date)
-    log.info("snapshot of %s for %s: %s", history.table.name, run_date, "applied" if applied else "nothing to do")
+    """Apply a table's load of ``run_date``, if it has one, and tell whether that was new to its history.
+
+    A raw copy that was replaced since it was applied is new. One that lacks too many keys is marked as refused.
+    """
+    table, is_copy = history.table.name, isinstance(source, Bronze)
+    if (load := source.load(table, run_date)) is None:
+        return False
+    try:
+        applied = history.apply(load, run_date, source.copy_id(table, run_date) if is_copy else None)
+    except MassDeletionError as reason:
+        if is_copy:
+            source.refuse(table, run_date, str(reason))
+        raise
+    log.info("snapshot of %s for %s: %s", table, run_date, "applied" if applied else "nothing to do")
     return applied
 
 
@@ -69,7 +80,8 @@ def load_log(spark: SparkSession, histories: list[History]) -> DataFrame:
     for history in histories:
         name = f"'{history.table.name}' as table_name"
         both_ends = "stack(2, valid_from, 'opened', valid_to, end_reason) as (load_date, event)"
-        events.append(history.versions().selectExpr(name, both_ends).where("load_date is not null"))
+        versions = history.versions().unionByName(history.superseded())
+        events.append(versions.selectExpr(name, both_ends).where("load_date is not null"))
         events.append(history.quarantine().selectExpr(name, "load_date", "'quarantined' as event"))
 
     kinds = ("opened", "changed", "deleted", "quarantined")

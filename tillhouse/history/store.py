@@ -5,6 +5,9 @@ costs the open versions plus the new load, however long the history has grown, a
 state never open a closed version. Rows of null and conflicting keys go to a quarantine beside them. All of
 it becomes visible in one step, together with the note of which loads have been applied.
 
+A load that is corrected on its own day is merged like a new one. Versions that opened and closed that day were
+valid on no day, so they lie apart as superseded: consumers see them, and analyses by date don't.
+
 A large table's open versions are written in the buckets in which the merge produced them. The next merge
 then shuffles only its load, provided that the number of shuffle partitions has stayed the same.
 """
@@ -45,15 +48,21 @@ MIN_BUCKET_BYTES = 8 * 2**20
 
 OPEN = "open"
 CLOSED = "closed"
+SUPERSEDED = "superseded"
 QUARANTINE = "quarantine"
 # Conflicting keys with more than two rows, which screening doesn't keep.
 CROWDED = "crowded"
+STATE = f"case when valid_to is null then '{OPEN}' when valid_to = valid_from then '{SUPERSEDED}' else '{CLOSED}' end"
 
 
 class LateLoadError(ValueError):
     """A load is older than one that was merged already, so it needs ``History.backfill``."""
 
 
+class RewrittenLoadError(ValueError):
+    """A load has changed since it was merged, and later loads already rest on it."""
+
+
 class MassDeletionError(ValueError):
     """A load lacks so many keys that it was probably cut short."""
 
@@ -76,6 +85,7 @@ class StagedMerge(NamedTuple):
     parts: dict[str, str]
     days: list[date]
     buckets: Buckets | None = None
+    copy_id: str | None = None
 
 
 class History:
@@ -85,53 +95,63 @@ class History:
         self.options = options
         self.stored = VersionedTable(lake.root / "silver" / table.name, _stored_ddl(table))
 
-    def apply(self, load: DataFrame, run_date: date) -> bool:
-        """Merge the whole table as it stood on ``run_date``. A day that was applied before changes nothing."""
-        return self.catch_up(load.withColumn(LOAD_DATE, F.lit(run_date)), [run_date])
+    def apply(self, load: DataFrame, run_date: date, copy_id: str | None = None) -> bool:
+        """Merge the whole table as it stood on ``run_date``. A day that was applied before changes nothing.
+
+        ``copy_id`` names the load's content. If the newest day was applied under another, this load corrects it.
+        """
+        return self.catch_up(load.withColumn(LOAD_DATE, F.lit(run_date)), [run_date], copy_id)
 
-    def catch_up(self, extracts: DataFrame, days: Iterable[date]) -> bool:
+    def catch_up(self, extracts: DataFrame, days: Iterable[date], copy_id: str | None = None) -> bool:
         """Merge those loads of ``days`` that are still due, and tell whether there were any.
 
         The result equals applying them one by one, but the open versions are read and written only once.
         """
-        staged = self.stage(extracts, days)
+        staged = self.stage(extracts, days, copy_id)
         if staged:
             self._refuse_mass_deletion(staged)
             self.commit(staged)
         return staged is not None
 
-    def stage(self, extracts: DataFrame, days: Iterable[date]) -> StagedMerge | None:
+    def stage(self, extracts: DataFrame, days: Iterable[date], copy_id: str | None = None) -> StagedMerge | None:
         """Do all the work of ``catch_up`` short of showing it to readers."""
         base = self.stored.latest()
         applied = _applied(base)
-        due = sorted(set(days) - set(applied))
+        due = sorted({day for day in days if not _holds(base, day, copy_id)})
         if not due:
             return None
+        if due[0] in applied[:-1]:
+            raise RewrittenLoadError(f"{self.table.name}: the load of {due[0]} changed after later ones were merged")
         if applied and due[0] < applied[-1]:
             raise LateLoadError(f"{self.table.name}: the load of {due[0]} comes after that of {applied[-1]}")
 
         table = self._table_for(extracts, base)
-        loads = _loads_of(extracts, table, due)
+        loads, set_aside = _loads_of(extracts, table, due), []
         versions = versions_within(loads, table, due)
         if OPEN in base.parts:
             tracks_more = not set(table.tracked or table.columns) <= set(base.notes["columns"])
             versions = continue_versions(self._open_by_key(base, table), versions, table, due[0], renew_all=tracks_more)
+        corrected = _parts_of(base, f"{QUARANTINE} {due[0]}")
+        if corrected:
+            set_aside.append(self.stored.read(base, corrected).where(f"valid_from < {date_literal(due[0])}"))
         buckets = self._buckets_for(loads)
-        written = self._write(versions, loads, table, closed_by=due[-1], received=due[-1], buckets=buckets)
-        kept = {part: folder for part, folder in base.parts.items() if part != OPEN}
-        return StagedMerge(base, table, kept | written, due, buckets)
+        written = self._write(base, versions, loads, set_aside, table, due[-1], received=due[-1], buckets=buckets)
+        kept = {part: folder for part, folder in base.parts.items() if part not in (OPEN, *corrected)}
+        return StagedMerge(base, table, kept | written, due, buckets, copy_id)
 
     def commit(self, staged: StagedMerge) -> None:
+        copy = {staged.days[-1].isoformat(): staged.copy_id} if staged.copy_id else {}
         self.stored.publish(
             staged.base,
             _stored_ddl(staged.table),
             staged.parts,
-            loads=[day.isoformat() for day in sorted(_applied(staged.base) + staged.days)],
+            loads=[day.isoformat() for day in sorted({*_applied(staged.base), *staged.days})],
+            copies=staged.base.notes.get("copies", {}) | copy,
             columns=staged.table.columns,
             buckets=staged.buckets and staged.buckets.count,
         )
 
-    def backfill(self, extracts: DataFrame, day: date) -> bool:
+    def backfill(self, extracts: DataFrame, day: date, copy_id: str | None = None) -> bool:
         """Merge a load that turns up after later ones, as if it had come in time.
 
         ``extracts`` must also hold the load that follows it: a version that now opens there takes untracked
@@ -140,7 +160,7 @@ class History:
         base = self.stored.latest()
         following = next((load for load in _applied(base) if load > day), None)
         if following is None or day in _applied(base):
-            return self.catch_up(extracts, [day])
+            return self.catch_up(extracts, [day], copy_id)
         table = self._table_for(extracts, base)
         stored = self._versions_after(base, day)
         lacks_following = _loads_of(extracts, table, [following]).isEmpty()
@@ -149,16 +169,24 @@ class History:
 
         repaired = insert_load(stored, _loads_of(extracts, table, [day, following]), table, day, following)
         late_load = _loads_of(extracts, table, [day])
-        written = self._write(repaired, late_load, table, closed_by=_applied(base)[-1], received=day)
+        written = self._write(base, repaired, late_load, [], table, closed_by=_applied(base)[-1], received=day)
         rewritten = _parts_after(base, day)
         kept = {part: folder for part, folder in base.parts.items() if part not in rewritten}
-        self.commit(StagedMerge(base, table, kept | written, [day]))
+        self.commit(StagedMerge(base, table, kept | written, [day], copy_id=copy_id))
         return True
 
     def load_dates(self) -> list[date]:
         """The days that have been applied, ascending."""
         return _applied(self.stored.latest())
 
+    def copy_id(self, day: date) -> str | None:
+        """What the load of ``day`` was named when it was applied."""
+        return self.stored.latest().notes.get("copies", {}).get(day.isoformat())
+
+    def holds(self, day: date, copy_id: str) -> bool:
+        """Whether the day was applied, and not from another copy than this."""
+        return _holds(self.stored.latest(), day, copy_id)
+
     def versions(self, lasting_after: date = date.min) -> DataFrame:
         """All versions, or those that are open or were closed after a given day."""
         return self._versions_after(self.stored.latest(), lasting_after).where(
@@ -168,6 +196,11 @@ class History:
     def open_versions(self) -> DataFrame:
         return self.stored.read(parts=[OPEN])
 
+    def superseded(self) -> DataFrame:
+        """The versions that a correction closed on the day that they opened."""
+        edition = self.stored.latest()
+        return self.stored.read(edition, _parts_of(edition, SUPERSEDED))
+
     def as_of(self, day: date) -> DataFrame:
         """The versions that were valid on ``day``."""
         return self.versions(lasting_after=day).where(valid_on(date_literal(day))).drop("end_reason")
@@ -175,18 +208,19 @@ class History:
     def read(self) -> DataFrame:
         """The history as consumers get it: with its hashed key, if it has one, and an id per version."""
         edition = self.stored.latest()
-        return self._versions_after(edition, date.min).selectExpr(*self._consumer_columns(edition))
+        versions = self.stored.read(edition, _parts_of(edition, OPEN, CLOSED, SUPERSEDED))
+        return versions.selectExpr(*self._consumer_columns(edition))
 
     def quarantine(self) -> DataFrame:
         """The raw rows of null and conflicting keys, repeats included, with their ``load_date``."""
         edition = self.stored.latest()
-        rows = self.stored.read(edition, [part for part in edition.parts if part.startswith(QUARANTINE)])
+        rows = self.stored.read(edition, _parts_of(edition, QUARANTINE))
         return rows.withColumn(LOAD_DATE, F.col("valid_from")).drop(*VALIDITY)
 
     def register(self) -> str:
         """Serve ``read`` to SQL users as the view ``snapshots.<table>_snapshot``."""
         edition = self.stored.latest()
-        versions = self.stored.as_sql(edition, _parts_after(edition, date.min))
+        versions = self.stored.as_sql(edition, _parts_of(edition, OPEN, CLOSED, SUPERSEDED))
         statement = f"select {', '.join(self._consumer_columns(edition))} from ({versions})"
         return self.lake.register_view(HISTORY_DATABASE, f"{self.table.name}_snapshot", statement)
 
@@ -204,10 +238,11 @@ class History:
         return self.stored.read_staged([folder], _stored_ddl(table))
 
     def _refuse_mass_deletion(self, staged: StagedMerge) -> None:
-        limit, closed = self.options.max_deleted_share, staged.parts.get(f"{CLOSED} {staged.days[-1]}")
-        if limit is None or closed is None or OPEN not in staged.base.parts:
+        ended = [part for part in staged.parts.keys() - staged.base.parts if part.startswith((CLOSED, SUPERSEDED))]
+        limit, folders = self.options.max_deleted_share, [staged.parts[part] for part in ended]
+        if limit is None or not folders or OPEN not in staged.base.parts:
             return
-        deleted = self.stored.read_staged([closed], _stored_ddl(staged.table)).where("end_reason = 'deleted'").count()
+        deleted = self.stored.read_staged(folders, _stored_ddl(staged.table)).where("end_reason = 'deleted'").count()
         was_open = self.stored.read(staged.base, [OPEN]).count()
         if deleted > limit * was_open:
             raise MassDeletionError(f"{self.table.name}: {deleted} of {was_open} keys are gone by {staged.days[-1]}")
@@ -235,21 +270,26 @@ class History:
 
     def _write(
         self,
+        base: Edition,
         versions: DataFrame,
         loads: DataFrame,
+        set_aside: Iterable[DataFrame],
         table: SourceTable,
         closed_by: date,
         received: date,
         buckets: Buckets | None = None,
     ) -> dict[str, str]:
-        """Write open versions, closed ones and the quarantine in one job. Only crowded keys need another."""
+        """Write open versions, closed ones and the quarantine in one job. Only crowded keys need another.
+
+        The quarantine gets the rejected rows of ``loads``, and those that were ``set_aside`` already.
+        """
         raw = loads.withColumnRenamed(LOAD_DATE, "valid_from")
         # Rows without a key are sprinkled over all scan tasks, and would give as many files unless gathered.
         keyless = raw.where(f"not {is_complete(table.key)}").hint("rebalance", *(buckets.key if buckets else ()))
-        rows = stacked([_by_part(versions, table), keyless.withColumn(PART, F.lit(QUARANTINE))])
+        quarantined = stacked([keyless, *set_aside]).withColumn(PART, F.lit(QUARANTINE))
+        rows = stacked([_by_part(versions, table), quarantined])
         staged = self.stored.stage_parts(rows, buckets.write if buckets else Folder.write)
-        names = {OPEN: OPEN, CLOSED: f"{CLOSED} {closed_by}", QUARANTINE: f"{QUARANTINE} {received}"}
-        parts = {name: staged[kind] for kind, name in names.items() if kind in staged}
+        parts = _named_parts(staged, base, closed_by, received)
         if CROWDED in staged:
             keys = self.stored.read_staged([staged[CROWDED]], _stored_ddl(table)).select(*table.key, "valid_from")
             parts[f"{QUARANTINE} {received} {CROWDED}"] = self.stored.stage(rows_with_keys(raw, keys))
@@ -258,10 +298,7 @@ class History:
 
 def _by_part(versions: DataFrame, table: SourceTable) -> DataFrame:
     """Unpack versions and the rival rows of conflicting keys, each with the part that it belongs to."""
-    part = (
-        f"case when _rival is not null then '{QUARANTINE}' when {ROW} is null then '{CROWDED}' "
-        f"when valid_to is null then '{OPEN}' else '{CLOSED}' end"
-    )
+    part = f"case when _rival is not null then '{QUARANTINE}' when {ROW} is null then '{CROWDED}' else {STATE} end"
     return (
         versions.withColumn("_rival", F.explode_outer(RIVALS))
         .withColumns({PART: F.expr(part), ROW: F.coalesce(ROW, "_rival")})
@@ -269,6 +306,13 @@ def _by_part(versions: DataFrame, table: SourceTable) -> DataFrame:
     )
 
 
+def _named_parts(staged: dict[str, str], base: Edition, closed_by: date, received: date) -> dict[str, str]:
+    """Name the folders of a job. A day can be merged more than once, so what it closes also bears the edition."""
+    ended = {kind: f"{kind} {closed_by} {base.number + 1}" for kind in (CLOSED, SUPERSEDED)}
+    names = {OPEN: OPEN, QUARANTINE: f"{QUARANTINE} {received}", **ended}
+    return {name: staged[kind] for kind, name in names.items() if kind in staged}
+
+
 def _stored_ddl(table: SourceTable) -> str:
     return f"{table.ddl}, {VALIDITY_DDL}"
 
@@ -277,11 +321,18 @@ def _applied(edition: Edition) -> list[date]:
     return [date.fromisoformat(day) for day in edition.notes.get("loads", [])]
 
 
+def _holds(edition: Edition, day: date, copy_id: str | None) -> bool:
+    known = {edition.notes.get("copies", {}).get(day.isoformat()), copy_id} - {None}
+    return day.isoformat() in edition.notes.get("loads", []) and len(known) <= 1
+
+
+def _parts_of(edition: Edition, *kinds: str) -> list[str]:
+    return [part for part in edition.parts if part.startswith(kinds)]
+
+
 def _parts_after(edition: Edition, day: date) -> list[str]:
     """The parts that can hold a version lasting beyond ``day``. A closed part is named for its last day."""
-    return [
-        part for part in edition.parts if part == OPEN or (part.startswith(CLOSED) and part > f"{CLOSED} {day}")
-    ]
+    return [part for part in _parts_of(edition, OPEN, CLOSED) if part == OPEN or part.split()[1] > day.isoformat()]
 
 
 def _loads_of(extracts: DataFrame, table: SourceTable, days: Sequence[date]) -> DataFrame:

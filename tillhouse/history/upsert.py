@@ -40,12 +40,13 @@ class LatestRows:
         ddl = ", ".join([table.ddl, *(f"{name} {kind}" for name, kind in BOOKKEEPING.items())])
         self.stored = VersionedTable(lake.root / "silver" / f"{table.name}_latest", ddl)
 
-    def merge(self, load: DataFrame, day: date) -> None:
-        """Upsert the load of ``day``. A load that isn't newer than the stored table changes nothing."""
+    def merge(self, load: DataFrame, day: date, copy_id: str | None = None) -> None:
+        """Upsert the load of ``day``. An older load changes nothing, nor does the same day under the same id."""
         base = self.stored.latest()
-        if day.isoformat() > base.notes.get("load", ""):
+        stored_day = base.notes.get("load", "")
+        if day.isoformat() > stored_day or (day.isoformat() == stored_day and copy_id != base.notes.get("copy")):
             merged = upsert(self.stored.read(base), load, self.table, day)
-            self.stored.replace(merged, base, load=day.isoformat())
+            self.stored.replace(merged, base, load=day.isoformat(), copy=copy_id)
 
     def read(self) -> DataFrame:
         return self.stored.read()

@@ -18,11 +18,15 @@ from tillhouse.tables import LOAD_DATE, TABLES
 
 
 class LakeTables(LoadedTables):
-    """The raw copies of a lake. Where a history is up to date it answers, and no load is screened again."""
+    """The raw copies of a lake. Where a history is up to date it answers, and no load is screened again.
 
-    def __init__(self, bronze: Bronze):
+    A load that a run refused counts as absent, unless it was merged after all or ``with_refused`` asks for it.
+    """
+
+    def __init__(self, bronze: Bronze, with_refused: bool = False):
         self.spark = bronze.lake.spark
         self._bronze = bronze
+        self._with_refused = with_refused
         self._load_dates: dict[str, list[date]] = {}
 
     def raw(self, table: str) -> DataFrame:
@@ -33,11 +37,11 @@ class LakeTables(LoadedTables):
 
     def load_dates(self, table: str) -> list[date]:
         if table not in self._load_dates:
-            self._load_dates[table] = self._bronze.load_dates(table)
+            self._load_dates[table] = [day for day in self._bronze.load_dates(table) if self._is_served(table, day)]
         return self._load_dates[table]
 
     def load(self, table: str, day: date) -> DataFrame | None:
-        return TABLES[table].renamed(self._bronze.read(table, day)) if self._bronze.has_copy(table, day) else None
+        return TABLES[table].renamed(self._bronze.read(table, day)) if day in self.load_dates(table) else None
 
     def accepted(self, table: str) -> DataFrame:
         """Each version is read once and repeated for the loads in which it held."""
@@ -62,13 +66,27 @@ class LakeTables(LoadedTables):
     def _history_if_up_to_date(self, table: str) -> History | None:
         history = History(self._bronze.lake, TABLES[table])
         applied, copied = history.load_dates(), self.load_dates(table)
-        return history if applied[-1:] == copied[-1:] and set(copied) <= set(applied) else None
+        holds_newest = all(history.holds(day, self._bronze.copy_id(table, day)) for day in copied[-1:])
+        return history if holds_newest and set(copied) <= set(applied) else None
+
+    def _is_served(self, table: str, day: date) -> bool:
+        if self._with_refused or not self._bronze.is_refused(table, day):
+            return True
+        return History(self._bronze.lake, TABLES[table]).copy_id(day) == self._bronze.copy_id(table, day)
+
 
+def open_tables(spark: SparkSession, source_dir: str, with_refused: bool = False) -> LoadedTables:
+    """The tables in ``source_dir``, which is the root of a lake if it has a raw layer, else a folder of extracts.
 
-def open_tables(spark: SparkSession, source_dir: str) -> LoadedTables:
-    """The tables in ``source_dir``, which is the root of a lake if it has a raw layer, else a folder of extracts."""
+    Only reports on the quality of the source should ask for the loads that a run refused.
+    """
     bronze = Bronze(Lake.at(spark, source_dir))
-    return LakeTables(bronze) if bronze.root.exists() else Extracts(spark, source_dir)
+    return LakeTables(bronze, with_refused) if bronze.root.exists() else Extracts(spark, source_dir)
+
+
+def every_raw_load(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """All loads of all tables as they came, refused ones included."""
+    return open_tables(spark, source_dir, with_refused=True).raw_of(TABLES)
 
 
 def current_rows(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:

@@ -36,14 +36,19 @@ def run_day(
     run_date: date,
     tables: Iterable[str] | None = None,
     options: MergeOptions = MergeOptions(),
+    **copying,
 ) -> list[ControlTotal]:
     """Take one day's loads through all three layers, and return the totals of the published marts.
 
-    Every step recognises from storage whether it is done, so after a stop the same call finishes the day,
-    and on a finished day it changes nothing. Rows with bad keys are quarantined and stop nothing.
+    Running the newest day again compares the source with that day's copies, and takes a corrected load through all
+    layers. Every step recognises from storage whether it is done, so after a stop the same call finishes the day,
+    and if the source is the same it changes nothing. An older day keeps its copies, since later ones rest on them.
+    Rows with bad keys are quarantined and stop nothing. ``copying`` takes the further options of ``ingest``.
     """
-    ingest(source, lake, run_date, tables, resume=True)
-    snapshot_tables(Bronze(lake, source.schema), lake, run_date, options=options)
+    bronze = Bronze(lake, source.schema)
+    is_past = any(day > run_date for day in bronze.days())
+    ingest(source, lake, run_date, tables, **(copying | {"resume": True} if is_past else copying))
+    snapshot_tables(bronze, lake, run_date, options=options)
 
     def publish(name: str) -> ControlTotal:
         mart = rebuild_mart(lake, name, only_if_stale=True)

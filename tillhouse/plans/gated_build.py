@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tillhouse.bronze.copies import Bronze
 from tillhouse.history.snapshots import snapshot_tables
 from tillhouse.history.store import History, MergeOptions
 from tillhouse.marts.publish import MARTS, rebuild_mart, stored_mart
@@ -38,12 +39,18 @@ class BuildResult(NamedTuple):
 def build_day(
     source: Loads, lake: Lake, run_date: date, rules: Sequence[Rule] = RULES, options: MergeOptions = MergeOptions()
 ) -> BuildResult:
-    """Test one day's loads, merge those that pass, and rebuild the marts whose inputs were all merged."""
+    """Test one day's loads, merge those that pass, and rebuild the marts whose inputs were all merged.
+
+    A raw copy that fails is marked as refused, so that exports and reports on the lake pass over it too.
+    """
     spark = lake.spark
     loads = loads_of_day(spark, source, run_date)
     ruled = any(rule.table in loads for rule in rules)
     failed_rules = check(loads, rules).where("not passed").collect() if ruled else []
     passed = set(loads) - {rule.table_name for rule in failed_rules}
+    if isinstance(source, Bronze):
+        for rule in failed_rules:
+            source.refuse(rule.table_name, run_date, f"{rule.column_name} fails the rule {rule.rule_name}")
     snapshot_tables(source, lake, run_date, passed, options)
     buildable = [name for name, mart in MARTS.items() if passed.issuperset(mart.inputs)]
     in_parallel(spark, lambda name: rebuild_mart(lake, name, only_if_stale=True), buildable)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.keys import is_complete, key_text
 from tillhouse.functions.sql import named
-from tillhouse.inputs import open_tables
+from tillhouse.inputs import every_raw_load
 from tillhouse.operators.screening import rejected_rows, rows_with_keys
 from tillhouse.session import in_parallel
 from tillhouse.storage.files import Folder
@@ -54,4 +54,4 @@ def guard_tables(extracts: Mapping[str, DataFrame], quarantine: Folder) -> DataF
 
 def snapshot_key_guard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every key that several rows of a load hold, and the rows without a whole key. No history is changed."""
-    return guard_tables(open_tables(spark, source_dir).raw_of(TABLES), scratch_folder(spark, "quarantine"))
+    return guard_tables(every_raw_load(spark, source_dir), scratch_folder(spark, "quarantine"))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.inputs import open_tables
+from tillhouse.inputs import every_raw_load
 from tillhouse.operators.screening import rows_with_keys
 from tillhouse.quality.rules import FINDING, OFFENDS, RULES, Rule, described, findings, tally, verdicts
 from tillhouse.session import in_parallel
@@ -54,11 +54,9 @@ def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     Passing rules are listed too. ``failures`` counts rows for ``not_null``, and offending values for the
     others.
     """
-    return check(open_tables(spark, source_dir).raw_of(TABLES))
+    return check(every_raw_load(spark, source_dir))
 
 
 def quality_failure_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """The values behind every failed rule and how many rows hold each, to be fixed at the source."""
-    return store_failures(
-        open_tables(spark, source_dir).raw_of(TABLES), VersionedTable(scratch_folder(spark, "failing-rows"))
-    )
+    return store_failures(every_raw_load(spark, source_dir), VersionedTable(scratch_folder(spark, "failing-rows")))

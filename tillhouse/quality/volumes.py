@@ -10,9 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import named
-from tillhouse.inputs import open_tables
+from tillhouse.inputs import every_raw_load
 from tillhouse.storage.frames import by_table
-from tillhouse.tables import LOAD_DATE, TABLES
+from tillhouse.tables import LOAD_DATE
 
 MAX_LOSS_PERCENT = 5
 MAX_GAIN_PERCENT = 25
@@ -41,4 +41,4 @@ def load_volumes(extracts: Mapping[str, DataFrame]) -> DataFrame:
 
 def source_load_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The size and spacing of every table's loads, flagging those that lost over 5% or gained over 25%."""
-    return load_volumes(open_tables(spark, source_dir).raw_of(TABLES))
+    return load_volumes(every_raw_load(spark, source_dir))

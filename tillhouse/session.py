@@ -6,7 +6,9 @@ import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event, Thread
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -53,6 +55,32 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float, what: str) -> Iterator[None]:
+    """Cancel this thread's Spark jobs once the block has taken ``seconds``, and raise ``TimeoutError``.
+
+    Unlike a task that fails, a cancelled one isn't tried again.
+    """
+    context, tag, ended, expired = spark.sparkContext, f"time-limit-{uuid4().hex}", Event(), Event()
+
+    def watch() -> None:
+        while not ended.wait(0.5 if expired.is_set() else seconds):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except Exception as failure:
+        if expired.is_set():
+            raise TimeoutError(f"{what} took more than {seconds:g} seconds") from failure
+        raise
+    finally:
+        ended.set()
+        context.removeJobTag(tag)
+
+
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``work`` on independent items, such as tables, so that small ones don't leave the cluster idle.
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import ORDER_MONTH
 from tillhouse.functions.sql import named, quoted, text_array, text_literal
-from tillhouse.inputs import current_rows, open_tables
+from tillhouse.inputs import current_rows, every_raw_load
 from tillhouse.sketches.lanes import in_lanes
 from tillhouse.storage.frames import by_table
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.versioned import VersionedTable
-from tillhouse.tables import LOAD_DATE, TABLES
+from tillhouse.tables import LOAD_DATE
 
 # 2^14 registers: at most 16 KiB per sketch, with a standard error of about 0.8%.
 LOG_REGISTERS = 14
@@ -79,4 +79,4 @@ def profile(extracts: DataFrame) -> DataFrame:
 
 def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every column of every raw load, so that drift in the source shows from load to load."""
-    return by_table({name: profile(rows) for name, rows in open_tables(spark, source_dir).raw_of(TABLES).items()})
+    return by_table({name: profile(rows) for name, rows in every_raw_load(spark, source_dir).items()})

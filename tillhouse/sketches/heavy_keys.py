@@ -36,4 +36,4 @@ def approx_heavy_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
     These are the keys that would overload a task in a plain join. Repeats and bad line keys count as rows.
     """
-    return heavy_keys(open_tables(spark, source_dir).raw("sales"), KEY_COLUMNS)
+    return heavy_keys(open_tables(spark, source_dir, with_refused=True).raw("sales"), KEY_COLUMNS)

@@ -7,6 +7,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+# Seconds after which a source that hasn't delivered a table is given up.
+SOURCE_TIMEOUT = 2 * 3600
+
 
 class Loads(Protocol):
     def load(self, table: str, day: date) -> DataFrame | None:

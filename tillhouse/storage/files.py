@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.storage.frames import same_rows
+
 FINISHED_MARKER = "_SUCCESS"
 INCOMING_PREFIX = "_incoming-"
 REPLACED_PREFIX = "_replaced-"
 
+_temporary_paths: list[str] = []
+
 
 class Folder:
     """A folder that may not exist yet. ``folder / name`` is a folder inside it."""
@@ -42,6 +48,11 @@ class Folder:
     def subfolders(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
+    def data_files(self) -> dict[str, int]:
+        """The size in bytes of each file here that a reader takes for data."""
+        files = {entry.getPath().getName(): entry for entry in self._entries()}
+        return {name: files[name].getLen() for name in sorted(files) if name[0] not in "_." and files[name].isFile()}
+
     def partitions(self, column: str) -> dict[str, Folder]:
         """The subfolder for each value of a column by which this folder was written."""
         label = f"{column}="
@@ -57,8 +68,19 @@ class Folder:
         made = (self / f"{label}-{uuid4().hex}").create()
         system, path = made._locate()
         system.deleteOnExit(path)
+        _temporary_paths.append(f"{made.path}/")
         return made
 
+    def discard(self) -> bool:
+        """Remove this folder if it lies in a temporary one that this run made, and tell whether it is gone.
+
+        Anything else is lasting data, which only its operator removes.
+        """
+        if self.path.startswith(tuple(_temporary_paths)) and ".." not in self.path.split("/"):
+            system, path = self._locate()
+            system.delete(path, True)
+        return not self.exists()
+
     @contextmanager
     def workspace(self) -> Iterator[Folder]:
         """Make a hidden folder with a fresh name inside this one, and remove it when the block ends."""
@@ -105,20 +127,47 @@ class Folder:
         rows.write.options(**options).partitionBy(*partition_by).parquet(self.path)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Write ``rows`` as the folder ``name``.
+        """Write ``rows`` as the folder ``name``. A finished one that holds the same rows stays untouched.
 
         An earlier folder of that name keeps serving until the new one is complete. It is then set aside
         under a hidden name rather than deleted, so a mistaken rerun can be undone.
         """
+        self.finish_swaps()
         target = self / name
         if not target.exists():
             target.write(rows)
             return
-        attempt = f"{uuid4().hex}-{name.replace('=', '-')}"
+        with self.workspace() as workspace:
+            written = workspace / "rows"
+            written.write(rows)
+            read = self.spark.read.parquet
+            if not (target.is_finished() and same_rows(read(target.path), read(written.path))):
+                self.swap_in(name, written)
+
+    def swap_in(self, name: str, complete: Folder) -> Folder:
+        """Put a ``complete`` folder in place of ``name``, and return where the earlier one was set aside."""
+        attempt = f"{uuid4().hex}-{quote(name)}"
+        complete.move_to(self / f"{INCOMING_PREFIX}{attempt}")
+        (self / name).move_to(self / f"{REPLACED_PREFIX}{attempt}")
+        self._finish_swap(attempt)
+        return self / f"{REPLACED_PREFIX}{attempt}"
+
+    def finish_swaps(self) -> None:
+        """Complete every ``swap_in`` here that stopped after it had set the earlier folder aside."""
+        names = self.names()
+        for name in names:
+            attempt = name.removeprefix(REPLACED_PREFIX)
+            if attempt != name and f"{INCOMING_PREFIX}{attempt}" in names:
+                self._finish_swap(attempt)
+
+    def _finish_swap(self, attempt: str) -> None:
         incoming = self / f"{INCOMING_PREFIX}{attempt}"
-        incoming.write(rows)
-        target.move_to(self / f"{REPLACED_PREFIX}{attempt}")
-        incoming.move_to(target)
+        try:
+            incoming.move_to(self / unquote(attempt.partition("-")[2]))
+        except (FileExistsError, Py4JJavaError):
+            # Another job may have finished this swap just now.
+            if incoming.exists():
+                raise
 
     def _locate(self, name: str = ""):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")

@@ -1,4 +1,4 @@
-"""Making DataFrames from run logs, from lists of folders and from each other."""
+"""Making DataFrames from run logs, from lists of folders and from each other, and comparing them."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.sql import quoted
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows, such as a run log. They go through Arrow, so reading them starts no Python worker."""
@@ -32,3 +34,21 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
 def by_table(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Stack one result per table, each behind its ``table_name``."""
     return stacked(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in frames.items())
+
+
+def content_digest(rows: DataFrame) -> Column:
+    """An aggregate that is equal for the same rows in any order, and needs no shuffle of them.
+
+    Spark's hash skips nulls and refuses maps, so each value goes in with whether it is null, and a map as text.
+    """
+    values = (f"string({quoted(name)})" if "map<" in kind else quoted(name) for name, kind in rows.dtypes)
+    hashed = ", ".join(f"isnull({value}), {value}" for value in values)
+    return F.expr(f"struct(count(*) as row_count, sum(cast(xxhash64({hashed}) as decimal(28,0))) as checksum)")
+
+
+def same_rows(first: DataFrame, second: DataFrame) -> bool:
+    """Whether both have the same columns and, going by their digests, each row as often."""
+    if first.dtypes != second.dtypes:
+        return False
+    ours, theirs = stacked(rows.select(content_digest(rows).alias("digest")) for rows in (first, second)).collect()
+    return ours == theirs

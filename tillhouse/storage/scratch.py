@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +29,26 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, _shared_folder(spark)).new_temporary(label)
 
 
+def is_scratch(folder: Folder) -> bool:
+    """Whether a folder lies in the cluster's checkpoint folder, where nothing lasts."""
+    return folder.qualified().startswith(Folder(folder.spark, _shared_folder(folder.spark)).qualified() + "/")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch and read them back.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer their true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step") / "rows"
+    return _through(scratch_folder(rows.sparkSession, "step") / "rows", rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the files go when the block ends. A job that runs for months needs that."""
+    with Folder(rows.sparkSession, _shared_folder(rows.sparkSession)).workspace() as workspace:
+        yield _through(workspace / "rows", rows)
+
+
+def _through(folder: Folder, rows: DataFrame) -> DataFrame:
     folder.write(rows)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
