@@ -8,20 +8,21 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.messy import messy_tables
-from tests.support import DAYS, ask, assert_same_rows, frame, rows_of, write_rows
+from tests.support import DAYS, ask, assert_same_rows, frame, rows_of, work_done, write_rows
 from tillhouse.storage.files import Folder
 from tillhouse.storage.lake import Lake
 from tillhouse.streaming.customer_history import CustomerHistoryStream
 from tillhouse.streaming.delivery_alerts import LateDeliveryAlerts
-from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.landing import OrderRowLanding
+from tillhouse.streaming.job import PARTS_PER_COMPACTION, StreamJob
+from tillhouse.streaming.landing import ClosedLoadError, OrderRowLanding
 from tillhouse.streaming.order_lines import OrderLineJoin
 from tillhouse.streaming.quality_monitor import CustomerQualityMonitor
 from tillhouse.streaming.sales_dedup import SalesDedup
 from tillhouse.streaming.store_revenue import DailyStoreRevenue
-from tillhouse.tables import CUSTOMER, TABLES
+from tillhouse.tables import CUSTOMER, SALES, TABLES
 
 ROWS = messy_tables(seed=1)
 
@@ -76,6 +77,38 @@ def test_no_customer_is_closed_before_its_load_is_complete(spark, lake):
     assert rows_of(job.read().select("customer_key", "valid_to")) == [(1, None), (2, DAYS[1])]
 
 
+def test_rows_for_a_load_that_is_merged_already_stop_the_job(spark, lake):
+    job = CustomerHistoryStream(lake)
+    job.store_batch(frame(spark, CUSTOMER, [{"customer_key": 1, "load_date": DAYS[0]}], dated=True), 0)
+    job.finish()
+    with pytest.raises(ClosedLoadError):
+        job.store_batch(frame(spark, CUSTOMER, [{"customer_key": 2, "load_date": DAYS[0]}], dated=True), 1)
+    assert job.landing.read().count() == 1
+
+
+@pytest.mark.parametrize("kind, result_rows", [(DailyStoreRevenue, 1), (SalesDedup, 50_020)])
+def test_a_small_scattered_batch_costs_what_it_holds(spark, lake, kind, result_rows):
+    def sales(step: int, quantity: int):
+        line = frame(spark, SALES, [{"line_number": 1, "quantity": quantity, "load_date": DAYS[quantity]}], dated=True)
+        return job.transform(line.withColumn("order_key", F.expr(f"explode(sequence(0L, 49999L, {step}))")))
+
+    job = kind(lake)
+    job.store_batch(sales(step=1, quantity=1), 0)
+    with work_done(spark) as work:
+        job.store_batch(sales(step=2500, quantity=2), 1)
+    assert 20 <= work["shuffled"] < 150 and 20 <= work["written"] < 100
+    assert job.read().count() == result_rows
+
+
+def test_many_batches_are_merged_into_few_parts_without_outdated_states(spark, lake):
+    job = DailyStoreRevenue(lake)
+    for number in range(PARTS_PER_COMPACTION):
+        line = {"order_key": number % 2, "line_number": 1, "quantity": number, "net_price": 1}
+        job.store_batch(job.transform(frame(spark, SALES, [line | {"load_date": DAYS[number // 2]}], True)), number)
+    assert len(job.lines.latest().parts) == 1 and job.lines.read().count() == 2
+    assert job.read().first()[3:] == (2, 2, 6 + 7)
+
+
 def test_the_monitor_counts_repeats_across_batches(lake, messy_dir):
     job = stream(CustomerQualityMonitor, lake, customer=cut(ROWS["customer"], 30, 70))
     assert_same_rows(job.read().collect(), ask(messy_dir, "from customer_rule_failures"))

@@ -2,7 +2,7 @@
 
 Sums can be adjusted line by line, but a count of distinct orders only order by order. An order of which any
 line changed, itself or through its product, store or date, is therefore taken out whole as it was and put
-back as it is. No other order is aggregated again.
+back as it is. No other order is joined or shuffled, and no other mart row is aggregated again.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.money import COST, MARGIN, REVENUE
 from tillhouse.functions.sql import date_literal, name_list, named
@@ -17,9 +18,11 @@ from tillhouse.history.snapshots import catch_up
 from tillhouse.history.store import History
 from tillhouse.marts.definitions import MARGIN_RATE, MONTH, PRODUCT_LABEL, SALES_GRAIN, STORE_LABEL
 from tillhouse.marts.publish import MARTS, MART_DATABASE, SALES_MART
-from tillhouse.operators.joins import lookup, star_join
+from tillhouse.operators.joins import star_join
+from tillhouse.operators.novelty import touched_by
 from tillhouse.operators.versions import valid_on
 from tillhouse.sources.extracts import Extracts
+from tillhouse.storage.frames import stacked
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.versioned import PART, Edition, VersionedTable
@@ -51,7 +54,7 @@ class IncrementalSalesMart:
     def refresh(self, day: date) -> None:
         """Bring the mart to what a full rebuild on ``day`` gives. Months without a change aren't rewritten.
 
-        Repeating the mart's day changes nothing, nor does an older day. But if a load was merged late and
+        Repeating the mart's day changes nothing, nor does an older day. But if a late or corrected load has
         altered the state on which the mart stands, all orders are counted again.
         """
         base = self.stored.latest()
@@ -78,27 +81,31 @@ class IncrementalSalesMart:
         return self.lake.spark.table(self.register())
 
     def _loads_on(self, day: date) -> list[str]:
-        """The load at which each history stands on ``day``."""
-        return [
-            max((load.isoformat() for load in history.load_dates() if load <= day), default="")
-            for history in self.histories
-        ]
+        """The load at which each history stands on ``day``, with the copy that it was merged from."""
+        loads = (max((load for load in each.load_dates() if load <= day), default=date.min) for each in self.histories)
+        return [f"{load} {history.copy_id(load)}" for load, history in zip(loads, self.histories, strict=True)]
 
     def _changes(self, before: date, now: date) -> DataFrame:
-        lines = self._weighted_lines(before, now)
-        changed_orders = materialize(lines.where("weight_before <> weight_now").select("order_key").distinct())
-        return _movements(lookup(lines, changed_orders, "order_key", LINE_KEY, "left_semi"))
+        """An order is touched by a line that opened or closed, or by a dimension row that shows something else."""
+        sales, dimensions = self._inputs(before, now)
+        touched = [sales.where(f"valid_from > {date_literal(before)} or valid_to <= {date_literal(now)}")]
+        for (key, dimension), history in zip(dimensions.items(), self.histories[1:], strict=True):
+            if any(before < load <= now for load in history.load_dates()):
+                # Without such a row the sieve is empty, and adaptive execution skips this scan.
+                touched.append(touched_by(sales, dimension.where(f"{key}_before <> {key}_now"), [key]))
+        orders = stacked(lines.select("order_key") for lines in touched)
+        return _movements(_weighted_lines(touched_by(sales, orders, ["order_key"]), dimensions, before, now))
 
     def _all_orders(self, day: date) -> DataFrame:
-        return _movements(self._weighted_lines(date.min, day))
+        return _movements(_weighted_lines(*self._inputs(date.min, day), date.min, day))
 
     def _recount(self, base: Edition, day: date) -> DataFrame:
         """Movements that take out all that is stored and put in all that holds on ``day``."""
         taken_out = self.stored.read(base).selectExpr(*SALES_GRAIN, *(f"-{name} as {name}" for name in TALLIES))
         return self._all_orders(day).unionByName(taken_out)
 
-    def _weighted_lines(self, before: date, now: date) -> DataFrame:
-        """Each line under every group it belongs to on either day, with how often it counts on each.
+    def _inputs(self, before: date, now: date) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The sales versions of both days, and by join column each dimension with how often a row holds on each.
 
         Dimension versions that agree in all that the mart shows are merged, so a new price touches nothing.
         """
@@ -106,24 +113,32 @@ class IncrementalSalesMart:
             history.versions(lasting_after=before).where(f"valid_from <= {date_literal(now)}")
             for history in self.histories
         )
-        valid = {"before": valid_on(date_literal(before)), "now": valid_on(date_literal(now))}
+        valid = _validity(before, now)
 
         def weighted(versions: DataFrame, key: str, *shown: str) -> DataFrame:
             counts = {f"{key}_{moment}": f"count_if({is_valid})" for moment, is_valid in valid.items()}
             return versions.groupBy(key, *shown).agg(*named(**counts))
 
-        dimensions = {
+        return sales, {
             "product_key": weighted(products, "product_key", *PRODUCT_LABEL),
             "store_key": weighted(stores, *STORE_LABEL),
             "order_date": weighted(calendar.withColumnRenamed("calendar_date", "order_date"), "order_date", *MONTH),
         }
-        weights = (
-            f"int({is_valid}) * {' * '.join(f'{key}_{moment}' for key in dimensions)} as weight_{moment}"
-            for moment, is_valid in valid.items()
-        )
-        return star_join(sales, dimensions, LINE_KEY).selectExpr(
-            *LINE_KEY, *SALES_GRAIN, "quantity", "net_price", "unit_cost", *weights
-        )
+
+
+def _validity(before: date, now: date) -> dict[str, str]:
+    return {"before": valid_on(date_literal(before)), "now": valid_on(date_literal(now))}
+
+
+def _weighted_lines(sales: DataFrame, dimensions: dict[str, DataFrame], before: date, now: date) -> DataFrame:
+    """Each line under every group it belongs to on either day, with how often it counts on each."""
+    weights = (
+        f"int({is_valid}) * {' * '.join(f'{key}_{moment}' for key in dimensions)} as weight_{moment}"
+        for moment, is_valid in _validity(before, now).items()
+    )
+    return star_join(sales, dimensions, LINE_KEY).selectExpr(
+        *LINE_KEY, *SALES_GRAIN, "quantity", "net_price", "unit_cost", *weights
+    )
 
 
 def _movements(lines: DataFrame) -> DataFrame:
@@ -143,8 +158,11 @@ def _movements(lines: DataFrame) -> DataFrame:
 def _moved(stored: DataFrame, movements: DataFrame, day: date) -> DataFrame:
     """Add movements to stored rows. A group without orders goes, and one that shows the same keeps its date."""
     looks_the_same = f"{_totals('sum({})')} = {_totals('sum({}) filter (where last_changed is not null)')}"
-    return (
-        stored.unionByName(movements, allowMissingColumns=True)
+    stored = stored.withColumn("_group", F.struct(*SALES_GRAIN))
+    groups = movements.select(F.struct(*SALES_GRAIN).alias("_group"))
+    moved = (
+        stored.join(groups, "_group", "left_semi")
+        .unionByName(movements, allowMissingColumns=True)
         .groupBy(*SALES_GRAIN)
         .agg(
             *named(
@@ -152,8 +170,8 @@ def _moved(stored: DataFrame, movements: DataFrame, day: date) -> DataFrame:
                 last_changed=f"if({looks_the_same}, max(last_changed), {date_literal(day)})",
             )
         )
-        .where("orders > 0")
     )
+    return stored.join(groups, "_group", "left_anti").drop("_group").unionByName(moved.where("orders > 0"))
 
 
 def _totals(tally: str) -> str:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import named
+from tillhouse.functions.sql import name_list, named
+
+# Bounds the broadcast of a sieve to 16 MB of values. With 5 million keys it lets 1% of the other rows through.
+SIEVE_WORDS = 1 << 20
 
 
 def span_of(rows: DataFrame, column: str) -> Column:
@@ -17,6 +22,19 @@ def span_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(low, high)
 
 
+def touched_by(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All ``stored`` rows of the keys that ``arrived`` holds, and those of a few other keys, without a shuffle of them.
+
+    The keys set three bits each in a Bloom filter, which is kept as a table of its words. Its size is bounded however
+    many arrive; it only lets more strangers through.
+    """
+    hashed = f"xxhash64({name_list(key)})"
+    word = f"pmod(shiftright({hashed}, 18), {SIEVE_WORDS})"
+    bits = "(" + " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)) + ")"
+    sieve = arrived.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    return stored.join(F.broadcast(sieve), F.expr(f"{word} = _word and {bits} & ~_bits = 0"), "left_semi")
+
+
 def unseen_rows(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct rows of ``arrived`` that ``seen`` lacks. Null equals null.
 

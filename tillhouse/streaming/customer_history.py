@@ -17,7 +17,8 @@ class CustomerHistoryStream(StreamJob):
     """Loads must arrive in date order, in any batching.
 
     Deleted and conflicting keys show only in a whole load. Rows therefore wait in a landing area until a
-    later load starts or ``finish`` is called, and then go through the same merge as in the daily job.
+    later load starts or ``finish`` is called, and then go through the same merge as in the daily job. Rows
+    for a load that is merged already stop the job, rather than being lost unnoticed.
     """
 
     name = "customer_history"
@@ -29,7 +30,7 @@ class CustomerHistoryStream(StreamJob):
         self.history = History(lake, CUSTOMER)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.landing.append(batch, batch_id)
+        self.landing.append(batch, batch_id, closed_until=max(self.history.load_dates(), default=date.min))
         self._merge(self.landing.load_dates()[:-1])
 
     def register(self) -> None:

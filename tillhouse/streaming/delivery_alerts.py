@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import LATE_AFTER_DAYS
 from tillhouse.functions.sql import named
+from tillhouse.operators.novelty import touched_by
 from tillhouse.storage.files import Folder
-from tillhouse.streaming.job import TableStream, holds_batch
+from tillhouse.streaming.job import TableStream, append_batch, holds_batch
 from tillhouse.tables import LOAD_DATE, ORDERS
 
 ALERTS_DDL = "order_key bigint, alert_date date, waiting_days int, undelivered boolean"
@@ -45,8 +46,8 @@ class LateDeliveryAlerts(TableStream):
                 undelivered=_greatest_in_first_load("undelivered"),
             )
         )
-        new = raised.join(self.output.read(base), "order_key", "left_anti")
-        self.output.put(f"batch {batch_id}", new, base, batch=batch_id)
+        alerted = touched_by(self.output.read(base), batch, ["order_key"])
+        append_batch(self.output, raised.join(alerted, "order_key", "left_anti"), batch_id)
 
 
 def _greatest_in_first_load(column: str) -> str:

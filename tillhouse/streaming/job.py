@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.storage.files import Folder
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.versioned import Edition, VersionedTable
+from tillhouse.storage.versioned import Edition, VersionedTable, ddl_of
 from tillhouse.tables import SourceTable
 
+PARTS_PER_COMPACTION = 8
+
 
 def read_inbox(inbox: Folder, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet extracts that appear anywhere under ``inbox/<table>``, with the declared schema.
@@ -31,6 +35,26 @@ def holds_batch(edition: Edition, batch_id: int) -> bool:
     return edition.notes.get("batch", -1) >= batch_id
 
 
+def append_batch(
+    table: VersionedTable, rows: DataFrame, batch_id: int, condense: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Add a batch's rows to a table once, and merge its small parts when enough of like size have gathered.
+
+    A part is merged only with others that together weigh as much, so a row is rewritten a logarithmic number of
+    times. ``condense`` may drop the merged rows that later ones have made needless.
+    """
+    base = table.latest()
+    if holds_batch(base, batch_id):
+        return
+    parts = base.parts | {f"batch {batch_id}": table.stage(rows)}
+    sizes, names = zip(*sorted((sum((table.folder / parts[name]).data_files().values()), name) for name in parts))
+    balanced = [count for count, total in enumerate(accumulate(sizes), start=1) if total >= 2 * sizes[count - 1]]
+    if balanced and balanced[-1] >= PARTS_PER_COMPACTION:
+        small = table.read_staged([parts.pop(name) for name in names[: balanced[-1]]], ddl_of(rows))
+        parts[f"up to batch {batch_id}"] = table.stage(condense(small) if condense else small.hint("rebalance"))
+    table.publish(base, ddl_of(rows), parts, batch=batch_id)
+
+
 class StreamJob(ABC):
     """A job from streams of extracts to stored tables.
 

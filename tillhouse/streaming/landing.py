@@ -18,6 +18,10 @@ from tillhouse.streaming.job import StreamJob
 from tillhouse.tables import LOAD_DATE, ORDER_ROWS, SourceTable
 
 
+class ClosedLoadError(ValueError):
+    """Rows have arrived for a load that was taken to be complete."""
+
+
 class Landing:
     """Raw rows at ``yyyyMMdd/batch-N``."""
 
@@ -25,15 +29,20 @@ class Landing:
         self.folder = folder
         self.table = table
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Split a batch by load in one pass, and move in the pieces that no earlier attempt has landed."""
+    def append(self, batch: DataFrame, batch_id: int, closed_until: date = date.min) -> None:
+        """Split a batch by load in one pass, and move in the pieces that no earlier attempt has landed.
+
+        If any of those belongs to a load up to ``closed_until``, nothing is landed and ``ClosedLoadError`` is raised.
+        """
         with self.folder.workspace() as workspace:
             split = workspace / "rows"
             split.write(batch.withColumn("day", F.date_format(LOAD_DATE, "yyyyMMdd")), "day")
-            for day, piece in split.partitions("day").items():
-                target = self.folder / day / f"batch-{batch_id}"
-                if not target.exists():
-                    piece.move_to(target)
+            name = f"batch-{batch_id}"
+            new = {day: piece for day, piece in split.partitions("day").items() if not (self.folder / day).exists(name)}
+            if too_late := [day for day in new if day <= folder_name(closed_until)]:
+                raise ClosedLoadError(f"{self.table.name}: rows of {too_late[0]} came after {closed_until} was merged")
+            for day, piece in new.items():
+                piece.move_to(self.folder / day / name)
 
     def load_dates(self) -> list[date]:
         return list(filter(None, map(folder_day, self.folder.names())))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.keys import is_complete
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.novelty import span_of, unseen_rows
+from tillhouse.operators.novelty import span_of, touched_by, unseen_rows
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.versioned import PART, VersionedTable
-from tillhouse.streaming.job import TableStream, holds_batch
+from tillhouse.streaming.job import TableStream, append_batch, holds_batch
 from tillhouse.tables import LOAD_DATE, ORDERS, ORDER_ROWS, SALES
 
 JOINED_COLUMNS = {name: kind for name, kind in SALES.columns.items() if name != "exchange_rate"} | {LOAD_DATE: "date"}
@@ -45,13 +45,13 @@ class OrderLineJoin(TableStream):
             return
         loads = tuple(str(row[0]) for row in batch.select(LOAD_DATE).distinct().collect())
         old = self.arrivals.read(base, [part for part in base.parts if part.startswith(loads)])
-        old = old.where(span_of(batch, "order_key"))
+        old = touched_by(old.where(span_of(batch, "order_key")), batch, ["order_key", LOAD_DATE])
         by_load = unseen_rows(batch, old).selectExpr("*", f"{LOAD_DATE} as {PART}")
         staged = self.arrivals.stage_parts(by_load.sortWithinPartitions(PART, "is_header", "order_key"))
 
         new = self.arrivals.read_staged(staged.values(), ARRIVALS_DDL)
         pairs = _pairs(lines=new, headers=old.unionByName(new)).unionByName(_pairs(lines=old, headers=new))
-        self.output.put(f"batch {batch_id}", pairs)
+        append_batch(self.output, pairs, batch_id)
         added = {f"{load} batch {batch_id}": folder for load, folder in staged.items()}
         self.arrivals.publish(base, ARRIVALS_DDL, base.parts | added, batch=batch_id)
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.keys import is_complete
-from tillhouse.operators.novelty import span_of, unseen_rows
+from tillhouse.operators.novelty import span_of, touched_by, unseen_rows
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.scratch import materialized
 from tillhouse.storage.versioned import VersionedTable
-from tillhouse.streaming.job import TableStream, holds_batch
+from tillhouse.streaming.job import TableStream, append_batch, holds_batch
 from tillhouse.tables import LINE_KEY, LOAD_DATE, SALES
 
 
@@ -16,7 +17,7 @@ class SalesDedup(TableStream):
     """Passes on each distinct state of a sales line once, and sets rows without a whole key aside.
 
     A state that returns however much later must not be passed on again, so no watermark could ever shrink
-    a state store. The job looks in its own output instead, within the order keys that a batch spans.
+    a state store. The job looks in its own output instead, and shuffles only the states of the batch's lines.
     """
 
     name = "sales_dedup"
@@ -31,8 +32,8 @@ class SalesDedup(TableStream):
         base = self.output.latest()
         if holds_batch(base, batch_id):
             return
-        part = f"batch {batch_id}"
-        self.quarantine.put(part, batch.where(f"not {is_complete(LINE_KEY)}"))
-        arrived = batch.where(is_complete(LINE_KEY)).drop(LOAD_DATE)
-        new = unseen_rows(arrived, self.output.read(base).where(span_of(arrived, "order_key")))
-        self.output.put(part, new.sortWithinPartitions("order_key"), base, batch=batch_id)
+        with materialized(batch) as rows:
+            append_batch(self.quarantine, rows.where(f"not {is_complete(LINE_KEY)}"), batch_id)
+            arrived = rows.where(is_complete(LINE_KEY)).drop(LOAD_DATE)
+            seen = touched_by(self.output.read(base).where(span_of(arrived, "order_key")), arrived, LINE_KEY)
+            append_batch(self.output, unseen_rows(arrived, seen).sortWithinPartitions("order_key"), batch_id)

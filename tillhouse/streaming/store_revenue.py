@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.keys import is_complete
 from tillhouse.functions.money import REVENUE, total_or_zero
 from tillhouse.functions.sql import name_list, named
+from tillhouse.operators.novelty import span_of, touched_by
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.versioned import PART, VersionedTable
-from tillhouse.streaming.job import TableStream, holds_batch
+from tillhouse.storage.scratch import materialized
+from tillhouse.storage.versioned import VersionedTable
+from tillhouse.streaming.job import TableStream, append_batch, holds_batch
 from tillhouse.tables import LINE_KEY, LOAD_DATE, SALES
 
 GROUP = ("order_date", "store_key", "currency_code")
@@ -19,19 +21,14 @@ TOTALS_DDL = (
 )
 LINE_FIELDS = ", ".join(f"{name}: {SALES.columns[name]}" for name in SALES.attributes)
 LINES_DDL = f"order_key bigint, line_number int, loaded int, line struct<{LINE_FIELDS}>"
-# Runs of about a million neighbouring order keys share one of 256 buckets, so a batch of files that were
-# extracted in key order touches few of them.
-BUCKET = f"string(pmod(shiftright(order_key, 20), 256)) as {PART}"
-# Every task writes a file per bucket. Beyond this many buckets, another shuffle costs less than those files.
-FEW_BUCKETS = 16
 
 
 class DailyStoreRevenue(TableStream):
     """Rows may come in any order. A line counts with its newest load, and not at all if that one conflicts.
 
-    The newest state of every line is stored in buckets of whole orders. A batch rewrites the buckets that
-    it touches, and the totals move by the difference between their new and old contents. As no order
-    spans two buckets, that holds for distinct orders too.
+    The states of the lines are kept in a log. A batch picks its own orders out of that, appends the lines whose newest
+    state it changes, and moves the totals by the difference between those orders as they were and as they are. That
+    holds for distinct orders too. Outdated states go when the log's small parts are merged.
     """
 
     name = "daily_store_revenue"
@@ -49,39 +46,52 @@ class DailyStoreRevenue(TableStream):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The lines are published last: until then, a repeated batch finds the old ones it needs."""
-        lines, totals = self.lines.latest(), self.output.latest()
+        lines = self.lines.latest()
         if holds_batch(lines, batch_id):
             return
-        buckets = [row[0] for row in batch.selectExpr(BUCKET).distinct().collect()]
-        before = self.lines.read(lines, buckets)
-        newest = _newest(before.unionByName(batch)).selectExpr("*", BUCKET)
-        staged = self.lines.stage_parts(newest.hint("rebalance", PART) if len(buckets) > FEW_BUCKETS else newest)
+        with materialized(batch) as arrived:
+            stored = touched_by(self.lines.read(lines).where(span_of(arrived, "order_key")), arrived, ["order_key"])
+            both = stored.selectExpr("*", "true as is_stored").unionByName(arrived, allowMissingColumns=True)
+            states = both.groupBy(*LINE_KEY).agg(*named(before=_newest("is_stored"), after=_newest("true")))
+            with materialized(states) as compared:
+                self._move_totals(compared, batch_id)
+                changed = compared.where("not before <=> after").select(*LINE_KEY, "after.*")
+                append_batch(self.lines, changed.sortWithinPartitions("order_key"), batch_id, _without_outdated)
+
+    def _move_totals(self, compared: DataFrame, batch_id: int) -> None:
+        totals = self.output.latest()
         if not holds_batch(totals, batch_id):
-            after = self.lines.read_staged(staged.values(), LINES_DDL)
-            moved = self.output.read(totals).unionByName(_totals(after, 1)).unionByName(_totals(before, -1))
-            summed = moved.groupBy(*GROUP).agg(
+            moved = self.output.read(totals).unionByName(_movements(compared)).groupBy(*GROUP)
+            summed = moved.agg(
                 *named(line_count="sum(line_count)", order_count="sum(order_count)", revenue=total_or_zero("revenue"))
             )
             self.output.replace(summed.where("line_count > 0"), totals, batch=batch_id)
-        self.lines.publish(lines, LINES_DDL, lines.parts | staged, batch=batch_id)
 
 
-def _newest(lines: DataFrame) -> DataFrame:
-    """Each line in its newest load. It is null if rows differ there, and stays so, since null sorts first."""
-    extremes = lines.groupBy(*LINE_KEY).agg(*named(high="max(struct(loaded, line))", low="min(struct(-loaded, line))"))
-    return extremes.selectExpr(*LINE_KEY, "high.loaded", "if(low.line = high.line, high.line, null) as line")
+def _newest(among: str) -> str:
+    """A line in its newest load. It is null if rows differ there, and stays so, since null sorts first."""
+    high = f"(max(struct(loaded, line)) filter (where {among}))"
+    low = f"(min(struct(-loaded, line)) filter (where {among}))"
+    return f"struct({high}.loaded as loaded, if({low}.line = {high}.line, {high}.line, null) as line)"
+
+
+def _without_outdated(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*LINE_KEY).agg(*named(newest=_newest("true"))).select(*LINE_KEY, "newest.*")
 
 
-def _totals(lines: DataFrame, sign: int) -> DataFrame:
+def _movements(compared: DataFrame) -> DataFrame:
+    """What each order adds to a group's totals, given all its lines ``before`` and ``after`` the batch."""
+    sides = compared.selectExpr("order_key", "stack(2, -1L, before.line, 1L, after.line) as (sign, line)")
     return (
-        lines.where("line is not null")
-        .select("order_key", "line.*")
-        .groupBy(*GROUP)
+        sides.where("line is not null")
+        .select("order_key", "sign", "line.*")
+        .groupBy(*GROUP, "order_key")
         .agg(
             *named(
-                line_count=f"{sign} * count(*)",
-                order_count=f"{sign} * count(distinct order_key)",
-                revenue=total_or_zero(f"{sign} * {REVENUE}"),
+                line_count="sum(sign)",
+                order_count="(min(sign) + max(sign)) div 2",
+                revenue=total_or_zero(f"if(sign > 0, {REVENUE}, -{REVENUE})"),
             )
         )
+        .drop("order_key")
     )
