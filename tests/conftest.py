@@ -51,7 +51,7 @@ def run(lake, capsys):
 
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory) -> str:
-    return write_extracts(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+    return write_extracts(tmp_path_factory.mktemp("messy"), erased=[*range(0, 99, 3), 3, None], **messy_tables(seed=1))
 
 
 @pytest.fixture(scope="session")

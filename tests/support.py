@@ -46,13 +46,14 @@ def write_rows(file: Path, table: SourceTable, rows: Iterable[dict]) -> None:
     pq.write_table(pa.Table.from_pylist([{LOAD_DATE: DAYS[-1], **row} for row in rows], schema), file)
 
 
-def write_extracts(folder: Path, **tables: list[dict]) -> str:
+def write_extracts(folder: Path, erased: Iterable[int | None] = (), **tables: list[dict]) -> str:
     """Write a folder of extracts, in which the tables that aren't given are empty."""
     for name, table in TABLES.items():
         write_rows(folder / f"raw_{name}.parquet", table, tables.get(name, []))
     listed = [("dbo", name, "BASE TABLE") for name in TABLES] + [("dbo", "v", "VIEW"), ("old", "x", "BASE TABLE")]
     catalog = [dict(zip(("table_schema", "table_name", "table_type"), row)) for row in listed]
     pq.write_table(pa.Table.from_pylist(catalog), folder / "source_catalog.parquet")
+    pq.write_table(pa.table({"customer_key": pa.array(erased, pa.int64())}), folder / "erasure_requests.parquet")
     return str(folder)
 
 
@@ -105,7 +106,8 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
 def duck(folder: str, loads: str = "true") -> duckdb.DuckDBPyConnection:
     """DuckDB over a folder of extracts, seeing the rows that meet the condition ``loads``."""
     connection = duckdb.connect()
-    connection.sql(f"create view source_catalog as from '{folder}/source_catalog.parquet'")
+    for name in ("source_catalog", "erasure_requests"):
+        connection.sql(f"create view {name} as from '{folder}/{name}.parquet'")
     for name in TABLES:
         connection.sql(f"create view raw_{name} as from '{folder}/raw_{name}.parquet' where {loads}")
     return connection

@@ -13,6 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.bronze.archive import RETENTION_DAYS, Archive
 from tillhouse.bronze.conversion import convert
 from tillhouse.bronze.copies import POLICIES, Bronze
 from tillhouse.bronze.ingest import Copy, ingest
@@ -28,6 +29,7 @@ from tillhouse.marts.publish import MARTS, PREVIEW_ROWS, SALES_MART, rebuild_mar
 from tillhouse.marts.reconciliation import revenue_bridge
 from tillhouse.marts.star_export import export_from_lake
 from tillhouse.plans.daily_run import ControlTotal, run_day
+from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.gated_build import NodeResult, build_day
 from tillhouse.quality.key_guard import guard_tables
 from tillhouse.quality.report import check, loads_of_day, store_failures
@@ -36,6 +38,7 @@ from tillhouse.session import build_session, in_parallel
 from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.protocol import SOURCE_TIMEOUT, Source
+from tillhouse.storage.compaction import TARGET_FILE_BYTES, compact
 from tillhouse.storage.files import Folder
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.versioned import VersionedTable, leftovers
@@ -89,6 +92,11 @@ OPTIONS = {
     "--interval": dict(help="keep running with a batch every interval, such as '1 minute'"),
     "--files-per-batch": dict(type=int),
     "--finish": dict(action="store_true", help="the stream has ended, so its last load is complete"),
+    "--requests": dict(required=True, help="Parquet with the customer_key of each account to erase"),
+    "--retention-days": dict(type=int, default=RETENTION_DAYS, help="archive older copies (default: %(default)s)"),
+    "--folder": dict(required=True, help="the root folder of a Parquet table"),
+    "--partition-column": dict(required=True, help="the column that names the table's folders"),
+    "--file-bytes": dict(type=int, default=TARGET_FILE_BYTES, help="the size to aim for (default: %(default)s)"),
     "job": dict(choices=STREAMS),
     "report": dict(choices=REPORTS, metavar="report", help="one of: " + ", ".join(sorted(REPORTS))),
 }
@@ -259,6 +267,35 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
         serve_mart(_lake(spark, args), name).show(PREVIEW_ROWS)
 
 
+@command("erase", *LAKE, "--schema", "--requests")
+def _erase(spark: SparkSession, args: Namespace) -> int | None:
+    """Blank accounts in the customer history and mart. Fails as long as old folders, which it lists, are left."""
+    loads = LakeTables(_bronze(spark, args), with_refused=True).raw("customer")
+    left = erase_customers(_lake(spark, args), spark.read.parquet(args.requests), loads)
+    _print(["folder_to_remove"], zip(left))
+    return FAILED if left else None
+
+
+@command("archive", *LAKE, "--schema", "--tables", "--retention-days")
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Add old raw copies to a compact archive per table, and list their folders, which can then be removed."""
+    archives = [Archive(_bronze(spark, args), table) for table in args.tables]
+    folders = in_parallel(spark, lambda archive: archive.take_expired(args.retention_days), archives)
+    _print(["folder_to_remove"], ([path] for paths in folders for path in paths))
+
+
+@command("restore", *DAY, "--name", "--output")
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Read one day's raw copy of a table back from the archive."""
+    _deliver(Archive(_bronze(spark, args), args.name).restore(args.run_date), args.output)
+
+
+@command("compact", "--folder", "--partition-column", "--file-bytes")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a partitioned Parquet table, and list the replaced folders."""
+    _print(["folder_to_remove"], zip(compact(Folder(spark, args.folder), args.partition_column, args.file_bytes)))
+
+
 @command("leftovers", *LAKE)
 def _leftovers(spark: SparkSession, args: Namespace) -> None:
     """List the folders of replaced editions and stopped jobs, which no table uses any more."""

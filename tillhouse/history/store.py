@@ -15,6 +15,7 @@ then shuffles only its load, provided that the number of shuffle partitions has
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import hashed_key, is_complete, version_id
 from tillhouse.functions.sql import date_literal, quoted
+from tillhouse.operators.blanking import blanked_loads, blanked_quarantine, blanked_versions
 from tillhouse.operators.joins import estimated_bytes
-from tillhouse.operators.screening import RIVALS, ROW, rows_with_keys
+from tillhouse.operators.screening import RIVALS, ROW, rows_with_keys, rows_without_keys
 from tillhouse.operators.versions import (
     VALIDITY,
     VALIDITY_DDL,
@@ -39,6 +41,7 @@ from tillhouse.storage.buckets import Buckets
 from tillhouse.storage.files import Folder
 from tillhouse.storage.frames import stacked
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.versioned import PART, Edition, VersionedTable
 from tillhouse.tables import LOAD_DATE, MissingColumnsError, SourceTable
 
@@ -49,6 +52,8 @@ MIN_BUCKET_BYTES = 8 * 2**20
 OPEN = "open"
 CLOSED = "closed"
 SUPERSEDED = "superseded"
+# The keys whose other columns must never be stored.
+ERASED = "erased"
 QUARANTINE = "quarantine"
 # Conflicting keys with more than two rows, which screening doesn't keep.
 CROWDED = "crowded"
@@ -126,7 +131,7 @@ class History:
             raise LateLoadError(f"{self.table.name}: the load of {due[0]} comes after that of {applied[-1]}")
 
         table = self._table_for(extracts, base)
-        loads, set_aside = _loads_of(extracts, table, due), []
+        loads, set_aside = self._without_erased(base, _loads_of(extracts, table, due), table)
         versions = versions_within(loads, table, due)
         if OPEN in base.parts:
             tracks_more = not set(table.tracked or table.columns) <= set(base.notes["columns"])
@@ -134,7 +139,7 @@ class History:
         corrected = _parts_of(base, f"{QUARANTINE} {due[0]}")
         if corrected:
             set_aside.append(self.stored.read(base, corrected).where(f"valid_from < {date_literal(due[0])}"))
-        buckets = self._buckets_for(loads)
+        buckets = self._buckets_for(_loads_of(extracts, table, due))
         written = self._write(base, versions, loads, set_aside, table, due[-1], received=due[-1], buckets=buckets)
         kept = {part: folder for part, folder in base.parts.items() if part not in (OPEN, *corrected)}
         return StagedMerge(base, table, kept | written, due, buckets, copy_id)
@@ -167,14 +172,42 @@ class History:
         if lacks_following and not stored.where(valid_on(date_literal(following))).isEmpty():
             raise ValueError(f"{table.name}: backfilling {day} needs the load of {following} as well")
 
-        repaired = insert_load(stored, _loads_of(extracts, table, [day, following]), table, day, following)
-        late_load = _loads_of(extracts, table, [day])
-        written = self._write(base, repaired, late_load, [], table, closed_by=_applied(base)[-1], received=day)
+        loads, set_aside = self._without_erased(base, _loads_of(extracts, table, [day, following]), table)
+        repaired = insert_load(stored, loads, table, day, following)
+        late_load = _loads_of(loads, table, [day])
+        set_aside = [rows.where(f"valid_from = {date_literal(day)}") for rows in set_aside]
+        written = self._write(base, repaired, late_load, set_aside, table, closed_by=_applied(base)[-1], received=day)
         rewritten = _parts_after(base, day)
         kept = {part: folder for part, folder in base.parts.items() if part not in rewritten}
         self.commit(StagedMerge(base, table, kept | written, [day], copy_id=copy_id))
         return True
 
+    def erase(self, keys: DataFrame, extracts: DataFrame) -> bool:
+        """Keep nothing but the key of the rows of ``keys``, in all loads past and future. Tell whether any was new.
+
+        A quarantined row without a key is blanked too if it otherwise equals such a row of its load in ``extracts``.
+        The whole history is written anew, so that no folder which the table still uses has held an erased value.
+        """
+        base = self.stored.latest()
+        table = replace(self.table, columns=base.notes.get("columns", self.table.columns))
+        asked = keys.select(*(F.col(name).cast(table.columns[name]) for name in table.key))
+        known = self.stored.read(base, [ERASED]).select(*table.key)
+        erased = materialize(known.unionByName(asked.where(is_complete(table.key))).distinct())
+        if erased.count() == known.count():
+            return False
+        versions = blanked_versions(self.versions(), erased, table)
+        versions = versions.unionByName(rows_without_keys(self.superseded(), erased))
+        quarantine = blanked_quarantine(self.quarantine(), table.declared(extracts, LOAD_DATE), erased, table)
+        pieces = [
+            versions.withColumn(PART, F.expr(STATE)),
+            quarantine.withColumnRenamed(LOAD_DATE, "valid_from").withColumn(PART, F.lit(QUARANTINE)),
+            erased.withColumn(PART, F.lit(ERASED)),
+        ]
+        last = max(_applied(base), default=date.min)
+        parts = _named_parts(self.stored.stage_parts(stacked(pieces)), base, closed_by=last, received=last)
+        self.commit(StagedMerge(base, table, parts, []))
+        return True
+
     def load_dates(self) -> list[date]:
         """The days that have been applied, ascending."""
         return _applied(self.stored.latest())
@@ -224,6 +257,13 @@ class History:
         statement = f"select {', '.join(self._consumer_columns(edition))} from ({versions})"
         return self.lake.register_view(HISTORY_DATABASE, f"{self.table.name}_snapshot", statement)
 
+    def _without_erased(self, base: Edition, loads: DataFrame, table: SourceTable) -> tuple[DataFrame, list[DataFrame]]:
+        """The loads with erased keys blanked, and any of their rows that are set aside for the quarantine."""
+        if ERASED not in base.parts:
+            return loads, []
+        loads, rejected = blanked_loads(loads, self.stored.read(base, [ERASED]).select(*table.key), table)
+        return loads, [rejected.withColumnRenamed(LOAD_DATE, "valid_from")]
+
     def _buckets_for(self, loads: DataFrame) -> Buckets | None:
         count = shuffle_partitions(self.lake.spark)
         allowed = count <= int(self.lake.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
@@ -309,7 +349,7 @@ def _by_part(versions: DataFrame, table: SourceTable) -> DataFrame:
 def _named_parts(staged: dict[str, str], base: Edition, closed_by: date, received: date) -> dict[str, str]:
     """Name the folders of a job. A day can be merged more than once, so what it closes also bears the edition."""
     ended = {kind: f"{kind} {closed_by} {base.number + 1}" for kind in (CLOSED, SUPERSEDED)}
-    names = {OPEN: OPEN, QUARANTINE: f"{QUARANTINE} {received}", **ended}
+    names = {OPEN: OPEN, ERASED: ERASED, QUARANTINE: f"{QUARANTINE} {received}", **ended}
     return {name: staged[kind] for kind, name in names.items() if kind in staged}
 
 

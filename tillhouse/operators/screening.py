@@ -50,11 +50,18 @@ def rejected_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows, repeats included, that agree with a row of ``keys`` in all its columns, nulls too.
+    """The rows, repeats included, that agree with a row of ``keys`` in all its columns, nulls too."""
+    return _filtered_by_keys(rows, keys, "left_semi")
 
-    No column tells the copies of a row apart, so a busy key is spread by the input partition of its rows.
-    """
+
+def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that ``rows_with_keys`` leaves out."""
+    return _filtered_by_keys(rows, keys, "left_anti")
+
+
+def _filtered_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """No column tells the copies of a row apart, so a busy key is spread by the input partition of its rows."""
     packed = f"struct({name_list(keys.columns)}) as _key"
     marked = rows.selectExpr("*", packed, "spark_partition_id() as _origin")
-    found = lookup(marked, keys.selectExpr(packed), "_key", ["_origin"], "left_semi", census=rows.selectExpr(packed))
+    found = lookup(marked, keys.selectExpr(packed), "_key", ["_origin"], how, census=rows.selectExpr(packed))
     return found.drop("_key", "_origin")
