@@ -92,6 +92,11 @@ def test_the_tagger_alone_finds_held_out_values(tagger):
     assert not any(tagged_spans(tagger, [prose(random, 300) for _ in range(100)]))
 
 
+def test_a_text_is_tagged_alike_whatever_it_shares_a_batch_with(tagger):
+    texts = ["(212) 555", "0147", "", "mo", "@ra.example", "10.0.0.1", "x" * 448, "1234567812345678"]
+    assert tagged_spans(tagger, texts) == [tagged_spans(tagger, [text])[0] for text in texts]
+
+
 def test_spans_run_on_across_the_edges_of_windows(tagger):
     value, words = "(212) 555-0147", prose(Random(3), 8)
     text = f"{words} {value} ".ljust(97, "\n") * WINDOW

@@ -30,10 +30,12 @@ def assert_optimal(rows, shards):
     for _, group, size, shard, slot in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[4])):
         sizes[group] += size
         loads[shard] += size
-        slots[shard].append(slot)
+        slots[group].append(slot)
         assert homes.setdefault(group, shard) == shard and 0 <= shard < shards
     assert list(homes.values()) == sorted(homes.values())
-    assert all(found == list(range(len(found))) for found in slots.values())
+    for shard in loads:
+        found = [slot for group in homes if homes[group] == shard for slot in slots[group]]
+        assert found == list(range(len(found)))
     assert max(loads.values()) == least_largest_shard(tuple(sizes.values()), shards)
 
 

@@ -34,7 +34,7 @@ class _Line(NamedTuple):
 
 
 def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, order: Column) -> DataFrame:
-    """Add each row's ``shard``, from 0, and its ``slot`` there, gapless from 0 in ``order``.
+    """Add each row's ``shard``, from 0, and its ``slot`` there, gapless from 0, group after group in ``order``.
 
     Rows that agree in ``group`` stay together. Groups are taken by their least ``order``, and each shard is a run of
     consecutive groups. No other such partition has a smaller largest shard. Earlier shards are filled first, so a
@@ -55,11 +55,12 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, ord
         )
     )
     line = _line_up(items)
-    cuts = _greedy_walks(line, range(capacity := _least_capacity(line, shards), capacity + 1), shards).first().cuts
+    capacity = _least_capacity(line, shards)
+    ((cuts,),) = _greedy_walks(line, range(capacity, capacity + 1), shards).select("cuts").collect()
     passed = F.filter(F.lit(cuts).cast("array<long>"), lambda cut: (cut <= F.col("start")) & (cut < line.total))
-    homes = line.groups.select("grouping", F.size(passed).alias("shard"))
+    homes = line.groups.select("grouping", "group_number", F.size(passed).alias("shard"))
     placed = materialize(lookup(items, homes, "grouping", ["place"]).drop("grouping"))
-    numbered = with_running_total(placed, "shard", ["place"], "size")
+    numbered = with_running_total(placed, "shard", ["group_number", "place"], "size")
     carried = [F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns]
     return numbered.select(*carried, "shard", (F.col("position") - 1).cast("long").alias("slot"))
 
@@ -82,8 +83,11 @@ def write_shards(documents: DataFrame, path: str, shards: int) -> None:
 
 def _line_up(items: DataFrame) -> _Line:
     sizes = materialize(items.groupBy("grouping").agg(*named(size="sum(size)", place="min(place)", line="0")))
-    groups = with_running_total(sizes, "line", ["place"], "size")
-    groups = materialize(groups.selectExpr("grouping", "running_total - size as start", "running_total as end"))
+    groups = materialize(
+        with_running_total(sizes, "line", ["place"], "size").selectExpr(
+            "grouping", "position as group_number", "running_total - size as start", "running_total as end"
+        )
+    )
     return _Line(groups, *groups.selectExpr("coalesce(max(end), 0)", "coalesce(max(end - start), 0)").first())
 
 

@@ -61,14 +61,15 @@ class Excerpt(NamedTuple):
 def tagged_spans(model: LstmCrf, texts: Sequence[str]) -> list[list[Span]]:
     """The spans of each whole text.
 
-    The texts are laid end to end, with a margin of blanks between them, and cut into overlapping windows. Each window
-    is decoded on its own. Every character takes its tag from the window in which it has a margin of context on both
-    sides, and spans are read from that one sequence, so they run on across the windows' edges.
+    A text gets a margin of blanks and is cut into overlapping windows, each of which is decoded on its own. Every
+    character takes its tag from the window in which it has a margin of context on both sides, and spans are read from
+    that one sequence, so they run on across the windows' edges. No window sees two texts.
     """
-    origins = np.cumsum([0, *(len(text) + MARGIN for text in texts)])
     stride = WINDOW - 2 * MARGIN
-    line = _symbols((" " * MARGIN).join(["", *texts, " " * WINDOW]))
-    windows = sliding_window_view(line, WINDOW)[: origins[-1] + 1 : stride]
+    origins = np.cumsum([0, *(-(-max(len(text), 1) // stride) * stride for text in texts)])
+    line = _symbols("".join(" " * MARGIN + text.ljust(size + MARGIN) for text, size in zip(texts, np.diff(origins))))
+    firsts = np.arange(0, origins[-1], stride)
+    windows = sliding_window_view(line, WINDOW)[firsts + 2 * MARGIN * np.searchsorted(origins[1:], firsts, "right")]
     batches = np.array_split(windows, -(-len(windows) // WINDOWS_PER_BATCH))
     tags = np.concatenate([model.decode(batch.T)[MARGIN:-MARGIN].T.ravel() for batch in batches])
     return [list(_spans_of(tags[origin : origin + len(text)])) for origin, text in zip(origins, texts)]
