@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept and the folder of the tables. All but the last
-return documents in the columns that they were given.
+return documents in the columns that they were given, whatever their names. Every stage reads whole texts, treats nulls
+and repeated rows as its operator says, and gives no rows for none.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, data_dir
 from tillhouse.llm import byte_bpe
 from tillhouse.llm.perfect_hash import PerfectHashTable
 from tillhouse.llm.queries import byte_bpe_round_trip
-from tillhouse.llm.token_ids import packed, tokenizer_file
+from tillhouse.llm.token_ids import Memo, packed, tokenizer_file
 from tillhouse.storage.frames import small_frame
 
 
@@ -54,6 +54,12 @@ def test_every_code_point_splits_as_in_tiktoken(encoder, expected_ids):
     assert encoder.encode(text.encode()) == expected_ids(text)
 
 
+def test_the_memo_stays_within_its_budget_however_long_the_words():
+    memo, words = Memo(bytes.upper, budget=2000), [b"a" * size for size in (*range(40), 5000, 3, 3)]
+    assert memo.ids_of(words) == b"".join(words).upper()
+    assert list(memo) == [b"aaa"]
+
+
 def test_equal_ranks_merge_from_the_left():
     tiny = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256}
     assert byte_bpe.Encoder(tiny).encode(b"aaa") == packed([256, ord("a")])

@@ -21,7 +21,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from tillhouse.llm.perfect_hash import PerfectHashTable
-from tillhouse.llm.token_ids import REMEMBERED_WORDS, packed, unpacked
+from tillhouse.llm.token_ids import Memo, packed, unpacked
 from tillhouse.llm.workers import with_computed
 
 # Contractions, then runs of letters, digits or other signs with the space before them, then white space.
@@ -40,7 +40,7 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLI
 
     There are no special tokens. Of pairs with equal rank the leftmost merges first. A null or empty text has no ids,
     and bytes that aren't UTF-8 are read as U+FFFD. Every row is encoded where it lies, repeated ones included, and
-    only the vocabulary is broadcast. A column named ``token_ids`` is replaced.
+    only the vocabulary is broadcast. No rows give no rows. A column named ``token_ids`` is replaced.
     """
     encoder = documents.sparkSession.sparkContext.broadcast(Encoder(ranks, pattern))
     return with_computed(documents, ["text"], lambda texts: zip(map(encoder.value.encode, texts)), "token_ids binary")
@@ -74,7 +74,7 @@ class Encoder:
         return {"vocabulary": self.vocabulary, "pattern": self.pattern}
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self._ids_of, self._pre_tokens(text.decode(errors="replace"))))
+        return self._memo.ids_of(self._pre_tokens(text.decode(errors="replace")))
 
     def _pre_tokens(self, text: str) -> list[str]:
         """The ``regex`` module knows letters that tiktoken doesn't yet. A slower engine shares tiktoken's tables."""
@@ -84,17 +84,16 @@ class Encoder:
         return [pre_token for pre_token, _ in splitter.pre_tokenize_str(text)]
 
     @cached_property
-    def _ids_of(self) -> Callable[[str], bytes]:
+    def _memo(self) -> Memo:
         whole_rank = self.vocabulary.get
         pair_rank = lru_cache(REMEMBERED_PAIRS)(whole_rank)
 
-        @lru_cache(REMEMBERED_WORDS)
         def ids_of(pre_token: str) -> bytes:
             piece = pre_token.encode()
             rank = whole_rank(piece)
             return packed(_merged(piece, pair_rank) if rank is None else [rank])
 
-        return ids_of
+        return Memo(ids_of)
 
 
 @cache

@@ -73,7 +73,9 @@ def build_index(vectors: DataFrame, partitions: int | None = None, sample_rows:
     return PartitionIndex(router, materialize(placed))
 
 
-def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 20, recall: float = 0.95) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, candidates: DataFrame, k: int = 20, recall: float = 0.95, **indexing
+) -> DataFrame:
     """The ``k`` largest inner products found for each query: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Queries visit the fewest partitions with which a sample of them reaches ``recall`` against brute force. Scores are
@@ -83,11 +85,11 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 20, r
     query once.
 
     Rows take no part if the id is null, or the vector is null, zero or has a null or non-finite component. Further
-    columns are ignored.
+    columns are ignored, and an empty side gives no rows. ``indexing`` takes the options of ``build_index``.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
-    index = build_index(candidates)
+    index = build_index(candidates, **indexing)
     reached = index.recall_by_probes(queries, k)
     probes = max(int(np.argmax(reached >= recall)) + 1, _probes_to_fill(index, k))
     log.info("%d of %d partitions give a recall of %.3f", probes, len(reached), reached[probes - 1])

@@ -24,7 +24,8 @@ def drop_shared_lines(documents: DataFrame, min_length: int = 10, min_documents:
 
     ``text`` becomes the remaining lines. ``n_lines`` counts the lines before, and ``dropped_lines`` lists the
     positions, from 0, of those that went. A null or empty text is one empty line and stays as it is. Rows with one
-    id count as one document, and so do all rows without an id, which come after every other.
+    id count as one document, and so do all rows without an id, which come after every other. Texts of any length
+    are read whole, no rows give no rows, and columns of the result's names are replaced.
     """
     lines = materialize(_hashed_lines(documents, min_length))
     shared = materialize(

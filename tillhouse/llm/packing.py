@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm.packing_plan import Placement, Plan
-from tillhouse.llm.token_ids import ID_BYTES, REMEMBERED_WORDS, packed
+from tillhouse.llm.token_ids import ID_BYTES, Memo, packed
 from tillhouse.llm.workers import with_computed
 from tillhouse.operators.ordering import with_running_total
 from tillhouse.storage.scratch import materialize
@@ -33,15 +33,15 @@ class DocumentTokenizer:
         return {name: value for name, value in vars(self).items() if not name.startswith("_")}
 
     def encode(self, text: bytes) -> bytes:
-        ids = b"".join(map(self._remembered_ids, text.split())) if self.by_word else self._ids(text)
+        ids = self._memo.ids_of(text.split()) if self.by_word else self._ids(text)
         return ids + packed([self.end_id])
 
     def _ids(self, text: bytes) -> bytes:
         return packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
     @cached_property
-    def _remembered_ids(self) -> Callable[[bytes], bytes]:
-        return lru_cache(REMEMBERED_WORDS)(self._ids)
+    def _memo(self) -> Memo:
+        return Memo(self._ids)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -61,7 +61,7 @@ def find_pii(documents: DataFrame, tagger: LstmCrf) -> DataFrame:
 
     Both read every whole text. Spans count code points, end exclusive, and are ordered by start and then kind. A null
     or empty text has none. Rows are worked on where they lie, repeated ones included, and only the tagger's weights
-    are sent to the tasks. Columns of the same names are replaced.
+    are sent to the tasks. No rows give no rows, and columns of the same names are replaced.
     """
     return with_computed(
         documents, ["text"], lambda texts: _found(tagger, _decoded(texts)), f"base_spans {SPANS}, spans {SPANS}"

@@ -64,7 +64,8 @@ def remove_repeats(documents: DataFrame, length: int = 400, segments_per_block:
     No string crosses documents. Each run has a ``start`` and an exclusive ``end``.
 
     A null text is empty, and a text shorter than ``length`` is kept whole. Every row is a document of its own,
-    whatever its id, so repeated rows remove each other. Columns of the result's names are replaced.
+    whatever its id, so repeated rows remove each other. No rows give no rows, and columns of the result's names are
+    replaced.
 
     Copies of a segment are recognized by 128 bits of hash. No suffix array takes more than about
     ``segments_per_block`` segments of one anchor; the distinct windows of its blocks are then matched by hash.

@@ -41,8 +41,8 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, ord
     group that outweighs a fair share, or a lack of groups, leaves the last shards light or empty.
 
     A null or negative ``size`` counts as 0, nulls form one group, and a null ``order`` comes first. Repeated rows
-    each get a slot. The result's columns replace any of the same name. The search reads a two-column table of groups
-    once per shard and pass, which suits up to some hundred shards.
+    each get a slot, and no rows give no rows. The result's columns replace any of the same name. The search reads a
+    two-column table of groups once per shard and pass, which suits up to some hundred shards.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -51,7 +51,8 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = 4, max_dis
     repeats included, or all words of a shorter text. Fingerprints link if at most ``max_distance`` bits differ.
 
     A text without words, or null, has fingerprint 0 and links like any other. Rows with one id are judged each by
-    its own text. Null ids name no component, unless it has no other. Further columns are ignored.
+    its own text. Null ids name no component, unless it has no other. A bit that is set in exactly half of the hashes
+    is 0. Texts of any length are read whole, no rows give no rows, and further columns are ignored.
     """
     return _classes(documents, shingle_words, max_distance).selectExpr(
         "document.doc_id", "fingerprint", "leader.doc_id as component_id"

@@ -4,12 +4,32 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 ID_BYTES = 4
-# A task remembers the ids of this many recent words, which is about 110 MB for ordinary text.
-REMEMBERED_WORDS = 1 << 19
+MEMO_BYTES = 128 << 20
+# What a dictionary entry and its two objects cost besides their content.
+BYTES_PER_ENTRY = 130
+
+
+class Memo(dict):
+    """Looks up the ids of a word, encoding it only if it is new. It starts afresh whenever it outgrows its budget."""
+
+    def __init__(self, encode: Callable[[str | bytes], bytes], budget: int = MEMO_BYTES):
+        super().__init__()
+        self._encode, self._budget, self._used = encode, budget, 0
+
+    def __missing__(self, word: str | bytes) -> bytes:
+        ids = self[word] = self._encode(word)
+        self._used += BYTES_PER_ENTRY + len(word) + len(ids)
+        if self._used > self._budget:
+            self.clear()
+            self._used = 0
+        return ids
+
+    def ids_of(self, words: Iterable[str | bytes]) -> bytes:
+        return b"".join(map(self.__getitem__, words))
 
 
 def packed(ids: Sequence[int]) -> bytes:

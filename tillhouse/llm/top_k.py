@@ -31,7 +31,7 @@ def highest_scores(
     candidate counts each time, and a repeated query once.
 
     Rows take no part if the id or vector is null, if a component is null or not finite, or if the vector is so long
-    that its score with itself would overflow 64 bits. Further columns are ignored.
+    that its score with itself would overflow 64 bits. Further columns are ignored, and an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

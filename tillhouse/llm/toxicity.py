@@ -45,7 +45,7 @@ def score_toxicity(documents: DataFrame, model: SubwordClassifier, column: str =
     """Add as ``column``, in place of any of that name, the probability from 0 to 1 that each whole text is toxic.
 
     A null or empty text has the score of one without telling n-grams. Rows are scored where they lie, repeated ones
-    alike, and only the model is broadcast.
+    alike, and only the model is broadcast. No rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return with_computed(
