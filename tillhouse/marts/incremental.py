@@ -24,7 +24,7 @@ from tillhouse.operators.versions import valid_on
 from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.frames import stacked
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialized
 from tillhouse.storage.versioned import PART, Edition, VersionedTable
 from tillhouse.tables import LINE_KEY, TABLES
 
@@ -62,14 +62,14 @@ class IncrementalSalesMart:
         still_stands = base.notes.get("loads") == self._loads_on(before)
         if day < before or (day == before and still_stands):
             return
-        if base.number:
-            movements = materialize(self._changes(before, day) if still_stands else self._recount(base, day))
+        notes = {"day": day.isoformat(), "loads": self._loads_on(day)}
+        if not base.number:
+            rows = self._all_orders(day).selectExpr("*", f"{date_literal(day)} as last_changed", MONTH_PART)
+            self.stored.replace_parts(base, [], rows.hint("rebalance", PART), **notes)
+            return
+        with materialized(self._changes(before, day) if still_stands else self._recount(base, day)) as movements:
             months = [row[0] for row in movements.selectExpr(MONTH_PART).distinct().collect()]
-            rows = _moved(self.stored.read(base, months), movements, day)
-        else:
-            months, rows = [], self._all_orders(day).selectExpr("*", f"{date_literal(day)} as last_changed")
-        by_month = rows.selectExpr("*", MONTH_PART).hint("rebalance", PART)
-        self.stored.replace_parts(base, months, by_month, day=day.isoformat(), loads=self._loads_on(day))
+            self.stored.replace_parts(base, months, _moved(self.stored.read(base, months), movements, day), **notes)
 
     def register(self) -> str:
         """Serve the mart, without its helper tallies, as the view ``marts.mart_sales_incremental``."""
@@ -156,7 +156,10 @@ def _movements(lines: DataFrame) -> DataFrame:
 
 
 def _moved(stored: DataFrame, movements: DataFrame, day: date) -> DataFrame:
-    """Add movements to stored rows. A group without orders goes, and one that shows the same keeps its date."""
+    """Add movements to stored rows. A group without orders goes, and one that shows the same keeps its date.
+
+    Rows that don't move are copied from file to file, without a shuffle if the movements are few enough to broadcast.
+    """
     looks_the_same = f"{_totals('sum({})')} = {_totals('sum({}) filter (where last_changed is not null)')}"
     stored = stored.withColumn("_group", F.struct(*SALES_GRAIN))
     groups = movements.select(F.struct(*SALES_GRAIN).alias("_group"))
@@ -170,8 +173,10 @@ def _moved(stored: DataFrame, movements: DataFrame, day: date) -> DataFrame:
                 last_changed=f"if({looks_the_same}, max(last_changed), {date_literal(day)})",
             )
         )
+        .where("orders > 0")
     )
-    return stored.join(groups, "_group", "left_anti").drop("_group").unionByName(moved.where("orders > 0"))
+    unmoved = stored.join(groups, "_group", "left_anti").drop("_group")
+    return unmoved.selectExpr("*", MONTH_PART).unionByName(moved.selectExpr("*", MONTH_PART).hint("rebalance", PART))
 
 
 def _totals(tally: str) -> str:

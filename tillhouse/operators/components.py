@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import named
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialized
 
 
 def shared_value_links(holders: DataFrame, having: str = "true") -> DataFrame:
@@ -28,7 +28,8 @@ def star_links(links: DataFrame) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``parent`` into one link per node, to the least of its component."""
     links = materialize(links.select("node", "parent").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        with materialized(_large_star(links)) as halfway:
+            links = materialize(_small_star(halfway))
     return links
 
 
