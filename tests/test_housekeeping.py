@@ -12,6 +12,7 @@ from tillhouse.bronze.archive import Archive, ArchiveMismatchError
 from tillhouse.bronze.copies import Bronze
 from tillhouse.cli import main
 from tillhouse.history.store import History
+from tillhouse.inputs import open_tables
 from tillhouse.marts.publish import CUSTOMER_MART, read_mart, rebuild_mart
 from tillhouse.plans import erasure
 from tillhouse.storage.compaction import compact
@@ -68,6 +69,7 @@ def test_erasing_in_a_lasting_lake_fails_until_the_old_folders_are_gone(spark, l
     _, old_folder = run("erase", "--requests", tmp_path / "requests", status=1).split()
     assert spark.read.parquet(old_folder).first().city == "Lyon"
     assert spark.table(lake.table_name("snapshots", "customer_snapshot")).first().city is None
+    assert open_tables(spark, lake.root.path).current("customer").first().city is None
 
 
 def test_every_archived_day_comes_back_exactly(spark, monkeypatch):

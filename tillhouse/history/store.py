@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import hashed_key, is_complete, version_id
 from tillhouse.functions.sql import date_literal, quoted
-from tillhouse.operators.blanking import blanked_loads, blanked_quarantine, blanked_versions
+from tillhouse.operators.blanking import blanked, blanked_loads, blanked_quarantine, blanked_versions
 from tillhouse.operators.joins import estimated_bytes
 from tillhouse.operators.screening import RIVALS, ROW, rows_with_keys, rows_without_keys
 from tillhouse.operators.versions import (
@@ -191,7 +191,7 @@ class History:
         base = self.stored.latest()
         table = replace(self.table, columns=base.notes.get("columns", self.table.columns))
         asked = keys.select(*(F.col(name).cast(table.columns[name]) for name in table.key))
-        known = self.stored.read(base, [ERASED]).select(*table.key)
+        known = self._erased_keys(base)
         erased = materialize(known.unionByName(asked.where(is_complete(table.key))).distinct())
         if erased.count() == known.count():
             return False
@@ -208,6 +208,14 @@ class History:
         self.commit(StagedMerge(base, table, parts, []))
         return True
 
+    def blank_erased(self, rows: DataFrame) -> DataFrame:
+        """Rows of this table from anywhere else, with those of erased keys blanked."""
+        edition = self.stored.latest()
+        if ERASED not in edition.parts:
+            return rows
+        erased = self._erased_keys(edition)
+        return rows_without_keys(rows, erased).unionByName(blanked(rows_with_keys(rows, erased), self.table))
+
     def load_dates(self) -> list[date]:
         """The days that have been applied, ascending."""
         return _applied(self.stored.latest())
@@ -257,11 +265,14 @@ class History:
         statement = f"select {', '.join(self._consumer_columns(edition))} from ({versions})"
         return self.lake.register_view(HISTORY_DATABASE, f"{self.table.name}_snapshot", statement)
 
+    def _erased_keys(self, edition: Edition) -> DataFrame:
+        return self.stored.read(edition, [ERASED]).select(*self.table.key)
+
     def _without_erased(self, base: Edition, loads: DataFrame, table: SourceTable) -> tuple[DataFrame, list[DataFrame]]:
         """The loads with erased keys blanked, and any of their rows that are set aside for the quarantine."""
         if ERASED not in base.parts:
             return loads, []
-        loads, rejected = blanked_loads(loads, self.stored.read(base, [ERASED]).select(*table.key), table)
+        loads, rejected = blanked_loads(loads, self._erased_keys(base), table)
         return loads, [rejected.withColumnRenamed(LOAD_DATE, "valid_from")]
 
     def _buckets_for(self, loads: DataFrame) -> Buckets | None:

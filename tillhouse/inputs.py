@@ -21,6 +21,7 @@ class LakeTables(LoadedTables):
     """The raw copies of a lake. Where a history is up to date it answers, and no load is screened again.
 
     A load that a run refused counts as absent, unless it was merged after all or ``with_refused`` asks for it.
+    Erased keys are blank in everything but the raw rows.
     """
 
     def __init__(self, bronze: Bronze, with_refused: bool = False):
@@ -47,24 +48,29 @@ class LakeTables(LoadedTables):
         """Each version is read once and repeated for the loads in which it held."""
         history = self._history_if_complete(table)
         if history is None:
-            return super().accepted(table)
+            return self._history(table).blank_erased(super().accepted(table))
         loads = f"filter({date_array(self.load_dates(table))}, day -> {valid_on('day')})"
         return history.versions().selectExpr(*history.table.columns, f"explode({loads}) as {LOAD_DATE}")
 
     def current(self, table: str) -> DataFrame:
         history = self._history_if_complete(table)
-        return history.open_versions().select(*history.table.columns) if history else super().current(table)
+        if history is None:
+            return self._history(table).blank_erased(super().current(table))
+        return history.open_versions().select(*history.table.columns)
 
     def versions(self, table: str) -> DataFrame:
         history = self._history_if_up_to_date(table)
-        return history.versions() if history else super().versions(table)
+        return history.versions() if history else self._history(table).blank_erased(super().versions(table))
+
+    def _history(self, table: str) -> History:
+        return History(self._bronze.lake, TABLES[table])
 
     def _history_if_complete(self, table: str) -> History | None:
         """Versions can stand in for the rows of the loads only if they track every column."""
         return None if TABLES[table].tracked else self._history_if_up_to_date(table)
 
     def _history_if_up_to_date(self, table: str) -> History | None:
-        history = History(self._bronze.lake, TABLES[table])
+        history = self._history(table)
         applied, copied = history.load_dates(), self.load_dates(table)
         holds_newest = all(history.holds(day, self._bronze.copy_id(table, day)) for day in copied[-1:])
         return history if holds_newest and set(copied) <= set(applied) else None
@@ -72,7 +78,7 @@ class LakeTables(LoadedTables):
     def _is_served(self, table: str, day: date) -> bool:
         if self._with_refused or not self._bronze.is_refused(table, day):
             return True
-        return History(self._bronze.lake, TABLES[table]).copy_id(day) == self._bronze.copy_id(table, day)
+        return self._history(table).copy_id(day) == self._bronze.copy_id(table, day)
 
 
 def open_tables(spark: SparkSession, source_dir: str, with_refused: bool = False) -> LoadedTables:
