@@ -33,7 +33,6 @@ def bronze_typed_ingest(
     """
     source = Extracts(spark, source_dir)
     tables = source.base_tables()
-    lake = trial_lake(spark, source.schema, tables)
 
     def read_back(copy: Copy) -> list[tuple]:
         rows = spark.table(lake.table_name(source.schema, copy.table_name))
@@ -45,9 +44,10 @@ def bronze_typed_ingest(
         ]
 
     report = []
-    for day in source.all_load_dates(tables):
-        converted = [copy for copy in ingest(source, lake, day, tables, target_types=target_types) if copy.losses]
-        report += [row for rows in in_parallel(spark, read_back, converted) for row in rows]
+    with trial_lake(spark, source.schema, tables) as lake:
+        for day in source.all_load_dates(tables):
+            converted = [copy for copy in ingest(source, lake, day, tables, target_types=target_types) if copy.losses]
+            report += [row for rows in in_parallel(spark, read_back, converted) for row in rows]
     return small_frame(spark, report, REPORT_DDL)
 
 
