@@ -46,7 +46,9 @@ def _lines() -> Column:
 
 
 def _hashed_lines(documents: DataFrame, min_length: int) -> DataFrame:
-    lines = documents.select(identity().alias("document"), F.posexplode(_lines()).alias("position", "line"))
+    """The identity is taken before the lines are spread out. Beside them, the text would be hashed once per line."""
+    identified = documents.select(identity().alias("document"), "text")
+    lines = identified.select("document", F.posexplode(_lines()).alias("position", "line"))
     stripped = F.btrim("line", F.lit(WHITE_SPACE))
     key = F.translate(stripped, ascii_uppercase, ascii_lowercase)
     return lines.where(F.length(stripped) >= min_length).select(
