@@ -18,6 +18,8 @@ from tillhouse.llm.queries import pattern_packing
 from tillhouse.llm.token_ids import packed, tokenizer_file
 from tillhouse.storage.frames import small_frame
 
+TRICKY_PIECES = [*"aJΣé÷\u030c\u0301 '\n\x0b\x1c\xa0.,!1", "'s", "'S", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 @pytest.fixture(scope="module")
 def tokenizer():
@@ -67,12 +69,20 @@ def test_patterns_pack_most_of_a_large_corpus_with_almost_no_waste():
     assert plan.sequences_from_patterns >= 0.95 * plan.sequences
 
 
-@settings(deadline=None, database=None, max_examples=300)
-@given(st.text() | st.text("aΣ́J̌ 's\n\x0b\x1c .1"))
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.text() | st.lists(st.sampled_from(TRICKY_PIECES), max_size=12).map("".join))
 def test_words_encode_as_the_whole_text_does(tokenizer, expected_ids, text):
     assert tokenizer.encode(text.encode()) == packed(expected_ids(text))
 
 
+def test_a_tokenizer_that_keeps_spaces_encodes_whole_texts_only():
+    file, text = tokenizer_file("byte_bpe_50k.json"), "Two  Words."
+    expected = Tokenizer.from_file(str(file)).encode(text, add_special_tokens=False).ids
+    assert DocumentTokenizer(file, end_id=7).encode(text.encode()) == packed([*expected, 7])
+    with pytest.raises(ValueError, match="word by word"):
+        DocumentTokenizer(file, end_id=7, by_word=True)
+
+
 def test_odd_rows_come_back_from_their_sequences(spark, tokenizer, expected_ids):
     random = Random(2)
     rows = [*enumerate(ODD_TEXTS), *((n, prose(random, n)) for n in range(10, 50)), (60, prose(random, 5000))]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
@@ -18,30 +19,57 @@ from tillhouse.llm.workers import with_computed
 from tillhouse.operators.ordering import with_running_total
 from tillhouse.storage.scratch import materialize
 
+# A sign after a to z, or after one of the small letters from ß to ÿ in UTF-8.
+AFTER_LETTER = rb"%(sign)s(?:(?<=[a-z].)|(?<=\xc3[\x9f-\xb6\xb8-\xbf].))"
+STOP_AFTER_LETTER, COMMA_AFTER_LETTER = (re.compile(AFTER_LETTER % {b"sign": sign}) for sign in (rb"\.", b","))
+# In UTF-8, every accent that can combine with an ASCII letter begins with one of these bytes.
+COMBINING_ACCENTS = (b"\xcc", b"\xcd")
+PROBE = "It's  a Test, of\n12.5 words... Été, PROBES.".encode()
+
 
 class DocumentTokenizer:
     """A tokenizer file of the ``tokenizers`` library, and the id that ends each document.
 
-    Set ``by_word`` for a tokenizer that drops white space. It then encodes a text exactly as it encodes its words one
-    after another, and a task needs to encode only the words that it doesn't remember.
+    Set ``by_word`` for a tokenizer that lower-cases, drops white space and parts letters from punctuation. It encodes
+    a text exactly as it encodes its words one after another, so a task encodes only the words that are new to it.
     """
 
     def __init__(self, file: str | Path, end_id: int, by_word: bool = False):
         self.definition, self.end_id, self.by_word = Path(file).read_text(encoding="utf-8"), end_id, by_word
+        if by_word and self._memo.ids_of(self._words(PROBE)) != self._ids(PROBE):
+            raise ValueError(f"the tokenizer in {file} doesn't encode word by word")
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if not name.startswith("_")}
 
     def encode(self, text: bytes) -> bytes:
-        ids = self._memo.ids_of(text.split()) if self.by_word else self._ids(text)
+        ids = self._memo.ids_of(self._words(text)) if self.by_word else self._ids(text)
         return ids + packed([self.end_id])
 
+    def _words(self, text: bytes) -> list[bytes]:
+        """Without capitals, stops and commas, a corpus has less than half as many different words."""
+        lowered = text.lower()
+        if any(mark in lowered for mark in self._marks_where_case_matters):
+            return text.split()
+        return COMMA_AFTER_LETTER.sub(b" ,", STOP_AFTER_LETTER.sub(b" .", lowered)).split()
+
+    def _word_ids(self, word: bytes) -> bytes:
+        """Normalizing and splitting take most of the time, and leave a word of a to z as it is."""
+        if word.isalpha() and word.islower() and word not in self._marks_where_case_matters:
+            return packed([token.id for token in self._tokenizer.model.tokenize(word.decode())])
+        return self._ids(word)
+
     def _ids(self, text: bytes) -> bytes:
         return packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
+    @cached_property
+    def _marks_where_case_matters(self) -> set[bytes]:
+        added_tokens = self._tokenizer.get_added_tokens_decoder().values()
+        return {*COMBINING_ACCENTS, *(token.content.encode().lower() for token in added_tokens)}
+
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(self._ids)
+        return Memo(self._word_ids)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 ID_BYTES = 4
-MEMO_BYTES = 128 << 20
+MEMO_BYTES = 192 << 20
 # What a dictionary entry and its two objects cost besides their content.
 BYTES_PER_ENTRY = 130
 
