@@ -9,11 +9,12 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.samples import ODD_TEXTS, assert_clashes_survive, documents, prose, table_rows, with_clashes
-from tests.support import assert_same_rows, data_dir
+from tests.support import assert_same_rows, data_dir, settings
 from tillhouse.llm.gray_index import GrayIndex, gray_rank
 from tillhouse.llm.queries import simhash_dedup
 from tillhouse.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_classes
 from tillhouse.storage.frames import small_frame
+from tillhouse.storage.scratch import materialize
 
 
 def plain_fingerprint(text):
@@ -99,6 +100,14 @@ def test_odd_rows_match_brute_force(spark):
     assert_same_rows([(row.doc_id,) for row in kept], zip([None, 3, 10, 14, 15, 16, 17, 18, 30, 31]))
 
 
+def test_dropping_shuffles_the_texts_once(spark, capsys):
+    given = materialize(documents(spark, [(1, "a"), (2, "a")]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(given).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2 and "ShuffledHashJoin" in plan
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

@@ -16,8 +16,11 @@ from tillhouse.operators.joins import fits_broadcast
 
 
 def identity() -> Column:
-    """Tells documents apart even where ids repeat or are null. Rows that agree in id and text share it."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """Tells documents apart even where ids repeat or are null. Rows that agree in id and text share it.
+
+    It has the very type that it has when read back from Parquet. A join would otherwise cast it, and shuffle anew.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

@@ -66,7 +66,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     leaders = materialize(classes.where("document = leader").select(F.col("leader").alias(key)).distinct())
     among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(key))
     once = documents.withColumn(key, identity()).withColumn(copy, among_repeats).where(F.col(copy) == 1)
-    return once.join(as_build_side(leaders), key, "left_semi").drop(key, copy)
+    # A semi-join would be pushed below the window, and the two would then each shuffle the texts.
+    return once.join(as_build_side(leaders), key).drop(key, copy)
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int = 4096) -> DataFrame:
