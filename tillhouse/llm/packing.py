@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -36,14 +36,14 @@ class DocumentTokenizer:
 
     def __init__(self, file: str | Path, end_id: int, by_word: bool = False):
         self.definition, self.end_id, self.by_word = Path(file).read_text(encoding="utf-8"), end_id, by_word
-        if by_word and self._memo.ids_of(self._words(PROBE)) != self._ids(PROBE):
+        if by_word and self._memo.ids_of(self._words(PROBE)) != _text_ids(self._tokenizer, PROBE):
             raise ValueError(f"the tokenizer in {file} doesn't encode word by word")
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if not name.startswith("_")}
 
     def encode(self, text: bytes) -> bytes:
-        ids = self._memo.ids_of(self._words(text)) if self.by_word else self._ids(text)
+        ids = self._memo.ids_of(self._words(text)) if self.by_word else _text_ids(self._tokenizer, text)
         return ids + packed([self.end_id])
 
     def _words(self, text: bytes) -> list[bytes]:
@@ -53,15 +53,6 @@ class DocumentTokenizer:
             return text.split()
         return COMMA_AFTER_LETTER.sub(b" ,", STOP_AFTER_LETTER.sub(b" .", lowered)).split()
 
-    def _word_ids(self, word: bytes) -> bytes:
-        """Normalizing and splitting take most of the time, and leave a word of a to z as it is."""
-        if word.isalpha() and word.islower() and word not in self._marks_where_case_matters:
-            return packed([token.id for token in self._tokenizer.model.tokenize(word.decode())])
-        return self._ids(word)
-
-    def _ids(self, text: bytes) -> bytes:
-        return packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
     @cached_property
     def _marks_where_case_matters(self) -> set[bytes]:
         added_tokens = self._tokenizer.get_added_tokens_decoder().values()
@@ -69,7 +60,8 @@ class DocumentTokenizer:
 
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(self._word_ids)
+        """It doesn't refer back to this object, so a worker frees it the moment that the job is over."""
+        return Memo(partial(_word_ids, self._tokenizer, self._marks_where_case_matters))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -79,6 +71,17 @@ class DocumentTokenizer:
         return tokenizer
 
 
+def _text_ids(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _word_ids(tokenizer: Tokenizer, exceptions: set[bytes], word: bytes) -> bytes:
+    """Normalizing and splitting take most of the time, and leave a word of a to z as it is."""
+    if word.isalpha() and word.islower() and word not in exceptions:
+        return packed([token.id for token in tokenizer.model.tokenize(word.decode())])
+    return _text_ids(tokenizer, word)
+
+
 def token_pieces(documents: DataFrame, tokenizer: DocumentTokenizer, capacity: int) -> DataFrame:
     """Tokenize every whole text, and cut those of more than ``capacity`` ids into full pieces and a last one.
 
