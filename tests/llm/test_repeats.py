@@ -79,6 +79,14 @@ def test_odd_rows_match_brute_force(spark, length, per_block, broadcast_bytes):
     support.assert_same_rows(results(found), by_brute_force(rows, length))
 
 
+def test_long_periodic_texts_stay_cheap(spark):
+    rows = [(1, "<" + "a" * 1_000_000 + ">"), (2, "word " * 100_000), (3, "b" * 400), (4, "c" * 401)]
+    with support.work_done(spark) as work:
+        found = results(remove_repeats(documents(spark, rows)).collect())
+    expected = [(1, [(1, 1_000_001)], b"<>"), (2, [(0, 500_000)], b""), (3, [], b"b" * 400), (4, [(0, 401)], b"")]
+    assert sorted(found) == expected and work["written"] < 20_000
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 

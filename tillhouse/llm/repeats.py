@@ -25,14 +25,14 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillhouse.functions.sql import named
-from tillhouse.llm.anchors import cut_segments
+from tillhouse.llm.anchors import Segments, cut_segments
 from tillhouse.llm.documents import attach, identity
 from tillhouse.llm.suffix_array import suffix_array
 from tillhouse.llm.workers import with_computed
 from tillhouse.operators.joins import lookup
 from tillhouse.session import default_settings, shuffle_partitions
 from tillhouse.storage.frames import stacked
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialized
 
 # A larger share makes fewer segments to shuffle, and longer ones to sort.
 SLACK_SHARE = 3 / 8
@@ -74,7 +74,8 @@ def remove_repeats(documents: DataFrame, length: int = 400, segments_per_block:
         raise ValueError("length must be at least 1")
     slack = int(length * SLACK_SHARE)
     with default_settings(documents.sparkSession, FREE_SHUFFLES):
-        candidates = materialize(_with_shared_anchor(materialize(_segments(documents, length, slack))))
+        with materialized(_segments(documents, length, slack)) as segments:
+            candidates = materialize(_with_shared_anchor(segments))
         example = "min(struct(document, start, windows, lead))"
         variants = materialize(candidates.groupBy(VARIANT).agg(*named(copies="count(*)", example=example)))
         flanked = materialize(_flanked(documents, _undecided(variants, segments_per_block), length, slack))
@@ -89,18 +90,13 @@ def _segments(documents: DataFrame, length: int, slack: int) -> DataFrame:
 
     def describe(texts: list[bytes]) -> Iterable[tuple[np.ndarray, ...]]:
         segments = cut_segments(texts, length, slack)
-        owners = [texts[number] for number in segments.text.tolist()]
-
-        def hashes(starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-            bounds = zip(owners, starts.tolist(), (starts + sizes).tolist(), strict=True)
-            stretches = (text[start:end] for text, start, end in bounds)
-            return np.fromiter(map(xxh3_64_intdigest, stretches), np.uint64).view(np.int64)
-
-        anchors = hashes(segments.start + segments.lead, length - slack)
-        contents = hashes(segments.start, segments.windows + length - 1)
-        firsts = np.searchsorted(segments.text, np.arange(1, len(texts)))
-        places = (column.astype(np.int32) for column in segments[1:])
-        return zip(*(np.split(column, firsts) for column in (*places, anchors, contents)))
+        contents = _hashes(texts, segments.text, segments.start, segments.windows + length - 1)
+        needed = _without_needless_copies(segments, contents, length)
+        text, start, windows, lead = (column[needed] for column in segments)
+        anchors = _hashes(texts, text, start + lead, length - slack)
+        firsts = np.searchsorted(text, np.arange(1, len(texts)))
+        places = (column.astype(np.int32) for column in (start, windows, lead))
+        return zip(*(np.split(column, firsts) for column in (*places, anchors, contents[needed])))
 
     columns = "start array<int>, windows array<int>, lead array<int>, anchor array<long>, content array<long>"
     texts = documents.select(identity().alias("document"), "text").where(F.octet_length("text") >= length)
@@ -108,6 +104,23 @@ def _segments(documents: DataFrame, length: int, slack: int) -> DataFrame:
     return described.selectExpr("document", "inline(arrays_zip(start, windows, lead, anchor, content))")
 
 
+def _hashes(texts: list[bytes], owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    bounds = zip(*map(memoryview, (owners, starts, starts + sizes)), strict=True)
+    stretches = (texts[owner][start:end] for owner, start, end in bounds)
+    return np.fromiter(map(xxh3_64_intdigest, stretches), np.uint64).view(np.int64)
+
+
+def _without_needless_copies(segments: Segments, contents: np.ndarray, length: int) -> np.ndarray:
+    """Which segments to keep. Text with a short period gives a long run of equal ones, as many as one per byte.
+
+    The first, the last and one per ``length`` bytes between them still repeat each other and cover the same bytes.
+    """
+    as_before = (contents[1:] == contents[:-1]) & (np.diff(segments.text) == 0)
+    needed = np.ones(len(contents), bool)
+    needed[1:-1] = ~(as_before[:-1] & as_before[1:]) | (np.diff(segments.start[:-1] // length) > 0)
+    return needed
+
+
 def _with_shared_anchor(segments: DataFrame) -> DataFrame:
     shared = materialize(segments.groupBy("anchor").count().where("count > 1").select("anchor"))
     return lookup(segments, shared.hint("shuffle_hash"), "anchor", ["document", "start"], "left_semi")
