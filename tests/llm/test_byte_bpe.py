@@ -67,10 +67,14 @@ def test_equal_ranks_merge_from_the_left():
         byte_bpe.Encoder({b"a": 0})
 
 
-def test_odd_rows_make_the_round_trip(spark, ranks, expected_ids):
+def in_two_steps(rows, ranks):
+    return byte_bpe.decode(byte_bpe.encode(rows, ranks), ranks)
+
+
+@pytest.mark.parametrize("trip", [in_two_steps, byte_bpe.round_trip])
+def test_odd_rows_make_the_round_trip(spark, ranks, expected_ids, trip):
     rows = [*enumerate(ODD_TEXTS), (None, "same"), (None, "same"), (20, "ab" * 50_000), (21, prose(Random(1), 500_000))]
-    encoded = byte_bpe.encode(with_clashes(documents(spark, rows), "token_ids", "decoded"), ranks)
-    found = byte_bpe.decode(encoded, ranks).collect()
+    found = trip(with_clashes(documents(spark, rows), "token_ids", "decoded"), ranks).collect()
     assert_clashes_survive(found)
     assert_same_rows(
         [(row.doc_id, bytes(row.token_ids), bytes(row.decoded)) for row in found],
@@ -84,6 +88,12 @@ def test_null_and_unknown_ids_and_no_rows(spark, ranks):
     assert byte_bpe.encode(documents(spark, []), ranks).collect() == []
 
 
+def test_gaps_in_the_ranks_and_broken_ids_decode_to_null():
+    decode = byte_bpe.Decoder({b"a": 0, b"bc": 2}).decode
+    assert decode(packed([2, 0, 2])) == b"bcabc"
+    assert {decode(packed([0, 1])), decode(packed([2**32 - 1])), decode(packed([0]) + b"\0")} == {None}
+
+
 def test_query_gives_the_digests_of_tiktoken(spark, expected_ids):
     expected = [
         (doc_id, len(ids := expected_ids(text)) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())

@@ -10,23 +10,27 @@ from __future__ import annotations
 import sys
 import unicodedata
 from base64 import b64decode
-from collections.abc import Callable, Mapping
-from functools import cache, cached_property, lru_cache
+from collections.abc import Mapping
+from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from tillhouse.llm.perfect_hash import PerfectHashTable
-from tillhouse.llm.token_ids import Memo, packed, unpacked
+from tillhouse.llm.token_ids import ID_BYTES, Memo, packed
 from tillhouse.llm.workers import with_computed
 
 # Contractions, then runs of letters, digits or other signs with the space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PAIRS = 1 << 16
+# Stands beyond both ends of a pre-token, and in the place of a part that has merged into the one before it.
+NO_PART = -1
+
+Merges = Mapping[int, Mapping[int, int]]
 
 
 def read_ranks(file: str | Path) -> dict[bytes, int]:
@@ -48,30 +52,56 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLI
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for: empty for null, and null if an id is unknown."""
-    tokens = rows.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    decoder = rows.sparkSession.sparkContext.broadcast(Decoder(ranks))
+    return with_computed(rows, ["token_ids"], lambda values: zip(map(decoder.value.decode, values)), "decoded binary")
+
+
+def round_trip(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The columns of ``encode`` and then ``decode`` in place of ``text``, from one Python worker per task.
+
+    Two steps take two workers, which swap roles from task to task, so that both must get to know every word.
+    """
+    coders = documents.sparkSession.sparkContext.broadcast((Encoder(ranks, pattern), Decoder(ranks)))
+
+    def there_and_back(texts: list[bytes]) -> list[tuple[bytes, bytes]]:
+        encoder, decoder = coders.value
+        return [(ids, decoder.decode(ids)) for ids in map(encoder.encode, texts)]
+
+    return with_computed(documents, ["text"], there_and_back, "token_ids binary, decoded binary", without=["text"])
 
-    def joined(ids: bytes) -> bytes | None:
+
+class Decoder:
+    """Decodes single values. Arrow lays the tokens that it takes end to end, and that is the text."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array(map(tokens.get, range(max(tokens, default=0) + 1)), pa.large_binary())
+
+    def decode(self, ids: bytes) -> bytes | None:
+        count, stray_bytes = divmod(len(ids), ID_BYTES)
         try:
-            return b"".join(map(tokens.value.__getitem__, unpacked(ids)))
-        except KeyError:
+            taken = self.tokens.take(pa.Array.from_buffers(pa.uint32(), count, [None, pa.py_buffer(ids)]))
+        except IndexError:
             return None
-
-    return with_computed(rows, ["token_ids"], lambda values: zip(map(joined, values)), "decoded binary")
+        if stray_bytes or taken.null_count:
+            return None
+        return taken.buffers()[-1][: taken.total_values_length].to_pybytes()
 
 
 class Encoder:
-    """Encodes single texts. Each copy remembers the pre-tokens and pairs that it met last."""
+    """Encodes single texts. Each copy remembers the pre-tokens that it met last."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
         self.vocabulary = PerfectHashTable(ranks)
+        self.merges = _merge_table(ranks)
         self.pattern = regex.compile(pattern)
         if self.pattern.groups:
             raise ValueError("the split pattern must have no capturing groups")
 
     def __getstate__(self) -> dict:
-        return {"vocabulary": self.vocabulary, "pattern": self.pattern}
+        return {"vocabulary": self.vocabulary, "merges": self.merges, "pattern": self.pattern}
 
     def encode(self, text: bytes) -> bytes:
         return self._memo.ids_of(self._pre_tokens(text.decode(errors="replace")))
@@ -85,13 +115,13 @@ class Encoder:
 
     @cached_property
     def _memo(self) -> Memo:
-        whole_rank = self.vocabulary.get
-        pair_rank = lru_cache(REMEMBERED_PAIRS)(whole_rank)
+        whole_rank, merges = self.vocabulary.get, self.merges
+        byte_ranks = [whole_rank(bytes([byte])) for byte in range(256)]
 
         def ids_of(pre_token: str) -> bytes:
             piece = pre_token.encode()
             rank = whole_rank(piece)
-            return packed(_merged(piece, pair_rank) if rank is None else [rank])
+            return packed(_merged([byte_ranks[byte] for byte in piece], merges) if rank is None else [rank])
 
         return Memo(ids_of)
 
@@ -103,27 +133,36 @@ def _newest_letters() -> frozenset[str]:
     return frozenset(letter for letter in letters if unicodedata.category(letter) == "Cn")
 
 
-def _merged(piece: bytes, rank_of: Callable[[bytes], int | None]) -> list[int]:
-    """The ranks of the parts that are left when no two neighbours form a token.
+def _merge_table(ranks: Mapping[bytes, int]) -> Merges:
+    """By the ranks of a left and a right token, the rank of the token that they form together."""
+    merges = {rank: {} for rank in (NO_PART, *ranks.values())}
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            if token[:cut] in ranks and token[cut:] in ranks:
+                merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
+    return merges
+
+
+def _merged(parts: list[int], merges: Merges) -> list[int]:
+    """Merge the ranks of a pre-token's bytes until no two neighbours form a token.
 
-    A part is named by its first byte. A heap entry is out of date once the bytes it covers are no longer two parts.
+    A part lies at the position of its first byte. A heap entry is a pair's rank and position in one number. It is out
+    of date if the parts there no longer form that rank.
     """
-    size = len(piece)
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+    size = len(parts)
+    pairs = [rank * size + at for at in range(size - 1) if (rank := merges[parts[at]].get(parts[at + 1])) is not None]
     heapify(pairs)
+    parts, following, preceding = [*parts, NO_PART], [*range(1, size + 1)], [*range(-1, size)]
     while pairs:
-        _, left, end = heappop(pairs)
+        merged, left = divmod(heappop(pairs), size)
         right = following[left]
-        if right >= end or following[right] != end:
+        if merges[parts[left]].get(parts[right]) != merged:
             continue
-        following[left], following[right], preceding[end] = end, size + 1, left
-        if left and (rank := rank_of(piece[preceding[left] : end])) is not None:
-            heappush(pairs, (rank, preceding[left], end))
-        if end < size and (rank := rank_of(piece[left : following[end]])) is not None:
-            heappush(pairs, (rank, left, following[end]))
-    ranks, start = [], 0
-    while start < size:
-        ranks.append(rank_of(piece[start : following[start]]))
-        start = following[start]
-    return ranks
+        before, after = preceding[left], following[right]
+        parts[left], parts[right] = merged, NO_PART
+        following[left], preceding[after] = after, left
+        if (rank := merges[parts[before]].get(merged)) is not None:
+            heappush(pairs, rank * size + before)
+        if (rank := merges[merged].get(parts[after])) is not None:
+            heappush(pairs, rank * size + left)
+    return [part for part in parts if part != NO_PART]

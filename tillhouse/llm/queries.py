@@ -99,8 +99,7 @@ def exact_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number and digest of each document's tokens, and the digest of what they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
-    return byte_bpe.decode(encoded.drop("text"), ranks).selectExpr(
+    return byte_bpe.round_trip(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks).selectExpr(
         "doc_id",
         f"length(token_ids) div {ID_BYTES} as n_tokens",
         "sha2(token_ids, 256) as ids_sha256",

@@ -36,10 +36,6 @@ def packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def unpacked(ids: bytes) -> tuple[int, ...]:
-    return struct.unpack(f"<{len(ids) // ID_BYTES}I", ids)
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
