@@ -109,6 +109,26 @@ def test_the_incremental_mart_leaves_alone_what_shows_no_change(spark, lake, tmp
     assert len({april_folder for _, april_folder in seen}) == 1
 
 
+def test_a_new_brand_moves_only_the_months_in_which_its_product_sold(spark, lake, tmp_path):
+    first, second = DAYS[:2]
+    brands = [(1, "Old", first), (2, "Other", first), (1, "New", second), (2, "Other", second)]
+    folder = write_extracts(
+        tmp_path / "source",
+        sales=[line(1, load_date=first), line(2, order_date=APRIL, product_key=2, load_date=first)],
+        product=[{"product_key": key, "brand": brand, "load_date": day} for key, brand, day in brands],
+        store=[{"store_key": 1, "load_date": first}],
+        date=[{**row, "load_date": first} for row in CALENDAR],
+    )
+    catch_up(Extracts(spark, folder), lake, INPUTS)
+    mart = IncrementalSalesMart(lake)
+    mart.refresh(first)
+    april_folder = mart.stored.latest().parts["0-4"]
+    mart.refresh(second)
+    shown = mart.read().select("month_number", "brand", "total_orders", "last_changed")
+    assert rows_of(shown) == [(3, "New", 1, second), (4, "Other", 1, first)]
+    assert mart.stored.latest().parts["0-4"] == april_folder
+
+
 def test_the_incremental_mart_recovers_from_a_load_that_was_merged_late(spark, lake, messy_dir):
     source, sales, missed = Extracts(spark, messy_dir), History(lake, SALES), DAYS[3]
     catch_up(source, lake, ["product", "store", "date"])

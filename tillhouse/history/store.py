@@ -222,7 +222,12 @@ class History:
 
     def copy_id(self, day: date) -> str | None:
         """What the load of ``day`` was named when it was applied."""
-        return self.stored.latest().notes.get("copies", {}).get(day.isoformat())
+        return self.copy_ids().get(day)
+
+    def copy_ids(self) -> dict[date, str | None]:
+        """The ``copy_id`` of every day that has been applied."""
+        edition = self.stored.latest()
+        return {day: edition.notes.get("copies", {}).get(day.isoformat()) for day in _applied(edition)}
 
     def holds(self, day: date, copy_id: str) -> bool:
         """Whether the day was applied, and not from another copy than this."""

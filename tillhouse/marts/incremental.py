@@ -59,10 +59,11 @@ class IncrementalSalesMart:
         """
         base = self.stored.latest()
         before = date.fromisoformat(base.notes["day"]) if base.number else date.min
-        still_stands = base.notes.get("loads") == self._loads_on(before)
+        applied = [history.copy_ids() for history in self.histories]
+        still_stands = base.notes.get("loads") == _loads_on(applied, before)
         if day < before or (day == before and still_stands):
             return
-        notes = {"day": day.isoformat(), "loads": self._loads_on(day)}
+        notes = {"day": day.isoformat(), "loads": _loads_on(applied, day)}
         if not base.number:
             rows = self._all_orders(day).selectExpr("*", f"{date_literal(day)} as last_changed", MONTH_PART)
             self.stored.replace_parts(base, [], rows.hint("rebalance", PART), **notes)
@@ -80,19 +81,13 @@ class IncrementalSalesMart:
     def read(self) -> DataFrame:
         return self.lake.spark.table(self.register())
 
-    def _loads_on(self, day: date) -> list[str]:
-        """The load at which each history stands on ``day``, with the copy that it was merged from."""
-        loads = (max((load for load in each.load_dates() if load <= day), default=date.min) for each in self.histories)
-        return [f"{load} {history.copy_id(load)}" for load, history in zip(loads, self.histories, strict=True)]
-
     def _changes(self, before: date, now: date) -> DataFrame:
         """An order is touched by a line that opened or closed, or by a dimension row that shows something else."""
         sales, dimensions = self._inputs(before, now)
         touched = [sales.where(f"valid_from > {date_literal(before)} or valid_to <= {date_literal(now)}")]
-        for (key, dimension), history in zip(dimensions.items(), self.histories[1:], strict=True):
-            if any(before < load <= now for load in history.load_dates()):
-                # Without such a row the sieve is empty, and adaptive execution skips this scan.
-                touched.append(touched_by(sales, dimension.where(f"{key}_before <> {key}_now"), [key]))
+        changed = {key: dimension.where(f"{key}_before <> {key}_now") for key, dimension in dimensions.items()}
+        counts = stacked(rows.select(F.lit(key).alias("key"), F.count("*")) for key, rows in changed.items())
+        touched += [touched_by(sales, changed[key], [key]) for key, count in counts.collect() if count]
         orders = stacked(lines.select("order_key") for lines in touched)
         return _movements(_weighted_lines(touched_by(sales, orders, ["order_key"]), dimensions, before, now))
 
@@ -126,6 +121,12 @@ class IncrementalSalesMart:
         }
 
 
+def _loads_on(applied: list[dict[date, str | None]], day: date) -> list[str]:
+    """The load at which each history stands on ``day``, with the copy that it was merged from."""
+    loads = (max((load for load in copies if load <= day), default=date.min) for copies in applied)
+    return [f"{load} {copies.get(load)}" for load, copies in zip(loads, applied, strict=True)]
+
+
 def _validity(before: date, now: date) -> dict[str, str]:
     return {"before": valid_on(date_literal(before)), "now": valid_on(date_literal(now))}
 
