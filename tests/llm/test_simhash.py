@@ -100,6 +100,13 @@ def test_odd_rows_match_brute_force(spark):
     assert_same_rows([(row.doc_id,) for row in kept], zip([None, 3, 10, 14, 15, 16, 17, 18, 30, 31]))
 
 
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_which_repeated_row_stays_does_not_depend_on_their_order(spark, sources):
+    given = small_frame(spark, [(1, "same", source) for source in sources], "doc_id bigint, text string, source string")
+    kept = drop_near_duplicates(given.selectExpr("*", "map('from', source) as notes"))
+    assert kept.collect() == [(1, "same", "a", {"from": "a"})]
+
+
 def test_dropping_shuffles_the_texts_once(spark, capsys):
     given = materialize(documents(spark, [(1, "a"), (2, "a")]))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillhouse.functions.sql import named
+from tillhouse.functions.sql import name_list, named
 from tillhouse.llm.documents import as_build_side, identity, spare_name
 from tillhouse.llm.gray_index import GrayIndex
 from tillhouse.llm.workers import ship_library, with_computed
@@ -60,11 +60,16 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = 4, max_dis
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep, with all its columns, exactly one row of each of ``near_duplicate_classes``: one with its smallest id."""
+    """Keep, with all its columns, exactly one row of each of ``near_duplicate_classes``: one with its smallest id.
+
+    Of several texts under that id, the one with the least hash stays. Of rows that agree in id and text, the one whose
+    other columns read least as text stays, so neither partitioning nor a retry changes the result.
+    """
     key, copy = spare_name(documents, "document"), spare_name(documents, "copy")
     classes = _classes(documents, shingle_words, max_distance)
     leaders = materialize(classes.where("document = leader").select(F.col("leader").alias(key)).distinct())
-    among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    rest = F.expr(f"string(struct({name_list(documents.drop('text').columns)}))")
+    among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(rest))
     once = documents.withColumn(key, identity()).withColumn(copy, among_repeats).where(F.col(copy) == 1)
     # A semi-join would be pushed below the window, and the two would then each shuffle the texts.
     return once.join(as_build_side(leaders), key).drop(key, copy)
