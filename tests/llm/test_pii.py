@@ -19,6 +19,7 @@ from tillhouse.llm.lstm_crf import LstmCrf
 from tillhouse.llm.pii_rules import KINDS, Span, rule_spans
 from tillhouse.llm.queries import pii_spans
 from tillhouse.llm.span_tagger import WINDOW, tagged_spans
+from tillhouse.storage.frames import small_frame
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -122,6 +123,20 @@ def test_the_tagger_adds_to_the_rules_on_odd_rows(spark, tagger):
     assert_same_rows(redacted, [(n, text, 0) for n, text in enumerate(ODD_TEXTS)] + changed)
 
 
+def test_a_further_kind_is_learned_from_labelled_spans(spark):
+    random, rows = Random(5), []
+    faulty = [None, ("pet", 0, 4), ("name", None, 4), ("name", -3, 400), ("name", 9, 2), ("name", 900, 999)]
+    for doc_id in range(300):
+        before, name = f"{prose(random, 12).capitalize()} Dr. ", prose(random, 2).title()
+        span = ("name", len(before), len(before) + len(name))
+        rows.append((doc_id, f"{before}{name} {prose(random, 3)}. {prose(random, 9).capitalize()}", [span, *faulty]))
+    columns = f"doc_id bigint, text string, spans {pii.SPANS}"
+    tagger = pii.fit_pii_tagger(small_frame(spark, [*rows[:200], (None, None, None)], columns), further_kinds=["name"])
+    found = dict(pii.redact_pii(small_frame(spark, rows[200:], columns), tagger).select("doc_id", "text").collect())
+    expected = {doc_id: f"{text[:start]}[NAME]{text[end:]}" for doc_id, text, ((_, start, end), *_) in rows[200:]}
+    assert len(found.items() & expected.items()) >= 0.95 * len(expected)
+
+
 def test_overlapping_spans_become_one_placeholder():
     text = "to a@10.0.0.1 now"
     assert len(rule_spans(text)) == 2 and pii.redacted(text, rule_spans(text)) == "to [EMAIL] now"

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import identity
 from tillhouse.llm.learning import bounded_sample
-from tillhouse.llm.lstm_crf import LstmCrf
-from tillhouse.llm.pii_rules import Span, digit_count, in_order, rule_spans
-from tillhouse.llm.span_tagger import Excerpt, excerpts_of, fit_tagger, tagged_spans
+from tillhouse.llm.pii_rules import KINDS, Span, digit_count, in_order, rule_spans
+from tillhouse.llm.span_tagger import MOST_KINDS, Excerpt, Tagger, excerpts_of, fit_tagger, tagged_spans
 from tillhouse.llm.workers import with_computed
 from tillhouse.storage.scratch import materialize
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
-# What a span of the tagger must hold to be believed.
+# What a span of the tagger must hold to be believed, if it is of one of the rules' kinds.
 PLAUSIBLE_DIGITS = {"ip": range(4, 13), "card": range(13, 20), "phone": range(10, 18)}
 PLAUSIBLE_SHAPES = {
     "email": re.compile(r"\S+ ?(?:@|[\[(]at[\])]) ?\S+\.\S+"),
@@ -28,19 +27,24 @@ PLAUSIBLE_SHAPES = {
 LONGEST_PLAUSIBLE = 254
 
 
-def fit_pii_tagger(labelled: DataFrame, sample_documents: int = 10_000) -> LstmCrf:
+def fit_pii_tagger(labelled: DataFrame, sample_documents: int = 10_000, further_kinds: Sequence[str] = ()) -> Tagger:
     """Train on at most ``sample_documents`` whose ``spans`` list the ``kind``, ``start`` and ``end`` of personal data.
 
-    Each gives up to six excerpts of under a hundred characters, and only those are gathered. Null spans mean none.
+    The tagger learns the kinds of the rules and any ``further_kinds``, such as names. Spans of other kinds, empty ones
+    and those that hold a null or start before the text are ignored, and a null list means none. Each document gives up
+    to six excerpts of under a hundred characters, and only those are gathered.
     """
+    kinds = tuple(dict.fromkeys([*KINDS, *further_kinds]))
+    if len(kinds) > MOST_KINDS:
+        raise ValueError(f"a tagger can tell at most {MOST_KINDS} kinds apart")
 
     def excerpts(texts: list[bytes], spans: list[list[dict] | None]) -> Iterator[tuple[list[Excerpt]]]:
         for text, its_spans in zip(texts, spans, strict=True):
-            yield (excerpts_of(text.decode(errors="replace"), _as_spans(its_spans)),)
+            yield (excerpts_of(text.decode(errors="replace"), _as_spans(its_spans, kinds), kinds),)
 
     sample = bounded_sample(labelled.select("doc_id", "text", "spans"), sample_documents, identity())
     cut = with_computed(sample, ["text", "spans"], excerpts, "cut array<struct<text: string, tags: binary>>", ["text"])
-    return fit_tagger(sorted(Excerpt(**row) for row in cut.selectExpr("inline(cut)").toArrow().to_pylist()))
+    return fit_tagger(sorted(Excerpt(**row) for row in cut.selectExpr("inline(cut)").toArrow().to_pylist()), kinds)
 
 
 def label_by_rules(documents: DataFrame, sample_documents: int = 10_000) -> DataFrame:
@@ -56,7 +60,7 @@ def label_by_rules(documents: DataFrame, sample_documents: int = 10_000) -> Data
     return materialize(with_computed(sample, ["text"], label, f"spans {SPANS}"))
 
 
-def find_pii(documents: DataFrame, tagger: LstmCrf) -> DataFrame:
+def find_pii(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Add the ``base_spans`` of the rules, and all ``spans``: those, and the tagger's that touch none of them.
 
     Both read every whole text. Spans count code points, end exclusive, and are ordered by start and then kind. A null
@@ -68,7 +72,7 @@ def find_pii(documents: DataFrame, tagger: LstmCrf) -> DataFrame:
     )
 
 
-def redact_pii(documents: DataFrame, tagger: LstmCrf) -> DataFrame:
+def redact_pii(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Replace in ``text`` each span that ``find_pii`` gives by its kind, as in ``[EMAIL]``, and add ``n_redacted``.
 
     Spans that overlap become one placeholder. A text without spans stays as it is, null too.
@@ -95,7 +99,7 @@ def redacted(text: str, spans: Sequence[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _found(tagger: LstmCrf, texts: list[str]) -> Iterator[tuple[list[Span], list[Span]]]:
+def _found(tagger: Tagger, texts: list[str]) -> Iterator[tuple[list[Span], list[Span]]]:
     for text, tagged in zip(texts, tagged_spans(tagger, texts), strict=True):
         base, taken = rule_spans(text), bytearray(len(text))
         for _, start, end in base:
@@ -106,11 +110,11 @@ def _found(tagger: LstmCrf, texts: list[str]) -> Iterator[tuple[list[Span], list
 
 def _is_plausible(text: str, span: Span) -> bool:
     """Whether a span could be a value of its kind at all, rather than a stretch of some longer word or number."""
-    value = text[span.start : span.end]
-    if len(value) > LONGEST_PLAUSIBLE or not PLAUSIBLE_SHAPES[span.kind].fullmatch(value):
+    value, shape = text[span.start : span.end], PLAUSIBLE_SHAPES.get(span.kind)
+    if shape and (len(value) > LONGEST_PLAUSIBLE or not shape.fullmatch(value)):
         return False
     neighbours = text[max(span.start - 1, 0) : span.start] + text[span.end : span.end + 1]
-    has_digits = span.kind == "email" or digit_count(value) in PLAUSIBLE_DIGITS[span.kind]
+    has_digits = span.kind not in PLAUSIBLE_DIGITS or digit_count(value) in PLAUSIBLE_DIGITS[span.kind]
     return has_digits and not any(map(str.isalnum, neighbours))
 
 
@@ -118,5 +122,6 @@ def _decoded(texts: list[bytes]) -> list[str]:
     return [text.decode(errors="replace") for text in texts]
 
 
-def _as_spans(rows: list[dict] | None) -> list[Span]:
-    return [Span(row["kind"], row["start"], row["end"]) for row in rows or [] if row and None not in row.values()]
+def _as_spans(rows: list[dict] | None, kinds: Sequence[str]) -> list[Span]:
+    spans = (Span(row["kind"], row["start"], row["end"]) for row in rows or [] if row)
+    return [span for span in spans if None not in span and span.kind in kinds and 0 <= span.start < span.end]

@@ -42,7 +42,8 @@ def rule_spans(text: str, check_cards: bool = True) -> list[Span]:
 
 
 def in_order(spans: Iterable[Span]) -> list[Span]:
-    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
+    """By start, and then as ``KINDS`` lists them, with any other kind last."""
+    return sorted(spans, key=lambda span: (span.start, (*KINDS, span.kind).index(span.kind)))
 
 
 def digit_count(text: str) -> int:

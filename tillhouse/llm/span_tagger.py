@@ -14,8 +14,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tillhouse.llm.lstm_crf import LstmCrf
 from tillhouse.llm.pii_rules import DIGIT, KINDS, Span
 
-# Tag 0 is outside any span. Kind number k begins with tag 2k + 1 and goes on with tag 2k + 2.
-TAGS = 2 * len(KINDS) + 1
+# Tag 0 is outside any span. Kind number k begins with tag 2k + 1 and goes on with tag 2k + 2. A tag is one byte.
+MOST_KINDS = 127
 # ASCII characters stand for themselves, all digits for 0, and everything else for one further symbol.
 SYMBOL_OF = np.array([ord("0") if chr(point).isdigit() else point for point in range(129)], np.uint8)
 
@@ -58,7 +58,14 @@ class Excerpt(NamedTuple):
     tags: bytes
 
 
-def tagged_spans(model: LstmCrf, texts: Sequence[str]) -> list[list[Span]]:
+class Tagger(NamedTuple):
+    """A ``network``, and the ``kinds`` of span that its tags stand for."""
+
+    network: LstmCrf
+    kinds: Sequence[str]
+
+
+def tagged_spans(tagger: Tagger, texts: Sequence[str]) -> list[list[Span]]:
     """The spans of each whole text.
 
     A text gets a margin of blanks and is cut into overlapping windows, each of which is decoded on its own. Every
@@ -71,15 +78,15 @@ def tagged_spans(model: LstmCrf, texts: Sequence[str]) -> list[list[Span]]:
     firsts = np.arange(0, origins[-1], stride)
     windows = sliding_window_view(line, WINDOW)[firsts + 2 * MARGIN * np.searchsorted(origins[1:], firsts, "right")]
     batches = np.array_split(windows, -(-len(windows) // WINDOWS_PER_BATCH))
-    tags = np.concatenate([model.decode(batch.T)[MARGIN:-MARGIN].T.ravel() for batch in batches])
-    return [list(_spans_of(tags[origin : origin + len(text)])) for origin, text in zip(origins, texts)]
+    tags = np.concatenate([tagger.network.decode(batch.T)[MARGIN:-MARGIN].T.ravel() for batch in batches])
+    return [list(_spans_of(tags[origin : origin + len(text)], tagger.kinds)) for origin, text in zip(origins, texts)]
 
 
-def excerpts_of(text: str, spans: Sequence[Span]) -> list[Excerpt]:
+def excerpts_of(text: str, spans: Sequence[Span], kinds: Sequence[str]) -> list[Excerpt]:
     """What a labelled text gives to learn from: the surroundings of a few spans, of a digit and of any place."""
     random, tags = Random(crc32(text.encode())), bytearray(len(text))
     for span in spans:
-        tags[span.start : span.end] = _tags(span.kind, len(text[span.start : span.end]))
+        tags[span.start : span.end] = _tags(kinds.index(span.kind), len(text[span.start : span.end]))
     centres = [(span.start + span.end) // 2 for span in random.sample(spans, min(len(spans), SPANS_PER_DOCUMENT))]
     centres.append(random.randint(0, len(text)))
     if digit := DIGIT.search(text, centres[-1]) or DIGIT.search(text):
@@ -88,19 +95,21 @@ def excerpts_of(text: str, spans: Sequence[Span]) -> list[Excerpt]:
     return [Excerpt(text[start : start + EXCERPT], bytes(tags[start : start + EXCERPT])) for start in starts]
 
 
-def fit_tagger(excerpts: Sequence[Excerpt], seed: int = 0) -> LstmCrf:
+def fit_tagger(excerpts: Sequence[Excerpt], kinds: Sequence[str], seed: int = 0) -> Tagger:
     """Train on a mix of excerpts with spans, with other digits, and with a value or a harmless number put in.
 
-    If no excerpt holds a span, the model learns to find none.
+    ``kinds`` begin with those of the rules. Values of further kinds are only shown where they were found, as it may be
+    the words around them that tell what they are. If no excerpt holds a span, the model learns to find none.
     """
     random = Random(seed)
     plain = [excerpt for excerpt in excerpts if not any(excerpt.tags)] or [Excerpt("", b"")]
     tagged = [excerpt for excerpt in excerpts if any(excerpt.tags)]
     numeric = [excerpt for excerpt in plain if DIGIT.search(excerpt.text)]
+    further = [excerpt for excerpt in tagged if max(excerpt.tags) > 2 * len(KINDS)]
     values: dict[str, list[str]] = {}
     for excerpt in tagged:
-        for span in _spans_of(np.frombuffer(excerpt.tags, np.uint8)):
-            if excerpt.tags[span.start] % 2 and span.end < EXCERPT:
+        for span in _spans_of(np.frombuffer(excerpt.tags, np.uint8), kinds):
+            if span.kind in KINDS and excerpt.tags[span.start] % 2 and span.end < EXCERPT:
                 values.setdefault(span.kind, []).append(excerpt.text[span.start : span.end])
 
     def with_value() -> Excerpt:
@@ -109,7 +118,7 @@ def fit_tagger(excerpts: Sequence[Excerpt], seed: int = 0) -> LstmCrf:
         if kind == "email" and random.random() < 0.5:
             value = _address_from(random.choice(plain).text, random)
         value = random.choice([str, *RESPELLINGS[kind]])(value)
-        return _inserted(random.choice(plain), Excerpt(value, _tags(kind, len(value))), random)
+        return _inserted(random.choice(plain), Excerpt(value, _tags(kinds.index(kind), len(value))), random)
 
     def with_harmless_number() -> Excerpt:
         number = re.sub("x", lambda _: random.choice("0123456789abcdef"), random.choice(HARMLESS_SHAPES))
@@ -117,6 +126,7 @@ def fit_tagger(excerpts: Sequence[Excerpt], seed: int = 0) -> LstmCrf:
 
     makers = [with_harmless_number, with_harmless_number, lambda: random.choice(numeric or plain)]
     makers += [lambda: random.choice(tagged or plain), *([with_value] * 4 if values else [])]
+    makers += [lambda: random.choice(further)] * 4 if further else []
 
     def next_batch() -> tuple[np.ndarray, np.ndarray]:
         batch = [random.choice(makers)() for _ in range(EXCERPTS_PER_BATCH)]
@@ -125,26 +135,26 @@ def fit_tagger(excerpts: Sequence[Excerpt], seed: int = 0) -> LstmCrf:
         return symbols.reshape(-1, EXCERPT).T, tags.reshape(-1, EXCERPT).T
 
     families = np.array([ord("a") if chr(symbol).isalpha() else symbol for symbol in SYMBOL_OF], int)
-    model = LstmCrf.untrained(families, TAGS, np.random.default_rng(seed))
-    model.fit(next_batch, TRAINING_STEPS if tagged else TRAINING_STEPS // 10)
-    return model
+    network = LstmCrf.untrained(families, 2 * len(kinds) + 1, np.random.default_rng(seed))
+    network.fit(next_batch, TRAINING_STEPS if tagged else TRAINING_STEPS // 10)
+    return Tagger(network, kinds)
 
 
 def _symbols(text: str) -> np.ndarray:
     return SYMBOL_OF.take(np.frombuffer(text.encode("utf-32-le"), np.int32), mode="clip")
 
 
-def _tags(kind: str, length: int) -> bytes:
-    begin = 2 * KINDS.index(kind) + 1
+def _tags(kind_number: int, length: int) -> bytes:
+    begin = 2 * kind_number + 1
     return bytes([begin, *[begin + 1] * (length - 1)])[:length]
 
 
-def _spans_of(tags: np.ndarray) -> Iterator[Span]:
+def _spans_of(tags: np.ndarray, kinds: Sequence[str]) -> Iterator[Span]:
     """Runs of tagged characters, parted where a span begins. Where windows disagree on the kind, most tags win."""
     inside = np.flatnonzero(tags)
     if len(inside):
         for run in np.split(inside, np.flatnonzero((np.diff(inside) > 1) | (tags[inside[1:]] % 2 == 1)) + 1):
-            yield Span(KINDS[np.bincount((tags[run] - 1) // 2).argmax()], int(run[0]), int(run[-1]) + 1)
+            yield Span(kinds[np.bincount((tags[run] - 1) // 2).argmax()], int(run[0]), int(run[-1]) + 1)
 
 
 def _address_from(text: str, random: Random) -> str:
