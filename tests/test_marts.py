@@ -9,14 +9,17 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import DAYS, ask, assert_same_rows, failing, frame, rows_of, write_extracts
+from tests.support import DAYS, ask, assert_same_rows, failing, frame, rows_of, work_done, write_extracts
 from tillhouse.history.snapshots import catch_up
 from tillhouse.history.store import History
+from tillhouse.marts import definitions
 from tillhouse.marts.definitions import SALES_GRAIN, customer_segmentation, delivery_logistics, sales_performance
 from tillhouse.marts.incremental import INPUTS, IncrementalSalesMart, mart_sales_incremental_refresh
 from tillhouse.marts.publish import DELIVERY_MART, MARTS, build_marts, mart_publish_preview, read_mart, rebuild_mart
 from tillhouse.marts.star_export import RowCountError, export_wide_sales
+from tillhouse.operators import grouping
 from tillhouse.sources.extracts import Extracts
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.versioned import VersionedTable
 from tillhouse.tables import CUSTOMER, DATE, PRODUCT, SALES, STORE
 
@@ -61,6 +64,34 @@ def test_products_with_one_label_merge_and_a_repeated_date_counts_twice(spark):
     assert [row[-6:] for row in rows_of(mart)] == [(1, 2, 20, 6, 4, 20), (1, 2, 0, 12, -12, None)]
 
 
+def sales_mart(spark, sales):
+    """The dimensions come from files, so that they are known to be small."""
+    products, stores = frame(spark, PRODUCT, [{"product_key": 1}]), frame(spark, STORE, [{"store_key": 1}])
+    return sales_performance(sales, *map(materialize, (products, stores, frame(spark, DATE, CALENDAR))))
+
+
+def test_many_evenly_spread_lines_are_shuffled_once(spark):
+    count = 200_000
+    # Spark would fold a literal store key out of the grouping, which it can't do with a stored one.
+    values = line("id", order_date=f"'{MARCH}'", store_key="least(id + 1, 1)", currency_code="id % 100000")
+    columns = (f"cast({values.get(name, 'null')} as {kind}) as {name}" for name, kind in SALES.columns.items())
+    with work_done(spark) as work:
+        mart = sales_mart(spark, spark.range(count, numPartitions=4).selectExpr(*columns))
+        totals = rows_of(mart.groupBy(mart.columns[-6:]).count())
+    assert totals == [(2, 2, 20, 12, 8, 40, count // 2)] and work["shuffled"] < 1.1 * count
+
+
+def test_one_shuffle_gives_the_same_totals_as_two(spark, monkeypatch):
+    extreme = [line(1, number, net_price=Decimal("9e14"), quantity=7) for number in (1, 2)]
+    gaps = [line(2, unit_cost=None), line(3, quantity=None), line(4, order_date=APRIL, net_price=None)]
+    sales = frame(spark, SALES, extreme + gaps)
+    expected = sales_mart(spark, sales)
+    monkeypatch.setattr(definitions, "MIN_GATHERED_BYTES", 0)
+    monkeypatch.setattr(grouping, "MOST_FAIR_SHARES", 1000)
+    found = sales_mart(spark, sales)
+    assert found.dtypes == expected.dtypes and rows_of(found) == rows_of(expected)
+
+
 def test_a_stopped_rebuild_leaves_the_previous_mart_readable(spark, lake, messy_dir, monkeypatch):
     before = rows_of(*build_marts(Extracts(spark, messy_dir), lake, [DELIVERY_MART]))
     broken = MARTS[DELIVERY_MART]._replace(build=lambda *inputs: failing(delivery_logistics(*inputs)))

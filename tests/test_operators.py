@@ -15,6 +15,7 @@ from tillhouse.functions.text import folded, typo_forms
 from tillhouse.operators import joins
 from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.components import components, shared_value_links
+from tillhouse.operators.grouping import gathered_if_even
 from tillhouse.operators.novelty import span_of, unseen_rows
 from tillhouse.operators.ordering import with_ranks, with_running_total
 from tillhouse.operators.screening import accepted_rows, rejected_rows, rows_with_keys
@@ -147,6 +148,25 @@ def test_quotients_are_rounded_once_and_away_from_zero(spark):
     assert [row[0] for row in rows.selectExpr(rounded_quotient("above", "below", 2)).collect()] == [*expected, None]
 
 
+@pytest.mark.parametrize("places", [1, 2, 4])
+def test_quotients_are_exact_on_both_sides_of_the_integer_range(spark, places):
+    edge, unit = Decimal(10) ** (13 - places), Decimal("0.0001")
+    amounts = [sign * size for size in (unit, Decimal(8), Decimal(3), edge - unit, edge, 10 * edge) for sign in (1, -1)]
+    pairs = [(above, below) for above in amounts for below in amounts]
+    rows = small_frame(spark, pairs, "above decimal(38,4), below decimal(38,4)")
+    exact = Context(prec=60, rounding=ROUND_HALF_UP)
+    expected = [exact.quantize(exact.divide(*pair), Decimal(10) ** -places) for pair in pairs]
+    assert [row[0] for row in rows.selectExpr(rounded_quotient("above", "below", places)).collect()] == expected
+
+
+def test_rows_are_gathered_by_key_only_if_no_key_is_busy(spark, large_cluster):
+    def gathered(key: str):
+        return gathered_if_even(spark.range(9000, numPartitions=10).selectExpr(f"{key} as key"), ["key"])
+
+    assert len(set(gathered("id % 3000").selectExpr("key", "spark_partition_id()").collect())) == 3000
+    assert largest_task_share(gathered("if(id % 3 = 0, null, id)")) == 0.1
+
+
 def test_text_helpers(spark):
     # Made-up names, in composed and decomposed Unicode.
     spellings = ["Zoë O'Neil", "ZOË ONEIL ", "zoe-o\\neil"]

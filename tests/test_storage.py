@@ -9,10 +9,16 @@ from pyspark.errors import PySparkException
 
 from tests.support import failing, rows_of
 from tillhouse.session import in_parallel
+from tillhouse.storage.frames import same_rows
 from tillhouse.storage.scratch import SHARED_FOLDER_SETTING, materialize
 from tillhouse.storage.versioned import PART, VersionedTable, leftovers
 
 
+def test_copies_of_different_lengths_are_told_apart_without_reading_their_values(spark):
+    shorter, longer = (spark.range(rows).selectExpr("id div (id - id) as unreadable") for rows in (2, 3))
+    assert not same_rows(shorter, longer)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, lake):
     table = VersionedTable(lake.root / "numbers")
     table.replace(spark.range(2))

@@ -12,6 +12,11 @@ def money(amount: str) -> str:
     return f"cast({amount} as decimal(38,4))"
 
 
+def in_units(amount: str) -> str:
+    """An amount as a whole number of ten-thousandths. These are as exact as decimals, and much faster to work with."""
+    return f"bigint({money(amount)} * 10000)"
+
+
 def total(amount: str) -> str:
     """The sum of the known amounts; null if there is none."""
     return money(f"sum({amount})")
@@ -31,9 +36,13 @@ def rounded_quotient(dividend: str, divisor: str, places: int, precision: int =
 
     Dividing wide decimals already rounds to six places, and rounding that again turns 0.004999996 into
     0.01. Taking off the remainder first cuts the quotient one place further instead, which is harmless.
+    Amounts that are small enough are cut by an integer division of their units.
     """
     shift = 10 ** (places + 1)
     above = f"({money(dividend)} * {shift})"
     below = f"nullif({money(divisor)}, 0)"
     cut = f"({above} - {above} % {below}) / {below} / {shift}"
-    return f"cast(round({cut}, {places}) as decimal({precision},{places}))"
+    fits = " and ".join(f"abs({money(amount)}) < {10 ** (13 - places)}" for amount in (dividend, divisor))
+    whole_cut = f"({in_units(dividend)} * {shift} div nullif({in_units(divisor)}, 0)) * 1e-{places + 1}BD"
+    quick, wide = (f"cast(round({each}, {places}) as decimal({precision},{places}))" for each in (whole_cut, cut))
+    return f"if({fits}, {quick}, {wide})"

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.dates import DELIVERY_DAYS, IS_LATE
 from tillhouse.functions.money import COST, MARGIN, REVENUE, rounded_quotient, total
 from tillhouse.functions.sql import name_list, named
-from tillhouse.operators.joins import star_join
+from tillhouse.operators.grouping import gathered_if_even
+from tillhouse.operators.joins import estimated_bytes, fits_broadcast, star_join
 from tillhouse.operators.ordering import with_ranks
 from tillhouse.storage.scratch import materialize
 from tillhouse.tables import LINE_KEY
 
 TOP_SEGMENT = "Top 10%"
 STANDARD_SEGMENT = "Standard"
+# Below this, a second shuffle of the lines costs less than finding out whether one will do.
+MIN_GATHERED_BYTES = 8 * 2**20
 
 MONTH = ("calendar_year", "month_name", "month_number")
 STORE_LABEL = ("store_key", "store_code", "country_name")
@@ -84,16 +87,15 @@ def delivery_logistics(sales: DataFrame, stores: DataFrame, calendar: DataFrame)
 def sales_performance(sales: DataFrame, products: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per order month, store, product label and currency. Products with the same label merge.
 
-    Lines are grouped by a number that stands for the label, which keeps long names out of both shuffles.
+    Lines are grouped by a number that stands for the label, which keeps long names out of the shuffles.
     """
     label_key = f"min(product_key) over (partition by {name_list(PRODUCT_LABEL)}) as label_key"
     labelled = products.selectExpr("product_key", *PRODUCT_LABEL, label_key)
-    lines = star_join(
-        sales,
-        {"product_key": labelled.select("product_key", "label_key"), "order_date": order_months(calendar)},
-        LINE_KEY,
-    )
+    dimensions = {"product_key": labelled.select("product_key", "label_key"), "order_date": order_months(calendar)}
+    lines = star_join(sales, dimensions, LINE_KEY)
     group = (*MONTH, "store_key", "label_key", "currency_code")
+    if estimated_bytes(sales) >= MIN_GATHERED_BYTES and all(map(fits_broadcast, dimensions.values())):
+        lines = gathered_if_even(lines, group)
     names = {
         "label_key": labelled.where("product_key = label_key").drop("product_key"),
         "store_key": stores.select(*STORE_LABEL),
