@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import DAYS, ask, assert_same_rows, failing, frame, rows_of, settings
+from tests.support import DAYS, ask, assert_same_rows, failing, frame, rows_of, settings, work_done
 from tillhouse.bronze.copies import Bronze
 from tillhouse.history import store
 from tillhouse.history.audit import audit_versions
@@ -18,6 +18,7 @@ from tillhouse.history.upsert import LatestRows
 from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.buckets import WORK_DATABASE
 from tillhouse.storage.frames import small_frame
+from tillhouse.storage.scratch import materialize
 from tillhouse.tables import CUSTOMER, ORDERS, PRODUCT, SALES, STORE, MissingColumnsError, SourceTable
 
 PEOPLE = SourceTable("people", {"id": "bigint", "city": "string", "age": "int"}, key=("id",), tracked=("city",))
@@ -139,6 +140,38 @@ def test_buckets_change_nothing_even_if_their_number_does(spark, lake, messy_dir
     assert not spark.catalog.listTables(lake.prefix + WORK_DATABASE)
 
 
+def test_a_large_merge_shuffles_no_values_of_unchanged_rows(spark, lake):
+    history, count, city_bytes = History(lake, PEOPLE), 30_000, 128
+    for day, city in [(FIRST, "id"), (SECOND, "if(id % 100 = 1, -id, id)")]:
+        load = materialize(spark.range(count).selectExpr("id", f"sha2(string({city}), 512) as city", "30 as age"))
+        with work_done(spark) as work:
+            history.apply(load, day)
+        assert work["shuffled_bytes"] < count * city_bytes / 2
+    assert rows_of(history.open_versions().select(load.columns)) == rows_of(load)
+    spans = history.versions().groupBy("valid_from", "valid_to").count()
+    assert rows_of(spans) == [(FIRST, None, 29_700), (FIRST, SECOND, 300), (SECOND, None, 300)]
+
+
+def test_merging_only_the_keys_that_differ_gives_the_same_history(spark, lake, monkeypatch):
+    columns = {"id": "bigint", "home": "string", "work": "string", "age": "int"}
+    steady = [(key, "A", None, 30) for key in range(100, 200)]
+    first = [(key, "A", None, 30) for key in [*range(1, 9), 1, None]] + [(8, "B", None, 30)]
+    changed = [(1, None, "A", 30), (2, "A", None, 31), (3, "a", None, 30), (8, "A", None, 30), (None, "C", None, 1)]
+    repeated = [(key, "A", None, 30) for key in (4, 4, 4, 9, 9)]
+    conflicting = [(5, "A", None, 30), (5, "A", None, 31), (6, "A", None, 30), *[(6, "B", None, 30)] * 2]
+    loads = [(FIRST, first), (SECOND, changed + repeated + conflicting), (SECOND, changed), (THIRD, changed[:4])]
+
+    def merged(name: str) -> list[list[tuple]]:
+        history = History(lake, SourceTable(name, columns, key=("id",), tracked=("home", "work")))
+        for number, (day, rows) in enumerate(loads):
+            history.apply(small_frame(spark, steady + rows, history.table.ddl), day, f"copy {number}")
+        return [rows_of(rows) for rows in (history.versions(), history.quarantine(), spark.table(history.register()))]
+
+    expected = merged("whole")
+    monkeypatch.setattr(store, "MIN_SIFTED_BYTES", 0)
+    assert merged("sifted") == expected
+
+
 @pytest.mark.parametrize("late_day", DAYS, ids=str)
 def test_a_late_load_is_merged_as_if_it_had_come_in_time(spark, lake, messy_dir, late_day):
     source, history = Extracts(spark, messy_dir), History(lake, CUSTOMER)
