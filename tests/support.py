@@ -89,7 +89,7 @@ def largest_task_share(rows: DataFrame) -> float:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """When the block ends, the rows that its jobs have ``shuffled`` and ``written``, and the ``shuffled_bytes``."""
+    """When the block ends, the rows ``read``, ``shuffled`` and ``written`` by its jobs, and the ``shuffled_bytes``."""
     context, group, work = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -101,7 +101,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
         work.update(shuffled=metrics.shuffleWriteRecords(), written=metrics.outputRecords())
-        work.update(shuffled_bytes=metrics.shuffleWriteBytes())
+        work.update(shuffled_bytes=metrics.shuffleWriteBytes(), read=metrics.inputRecords())
 
 
 def duck(folder: str, loads: str = "true") -> duckdb.DuckDBPyConnection:

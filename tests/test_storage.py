@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import failing, rows_of
+from tests.support import assert_same_rows, failing, rows_of, work_done
 from tillhouse.session import in_parallel
-from tillhouse.storage.frames import same_rows
+from tillhouse.storage.frames import same_rows, small_frame
 from tillhouse.storage.scratch import SHARED_FOLDER_SETTING, materialize
 from tillhouse.storage.versioned import PART, VersionedTable, leftovers
 
@@ -19,6 +19,29 @@ def test_copies_of_different_lengths_are_told_apart_without_reading_their_values
     assert not same_rows(shorter, longer)
 
 
+@pytest.mark.parametrize(("length", "passes"), [(1000, 3), (1001, 1)])
+def test_replacing_a_folder_needs_no_scan_to_count_the_new_rows(spark, lake, length, passes):
+    lake.root.replace("copy", spark.range(1000))
+    rows = materialize(spark.range(length))
+    with work_done(spark) as work:
+        lake.root.replace("copy", rows)
+    assert work["read"] == length + passes * 1000
+
+
+def test_a_folder_is_replaced_exactly_when_its_rows_differ(spark, lake):
+    odd = [(None, None, None), ("a", None, float("nan")), ("a", None, float("nan"))]
+    states = [odd, [*odd[:2], odd[0]], [*odd[:2], (None, "a", float("nan"))], odd, odd[:2], [], odd[:1]]
+    copy, files = lake.root / "copy", None
+    for state in states:
+        lake.root.replace("copy", small_frame(spark, state, "home string, work string, weight double"))
+        assert copy.data_files() != files
+        files = copy.data_files()
+        lake.root.replace("copy", small_frame(spark, state[::-1], "home string, work string, weight double"))
+        lake.root.replace("copy", spark.read.parquet(copy.path).repartition(2))
+        assert copy.data_files() == files
+        assert_same_rows(spark.read.parquet(copy.path).collect(), state)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, lake):
     table = VersionedTable(lake.root / "numbers")
     table.replace(spark.range(2))
