@@ -172,6 +172,36 @@ def test_merging_only_the_keys_that_differ_gives_the_same_history(spark, lake, m
     assert merged("sifted") == expected
 
 
+def test_a_large_merge_needs_no_pass_for_counting_or_for_the_quarantine(spark, lake, people, monkeypatch):
+    monkeypatch.setattr(store, "MIN_SIFTED_BYTES", 0)
+    history, count = History(lake, PEOPLE), 10_000
+    rejected = [(None, None, None), (None, None, None), (-1, "A", 1), (-1, "A", 1), (-1, None, 1)]
+    load = materialize(people(*rejected).union(spark.range(count).selectExpr("id", "'A'", "30")).coalesce(1))
+    for day, passes in [(FIRST, 3), (SECOND, 5)]:
+        with work_done(spark) as work:
+            history.apply(load, day)
+        assert work["read"] < (passes + 0.5) * count
+    assert history.versions().count() == count
+    assert_same_rows(history.quarantine().collect(), [(*row, day) for row in rejected for day in (FIRST, SECOND)])
+
+
+def test_sifting_copes_with_empty_loads_and_partly_null_keys(spark, lake, monkeypatch):
+    columns = {"id": "bigint", "line": "int", "city": "string"}
+    steady = [(key, 1, None) for key in range(50)]
+    keyless = [(1, None, "A"), (None, 1, "A"), (None, 1, "B"), *[(None, None, None)] * 3]
+    loads = [[], steady + keyless, steady, steady + keyless + steady[:1] * 200, []]
+
+    def merged(name: str) -> list[list[tuple]]:
+        history = History(lake, SourceTable(name, columns, key=("id", "line")))
+        for day, rows in zip(DAYS, loads, strict=True):
+            history.apply(small_frame(spark, rows, history.table.ddl), day)
+        return [rows_of(history.versions()), rows_of(history.quarantine())]
+
+    expected = merged("whole")
+    monkeypatch.setattr(store, "MIN_SIFTED_BYTES", 0)
+    assert merged("sifted") == expected
+
+
 @pytest.mark.parametrize("late_day", DAYS, ids=str)
 def test_a_late_load_is_merged_as_if_it_had_come_in_time(spark, lake, messy_dir, late_day):
     source, history = Extracts(spark, messy_dir), History(lake, CUSTOMER)

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from tests.support import assert_same_rows, failing, rows_of, work_done
 from tillhouse.session import in_parallel
 from tillhouse.storage.frames import same_rows, small_frame
-from tillhouse.storage.scratch import SHARED_FOLDER_SETTING, materialize
+from tillhouse.storage.scratch import SHARED_FOLDER_SETTING, computed_once, materialize
 from tillhouse.storage.versioned import PART, VersionedTable, leftovers
 
 
@@ -95,6 +95,14 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(f"/{Path(shared).name}/" in file for file in rows.inputFiles())
 
 
+def test_rows_computed_once_keep_their_partitions_and_are_released_after_a_failure(spark):
+    with pytest.raises(InterruptedError), computed_once(spark.range(90, numPartitions=30)) as rows:
+        assert rows.storageLevel.useDisk and not rows.storageLevel.useMemory
+        assert rows.selectExpr("spark_partition_id()").distinct().count() == 30
+        raise InterruptedError
+    assert not rows.storageLevel.useDisk
+
+
 def test_a_managed_table_is_never_repointed(spark, lake):
     lake.create_database("sales")
     spark.range(3).write.saveAsTable(lake.table_name("sales", "kept"))
