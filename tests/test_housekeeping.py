@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import DAYS, assert_same_rows, frame, rows_of
+from tests.support import DAYS, assert_same_rows, frame, rows_of, work_done
 from tillhouse.bronze import archive
 from tillhouse.bronze.archive import Archive, ArchiveMismatchError
 from tillhouse.bronze.copies import Bronze
@@ -107,6 +107,47 @@ def test_a_lasting_copy_is_listed_for_removal_only_once_the_archive_restores_it(
     assert "42" in run("restore", "--name", "store", "--run-date", FIRST)
 
 
+def test_all_expired_loads_are_verified_in_one_pass_over_the_archive(spark, lake):
+    for day in DAYS[:4]:
+        Bronze(lake).write("items", day, spark.range(1000))
+    with work_done(spark) as work:
+        expired = Archive(Bronze(lake), "items").take_expired(retention_days=0)
+    assert len(expired) == 3 and work["read"] == 2 * 3 * 1000 + 1000
+
+
+def test_an_archive_that_mixes_up_two_days_is_not_published(spark, lake, monkeypatch):
+    for number, day in enumerate(DAYS[:3]):
+        Bronze(lake).write("items", day, spark.range(number, number + 2))
+    merged, swap = archive._merged, f"(day, times) -> if(day = date'{FIRST}', date'{SECOND}', date'{FIRST}')"
+    swapped = f"transform_keys({archive.TIMES}, {swap}) as {archive.TIMES}"
+    monkeypatch.setattr(archive, "_merged", lambda *inputs: merged(*inputs).selectExpr("id", swapped))
+    with pytest.raises(ArchiveMismatchError):
+        Archive(Bronze(lake), "items").take_expired(retention_days=0)
+    assert Archive(Bronze(lake), "items").load_dates() == []
+
+
+def test_a_backlog_of_odd_loads_comes_back_exactly_even_after_one_is_replaced(spark, lake):
+    bronze, odd = Bronze(lake), [(None, None), (None, None), (1, "a"), (1, "A")]
+    loads = [
+        small_frame(spark, odd, "id int, label string"),
+        small_frame(spark, odd * 2, "id bigint, label string"),
+        small_frame(spark, [], "id int, label string"),
+        small_frame(spark, [(*row, 0.5) for row in odd], "id int, label string, weight double"),
+    ]
+    for day, rows in zip(DAYS, [*loads, loads[0]], strict=True):
+        bronze.write("items", day, rows)
+    stored = Archive(bronze, "items")
+    stored.take_expired(retention_days=0)
+    loads[0] = small_frame(spark, [odd[0], (2, None)], "id int, label string")
+    bronze.write("items", FIRST, loads[0])
+    stored.take_expired(retention_days=0)
+
+    assert stored.stored.read().count() == 7
+    for day, rows in zip(stored.load_dates(), loads, strict=True):
+        assert stored.restore(day).dtypes == rows.dtypes
+        assert_same_rows(stored.restore(day).collect(), rows.collect())
+
+
 def append_three_times(table: Folder) -> list[tuple]:
     """The folders 'a b+c' and null get a file from every append, and 'once' only from the first."""
     for number in range(3):

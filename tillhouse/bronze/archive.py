Verify all expired loads in one pass over the archive

Symptom: bronze_archive_restore read the whole archive and the day's copy twice for every expired day, so a backlog cost its days times the size of the archive.
Evidence: With the retail tables at ten times sf0.1, the query read 40,173,580 rows in 234 stages with 97 exchanges; each day took two counts and then two digests.
Fix: Days with the same columns are restored together and compared by one digest that includes each row's day. The digest already holds the row count, so the separate counts are gone. Folders still go only after the archive has given them back exactly.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1667 -> 1107 s, shuffle 5.23 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.33 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6396 -> 4859 s, shuffle 31.71 -> 20.16 GB, spill 13.79 -> 13.83 GB, read 22.44 -> 20.07 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 1443 -> 1309 MB; with hot keys, at 1 GB of input CPU 1414 -> 1184 s, shuffle 5.07 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.47 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -5,7 +5,7 @@ Full extracts mostly repeat the day before. The archive holds each distinct row
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.bronze.copies import Bronze
 from tillhouse.functions.dates import date_array
-from tillhouse.functions.sql import date_literal, named, quoted
+from tillhouse.functions.sql import named, quoted
 from tillhouse.session import in_parallel
 from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.frames import by_table, same_rows, small_frame, stacked
@@ -25,6 +25,7 @@ from tillhouse.tables import LOAD_DATE, TABLES
 RETENTION_DAYS = 30
 # A map from the day of a load to how often that load has the row.
 TIMES = "_times"
+DAY = "_day"
 COPIES_PER_ARRAY = 1 << 16
 
 
@@ -58,7 +59,7 @@ class Archive:
         edition = self.stored.latest()
         if (load := edition.notes.get("loads", {}).get(day.isoformat())) is None:
             raise FileNotFoundError(f"the archive of {self.table} has no load of {day}")
-        return _restored(self.stored.read(edition), day, load["columns"])
+        return _restored(self.stored.read(edition), [day], load["columns"]).drop(DAY)
 
     def _add(self, days: Iterable[date]) -> None:
         base = self.stored.latest()
@@ -69,13 +70,22 @@ class Archive:
             return
         rows = _merged(self.bronze.extracts(self.table, due), self.stored.read(base) if base.number else None, due)
         staged = self.stored.stage(rows)
-        for day in due:
-            copy = self.bronze.read(self.table, day)
-            if not same_rows(copy, _restored(self.stored.read_staged([staged], ddl_of(rows)), day, ddl_of(copy))):
-                raise ArchiveMismatchError(f"{self.table}: the load of {day} would not come back as it is")
-            loads[day.isoformat()] = {"copy": copy_ids[day], "columns": ddl_of(copy)}
+        copies = {day: self.bronze.read(self.table, day) for day in due}
+        self._verify(self.stored.read_staged([staged], ddl_of(rows)), copies)
+        loads |= {day.isoformat(): {"copy": copy_ids[day], "columns": ddl_of(copies[day])} for day in due}
         self.stored.publish(base, ddl_of(rows), {WHOLE: staged}, loads=loads)
 
+    def _verify(self, archived: DataFrame, copies: Mapping[date, DataFrame]) -> None:
+        """Fail unless every copy comes back exactly. All days of one schema share a pass over the archive."""
+        alike: dict[str, list[date]] = {}
+        for day, copy in copies.items():
+            alike.setdefault(ddl_of(copy), []).append(day)
+        for ddl, days in alike.items():
+            dated = stacked(copies[day].select("*", F.lit(day).alias(DAY)) for day in days)
+            if not same_rows(dated, _restored(archived, days, ddl), count_first=False):
+                listed = " or ".join(map(str, days))
+                raise ArchiveMismatchError(f"{self.table}: the load of {listed} would not come back as it is")
+
 
 def _merged(extracts: DataFrame, archived: DataFrame | None, days: list[date]) -> DataFrame:
     """The archive with the loads of ``days`` added, or replaced if it had them. Copies combine before the shuffle."""
@@ -89,13 +99,17 @@ def _merged(extracts: DataFrame, archived: DataFrame | None, days: list[date]) -
     return rows.groupBy(*map(quoted, rows.drop(TIMES).columns)).agg(*named(**{TIMES: together}))
 
 
-def _restored(archived: DataFrame, day: date, ddl: str) -> DataFrame:
-    """A row is repeated in two steps, so that no array grows with the number of its copies."""
-    times = f"{TIMES}[{date_literal(day)}]"
+def _restored(archived: DataFrame, days: list[date], ddl: str) -> DataFrame:
+    """The loads of ``days``, told apart by ``DAY``.
+
+    A row is repeated in two steps, so that no array grows with the number of its copies.
+    """
     return (
-        archived.withColumn("_first", F.expr(f"explode(sequence(1L, {times}, {COPIES_PER_ARRAY}))"))
-        .withColumn("_copy", F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_ARRAY - 1}, {times})))"))
-        .select(*(F.col(quoted(field.name)).cast(field.dataType) for field in StructType.fromDDL(ddl)))
+        archived.selectExpr("*", f"explode({TIMES}) as ({DAY}, _copies)")
+        .where(F.col(DAY).isin(days))
+        .withColumn("_first", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_ARRAY}))"))
+        .withColumn("_copy", F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_ARRAY - 1}, _copies)))"))
+        .select(*(F.col(quoted(field.name)).cast(field.dataType) for field in StructType.fromDDL(ddl)), DAY)
     )
 
 

@@ -46,14 +46,15 @@ def content_digest(rows: DataFrame) -> Column:
     return F.expr(f"struct(count(*) as row_count, sum(cast(xxhash64({hashed}) as decimal(28,0))) as checksum)")
 
 
-def same_rows(first: DataFrame, second: DataFrame, second_count: int | None = None) -> bool:
+def same_rows(first: DataFrame, second: DataFrame, second_count: int | None = None, count_first: bool = True) -> bool:
     """Whether both have the same columns and, going by their digests, each row as often.
 
     Their lengths are compared first, which reads no values. A caller that knows the ``second_count`` saves that scan.
+    The digests hold the lengths too, so turn ``count_first`` off where the rows are expected to be the same.
     """
     if first.dtypes != second.dtypes:
         return False
-    if first.count() != (second.count() if second_count is None else second_count):
+    if count_first and first.count() != (second.count() if second_count is None else second_count):
         return False
     ours, theirs = stacked(rows.select(content_digest(rows).alias("digest")) for rows in (first, second)).collect()
     return ours == theirs
