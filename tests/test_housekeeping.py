@@ -115,6 +115,18 @@ def test_all_expired_loads_are_verified_in_one_pass_over_the_archive(spark, lake
     assert len(expired) == 3 and work["read"] == 2 * 3 * 1000 + 1000
 
 
+@pytest.mark.parametrize(("expired", "most_shuffled"), [(1, 1), (2, 2), (4, 6)])
+def test_archiving_does_not_shuffle_every_load_twice(spark, lake, expired, most_shuffled):
+    rows = spark.range(1500, numPartitions=1).selectExpr("if(id < 999, id, null) as id")
+    for day in DAYS[: expired + 1]:
+        Bronze(lake).write("items", day, rows)
+    stored = Archive(Bronze(lake), "items")
+    with work_done(spark) as work:
+        stored.take_expired(retention_days=0)
+    assert work["written"] == 1000 and work["shuffled"] < (most_shuffled + 0.1) * 1000
+    assert rows_of(stored.restore(FIRST)) == rows_of(rows)
+
+
 def test_an_archive_that_mixes_up_two_days_is_not_published(spark, lake, monkeypatch):
     for number, day in enumerate(DAYS[:3]):
         Bronze(lake).write("items", day, spark.range(number, number + 2))
