@@ -98,7 +98,9 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # In a long session Spark may have forgotten the skipped stages already. They did no work.
+    for stage in filter(tracker.getStageInfo, stages):
         metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
         work.update(shuffled=metrics.shuffleWriteRecords(), written=metrics.outputRecords())
         work.update(shuffled_bytes=metrics.shuffleWriteBytes(), read=metrics.inputRecords())
